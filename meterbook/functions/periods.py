@@ -11,14 +11,19 @@ from meterbook.functions.parsing import strict_date
 from meterbook.settings import MONTHLY, TYPED_DATE, WEEKLY, Period
 
 
+def calendar_day(day: date) -> Column:
+    """A date literal. ``lit`` goes through the Julian calendar, and shifts or rejects early dates."""
+    return F.expr(f"DATE '{day.isoformat()}'")
+
+
 def moment(when: date | datetime) -> Column:
     """A zone-less timestamp literal; a date stands for its midnight."""
-    return F.lit(when.isoformat()).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{when.isoformat()}'")
 
 
 def moment_after(day: date) -> Column:
     """The midnight at which ``day`` ends."""
-    return F.date_add(F.lit(day), 1).cast("timestamp_ntz")
+    return F.date_add(calendar_day(day), 1).cast("timestamp_ntz")
 
 
 def metering_day() -> Column:
@@ -28,7 +33,7 @@ def metering_day() -> Column:
 
 def dated_in(period: Period) -> Column:
     """Whether a row's ``usage_date`` lies in the period."""
-    return F.col("usage_date").between(period.start, period.end)
+    return F.col("usage_date").between(calendar_day(period.start), calendar_day(period.end))
 
 
 def started_in(period: Period) -> Column:

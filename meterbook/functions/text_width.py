@@ -15,8 +15,9 @@ from pyspark.sql import types as T
 
 NULL_WORD = "undefined"
 
-_BARE = (T.IntegralType, T.DecimalType, T.BooleanType)
+_BARE = (T.NumericType, T.BooleanType)
 _QUOTED = (T.DateType, T.TimestampType, T.TimestampNTZType)
+_NESTED = (T.ArrayType, T.MapType, T.StructType, T.VariantType)
 
 _JSON_OPTIONS = {
     "ignoreNullFields": "false",
@@ -25,23 +26,14 @@ _JSON_OPTIONS = {
 }
 
 
-def value_width(value: Column, data_type: T.DataType) -> Column:
-    """The width of one value; 0 for null."""
-    if isinstance(data_type, _BARE):
-        width = F.length(value.cast("string"))
-    elif isinstance(data_type, _QUOTED):
-        width = F.length(value.cast("string")) + len('""')
-    else:
-        # to_json takes no scalars, so the value is rendered inside a list.
-        text = F.to_json(F.array(value), _JSON_OPTIONS)
-        width = F.length(F.replace(text, F.lit(NULL_WORD))) - len("[]")
-    return F.when(value.isNull(), 0).otherwise(width).cast("bigint")
+def value_width(field: T.StructField) -> Column:
+    """The width of one column's value; 0 for null."""
+    return _width(_text(field))
 
 
 def row_width(fields: Sequence[T.StructField]) -> Column:
     """The width of the line made of the given columns, line end included."""
-    separators = F.lit(max(len(fields), 1)).cast("bigint")
-    return _add_up([separators, *(value_width(column(f.name), f.dataType) for f in fields)])
+    return _width(F.concat_ws(",", *map(_text, fields))) + len("\n")
 
 
 def column(name: str) -> Column:
@@ -53,9 +45,20 @@ def quote_identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _add_up(terms: Sequence[Column]) -> Column:
-    """Sum as a balanced tree, so that a table of thousands of columns gives a shallow plan."""
-    if len(terms) == 1:
-        return terms[0]
-    middle = len(terms) // 2
-    return _add_up(terms[:middle]) + _add_up(terms[middle:])
+def _width(text: Column) -> Column:
+    return F.length(F.replace(text, F.lit(NULL_WORD))).cast("bigint")
+
+
+def _text(field: T.StructField) -> Column:
+    value = column(field.name)
+    if isinstance(field.dataType, _BARE):
+        text = value.cast("string")
+    elif isinstance(field.dataType, _QUOTED):
+        text = F.concat(F.lit('"'), value.cast("string"), F.lit('"'))
+    elif isinstance(field.dataType, _NESTED):
+        text = F.to_json(value, _JSON_OPTIONS)
+    else:
+        # to_json takes no scalars, so the value is rendered inside a list.
+        listed = F.to_json(F.when(value.isNotNull(), F.array(value)))
+        text = F.btrim(listed, F.lit("[]"))
+    return F.coalesce(text, F.lit(""))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from meterbook.operators.selection import account_status, usage_row_counts
+from meterbook.operators.selection import account_status, usage_rows
 from meterbook.settings import RunSettings
 from meterbook.sinks.files import Location
 from meterbook.sinks.versioned import VersionedTable
@@ -35,11 +35,11 @@ def with_account_folders(
 def record_load_status(inputs: Inputs, settings: RunSettings, folder: Location) -> DataFrame:
     """Save and return which accounts a report would skip and why, with their row counts."""
     inputs = inputs.of_account(settings.account)
-    counts = usage_row_counts(
+    usage = usage_rows(
         inputs.storage_usage, inputs.warehouse_metering, settings.run_date, settings.period()
     )
     table = VersionedTable(folder, LOAD_STATUS, keep_history=True)
     table.save(
-        account_status(counts, inputs.account_config, inputs.access_errors, settings.all_databases)
+        account_status(inputs.account_config, inputs.access_errors, usage, settings.all_databases)
     )
     return table.read()

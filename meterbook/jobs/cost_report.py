@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 
 from meterbook.jobs.ratio_refresh import RatioRefresh
 from meterbook.operators.frames import DATABASE
-from meterbook.operators.report import cost_report, period_usage, with_row_index
+from meterbook.operators.report import cost_report, report_usage, with_row_index
+from meterbook.operators.selection import of_ok_accounts
 from meterbook.session import concurrently
 from meterbook.settings import RunSettings
 from meterbook.sinks.csv_file import write_csv_file
@@ -48,21 +49,19 @@ def build_report(
     often it is used, neither the usage series nor the content are read again.
     """
     period = settings.period()
-
-    def refresh_ratios() -> RatioRefresh:
-        refresh = RatioRefresh(inputs, settings)
-        refresh.run(store, output_folder)
-        return refresh
+    refresh = RatioRefresh(inputs, settings)
 
     def total_usage() -> DataFrame:
         own = inputs.of_account(settings.account)
-        return materialize(period_usage(own.storage_usage, own.warehouse_metering, period), "usage")
-
-    refresh, usage = concurrently(inputs.spark, [refresh_ratios, total_usage])
-    snapshot = refresh.taking_part(refresh.snapshot)
-    if settings.selected_only:
-        snapshot = snapshot.join(refresh.candidates(), DATABASE, "left_semi")
-    return cost_report(usage, snapshot, store.read(), settings.run_date, settings.prices)
+        usage = report_usage(own.storage_usage, own.warehouse_metering, settings.run_date, period)
+        if settings.selected_only:
+            usage = usage.join(refresh.candidates, DATABASE)
+        return materialize(of_ok_accounts(usage, refresh.accounts), "usage")
+
+    ratios, usage = concurrently(
+        inputs.spark, [lambda: refresh.run(store, output_folder), total_usage]
+    )
+    return cost_report(usage, ratios, settings.run_date, settings.prices)
 
 
 def write_report(

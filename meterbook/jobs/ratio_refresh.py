@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterbook.jobs.table_sizing import size_inventoried_tables
 from meterbook.operators import selection, sizing
 from meterbook.operators.frames import DATABASE, stack
 from meterbook.operators.usage import storage_snapshot
@@ -25,97 +27,95 @@ SKIPPED = {"account": "string", "database_name": "string", "reason": "string"}
 class RatioRefresh:
     """One run's view of which databases can be sized, and the steps that size them.
 
-    Creating it reads the run date's storage once; nothing is sampled or saved until asked.
-
     Attributes:
         snapshot: Each database's storage on the run date.
         accounts: Every account with its ``status`` in this run.
+        candidates: The selected databases of the accounts that are not skipped.
     """
 
     def __init__(self, inputs: Inputs, settings: RunSettings) -> None:
         self._inputs = inputs = inputs.of_account(settings.account)
         self._settings = settings
-        self.snapshot = materialize(
-            storage_snapshot(inputs.storage_usage, settings.run_date), "snapshot"
+        self._errors = inputs.access_errors
+        config, storage = inputs.account_config, inputs.storage_usage
+        today = storage.where(F.col("usage_date") == settings.run_date)
+        self.snapshot = storage_snapshot(storage, settings.run_date)
+        self.accounts = selection.account_status(
+            config,
+            self._errors,
+            today.select("account", F.lit(True).alias("snapshot_rows")),
+            settings.all_databases,
         )
-        counts = self.snapshot.groupBy("account").agg(F.count("*").alias("snapshot_rows"))
-        status = selection.account_status(
-            counts, inputs.account_config, inputs.access_errors, settings.all_databases
+        self.candidates = selection.selected_databases(
+            selection.of_ok_accounts(config, self.accounts),
+            inputs.database_inventory if settings.all_databases else None,
+            settings.excluded_databases,
         )
-        self.accounts = materialize(status.select("account", "status"), "accounts")
-
-    def taking_part(self, rows: DataFrame) -> DataFrame:
-        """The ``rows`` of the accounts that this run does not skip."""
-        accounts = self.accounts.where(F.col("status") == selection.OK)
-        return rows.join(accounts, "account", "left_semi")
-
-    def candidates(self) -> DataFrame:
-        """The selected databases of the accounts that take part."""
-        inventory = self._inputs.database_inventory if self._settings.all_databases else None
-        config = self.taking_part(self._inputs.account_config)
-        return selection.selected_databases(config, inventory, self._settings.excluded_databases)
 
     def pending(self, store: RatioStore) -> DataFrame:
         """The candidates that this run has to size."""
         if self._settings.rebuild_ratios:
-            return self.candidates()
-        return selection.uncached(self.candidates(), store.read())
+            return self.candidates
+        return selection.uncached(self.candidates, store.read())
 
     def measure(self, databases: DataFrame) -> DataFrame:
         """Sample ``databases`` and return their ratios, without saving them."""
         inputs, settings = self._inputs, self._settings
+        databases = databases.join(self.snapshot, DATABASE, "left")
+        if settings.require_snapshot:
+            databases = databases.where(F.col("snapshot_gib") > 0)
+        if inputs.open_table is not None:
+            return sizing.expansion_ratios(self._size_in_place(databases))
         sizes = sizing.database_sizes(
-            databases,
-            inputs.table_inventory,
-            inputs.access_errors,
-            inputs.content,
-            settings.sample_rows,
+            databases, inputs.table_inventory, self._errors, inputs.content, settings.sample_rows
         )
-        return sizing.expansion_ratios(sizes, self.snapshot, settings.require_snapshot)
+        return sizing.expansion_ratios(sizes)
 
-    def skipped(self, store: RatioStore) -> DataFrame:
+    def skipped(self, pending: DataFrame) -> DataFrame:
         """What the run leaves out, with the ``reason``.
 
-        A row without a database stands for a whole account. The others are databases that could
-        not be sized; they get no ratio, so the next run tries them again.
+        A row without a database stands for a whole account. The others are ``pending`` databases
+        that cannot be read in full; they get no ratio, so the next run tries them again.
         """
         accounts = self.accounts.where(F.col("status") != selection.OK)
-        failures = sizing.failed_databases(self._inputs.access_errors)
-        databases = self.pending(store).join(failures, DATABASE)
+        databases = pending.join(sizing.failed_databases(self._errors), DATABASE)
         return stack([accounts.withColumnRenamed("status", "reason"), databases]).select(*SKIPPED)
 
-    def steps(self, store: RatioStore, instalments: int = 1) -> Iterator[int]:
-        """Size and save the pending databases, yielding the store's version after each save.
-
-        Every instalment scans the content again, and in return a stopped run loses at most one
-        instalment of work. A rebuild is always saved in one piece.
-        """
-        pending = self.pending(store)
-        if self._settings.rebuild_ratios:
-            store.replace(self.measure(pending), self._settings.account)
-            yield store.version
-            return
-        for databases in _split(pending, instalments):
-            store.add(self.measure(databases))
-            yield store.version
-
     def run(self, store: RatioStore, output_folder: str, instalments: int = 1) -> DataFrame:
-        """Do all steps, list what was left out in ``skipped.csv``, and return the saved ratios.
+        """Size the pending databases, list what was left out, and return all saved ratios.
+
+        ``is_new`` marks the ratios that this run added, and ``output_folder`` gets ``skipped.csv``.
 
-        ``is_new`` marks the ratios that this run added.
+        With several ``instalments``, ratios are saved after each. Every instalment scans the
+        content again, and in return a run that is stopped loses at most one instalment of work.
+        A rebuild is always saved in one piece.
         """
-        spark = self._inputs.spark
-        before, skipped = store.version, self.skipped(store)
-        listing = Location(spark, output_folder) / SKIPPED_FILE
+        spark, rebuild = self._inputs.spark, self._settings.rebuild_ratios
+        save = partial(store.replace, account=self._settings.account) if rebuild else store.add
+        before, pending = store.version, self.pending(store)
+        *earlier, last = _split(pending, 1 if rebuild else instalments)
+        for databases in earlier:
+            save(self.measure(databases))
+        ratios, listing = self.measure(last), Location(spark, output_folder) / SKIPPED_FILE
         concurrently(
             spark,
-            [
-                lambda: list(self.steps(store, instalments)),
-                lambda: write_csv_file(skipped, listing, DATABASE),
-            ],
+            [lambda: save(ratios), lambda: write_csv_file(self.skipped(pending), listing, DATABASE)],
         )
         return store.read().select(*DATABASE, "ratio", (F.col("saved_in") > before).alias("is_new"))
 
+    def _size_in_place(self, databases: DataFrame) -> DataFrame:
+        """Size tables where they are stored. One that fails counts like an access error."""
+        inputs = self._inputs
+        listed = databases.join(self._errors, DATABASE, "left_anti")
+        tables = materialize(selection.tenant_tables(inputs.table_inventory, listed), "tables")
+        sizes = tables.join(
+            size_inventoried_tables(tables, inputs.open_table, self._settings.sample_rows), "table_id"
+        )
+        failures = sizes.where(F.col("error").isNotNull()).select(*DATABASE, "table_id")
+        self._errors = stack([self._errors, failures])
+        complete = listed.join(failures, DATABASE, "left_anti")
+        return sizing.sum_tables(complete.join(sizes, DATABASE, "left"), databases.columns)
+
 
 def _split(databases: DataFrame, parts: int) -> list[DataFrame]:
     """Cut databases into ranges of their key's hash; neither the first nor the last is empty."""
@@ -129,4 +129,4 @@ def _split(databases: DataFrame, parts: int) -> list[DataFrame]:
     if low == high:
         return [databases]
     cuts = [low + (high + 1 - low) * part // parts for part in range(parts + 1)]
-    return [databases.where(lot.between(start, end - 1)) for start, end in zip(cuts, cuts[1:])]
+    return [databases.where(lot.between(start, end - 1)) for start, end in pairwise(cuts)]

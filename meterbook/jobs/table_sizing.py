@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 from functools import partial
+from itertools import islice
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -12,22 +13,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meterbook.functions.amounts import scale_up
+from meterbook.functions.amounts import WHOLE, scale_up
 from meterbook.functions.text_width import column, row_width
+from meterbook.operators.frames import DATABASE
 from meterbook.session import concurrently
 from meterbook.settings import SAMPLE_ROWS
+from meterbook.sinks.scratch import scratch_folder
+from meterbook.sinks.tables import ParquetTable
+from meterbook.sources.inputs import OpenTable
 from meterbook.sources.schemas import local_rows
 
 log = logging.getLogger(__name__)
 
-TABLE_MEASURES = {
-    "table_name": "string",
+_MEASURES = {
     "total_rows": "bigint",
     "sample_rows": "bigint",
     "sample_chars": "bigint",
     "error": "string",
 }
 
+# How many tables of an inventory are fetched, sized and written away at a time.
+TABLES_PER_BATCH = 5000
+
 
 def size_stored_tables(
     spark: SparkSession,
@@ -51,19 +58,53 @@ def size_stored_tables(
             any rows are taken, and the scan stops as soon as it has enough.
         at_once: How many tables are in work at a time.
     """
+    measures = [
+        partial(_try_measure, open_table or spark.table, [name], sample_rows, repeatable)
+        for name in table_names
+    ]
+    return _estimates(spark, ("table_name", "string"), table_names, measures, at_once)
+
+
+def size_inventoried_tables(
+    tables: DataFrame, open_table: OpenTable, sample_rows: int = SAMPLE_ROWS, at_once: int = 8
+) -> DataFrame:
+    """Like ``size_stored_tables`` for the rows of ``tenant_tables``, keyed by ``table_id``.
+
+    Any rows make the sample, so a source that takes limits and counts sends no more than that.
+    """
+    spark, key = tables.sparkSession, ("table_id", "bigint")
+    schema = {"table_id": "bigint", **_MEASURES, "estimated_bytes": WHOLE}
+    sizes = ParquetTable(scratch_folder(spark, "table-sizes"), schema)
+    entries = tables.select("table_id", *DATABASE, "table_schema", "table_name").toLocalIterator()
+    while batch := list(islice(entries, TABLES_PER_BATCH)):
+        measures = [partial(_try_measure, open_table, row[1:], sample_rows, False) for row in batch]
+        sizes.append(_estimates(spark, key, [row.table_id for row in batch], measures, at_once))
+    return sizes.read()
 
-    def measure(name: str) -> dict[str, object]:
-        try:
-            table = (open_table or spark.table)(name)
-            return {"table_name": name, **_measure(table, sample_rows, repeatable)}
-        except (Py4JJavaError, PySparkException) as error:
-            message = str(getattr(error, "java_exception", error)).strip().partition("\n")[0]
-            log.warning("cannot size table %s: %s", name, message)
-            return {"table_name": name, "error": message}
 
-    measures = concurrently(spark, [partial(measure, name) for name in table_names], at_once)
+def _estimates(
+    spark: SparkSession,
+    key: tuple[str, str],
+    tables: Sequence[object],
+    measures: Sequence[Callable[[], dict[str, object]]],
+    at_once: int,
+) -> DataFrame:
+    name, kind = key
+    results = concurrently(spark, measures, at_once)
+    rows = [{name: table, **result} for table, result in zip(tables, results)]
     estimate = scale_up(F.col("sample_chars"), F.col("sample_rows"), F.col("total_rows"))
-    return local_rows(spark, TABLE_MEASURES, measures).withColumn("estimated_bytes", estimate)
+    return local_rows(spark, {name: kind, **_MEASURES}, rows).withColumn("estimated_bytes", estimate)
+
+
+def _try_measure(
+    open_table: Callable[..., DataFrame], name: Sequence[str], sample_rows: int, repeatable: bool
+) -> dict[str, object]:
+    try:
+        return _measure(open_table(*name), sample_rows, repeatable)
+    except (Py4JJavaError, PySparkException) as error:
+        message = str(getattr(error, "java_exception", error)).strip().partition("\n")[0]
+        log.warning("cannot size table %s: %s", ".".join(name), message)
+        return {"error": message}
 
 
 def _measure(table: DataFrame, sample_rows: int, repeatable: bool) -> dict[str, object]:

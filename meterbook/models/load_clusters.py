@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,8 +30,9 @@ def cluster_warehouses(metering: DataFrame, groups: int = 6, seed: int = 0) -> D
     )
     centres: list[Centre] = [[0.0] * HOURS]
     if count:
-        kmeans = KMeans(featuresCol="profile", k=groups, seed=seed, maxIter=100, tol=1e-3)
-        centres = [centre.tolist() for centre in kmeans.fit(profiles).clusterCenters()]
+        kmeans = KMeans(k=groups, seed=seed, maxIter=100, tol=1e-3)
+        model = kmeans.fit(profiles.select(array_to_vector("profile").alias("features")))
+        centres = [centre.tolist() for centre in model.clusterCenters()]
     centres, means = _occupy_all(profiles, centres, groups)
     return _assign(profiles, centres).select(
         *WAREHOUSE,

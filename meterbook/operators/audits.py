@@ -17,7 +17,7 @@ from meterbook.functions.periods import dated_in, metering_day, moment, started_
 from meterbook.functions.pricing import bill
 from meterbook.operators.costs import attributed, with_served_database
 from meterbook.operators.frames import DATABASE, WAREHOUSE, stack
-from meterbook.operators.selection import account_access
+from meterbook.operators.selection import OK, account_status
 from meterbook.operators.usage import credit_totals
 from meterbook.settings import LIST_PRICES, SYSTEM_DATABASES, Period, Prices
 
@@ -119,8 +119,8 @@ def exclusion_reasons(
     )
     selected = F.col("inventoried") & ~F.col("database_name").isin(list(excluded))
     outcome = (
-        F.when(F.col("refused").isNull(), "unconfigured")
-        .when(F.col("refused"), "refused")
+        F.when(F.col("status").isNull(), "unconfigured")
+        .when(F.col("status") != OK, F.col("status"))
         .when(~F.col("snapshot"), "no_snapshot")
         .when(~F.col("history"), "no_history")
         .when(F.col("cached"), "reported_cached")
@@ -130,7 +130,7 @@ def exclusion_reasons(
     )
     return (
         facts.where("known")
-        .join(account_access(account_config, access_errors), "account", "left")
+        .join(account_status(account_config, access_errors), "account", "left")
         .select(*DATABASE, outcome.alias("outcome"))
     )
 

@@ -17,7 +17,7 @@ from meterbook.functions.amounts import (
     total,
     whole_quotient,
 )
-from meterbook.functions.periods import dated_in, started_in
+from meterbook.functions.periods import calendar_day, dated_in, started_in
 from meterbook.functions.pricing import GIB_PER_STORAGE_PRICE, uncompressed_gib
 from meterbook.operators import selection
 from meterbook.operators.costs import (
@@ -202,7 +202,7 @@ def daily_accrual(
     databases = by_day(stored, F.col("stored_bytes").cast("double") / GIB, "storage_gib").join(
         by_day(metered, day_credits, "credits"), DATABASE, "left"
     )
-    calendar = F.explode(F.sequence(F.lit(period.start), F.lit(period.end)))
+    calendar = F.explode(F.sequence(calendar_day(period.start), calendar_day(period.end)))
     days = databases.withColumn("usage_date", calendar).select(
         *DATABASE,
         "usage_date",

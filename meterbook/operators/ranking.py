@@ -13,30 +13,29 @@ from pyspark.sql import functions as F
 
 from meterbook.sinks.scratch import materialize
 
-# How many input partitions send their leaders of a group to the same task.
-MERGE_FAN_IN = 256
+# A group's leaders are merged in one lane for every so many shuffle partitions.
+PARTITIONS_PER_LANE = 16
 
 
 def leading_rows(
-    rows: DataFrame,
-    by: Sequence[str],
-    order: Sequence[Column | str],
-    count: int,
-    fan_in: int = MERGE_FAN_IN,
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], count: int
 ) -> DataFrame:
     """The first ``count`` rows of each group under a total order, numbered in ``position``.
 
     Each input task keeps only its own leaders before the shuffle (Spark does that for counts up to
-    ``spark.sql.optimizer.windowGroupLimitThreshold``). These are merged in two rounds, so even a
-    group that occurs in a million input partitions gives no task more than a few million rows.
+    ``spark.sql.optimizer.windowGroupLimitThreshold``). On a large cluster even the leaders of all
+    tasks are too many for one, so they are first merged in lanes and then across the lanes.
     """
 
     def leaders(frame: DataFrame, group: Sequence[str]) -> DataFrame:
         position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
         return frame.withColumn("position", position).where(F.col("position") <= count)
 
-    bundled = rows.withColumn("_bundle", F.floor(F.spark_partition_id() / fan_in))
-    return leaders(leaders(bundled, [*by, "_bundle"]).drop("_bundle", "position"), by)
+    lanes = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) // PARTITIONS_PER_LANE
+    if lanes > 1:
+        in_lanes = rows.withColumn("_lane", F.spark_partition_id() % lanes)
+        rows = leaders(in_lanes, [*by, "_lane"]).drop("_lane", "position")
+    return leaders(rows, by)
 
 
 def ranked(

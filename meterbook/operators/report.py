@@ -7,12 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterbook.functions.amounts import round_double
+from meterbook.functions.amounts import gib, round_double, stored_bytes
+from meterbook.functions.periods import dated_in
 from meterbook.functions.pricing import billed_credits, cost, uncompressed_gib
 from meterbook.operators.costs import period_credits, with_tenant
 from meterbook.operators.frames import DATABASE
 from meterbook.operators.ranking import ranked
-from meterbook.operators.usage import average_storage
 from meterbook.settings import LIST_PRICES, Period, Prices
 from meterbook.sources.schemas import conform
 
@@ -31,26 +31,33 @@ REPORT = {
 INDEXED_REPORT = {"row_index": "bigint", **REPORT}
 
 
-def period_usage(storage: DataFrame, metering: DataFrame, period: Period) -> DataFrame:
-    """The rounded storage and credits of each database that has a storage row in the period."""
-    usage = average_storage(storage, period).join(
-        period_credits(metering, period), DATABASE, "left"
+def report_usage(
+    storage: DataFrame, metering: DataFrame, run_date: date, period: Period
+) -> DataFrame:
+    """Rounded storage and credits of the databases with rows in the period and on the run date.
+
+    Where storage was never measured in the period, its average is null, not 0.
+    """
+    on_run_date, in_period = F.col("usage_date") == run_date, dated_in(period)
+    stored = (
+        storage.where(on_run_date | in_period)
+        .groupBy(*DATABASE)
+        .agg(
+            (F.bool_or(on_run_date) & F.bool_or(in_period)).alias("reportable"),
+            gib(F.sum(F.when(in_period, stored_bytes())), period.days).alias("avg_storage_gib"),
+        )
+        .where("reportable")
     )
-    return usage.withColumns({name: billed_credits(name) for name in ("spm_credits", "int_credits")})
+    credits = [billed_credits(name).alias(name) for name in ("spm_credits", "int_credits")]
+    usage = stored.join(period_credits(metering, period), DATABASE, "left")
+    return usage.select(*DATABASE, "avg_storage_gib", *credits)
 
 
 def cost_report(
-    usage: DataFrame,
-    snapshot: DataFrame,
-    ratios: DataFrame,
-    run_date: date,
-    prices: Prices = LIST_PRICES,
+    usage: DataFrame, ratios: DataFrame, run_date: date, prices: Prices = LIST_PRICES
 ) -> DataFrame:
-    """One row for each database that has ``period_usage``, a snapshot and a ratio.
-
-    Where storage was never measured in the period, the sizes and the cost are null, not 0.
-    """
-    reported = usage.join(snapshot, DATABASE, "left_semi").join(ratios, DATABASE)
+    """Price the ``report_usage`` of each database that has a ratio."""
+    reported = usage.join(ratios, DATABASE)
     average = F.col("avg_storage_gib")
     derived = {
         "run_date": F.lit(run_date),

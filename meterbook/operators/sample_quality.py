@@ -102,8 +102,7 @@ def _estimate(sample_chars: Column, sample_rows: Column, table_rows: Column) ->
 def _profile(layout: Layout) -> DataFrame:
     """Aggregate all columns side by side, and only then turn the few totals into rows."""
     widths = layout.rows.select(
-        *SOURCE_TABLE,
-        *(value_width(F.col(field.name), field.dataType).alias(field.name) for field in layout.payload),
+        *SOURCE_TABLE, *(value_width(field).alias(field.name) for field in layout.payload)
     )
     # Only a null has no width: even an empty string keeps its quotes.
     columns = [

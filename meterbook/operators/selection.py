@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.functions import names
-from meterbook.functions.amounts import total
 from meterbook.functions.periods import dated_in, period_bounds, started_in
 from meterbook.operators.costs import with_tenant
 from meterbook.operators.frames import DATABASE, stack
@@ -33,58 +32,59 @@ def account_locations(account_config: DataFrame) -> DataFrame:
     )
 
 
-def account_access(account_config: DataFrame, access_errors: DataFrame) -> DataFrame:
-    """The configured accounts, whether each ``has_list`` and whether the service ``refused`` it."""
-    configured = account_config.select("account", has_database_list().alias("has_list"))
-    refusals = access_errors.where(F.col("database_name").isNull()).select(
-        "account", F.lit(True).alias("refused")
-    )
-    return (
-        stack([configured, refusals])
-        .groupBy("account")
-        .agg(F.max("has_list").alias("has_list"), (F.count("refused") > 0).alias("refused"))
-        .where(F.col("has_list").isNotNull())
-    )
-
-
 def account_status(
-    row_counts: DataFrame,
     account_config: DataFrame,
     access_errors: DataFrame,
+    usage_rows: DataFrame | None = None,
     all_databases: bool = True,
 ) -> DataFrame:
-    """Say of every configured or counted account whether a run takes it, or else why not.
+    """Say of every account that is configured or has usage whether a run takes it, or why not.
 
-    ``row_counts`` has one row per account with usage: ``snapshot_rows`` and any other counts,
-    which are passed on. The ``status`` is the first that applies of ``unconfigured``, ``refused``,
+    The ``status`` is the first that applies of ``unconfigured``, ``refused``,
     ``no_databases_listed`` (only when the lists are in use), ``no_snapshot`` and ``ok``.
+
+    ``usage_rows`` has an account and boolean columns, among them ``snapshot_rows``; each is
+    returned as the count of its true values. Without it, no account lacks a snapshot.
     """
+    evidence = [
+        account_config.select("account", has_database_list().alias("has_list")),
+        access_errors.select("account", F.col("database_name").isNull().alias("refusal")),
+    ]
+    counted = [] if usage_rows is None else [c for c in usage_rows.columns if c != "account"]
     status = (
-        F.when(F.col("has_list").isNull(), "unconfigured")
-        .when(F.col("refused"), "refused")
-        .when(~(F.col("has_list") | F.lit(all_databases)), "no_databases_listed")
-        .when(F.zeroifnull("snapshot_rows") == 0, "no_snapshot")
-        .otherwise(OK)
+        F.when(F.count("has_list") == 0, "unconfigured")
+        .when(F.bool_or("refusal"), "refused")
+        .when(~(F.bool_or("has_list") | F.lit(all_databases)), "no_databases_listed")
+    )
+    if usage_rows is not None:
+        evidence.append(usage_rows)
+        status = status.when(F.count_if("snapshot_rows") == 0, "no_snapshot")
+    return (
+        stack(evidence)
+        .groupBy("account")
+        .agg(
+            (F.count("refusal") < F.count("*")).alias("known"),
+            status.otherwise(OK).alias("status"),
+            *(F.count_if(name).alias(name) for name in counted),
+        )
+        .where("known")
+        .drop("known")
     )
-    counts = [F.zeroifnull(name).alias(name) for name in row_counts.columns if name != "account"]
-    accounts = account_access(account_config, access_errors).join(row_counts, "account", "full")
-    return accounts.select("account", status.alias("status"), *counts)
 
 
-def usage_row_counts(
-    storage: DataFrame, metering: DataFrame, run_date: date, period: Period
-) -> DataFrame:
-    """Per account with any usage: its snapshot rows, and its rows of each series in the period."""
+def of_ok_accounts(rows: DataFrame, statuses: DataFrame) -> DataFrame:
+    """The ``rows`` of the accounts whose ``account_status`` is ok."""
+    return rows.join(statuses.where(F.col("status") == OK), "account", "left_semi")
+
+
+def usage_rows(storage: DataFrame, metering: DataFrame, run_date: date, period: Period) -> DataFrame:
+    """For every usage row: is it part of the snapshot, or of the period's history or metering?"""
     stored = storage.select(
         "account",
         (F.col("usage_date") == run_date).alias("snapshot_rows"),
         dated_in(period).alias("history_rows"),
     )
-    metered = metering.select("account", started_in(period).alias("metering_rows"))
-    flags = stack([stored, metered])
-    return flags.groupBy("account").agg(
-        *(total(F.col(name).cast("int")).alias(name) for name in flags.columns[1:])
-    )
+    return stack([stored, metering.select("account", started_in(period).alias("metering_rows"))])
 
 
 def selected_databases(

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterbook.functions.amounts import GIB, round_double, scale_up, share
+from meterbook.functions.amounts import GIB, round_double, scale_up, share, total
 from meterbook.operators.frames import DATABASE
 from meterbook.operators.sampling import Content, sample_totals
 from meterbook.operators.selection import tenant_tables
@@ -16,24 +18,21 @@ from meterbook.sinks.scratch import materialize_counted
 def table_sizes(
     tables: DataFrame, access_errors: DataFrame, content: Content, sample_rows: int = SAMPLE_ROWS
 ) -> DataFrame:
-    """Each of the ``tenant_tables``' sample, row count and ``estimated_bytes``.
+    """Add each table's sample, ``total_rows`` and ``estimated_bytes`` to ``tables``.
 
-    The estimate is the sample's mean width times the row count, which is the inventory's where it
-    has one. A table that an access error names is not ``readable`` and is not sampled.
+    The estimate is the sample's mean width times the row count, which is the inventory's
+    ``row_count`` where it has one. A table that an access error names is not ``readable``: it is
+    not sampled, and its measures are null.
     """
-    unreadable = access_errors.select("table_id", F.lit(True).alias("refused")).distinct()
-    marked = tables.join(unreadable, "table_id", "left").select(
-        "table_id", *DATABASE, F.col("refused").isNull().alias("readable"), "row_count"
-    )
+    unreadable = access_errors.select("table_id", F.lit(False).alias("readable")).distinct()
+    marked = tables.join(unreadable, "table_id", "left").fillna({"readable": True})
     worklist, table_count = materialize_counted(marked, "tables")
     totals = sample_totals(content, worklist.where("readable"), table_count, sample_rows)
 
     readable = F.col("readable")
     total_rows = F.when(readable, F.coalesce("row_count", "content_rows", F.lit(0)))
     return worklist.join(totals, "table_id", "left").select(
-        "table_id",
-        *DATABASE,
-        "readable",
+        *worklist.drop("row_count").columns,
         F.when(readable, F.zeroifnull("sample_rows")).alias("sample_rows"),
         "sample_chars",
         total_rows.alias("total_rows"),
@@ -58,40 +57,34 @@ def database_sizes(
     content: Content,
     sample_rows: int = SAMPLE_ROWS,
 ) -> DataFrame:
-    """The summed table estimates of each of the distinct ``databases``, also as ``size_gib``.
+    """Add the summed table estimates, also as ``size_gib``, to the distinct ``databases``.
 
     A database that cannot be read in full is left out, since a partial size would be saved as a
     wrong ratio for good. One without tables has size 0.
     """
-    complete = databases.join(failed_databases(access_errors), DATABASE, "left_anti")
-    tables = tenant_tables(table_inventory, complete)
-    totals = (
-        table_sizes(tables, access_errors, content, sample_rows)
-        .groupBy(*DATABASE)
+    complete = databases.join(access_errors, DATABASE, "left_anti")
+    tables = tenant_tables(table_inventory).select(*DATABASE, "table_id", "row_count")
+    worklist = complete.join(tables, DATABASE, "left")
+    return sum_tables(table_sizes(worklist, access_errors, content, sample_rows), databases.columns)
+
+
+def sum_tables(sizes: DataFrame, database: Sequence[str]) -> DataFrame:
+    """Total table estimates by the ``database`` columns. A null ``table_id`` stands for no table."""
+    return (
+        sizes.groupBy(*database)
         .agg(
-            F.count("*").alias("table_count"),
+            F.count("table_id").alias("table_count"),
             F.count("estimated_bytes").alias("sized_tables"),
-            F.sum("estimated_bytes").alias("estimated_bytes"),
+            total("estimated_bytes").alias("estimated_bytes"),
         )
-    )
-    measures = ["table_count", "sized_tables", "estimated_bytes"]
-    return (
-        complete.join(totals, DATABASE, "left")
-        .select(*DATABASE, *(F.zeroifnull(name).alias(name) for name in measures))
         .withColumn("size_gib", round_double(F.col("estimated_bytes").cast("double") / GIB))
     )
 
 
-def expansion_ratios(
-    sizes: DataFrame, snapshot: DataFrame, require_snapshot: bool = False
-) -> DataFrame:
-    """Each sized database's ``ratio``: its rounded text size over its rounded snapshot.
+def expansion_ratios(sizes: DataFrame) -> DataFrame:
+    """Each database's ``ratio``: its rounded ``size_gib`` over its rounded ``snapshot_gib``.
 
-    Where the snapshot is zero or missing the size itself stands in for the ratio or, with
-    ``require_snapshot``, the database gets none.
+    Where the snapshot is zero or missing, the size itself stands in for the ratio.
     """
     quotient = round_double(share(F.col("size_gib"), F.col("snapshot_gib")))
-    joined = sizes.join(snapshot, DATABASE, "left")
-    if require_snapshot:
-        joined = joined.where(F.col("snapshot_gib") != 0)
-    return joined.select(*DATABASE, F.coalesce(quotient, "size_gib").alias("ratio"))
+    return sizes.select(*DATABASE, F.coalesce(quotient, "size_gib").alias("ratio"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from meterbook.functions.amounts import gib, share, stored_bytes, total
-from meterbook.functions.periods import dated_in, moment_after
+from meterbook.functions.periods import calendar_day, dated_in, moment_after
 from meterbook.operators.costs import with_served_database
 from meterbook.operators.frames import DATABASE, WAREHOUSE, stack
 from meterbook.operators.usage import active, measured, storage_snapshot, storage_totals
@@ -33,10 +33,10 @@ def history_gaps(storage: DataFrame) -> DataFrame:
 
 def gap_filled_average(storage: DataFrame, period: Period) -> DataFrame:
     """The period's average storage, and the same with each gap filled from the day before it."""
-    after = F.date_add(F.lit(period.end), 1)
+    after = F.date_add(calendar_day(period.end), 1)
     # Of the days after the period it only matters that there is one, so they collapse into one.
     days = storage_totals(measured(storage), F.least("usage_date", after).alias("usage_date"))
-    first_filled = F.greatest(F.date_add("usage_date", 1), F.lit(period.start))
+    first_filled = F.greatest(F.date_add("usage_date", 1), calendar_day(period.start))
     filled = F.datediff(F.lead("usage_date").over(_timeline()), first_filled)
     weights = days.withColumns(
         {"measured": dated_in(period).cast("int"), "filled": F.greatest(filled, F.lit(0))}
@@ -60,7 +60,7 @@ def uncovered_storage(storage: DataFrame, database_inventory: DataFrame) -> Data
     Creations and storage days are laid on one timeline. A day is covered if some life that began
     by then lasts beyond it, which a running maximum answers without pairing days with lives.
     """
-    never = F.date_add(F.lit(date.max), 1)
+    never = F.date_add(calendar_day(date.max), 1)
     lives = database_inventory.select(
         *DATABASE,
         F.col("created_on").alias("usage_date"),

@@ -42,7 +42,8 @@ def ratio_refresh_skips(
 ) -> DataFrame:
     """The accounts and databases that a refresh would leave without new ratios, and why."""
     inputs, store, _ = _open(spark, data_dir)
-    return RatioRefresh(inputs, settings).skipped(store)
+    refresh = RatioRefresh(inputs, settings)
+    return refresh.skipped(refresh.pending(store))
 
 
 def ratio_drift_audit(
@@ -50,13 +51,9 @@ def ratio_drift_audit(
 ) -> DataFrame:
     """The saved ratios that sizing their databases again would move by over a quarter."""
     inputs = Inputs.from_folder(spark, data_dir)
-    refresh = RatioRefresh(inputs, settings)
-    comparable = (
-        refresh.candidates()
-        .join(inputs.ratio_cache, DATABASE, "left_semi")
-        .join(refresh.snapshot.where(F.col("snapshot_gib") > 0), DATABASE, "left_semi")
-    )
-    return ratio_drift(inputs.ratio_cache, refresh.measure(comparable))
+    refresh = RatioRefresh(inputs, replace(settings, require_snapshot=True))
+    cached = refresh.candidates.join(inputs.ratio_cache, DATABASE, "left_semi")
+    return ratio_drift(inputs.ratio_cache, refresh.measure(cached))
 
 
 def ratio_json_import(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,7 +45,7 @@ def table_row_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_size_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every inventoried table's size as text, from its sample and its row count."""
     inputs = Inputs.from_folder(spark, data_dir)
-    tables = tenant_tables(inputs.table_inventory)
+    tables = tenant_tables(inputs.table_inventory).select("table_id", *DATABASE, "row_count")
     return sizing.table_sizes(tables, inputs.access_errors, inputs.content)
 
 

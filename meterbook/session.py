@@ -20,6 +20,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Loading the ICU case tables takes seconds in every JVM; only account keys change case.
     "spark.sql.icu.caseMappings.enabled": "false",
+    # One report run compiles more than the default hundred classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column costs several round trips to the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

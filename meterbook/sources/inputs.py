@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from meterbook.sources.schemas import CONTENT_LAYOUTS, SCHEMAS, conform, ddl
 
+OpenTable = Callable[[str, str, str, str], DataFrame]
+
 
 def _table(name: str) -> property:
     return property(lambda inputs: inputs.read(name), doc=f"The ``{name}`` table.")
@@ -24,11 +26,14 @@ class Inputs:
         read: Opens one table by name.
         layouts: The names of the content inputs. Each has ``row_id``, ``table_id`` and any other
             columns; a layout without a declared schema is read with its own.
+        open_table: Opens a tenant table by account, database, schema and name. If it is set,
+            tables are sampled where they are stored, and no content inputs are needed.
     """
 
     spark: SparkSession
     read: Callable[[str], DataFrame]
     layouts: Sequence[str] = CONTENT_LAYOUTS
+    open_table: OpenTable | None = None
 
     account_config = _table("account_config")
     report_requests = _table("report_requests")
@@ -82,6 +87,10 @@ class Inputs:
         """The same inputs with some tables taken from elsewhere."""
         return replace(self, read=lambda name: tables[name] if name in tables else self.read(name))
 
+    def sampling_in_place(self, open_table: OpenTable) -> Inputs:
+        """The same inputs with ``open_table`` set."""
+        return replace(self, open_table=open_table)
+
     def of_account(self, account: str | None) -> Inputs:
         """One account's rows of every table that has an account; ``None`` keeps all accounts."""
         if account is None:

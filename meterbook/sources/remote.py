@@ -15,8 +15,9 @@ from meterbook.sources.schemas import SCHEMAS, conform
 
 REMOTE_TABLES = ("database_inventory", "table_inventory", "storage_usage", "warehouse_metering")
 
-# SQLSTATE classes that mean the service was not reached: connection and login failures.
-_UNREACHED = ("08", "28")
+# The SQLSTATE classes of a refused statement: no such object, unsupported feature, bad data,
+# unknown catalog, unknown schema, and syntax or access rule.
+_REFUSALS = ("02", "0A", "22", "3D", "3F", "42")
 
 
 @dataclass(frozen=True)
@@ -84,7 +85,7 @@ def refused_statement(spark: SparkSession, error: Exception) -> str | None:
     cause = getattr(error, "java_exception", None) or getattr(error, "_origin", None)
     while cause is not None:
         if is_instance_of(gateway, cause, "java.sql.SQLException"):
-            state = cause.getSQLState()
-            return cause.getMessage() if state and not state.startswith(_UNREACHED) else None
+            refused = (cause.getSQLState() or "").startswith(_REFUSALS)
+            return str(cause.getMessage()) if refused else None
         cause = cause.getCause()
     return None
