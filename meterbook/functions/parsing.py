@@ -16,15 +16,6 @@ _CSV_FIELD = '"(?:[^"]++|"")*+"|[^",]*+'
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def once(parsed: Column) -> Column:
-    """Select an expensive value so that it is computed once per row.
-
-    The optimizer copies an ordinary column's expression into every filter that mentions it. It
-    does not look through a generator, not even one that yields exactly one row.
-    """
-    return F.explode(F.array(parsed))
-
-
 def matching(text: Column, pattern: str) -> Column:
     """``text`` if the whole of it matches ``pattern``, else null."""
     return F.when(text.rlike(rf"\A(?:{pattern})\z"), text)

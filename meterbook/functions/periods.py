@@ -12,7 +12,7 @@ from meterbook.settings import MONTHLY, TYPED_DATE, WEEKLY, Period
 
 
 def calendar_day(day: date) -> Column:
-    """A date literal. ``lit`` goes through the Julian calendar, and shifts or rejects early dates."""
+    """A date literal. ``lit`` uses the Julian calendar, and shifts or rejects early dates."""
     return F.expr(f"DATE '{day.isoformat()}'")
 
 
@@ -21,11 +21,6 @@ def moment(when: date | datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{when.isoformat()}'")
 
 
-def moment_after(day: date) -> Column:
-    """The midnight at which ``day`` ends."""
-    return F.date_add(calendar_day(day), 1).cast("timestamp_ntz")
-
-
 def metering_day() -> Column:
     """The day that a metering row belongs to, as ``usage_date``."""
     return F.col("start_time").cast("date").alias("usage_date")
@@ -38,8 +33,8 @@ def dated_in(period: Period) -> Column:
 
 def started_in(period: Period) -> Column:
     """Whether a metering row starts in the period, its last day included in full."""
-    start = F.col("start_time")
-    return (start >= moment(period.start)) & (start < moment_after(period.end))
+    after = F.date_add(calendar_day(period.end), 1).cast("timestamp_ntz")
+    return (F.col("start_time") >= moment(period.start)) & (F.col("start_time") < after)
 
 
 def days_in_month(day: Column | str) -> Column:

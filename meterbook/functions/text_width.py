@@ -13,6 +13,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from meterbook.functions.columns import column
+
 NULL_WORD = "undefined"
 
 _BARE = (T.NumericType, T.BooleanType)
@@ -36,15 +38,6 @@ def row_width(fields: Sequence[T.StructField]) -> Column:
     return _width(F.concat_ws(",", *map(_text, fields))) + len("\n")
 
 
-def column(name: str) -> Column:
-    """The column of exactly this name, even if it holds dots or backticks."""
-    return F.col(quote_identifier(name))
-
-
-def quote_identifier(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
 def _width(text: Column) -> Column:
     return F.length(F.replace(text, F.lit(NULL_WORD))).cast("bigint")
 

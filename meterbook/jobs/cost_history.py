@@ -5,12 +5,10 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from meterbook.functions.amounts import HUNDREDTHS
-from meterbook.functions.periods import moment
 from meterbook.operators.costs import BILL_COLUMNS, monthly_costs
-from meterbook.settings import LIST_PRICES, Prices
+from meterbook.settings import LIST_PRICES, Period, Prices
 from meterbook.sinks.files import Location
 from meterbook.sinks.tables import ParquetTable
 
@@ -35,12 +33,7 @@ def backfill_costs(
     ``first_month`` is any day of the earliest month to price; by default there is no earliest.
     The priced months replace their partitions, and other months stay as they are.
     """
-    day, start = F.col("usage_date"), F.col("start_time")
-    until = run_date.replace(day=1)
-    storage, metering = storage.where(day < until), metering.where(start < moment(until))
-    if first_month is not None:
-        since = first_month.replace(day=1)
-        storage, metering = storage.where(day >= since), metering.where(start >= moment(since))
+    months = Period((first_month or date.min).replace(day=1), Period.month_before(run_date).end)
     history = ParquetTable(folder, MONTHLY_COSTS, "month_start")
-    history.replace_partitions(monthly_costs(storage, metering, prices))
+    history.replace_partitions(monthly_costs(storage, metering, months, prices))
     return history.read()

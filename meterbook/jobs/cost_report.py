@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from meterbook.jobs.ratio_refresh import RatioRefresh
 from meterbook.operators.frames import DATABASE
@@ -76,4 +77,7 @@ def write_report(
     column that counts each account's rows from 0, and ``headings`` retitles columns.
     """
     rows = with_row_index(report) if indexed else report
+    # Spark would print ten million as 1.0E7.
+    amounts = [name for name, kind in rows.dtypes if kind == "double"]
+    rows = rows.withColumns({name: F.expr(f"format_number({name}, '0.0#')") for name in amounts})
     write_csv_file(rows, target, DATABASE, {"row_index": "", **(headings or {})})

@@ -1,4 +1,4 @@
-"""Keep a table of daily warehouse credits current from the metering that arrived since last time."""
+"""Keep a table of daily warehouse credits current by adding only newly arrived metering."""
 
 from __future__ import annotations
 
@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.functions.amounts import CREDITS
-from meterbook.functions.periods import moment
+from meterbook.functions.periods import metering_day, moment
 from meterbook.operators.frames import WAREHOUSE
-from meterbook.operators.usage import daily_credits
 from meterbook.sinks.files import Location
 from meterbook.sinks.versioned import VersionedTable
 
@@ -26,6 +25,12 @@ DAILY_CREDITS = {
 BY_WEEK = "trunc(usage_date, 'week')"
 
 
+def as_daily_credits(metering: DataFrame) -> DataFrame:
+    """Each metering row as a total of its own, so that one aggregation adds it to stored totals."""
+    credits = F.zeroifnull("credits_used").alias("credits")
+    return metering.select(*WAREHOUSE, metering_day(), F.lit(1).alias("intervals"), credits)
+
+
 class DailyCreditsTable:
     """Daily totals, saved together with the arrival time up to which they are complete."""
 
@@ -56,12 +61,10 @@ class DailyCreditsTable:
         elif self.loaded_before is not None and loaded_before <= self.loaded_before:
             return
         run = F.lit(self._table.head.version + 1)
-        changes = daily_credits(metering.where(arrival < moment(loaded_before)))
-        self._table.merge(
-            changes.withColumns({"first_run": run, "last_run": run}),
-            _add_up,
-            {"loaded_before": loaded_before.isoformat()},
-        )
+        arrived = metering.where(arrival < moment(loaded_before))
+        changes = as_daily_credits(arrived).withColumns({"first_run": run, "last_run": run})
+        stored = self._table.read_overlapping(arrived.select(metering_day()))
+        self._table.save(_add_up(stored, changes), {"loaded_before": loaded_before.isoformat()})
 
     def read(self) -> DataFrame:
         """The totals, with what the latest run did to each as ``merge_action``."""

@@ -12,11 +12,11 @@ from meterbook.sinks.files import Location
 from meterbook.sinks.scratch import materialize
 from meterbook.sinks.tables import ParquetTable, partition_values
 from meterbook.sources.exports import parse_metering_lines, parse_storage_lines
-from meterbook.sources.schemas import STORAGE_USAGE, WAREHOUSE_METERING
+from meterbook.sources.schemas import DATED_METERING, STORAGE_USAGE
 
 # Loaded lines have the columns of their usage table, so any job can read them as that table.
 LOADED_STORAGE = {"line_id": "bigint", **STORAGE_USAGE}
-LOADED_METERING = {"line_id": "bigint", **WAREHOUSE_METERING, "usage_date": "date"}
+LOADED_METERING = {"line_id": "bigint", **DATED_METERING}
 REJECTED_LINES = {
     "line_id": "bigint",
     "account": "string",

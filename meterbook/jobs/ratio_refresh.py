@@ -93,14 +93,17 @@ class RatioRefresh:
         spark, rebuild = self._inputs.spark, self._settings.rebuild_ratios
         save = partial(store.replace, account=self._settings.account) if rebuild else store.add
         before, pending = store.version, self.pending(store)
-        *earlier, last = _split(pending, 1 if rebuild else instalments)
+        sizable = pending.join(self._errors, DATABASE, "left_anti") if instalments > 1 else pending
+        *earlier, last = _split(sizable, 1 if rebuild else instalments)
         for databases in earlier:
             save(self.measure(databases))
-        ratios, listing = self.measure(last), Location(spark, output_folder) / SKIPPED_FILE
-        concurrently(
-            spark,
-            [lambda: save(ratios), lambda: write_csv_file(self.skipped(pending), listing, DATABASE)],
-        )
+        ratios = self.measure(last)
+
+        def list_skipped() -> None:
+            listing = Location(spark, output_folder) / SKIPPED_FILE
+            write_csv_file(self.skipped(pending), listing, DATABASE)
+
+        concurrently(spark, [partial(save, ratios), list_skipped])
         return store.read().select(*DATABASE, "ratio", (F.col("saved_in") > before).alias("is_new"))
 
     def _size_in_place(self, databases: DataFrame) -> DataFrame:
@@ -108,9 +111,8 @@ class RatioRefresh:
         inputs = self._inputs
         listed = databases.join(self._errors, DATABASE, "left_anti")
         tables = materialize(selection.tenant_tables(inputs.table_inventory, listed), "tables")
-        sizes = tables.join(
-            size_inventoried_tables(tables, inputs.open_table, self._settings.sample_rows), "table_id"
-        )
+        measures = size_inventoried_tables(tables, inputs.open_table, self._settings.sample_rows)
+        sizes = tables.join(measures, "table_id")
         failures = sizes.where(F.col("error").isNotNull()).select(*DATABASE, "table_id")
         self._errors = stack([self._errors, failures])
         complete = listed.join(failures, DATABASE, "left_anti")

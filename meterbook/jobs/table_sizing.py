@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterbook.functions.amounts import WHOLE, scale_up
-from meterbook.functions.text_width import column, row_width
+from meterbook.functions.columns import column
+from meterbook.functions.text_width import row_width
 from meterbook.operators.frames import DATABASE
 from meterbook.session import concurrently
 from meterbook.settings import SAMPLE_ROWS
@@ -93,7 +94,8 @@ def _estimates(
     results = concurrently(spark, measures, at_once)
     rows = [{name: table, **result} for table, result in zip(tables, results)]
     estimate = scale_up(F.col("sample_chars"), F.col("sample_rows"), F.col("total_rows"))
-    return local_rows(spark, {name: kind, **_MEASURES}, rows).withColumn("estimated_bytes", estimate)
+    sizes = local_rows(spark, {name: kind, **_MEASURES}, rows)
+    return sizes.withColumn("estimated_bytes", estimate)
 
 
 def _try_measure(

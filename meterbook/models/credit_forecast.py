@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterbook.functions.amounts import total
-from meterbook.functions.periods import dated_in, moment
+from meterbook.functions.periods import dated_in
 from meterbook.operators.frames import WAREHOUSE
-from meterbook.operators.usage import daily_credits
+from meterbook.operators.usage import daily_credits, metered_in
 from meterbook.settings import Period
 
 WEEK = range(7)
@@ -35,10 +35,8 @@ def forecast_credits(metering: DataFrame, run_date: date) -> DataFrame:
     that of its kind of day, working or weekend, and that one towards the mean of all days.
     Rows from ``run_date`` on only fill ``actual_credits``.
     """
-    horizon = run_date + timedelta(days=len(WEEK))
-    warehouses = _weekday_totals(
-        daily_credits(metering.where(F.col("start_time") < moment(horizon))), run_date
-    )
+    known = Period.before(run_date + timedelta(days=len(WEEK)))
+    warehouses = _weekday_totals(daily_credits(metered_in(metering, known)), run_date)
     weekend = [ahead for ahead in WEEK if (run_date + timedelta(ahead)).weekday() >= 5]
     working = [ahead for ahead in WEEK if ahead not in weekend]
     levels = warehouses.withColumn("any_day", _mean(WEEK)).withColumns(
@@ -90,7 +88,9 @@ def _weekday_totals(days: DataFrame, run_date: date) -> DataFrame:
     return totals.where("recent").withColumns({f"seen_{n}": seen(n) for n in WEEK})
 
 
-def _mean(days_ahead: Sequence[int], prior: Column | float = 0.0, prior_days: float = 0.0) -> Column:
+def _mean(
+    days_ahead: Sequence[int], prior: Column | float = 0.0, prior_days: float = 0.0
+) -> Column:
     used = sum((F.col(f"used_{n}") for n in days_ahead), F.lit(prior) * prior_days)
     seen = sum((F.col(f"seen_{n}") for n in days_ahead), F.lit(prior_days))
     return used / seen

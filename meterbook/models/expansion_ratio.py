@@ -24,7 +24,9 @@ TRAIT_PRIOR_LABELS = 30.0
 LOG_LIMIT = 700.0
 
 
-def predict_ratios(database_inventory: DataFrame, ratios: DataFrame, storage: DataFrame) -> DataFrame:
+def predict_ratios(
+    database_inventory: DataFrame, ratios: DataFrame, storage: DataFrame
+) -> DataFrame:
     """Each inventoried database's ``cached_ratio`` and a ``predicted_ratio`` that ignores it.
 
     The logarithm of the ratio is modelled as an overall level, plus an effect of the product that
@@ -36,7 +38,8 @@ def predict_ratios(database_inventory: DataFrame, ratios: DataFrame, storage: Da
     """
     databases = materialize(_describe(database_inventory, ratios, storage), "ratio-features")
     other_folds = F.array_remove(F.sequence(F.lit(0), F.lit(FOLDS - 1)), F.col("fold"))
-    training = databases.where(F.col("label").isNotNull()).withColumn("fold", F.explode(other_folds))
+    labelled = databases.where(F.col("label").isNotNull())
+    training = labelled.withColumn("fold", F.explode(other_folds))
 
     levels = dict(_effects(training, [], F.lit(0.0), 0.0).collect())
     level = F.get(F.lit([levels.get(fold, 0.0) for fold in range(FOLDS)]), "fold")
@@ -94,7 +97,9 @@ def _describe(database_inventory: DataFrame, ratios: DataFrame, storage: DataFra
     )
 
 
-def _effects(training: DataFrame, by: list[str], explained: Column, prior_labels: float) -> DataFrame:
+def _effects(
+    training: DataFrame, by: list[str], explained: Column, prior_labels: float
+) -> DataFrame:
     """Per fold and ``by``, the median unexplained part of the labels, shrunk towards 0.
 
     An exact median keeps one counter per distinct value. Rounding the logarithms to hundredths

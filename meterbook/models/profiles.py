@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterbook.functions.amounts import share
 from meterbook.operators.compute_load import busiest
 from meterbook.operators.frames import WAREHOUSE
 from meterbook.operators.usage import active, credit_totals
@@ -16,17 +15,18 @@ def load_profiles(metering: DataFrame, slot: Column, slots: int) -> DataFrame:
 
     ``slot`` gives each metering row a number from 0 up to, but not including, ``slots``.
     """
+    used = F.col("credits").cast("double")
     warehouses = (
         credit_totals(active(metering), slot.alias("slot"))
         .groupBy(*WAREHOUSE)
         .agg(
             busiest("slot").alias("peak_slot"),
-            F.sum("credits").alias("all_credits"),
-            F.map_from_entries(F.collect_list(F.struct("slot", "credits"))).alias("by_slot"),
+            F.sum("credits").cast("double").alias("all_slots"),
+            F.map_from_entries(F.collect_list(F.struct("slot", used))).alias("by_slot"),
         )
     )
     profile = F.transform(
         F.sequence(F.lit(0), F.lit(slots - 1)),
-        lambda n: F.zeroifnull(share(F.try_element_at("by_slot", n), F.col("all_credits"))),
+        lambda number: F.zeroifnull(F.try_element_at("by_slot", number)) / F.col("all_slots"),
     )
     return warehouses.select(*WAREHOUSE, "peak_slot", profile.alias("profile"))

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.functions import names
-from meterbook.functions.periods import metering_day, moment, started_in
+from meterbook.functions.periods import metering_day
 from meterbook.models.profiles import load_profiles
 from meterbook.operators.frames import WAREHOUSE
+from meterbook.operators.usage import metered_in
 from meterbook.settings import Period
 from meterbook.sinks.scratch import materialize
 
@@ -29,12 +30,12 @@ def classify_workloads(metering: DataFrame, period: Period) -> DataFrame:
     """
     workloads = F.lit(list(names.WORKLOADS))
     label = F.array_position(workloads, F.col("named_workload")) - 1
-    history = _examples(metering.where(F.col("start_time") < moment(period.start)))
+    history = _examples(metered_in(metering, Period.before(period.start)))
     examples = materialize(history.select("features", label.alias("label")), "workload-examples")
     examples = examples.where(F.col("label").isNotNull())
     labels = [row.label for row in examples.select("label").distinct().collect()]
 
-    current = _examples(metering.where(started_in(period)))
+    current = _examples(metered_in(metering, period))
     if len(labels) == len(names.WORKLOADS):
         predicted = NaiveBayes().fit(examples).transform(current)
     else:

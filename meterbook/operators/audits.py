@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from meterbook.functions import names
 from meterbook.functions.amounts import stored_bytes, total
-from meterbook.functions.periods import dated_in, metering_day, moment, started_in
+from meterbook.functions.periods import dated_in, metering_day, moment
 from meterbook.functions.pricing import bill
 from meterbook.operators.costs import attributed, with_served_database
 from meterbook.operators.frames import DATABASE, WAREHOUSE, stack
 from meterbook.operators.selection import OK, account_status
-from meterbook.operators.usage import credit_totals
+from meterbook.operators.usage import credit_totals, metered_in
 from meterbook.settings import LIST_PRICES, SYSTEM_DATABASES, Period, Prices
 
 # A row is late if it arrives at least this many calendar days after the day it describes.
@@ -39,7 +39,7 @@ def late_adjustments(
         return [F.sum(amount).alias("final"), F.sum(F.when(on_time, amount)).alias("billed")]
 
     stored = storage.where(dated_in(period)).groupBy(*DATABASE)
-    metered = metering.where(started_in(period)).groupBy(*WAREHOUSE)
+    metered = metered_in(metering, period).groupBy(*WAREHOUSE)
     totals = stored.agg(F.bool_or(on_time).alias("was_billed"), *both(stored_bytes())).join(
         attributed(metered.agg(*both(F.col("credits_used"))), ["final", "billed"]), DATABASE, "left"
     )
@@ -73,7 +73,7 @@ def repeat_overcharges(
 
     stored = with_and_without_copies(storage.where(dated_in(period)), DATABASE, stored_bytes())
     metered = with_and_without_copies(
-        metering.where(started_in(period)), WAREHOUSE, F.col("credits_used")
+        metered_in(metering, period), WAREHOUSE, F.col("credits_used")
     )
     return (
         stored.join(attributed(metered, ["delivered", "clean", "extra"]), DATABASE, "left")
@@ -149,7 +149,7 @@ def unattributed_warehouses(storage: DataFrame, metering: DataFrame, period: Per
     )
     # An anti join would be pushed below the aggregation and shuffle the raw metering rows.
     return (
-        credit_totals(metering.where(started_in(period)))
+        credit_totals(metered_in(metering, period))
         .join(expected, WAREHOUSE, "left")
         .where(F.col("database_name").isNull())
         .withColumn("loose_name", loose_name)
@@ -179,7 +179,7 @@ def reconcile_credits(
         for name in ("attributed", "no_snapshot", "no_database", "off_convention")
     ]
     return (
-        with_served_database(credit_totals(metering.where(started_in(period))))
+        with_served_database(credit_totals(metered_in(metering, period)))
         .join(databases, DATABASE, "left")
         .withColumn("fate", fate)
         .groupBy("account")

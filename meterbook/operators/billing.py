@@ -17,7 +17,7 @@ from meterbook.functions.amounts import (
     total,
     whole_quotient,
 )
-from meterbook.functions.periods import calendar_day, dated_in, started_in
+from meterbook.functions.periods import calendar_day, dated_in
 from meterbook.functions.pricing import GIB_PER_STORAGE_PRICE, uncompressed_gib
 from meterbook.operators import selection
 from meterbook.operators.costs import (
@@ -27,9 +27,15 @@ from meterbook.operators.costs import (
     with_bill,
     with_served_database,
 )
-from meterbook.operators.frames import DATABASE, stack
+from meterbook.operators.frames import DATABASE, WAREHOUSE, stack
 from meterbook.operators.ranking import leading_rows, ranked
-from meterbook.operators.usage import average_storage, credit_totals, daily_credits, storage_totals
+from meterbook.operators.usage import (
+    average_storage,
+    credit_totals,
+    daily_credits,
+    metered_in,
+    storage_totals,
+)
 from meterbook.settings import LIST_PRICES, Period, Prices
 from meterbook.sinks.scratch import materialize
 
@@ -83,7 +89,7 @@ def month_over_month(
 ) -> DataFrame:
     """Each database's bill for a calendar month beside the one before, and what changed."""
     both = Period(Period.month_before(month.start).start, month.end)
-    bills = monthly_costs(storage.where(dated_in(both)), metering.where(started_in(both)), prices)
+    bills = monthly_costs(storage, metering, both, prices)
     current = F.col("month_start") == month.start
 
     def change(amount: Column) -> Column:
@@ -113,20 +119,17 @@ def request_totals(
     a storage row on that request's run date.
     """
     valid = selection.with_period(requests).where("valid")
-    valid = materialize(valid.select("request_id", "run_date", "all_databases", *_PERIOD), "requests")
-    stored = storage_totals(_in_periods(storage, valid), *_PERIOD)
-    metered = (
-        _in_periods(daily_credits(metering), valid)
-        .groupBy("account", "warehouse_name", *_PERIOD)
-        .agg(F.sum("credits").alias("credits"))
+    valid = materialize(
+        valid.select("request_id", "run_date", "all_databases", *_PERIOD), "requests"
     )
+    days = storage_totals(storage, "usage_date")
+    stored = _period_totals(days, valid, DATABASE, "stored_bytes")
+    metered = _period_totals(daily_credits(metering), valid, WAREHOUSE, "credits")
     totals = stored.join(attributed(metered, by=_PERIOD), [*DATABASE, *_PERIOD], "left")
     bills = with_bill(totals, F.datediff("period_end", "period_start") + 1, prices)
 
-    snapshots = (
-        storage.select(*DATABASE, F.col("usage_date").alias("run_date"))
-        .join(valid, "run_date", "left_semi")
-        .distinct()
+    snapshots = days.select(*DATABASE, F.col("usage_date").alias("run_date")).join(
+        valid.select("run_date").distinct(), "run_date"
     )
     accounts = account_config.select("account", selection.has_database_list().alias("has_list"))
     return (
@@ -147,7 +150,7 @@ def allocate_shared_credits(
     Shares are rounded down, and the cents that are left go to the largest remainders, so each
     account's shares add up to its pool exactly.
     """
-    warehouses = materialize(credit_totals(metering.where(started_in(period))), "warehouses")
+    warehouses = materialize(credit_totals(metered_in(metering, period)), "warehouses")
     totals = storage_totals(storage.where(dated_in(period))).join(
         attributed(warehouses), DATABASE, "left"
     )
@@ -191,7 +194,7 @@ def daily_accrual(
 ) -> DataFrame:
     """Every billed database's unrounded cost on each day of the period, and its running sum."""
     stored = storage_totals(storage.where(dated_in(period)), "usage_date")
-    metered = attributed(daily_credits(metering.where(started_in(period))), by=["usage_date"])
+    metered = attributed(daily_credits(metered_in(metering, period)), by=["usage_date"])
 
     def by_day(rows: DataFrame, amount: Column, name: str) -> DataFrame:
         """One map per database, with at most an entry for each day of the period."""
@@ -254,15 +257,17 @@ def _summary() -> list[Column]:
     ]
 
 
-def _in_periods(usage: DataFrame, requests: DataFrame) -> DataFrame:
-    """Repeat each usage row for every distinct requested period that holds its ``usage_date``.
+def _period_totals(days: DataFrame, requests: DataFrame, key: list[str], amount: str) -> DataFrame:
+    """Sum a daily ``amount`` per ``key`` for every distinct requested period.
 
     Periods are listed under each month that they touch, which makes the range join an equi-join.
     """
     months = F.sequence(F.trunc("period_start", "month"), "period_end", F.expr("interval 1 month"))
     periods = requests.select(*_PERIOD).distinct().withColumn("month", F.explode(months))
     return (
-        usage.withColumn("month", F.trunc("usage_date", "month"))
+        days.withColumn("month", F.trunc("usage_date", "month"))
         .join(periods, "month")
         .where(F.col("usage_date").between(F.col("period_start"), F.col("period_end")))
+        .groupBy(*key, *_PERIOD)
+        .agg(F.sum(amount).alias(amount))
     )

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from meterbook.functions import names
 from meterbook.functions.amounts import add_credits, exact_product, total
+from meterbook.functions.columns import once
 from meterbook.functions.periods import metering_day
-from meterbook.operators.frames import WAREHOUSE
+from meterbook.operators.frames import WAREHOUSE, can_broadcast
 from meterbook.operators.usage import active, credit_totals, daily_credits
-from meterbook.sinks.scratch import materialize
+from meterbook.sinks.scratch import materialize_counted
 
 # A day must pass the clipping limit by more than this, so that rounding noise removes none.
 CLIP_SLACK = 1e-6
@@ -58,15 +59,15 @@ def activity_sessions(metering: DataFrame, gap_minutes: int = 60) -> DataFrame:
 def peak_load(metering: DataFrame) -> DataFrame:
     """Each account's busiest hour of every day, and the warehouse that used most in it.
 
-    A first scan finds the peak hours from account totals. The second then shuffles warehouses for
-    those hours alone rather than for all twenty-four.
+    A first scan finds the peak hours from account totals. If they are few enough to broadcast, the
+    second totals warehouses for those hours alone rather than for all twenty-four.
     """
     day, hour = ["account", "usage_date"], ["account", "usage_date", "peak_hour"]
     rows = active(metering).select(
         *WAREHOUSE, metering_day(), F.hour("start_time").alias("peak_hour"), "credits_used"
     )
     credits = F.sum("credits_used").alias("credits")
-    peaks = materialize(
+    peaks, peak_count = materialize_counted(
         rows.groupBy(*hour)
         .agg(credits)
         .groupBy(*day)
@@ -77,17 +78,18 @@ def peak_load(metering: DataFrame) -> DataFrame:
         ),
         "peaks",
     )
+    if can_broadcast(peak_count):
+        rows = rows.join(F.broadcast(peaks), hour, "left_semi")
     warehouses = (
-        rows.join(peaks, hour, "left_semi")
-        .groupBy(*day, "warehouse_name")
+        rows.groupBy(*hour, "warehouse_name")
         .agg(credits)
-        .groupBy(*day)
+        .groupBy(*hour)
         .agg(
             F.count("*").alias("active_warehouses"),
             busiest("warehouse_name").alias("top_warehouse"),
         )
     )
-    return peaks.join(warehouses, day)
+    return peaks.join(warehouses, hour).select(*peaks.columns, "active_warehouses", "top_warehouse")
 
 
 def busiest(label: str) -> Column:
@@ -98,10 +100,11 @@ def busiest(label: str) -> Column:
 def customer_cohorts(metering: DataFrame) -> DataFrame:
     """Group customers by their first week of compute, and follow each group week by week."""
     warehouse_weeks = credit_totals(active(metering), F.trunc(metering_day(), "week").alias("week"))
+    billable = F.when(names.workload("warehouse_name").isNotNull(), F.col("credits"))
     customer_weeks = (
-        warehouse_weeks.where(names.workload("warehouse_name").isNotNull())
-        .groupBy(names.customer("warehouse_name").alias("customer"), "week")
-        .agg(F.sum("credits").alias("credits"))
+        warehouse_weeks.groupBy(names.customer("warehouse_name").alias("customer"), "week")
+        .agg(F.sum(billable).alias("credits"))
+        .where(F.col("credits").isNotNull())
         .withColumn("cohort_week", F.min("week").over(Window.partitionBy("customer")))
     )
     weeks_since = (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_since")
@@ -129,12 +132,14 @@ def credit_spikes(
     lower, upper = (F.get("baseline", F.shiftright(n, 1)) for n in (count - 1, count))
     days = (
         _active_days(metering)
-        .withColumn("baseline", F.sort_array(F.collect_list("credits").over(recent)))
+        .withColumn("baseline", F.collect_list("credits").over(recent))
+        .where(count >= least_days)
+        .withColumn("baseline", once(F.sort_array("baseline")))
         .withColumns({"baseline_days": count, "twice_median": add_credits(lower, upper)})
     )
     twice_median = F.col("twice_median")
     spiked = exact_product(F.col("credits"), 2) > exact_product(twice_median, factor)
-    return days.where((F.col("baseline_days") >= least_days) & spiked).select(
+    return days.where(spiked).select(
         *WAREHOUSE,
         "usage_date",
         "credits",
@@ -151,7 +156,8 @@ def clipped_baseline(metering: DataFrame, deviations: float = 3.0) -> DataFrame:
     every possible round, and one walk down from the largest day plays all rounds. No job is
     repeated, however many rounds there are.
     """
-    so_far = Window.partitionBy(*WAREHOUSE).orderBy("credits").rowsBetween(Window.unboundedPreceding, 0)
+    smallest_first = Window.partitionBy(*WAREHOUSE).orderBy("credits")
+    so_far = smallest_first.rowsBetween(Window.unboundedPreceding, 0)
     value = F.col("credits").cast("double")
     limit = F.avg(value).over(so_far) + deviations * F.stddev_pop(value).over(so_far) + CLIP_SLACK
     days = _active_days(metering).select(

@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.functions import names
-from meterbook.functions.periods import dated_in, days_in_month, metering_day, started_in
+from meterbook.functions.periods import dated_in, days_in_month, metering_day
 from meterbook.functions.pricing import bill
 from meterbook.operators.frames import DATABASE
-from meterbook.operators.usage import credit_totals, storage_totals
+from meterbook.operators.usage import credit_totals, metered_in, storage_totals
 from meterbook.settings import LIST_PRICES, Period, Prices
 
 BILL_COLUMNS = ["avg_storage_gib", "spm_credits", "int_credits", "cost"]
@@ -51,7 +51,7 @@ def attributed(
 
 def period_credits(metering: DataFrame, period: Period) -> DataFrame:
     """Exact ``spm_credits`` and ``int_credits`` per database for one period."""
-    return attributed(credit_totals(metering.where(started_in(period))))
+    return attributed(credit_totals(metered_in(metering, period)))
 
 
 def with_bill(totals: DataFrame, days: Column | int, prices: Prices) -> DataFrame:
@@ -81,9 +81,10 @@ def database_costs(
 
 
 def monthly_costs(
-    storage: DataFrame, metering: DataFrame, prices: Prices = LIST_PRICES
+    storage: DataFrame, metering: DataFrame, months: Period, prices: Prices = LIST_PRICES
 ) -> DataFrame:
-    """The bill of every database for every calendar month in which it has a storage row."""
+    """The bill of every database for each of some whole ``months`` in which it has storage rows."""
+    storage, metering = storage.where(dated_in(months)), metered_in(metering, months)
     stored = storage_totals(storage, F.trunc("usage_date", "month").alias("month_start"))
     metered = credit_totals(metering, F.trunc(metering_day(), "month").alias("month_start"))
     totals = stored.join(

@@ -1,4 +1,4 @@
-"""The keys that operators group and join on, and a union for frames of different shapes."""
+"""The keys that operators group and join on, and small helpers for combining frames."""
 
 from __future__ import annotations
 
@@ -11,6 +11,14 @@ from pyspark.sql import DataFrame
 DATABASE = ["account", "database_name"]
 WAREHOUSE = ["account", "warehouse_name"]
 
+# The most rows, of a key and a few numbers each, that an operator sends to every executor.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def can_broadcast(row_count: int) -> bool:
+    """Whether a narrow table whose rows were counted is small enough to be broadcast."""
+    return row_count <= MAX_BROADCAST_ROWS
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """Union frames by column name, keeping repeated rows. A column that a frame lacks is null."""

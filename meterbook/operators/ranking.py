@@ -50,6 +50,8 @@ def ranked(
     range is ranked on its own and shifted by the totals of the ranges before it, so the only
     window that spans a group sees one row per range.
     """
+    if not by:
+        return ranked(rows.withColumn("_all", F.lit(0)), ["_all"], order, amount).drop("_all")
     cut = rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
     ranges = materialize(cut, "ranges")
     piece = ["_range", *by]

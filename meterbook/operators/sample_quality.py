@@ -71,18 +71,17 @@ def adaptive_estimates(
     rounds of the tables that are still open, so there are only a few scans even for the largest
     table, and rows beyond a settled table's last scan are never rendered.
     """
-    open_tables, open_count = materialize_counted(_round_ends(content, first_size), "round-ends")
-    results = []
+    tables, open_count = materialize_counted(_round_ends(content, first_size), "round-ends")
+    columns, results = tables.columns, []
     for scan in count(1):
         last_round = ROUNDS_IN_FIRST_SCAN * (2**scan - 1)
-        rounds = _measure_rounds(content, open_tables, open_count, last_round)
-        settled = materialize(_first_settled(rounds, tolerance_percent), "settled")
-        results.append(settled)
-        open_tables, open_count = materialize_counted(
-            open_tables.join(settled, SOURCE_TABLE, "left_anti"), "open-tables"
-        )
+        rounds = _measure_rounds(content, tables, open_count, last_round)
+        verdicts = tables.join(_first_settled(rounds, tolerance_percent), SOURCE_TABLE, "left")
+        verdicts, open_count = materialize_counted(verdicts, "verdicts", where="rounds is null")
+        results.append(verdicts.where("rounds is not null"))
         if open_count == 0:
             break
+        tables = verdicts.where("rounds is null").select(*columns)
     chars, rows = F.col("sample_chars"), F.col("sample_rows")
     return stack(results).select(
         "source",
@@ -120,7 +119,10 @@ def _profile(layout: Layout) -> DataFrame:
 
 def _round_ends(content: Content, first_size: int) -> DataFrame:
     """Per table: ``table_rows``, and in ``round_ends`` the last row id of each full round."""
-    numbered = ranked(sampling.row_ids(content).drop("source_no"), SOURCE_TABLE, ["row_id"])
+    tables = materialize(sampling.row_counts(content), "row-counts")
+    several_rounds = tables.where(F.col("table_rows") > first_size)
+    ids = sampling.row_ids(content).join(several_rounds, SOURCE_TABLE, "left_semi")
+    numbered = ranked(ids.drop("source_no"), SOURCE_TABLE, ["row_id"])
     position = F.col("position")
     multiple = F.call_function("div", position, F.lit(first_size))
     ends_round = (position % first_size == 0) & (F.bit_count(multiple) == 1)
@@ -129,7 +131,7 @@ def _round_ends(content: Content, first_size: int) -> DataFrame:
         .groupBy(*SOURCE_TABLE)
         .agg(F.sort_array(F.collect_list("row_id")).alias("round_ends"))
     )
-    return sampling.row_counts(content).join(ends, SOURCE_TABLE, "left")
+    return tables.join(ends, SOURCE_TABLE, "left")
 
 
 def _measure_rounds(
@@ -159,7 +161,7 @@ def _first_settled(rounds: DataFrame, tolerance_percent: int) -> DataFrame:
     steady = F.abs(mean - previous_mean) * 100 <= previous_mean * tolerance_percent
     return (
         samples.where((rows == F.col("table_rows")) | ((F.col("round") > 1) & steady))
-        .groupBy(*SOURCE_TABLE, "table_rows")
+        .groupBy(*SOURCE_TABLE)
         .agg(
             F.min("round").alias("rounds"),
             F.min("sample_rows").alias("sample_rows"),

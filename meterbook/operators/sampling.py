@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meterbook.functions.text_width import column, row_width
-from meterbook.operators.frames import stack
+from meterbook.functions.columns import column
+from meterbook.functions.text_width import row_width
+from meterbook.operators.frames import can_broadcast, stack
 from meterbook.operators.ranking import leading_rows
 from meterbook.settings import SAMPLE_ROWS
 from meterbook.sinks.scratch import materialize_counted
@@ -26,9 +27,6 @@ Content = Mapping[str, DataFrame]
 # A table within one layout.
 SOURCE_TABLE = ["table_id", "source"]
 
-# The most rows of sample bounds, a few numbers each, that are sent to every executor.
-MAX_BROADCAST_BOUNDS = 2_000_000
-
 _IDS = ["source", "source_no", "row_id", "table_id"]
 
 
@@ -88,7 +86,7 @@ def widths_within(
     """
     on = [name for name in SOURCE_TABLE if name in bounds.columns]
     kept = [*_IDS, *(name for name in bounds.columns if name not in on)]
-    if bound_count > MAX_BROADCAST_BOUNDS:
+    if not can_broadcast(bound_count):
         joined = row_widths(content).join(bounds, on, how)
         return joined.select(*kept, F.when(wanted, F.col("width")).alias("width"))
     return stack(

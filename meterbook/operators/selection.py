@@ -77,7 +77,9 @@ def of_ok_accounts(rows: DataFrame, statuses: DataFrame) -> DataFrame:
     return rows.join(statuses.where(F.col("status") == OK), "account", "left_semi")
 
 
-def usage_rows(storage: DataFrame, metering: DataFrame, run_date: date, period: Period) -> DataFrame:
+def usage_rows(
+    storage: DataFrame, metering: DataFrame, run_date: date, period: Period
+) -> DataFrame:
     """For every usage row: is it part of the snapshot, or of the period's history or metering?"""
     stored = storage.select(
         "account",

@@ -69,7 +69,7 @@ def database_sizes(
 
 
 def sum_tables(sizes: DataFrame, database: Sequence[str]) -> DataFrame:
-    """Total table estimates by the ``database`` columns. A null ``table_id`` stands for no table."""
+    """Total table estimates by the ``database`` columns. A null ``table_id`` means no table."""
     return (
         sizes.groupBy(*database)
         .agg(

@@ -11,11 +11,11 @@ from datetime import date
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from meterbook.functions.amounts import gib, share, stored_bytes, total
-from meterbook.functions.periods import calendar_day, dated_in, moment_after
+from meterbook.functions.amounts import gib, share, stored_bytes
+from meterbook.functions.periods import calendar_day, dated_in
 from meterbook.operators.costs import with_served_database
 from meterbook.operators.frames import DATABASE, WAREHOUSE, stack
-from meterbook.operators.usage import active, measured, storage_snapshot, storage_totals
+from meterbook.operators.usage import active, measured, metered_in, storage_snapshot, storage_totals
 from meterbook.settings import Period
 
 
@@ -93,12 +93,13 @@ def idle_databases(
 ) -> DataFrame:
     """Databases that hold storage although their warehouses have rested over ``after_days``."""
     warehouses = (
-        active(metering.where(F.col("start_time") < moment_after(run_date)))
+        active(metered_in(metering, Period(date.min, run_date)))
         .groupBy(*WAREHOUSE)
         .agg(F.max("start_time").cast("date").alias("last_day"))
     )
     last_active = F.max(F.when(F.col("workload").isNotNull(), F.col("last_day")))
-    activity = with_served_database(warehouses).groupBy(*DATABASE).agg(last_active.alias("last_active"))
+    served = with_served_database(warehouses)
+    activity = served.groupBy(*DATABASE).agg(last_active.alias("last_active"))
     return (
         storage_snapshot(storage, run_date)
         .where(F.col("snapshot_gib") > 0)

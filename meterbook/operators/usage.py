@@ -33,6 +33,16 @@ def active(metering: DataFrame) -> DataFrame:
     return metering.where(F.col("credits_used") > 0)
 
 
+def metered_in(metering: DataFrame, period: Period) -> DataFrame:
+    """The metering rows that start in the period.
+
+    Parquet scans cannot skip by a zone-less timestamp, so where the table is partitioned by
+    ``usage_date`` the period is applied to that too.
+    """
+    rows = metering.where(started_in(period))
+    return rows.where(dated_in(period)) if "usage_date" in metering.columns else rows
+
+
 def storage_totals(storage: DataFrame, *by: Column | str) -> DataFrame:
     """``stored_bytes`` per database and ``by``; null where no row has both byte counts."""
     return storage.groupBy(*DATABASE, *by).agg(F.sum(stored_bytes()).alias("stored_bytes"))
@@ -71,7 +81,7 @@ def average_storage(storage: DataFrame, period: Period) -> DataFrame:
 def credit_listing(metering: DataFrame, period: Period) -> DataFrame:
     """Each warehouse's rounded credits and its position in its account, by name ending."""
     credits = (
-        metering.where(started_in(period))
+        metered_in(metering, period)
         .groupBy(*WAREHOUSE)
         .agg(round_decimal(F.sum("credits_used")).alias("credits"))
         .withColumn("suffix", F.right("warehouse_name", F.lit(SUFFIX_LENGTH)))

@@ -5,7 +5,9 @@ from string import ascii_lowercase, ascii_uppercase
 from meterbook.plans import common_sql as sql
 
 _ON_TIME = "WHERE loaded_at < TIMESTAMP '2024-02-01 06:00:00'"
-_BILLED = sql.january_costs(f"(FROM storage_usage {_ON_TIME})", f"(FROM warehouse_metering {_ON_TIME})")
+_BILLED = sql.january_costs(
+    f"(FROM storage_usage {_ON_TIME})", f"(FROM warehouse_metering {_ON_TIME})"
+)
 
 _CLEAN_STORAGE = "(SELECT DISTINCT * EXCLUDE (loaded_at) FROM storage_usage)"
 _CLEAN_METERING = "(SELECT DISTINCT * EXCLUDE (loaded_at) FROM warehouse_metering)"
@@ -77,7 +79,8 @@ FROM (SELECT account, warehouse_name, coalesce(sum(credits_used), 0) AS credits
 
 CREDIT_RECONCILIATION = f"""
 WITH served AS (
-    SELECT account, coalesce(credits_used, 0) AS credits, string_split(warehouse_name, '_') AS token,
+    SELECT account, coalesce(credits_used, 0) AS credits,
+           string_split(warehouse_name, '_') AS token,
            CASE WHEN token[-2] IN ('SPM', 'INT')
                 THEN array_to_string(token[:-3] || [token[-1]], '_') END AS database_name
     FROM warehouse_metering WHERE start_time::DATE {sql.IN_JANUARY}),

@@ -13,7 +13,8 @@ FROM warehouse_metering WHERE start_time::DATE {IN_JANUARY} GROUP BY account, wa
 
 WAREHOUSE_ACTIVITY_SESSIONS = """
 WITH marked AS (
-    SELECT *, coalesce(start_time > lag(start_time) OVER timeline + INTERVAL 60 MINUTE, true) AS opens
+    SELECT *,
+           coalesce(start_time > lag(start_time) OVER timeline + INTERVAL 60 MINUTE, true) AS opens
     FROM warehouse_metering WHERE credits_used > 0
     WINDOW timeline AS (PARTITION BY account, warehouse_name ORDER BY start_time)),
 numbered AS (
@@ -34,10 +35,12 @@ hours AS (
            count(*) AS active_warehouses,
            first(warehouse_name ORDER BY credits DESC, warehouse_name) AS top_warehouse
     FROM warehouses GROUP BY ALL)
-SELECT account, usage_date, sum(peak_credits) OVER (PARTITION BY account, usage_date) AS day_credits,
+SELECT account, usage_date,
+       sum(peak_credits) OVER (PARTITION BY account, usage_date) AS day_credits,
        peak_hour, peak_credits, active_warehouses, top_warehouse
 FROM hours
-QUALIFY row_number() OVER (PARTITION BY account, usage_date ORDER BY peak_credits DESC, peak_hour) = 1
+QUALIFY row_number() OVER (PARTITION BY account, usage_date
+                           ORDER BY peak_credits DESC, peak_hour) = 1
 """
 
 CUSTOMER_COHORT_USAGE = f"""

@@ -1,15 +1,14 @@
 """DuckDB definitions of the queries in ``feeds``."""
 
 _FIELD = '("(?:[^"]|"")*"|[^",]*)'
+_RECORD = ",".join([_FIELD] * 4)
+_FIELDS = ", ".join(f"regexp_extract(raw_line, '^{_RECORD}$', {number})" for number in range(1, 5))
 
 STORAGE_CSV_INGEST = f"""
 WITH split AS (
     SELECT line_id, account,
            [CASE WHEN f LIKE '"%' THEN replace(f[2:-2], '""', '"') ELSE f END
-            FOR f IN [regexp_extract(raw_line, '^{_FIELD},{_FIELD},{_FIELD},{_FIELD}$', 1),
-                      regexp_extract(raw_line, '^{_FIELD},{_FIELD},{_FIELD},{_FIELD}$', 2),
-                      regexp_extract(raw_line, '^{_FIELD},{_FIELD},{_FIELD},{_FIELD}$', 3),
-                      regexp_extract(raw_line, '^{_FIELD},{_FIELD},{_FIELD},{_FIELD}$', 4)]] AS field
+            FOR f IN [{_FIELDS}]] AS field
     FROM export_lines WHERE feed = 'storage')
 SELECT line_id, account,
        coalesce(regexp_full_match(field[1], '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')

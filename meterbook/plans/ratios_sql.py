@@ -59,7 +59,8 @@ SELECT * FROM accounts WHERE reason IS NOT NULL
 UNION ALL
 SELECT account, database_name,
        min(CASE WHEN table_id IS NULL THEN 'listing_failed' ELSE 'table_unreadable' END)
-FROM ({pending("2024-02-01", "ratio_cache", True)}) JOIN access_errors USING (account, database_name)
+FROM ({pending("2024-02-01", "ratio_cache", True)})
+JOIN access_errors USING (account, database_name)
 GROUP BY account, database_name
 """
 

@@ -66,7 +66,9 @@ FROM (SELECT account, database_name, count(table_id) AS table_count,
 """
 
 
-DATABASE_TEXT_SIZES = database_sizes("SELECT DISTINCT account, database_name FROM database_inventory")
+DATABASE_TEXT_SIZES = database_sizes(
+    "SELECT DISTINCT account, database_name FROM database_inventory"
+)
 
 SAMPLE_ESTIMATE_ERROR = f"""
 SELECT source, table_id, table_rows, sum(width)::BIGINT AS exact_chars,

@@ -54,7 +54,8 @@ SELECT account, database_name,
 FROM storage_usage s
 WHERE NOT EXISTS (FROM database_inventory i
                   WHERE i.account = s.account AND i.database_name = s.database_name
-                    AND created_on <= usage_date AND (dropped_on IS NULL OR usage_date < dropped_on))
+                    AND created_on <= usage_date
+                    AND (dropped_on IS NULL OR usage_date < dropped_on))
 GROUP BY account, database_name
 """
 

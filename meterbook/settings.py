@@ -64,6 +64,11 @@ class Period:
         """The calendar month before the one that holds ``day``."""
         return cls.month_of(day - timedelta(days=day.day))
 
+    @classmethod
+    def before(cls, day: date) -> Period:
+        """All history up to, but not including, ``day``."""
+        return cls(date.min, day - timedelta(days=1))
+
     @classmethod
     def between(cls, date_from: str | None, date_to: str | None) -> Period:
         """The period between two typed dates; raises ``ValueError`` if they are unusable."""

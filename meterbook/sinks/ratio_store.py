@@ -36,9 +36,9 @@ class RatioStore:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The current ratios, or those of an earlier version."""
-        if version is None and self.version > 0:
-            return self._table.read()
-        return self._table.read_version(version) if version else _stamp(self._inherited, 0)
+        if version == 0 or self.version == 0:
+            return _stamp(self._inherited, 0)
+        return self._table.read(version)
 
     def add(self, ratios: DataFrame) -> None:
         """Save the ratios of databases that have none yet. A saved ratio never changes."""

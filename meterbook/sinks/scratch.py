@@ -38,8 +38,8 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
-    """Like ``materialize``, and count the rows on their way to the table."""
+def materialize_counted(rows: DataFrame, label: str, where: str = "true") -> tuple[DataFrame, int]:
+    """Like ``materialize``, and count the rows that meet a condition on their way to the table."""
     written = Observation()
-    stored = materialize(rows.observe(written, F.count("*").alias("rows")), label)
+    stored = materialize(rows.observe(written, F.count_if(F.expr(where)).alias("rows")), label)
     return stored, written.get["rows"]

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
 from meterbook.sinks.files import Location
 from meterbook.sources.schemas import Schema, conform, ddl, no_rows
@@ -46,17 +47,24 @@ class ParquetTable:
         self._writer(rows).mode("append").parquet(self.folder.path)
 
     def append_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Append the rows whose key is not stored yet, null matching null.
+        """Append the rows whose key is not stored yet.
 
         Repeating the call adds nothing, and completes it if it was cut short. The key must
         determine the partition, because only the partitions of ``rows`` are looked at.
         """
         if self.folder.exists():
-            touched = partition_values(rows, self.partition) if self.partition else None
-            stored = self.read(touched)
-            rows = rows.join(stored, [rows[k].eqNullSafe(stored[k]) for k in key], "left_anti")
+            rows = rows.join(self._overlapping(rows), list(key), "left_anti")
         self.append(rows)
 
+    def append_distinct(self, rows: DataFrame) -> None:
+        """Append one copy of each row that is not stored yet, null matching null.
+
+        A single aggregation removes the copies among ``rows`` and those of stored rows together.
+        """
+        new = conform(rows, self.schema).withColumn("is_new", F.lit(True))
+        both = new.unionByName(self._overlapping(rows).withColumn("is_new", F.lit(False)))
+        self.append(both.groupBy(*self.schema).agg(F.min("is_new").alias("is_new")).where("is_new"))
+
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` has rows for. The others are not touched.
 
@@ -67,6 +75,10 @@ class ParquetTable:
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.folder.path)
 
+    def _overlapping(self, rows: DataFrame) -> DataFrame:
+        partitioned = self.partition and self.folder.exists()
+        return self.read(partition_values(rows, self.partition) if partitioned else None)
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         rows = conform(rows, self.schema)
         return partitioned_writer(rows, self.partition) if self.partition else rows.write

@@ -8,15 +8,14 @@ midway leaves the previous version in force.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.sinks.files import Location, OwnFolder
-from meterbook.sinks.tables import partition_values, partitioned_writer
+from meterbook.sinks.tables import partition_values
 from meterbook.sources.schemas import Schema, conform, ddl, no_rows
 
 Progress = Mapping[str, int | str]
@@ -61,21 +60,25 @@ class VersionedTable:
         self._keep_history = keep_history
         self._written: list[OwnFolder] = []
         commits = (folder / "commits").children()
-        self.head = Commit(**json.loads(commits[-1].read_text())) if commits else Commit()
+        self.head = _load(commits[-1]) if commits else Commit()
 
-    def read(self, partitions: Sequence[date] | None = None) -> DataFrame:
-        """The current rows, of all partitions or of the given ones."""
-        folders = self.head.folders
-        names = folders if partitions is None else [f"{_PART}={value}" for value in partitions]
-        return self._scan([folders[name] for name in names if name in folders])
+    def read(self, version: int | None = None) -> DataFrame:
+        """The current rows, or those of an earlier version."""
+        commit = self.head if version is None else _load(self._commit_file(version))
+        return self._scan(commit.folders.values())
 
-    def read_version(self, version: int) -> DataFrame:
-        commit = Commit(**json.loads(self._commit_file(version).read_text()))
-        return self._scan(list(commit.folders.values()))
+    def read_overlapping(self, rows: DataFrame) -> DataFrame:
+        """The current rows of just the partitions that ``rows`` fall into, to merge them with."""
+        folders = self.head.folders
+        if not (self.partition and folders):
+            return self.read()
+        names = (f"{_PART}={value}" for value in partition_values(rows, F.expr(self.partition)))
+        return self._scan(folders[name] for name in names if name in folders)
 
-    def partitions_of(self, rows: DataFrame) -> list[date] | None:
-        """The partitions that ``rows`` fall into; ``None`` if the table has none."""
-        return partition_values(rows, F.expr(self.partition)) if self.partition else None
+    def read_last_saved(self) -> DataFrame:
+        """The current rows of just the partitions that the latest save wrote."""
+        folders = self.head.folders.values()
+        return self._scan(path for path in folders if path.startswith(f"v{self.head.version}-"))
 
     def save(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Write ``rows`` and make them the next version."""
@@ -83,7 +86,7 @@ class VersionedTable:
         rows = conform(rows, self.schema)
         if self.partition:
             labelled = rows.withColumn(_PART, F.expr(self.partition))
-            partitioned_writer(labelled, _PART).parquet(staged.path)
+            labelled.write.partitionBy(_PART).parquet(staged.path)
             folders = {part.name: f"{staged.name}/{part.name}" for part in staged.children()}
         else:
             rows.write.parquet(staged.path)
@@ -91,22 +94,6 @@ class VersionedTable:
         commit = Commit(self.head.version + 1, {**self.head.folders, **folders}, progress or {})
         self._commit(commit, staged)
 
-    def merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        progress: Progress | None = None,
-    ) -> None:
-        """Save ``combine(stored, changes)``, reading only the partitions that the changes touch."""
-        if not (self.partition and self.head.folders):
-            self.save(combine(self.read(), changes), progress)
-            return
-        changes = changes.persist()
-        try:
-            self.save(combine(self.read(self.partitions_of(changes)), changes), progress)
-        finally:
-            changes.unpersist()
-
     def _commit(self, commit: Commit, staged: OwnFolder) -> None:
         draft = staged / "_commit.json"
         draft.write_text(json.dumps(asdict(commit)))
@@ -127,9 +114,12 @@ class VersionedTable:
     def _commit_file(self, version: int) -> Location:
         return self.folder / "commits" / f"{version:012d}.json"
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        spark = self.folder.spark
-        if not folders:
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        spark, paths = self.folder.spark, [(self.folder / name).path for name in folders]
+        if not paths:
             return no_rows(spark, self.schema)
-        paths = [(self.folder / name).path for name in folders]
         return spark.read.schema(ddl(self.schema)).parquet(*paths)
+
+
+def _load(commit_file: Location) -> Commit:
+    return Commit(**json.loads(commit_file.read_text()))

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from meterbook.functions.text_width import quote_identifier
+from meterbook.functions.columns import quote_identifier
 from meterbook.settings import SYSTEM_DATABASES, SYSTEM_SCHEMAS
 
 
@@ -22,4 +22,6 @@ def list_databases(
 def list_tables(spark: SparkSession, database: str) -> list[str]:
     """The full names of a database's tables and views, in the form that ``spark.table`` takes."""
     listing = spark.sql("SHOW TABLES IN IDENTIFIER(:database)", {"database": database}).collect()
-    return [f"{database}.{quote_identifier(row.tableName)}" for row in listing if not row.isTemporary]
+    return [
+        f"{database}.{quote_identifier(row.tableName)}" for row in listing if not row.isTemporary
+    ]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from meterbook.functions import parsing
 from meterbook.functions.amounts import CREDITS
+from meterbook.functions.columns import once
 
 BYTE_COUNT = "[0-9]{1,18}"
 CREDIT_AMOUNT = r"[0-9]{1,29}(\.[0-9]{1,9})?"
@@ -70,7 +71,7 @@ def parse_metering_lines(export_lines: DataFrame) -> DataFrame:
 
 def _parse_once(export_lines: DataFrame, feed: str, parsed: Column) -> DataFrame:
     lines = export_lines.where(F.col("feed") == feed)
-    return lines.select(*_LINE, parsing.once(parsed).alias("parsed"))
+    return lines.select(*_LINE, once(parsed).alias("parsed"))
 
 
 def _number(text: Column, kind: str) -> Column:

@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterbook.sources.schemas import CONTENT_LAYOUTS, SCHEMAS, conform, ddl
+from meterbook.sources.schemas import CONTENT_LAYOUTS, DATED_METERING, SCHEMAS, conform, ddl
 
 OpenTable = Callable[[str, str, str, str], DataFrame]
 
@@ -63,11 +63,10 @@ class Inputs:
         """Tables stored as ``<folder>/<name>.<format>``, each a file or a partitioned folder."""
 
         def read(name: str) -> DataFrame:
-            reader = spark.read.format(file_format).options(**{"mode": "FAILFAST", **(options or {})})
-            path = f"{folder}/{name}.{file_format}"
-            if name not in SCHEMAS:
-                return reader.load(path)
-            return reader.schema(ddl(SCHEMAS[name])).load(path).selectExpr(*SCHEMAS[name])
+            reader = spark.read.option("mode", "FAILFAST").options(**(options or {}))
+            schema = ddl(SCHEMAS[name]) if name in SCHEMAS else None
+            rows = reader.load(f"{folder}/{name}.{file_format}", file_format, schema)
+            return _declared(name, rows)
 
         return cls(spark, read, layouts)
 
@@ -76,12 +75,7 @@ class Inputs:
         cls, spark: SparkSession, namespace: str, layouts: Sequence[str] = CONTENT_LAYOUTS
     ) -> Inputs:
         """Tables or views registered as ``<namespace>.<name>``, cast to the declared schemas."""
-
-        def read(name: str) -> DataFrame:
-            rows = spark.table(f"{namespace}.{name}")
-            return conform(rows, SCHEMAS[name]) if name in SCHEMAS else rows
-
-        return cls(spark, read, layouts)
+        return cls(spark, lambda name: _declared(name, spark.table(f"{namespace}.{name}")), layouts)
 
     def replacing(self, **tables: DataFrame) -> Inputs:
         """The same inputs with some tables taken from elsewhere."""
@@ -103,3 +97,10 @@ class Inputs:
             return rows
 
         return replace(self, read=read)
+
+
+def _declared(name: str, rows: DataFrame) -> DataFrame:
+    """The declared columns, and the day that a metering table may be partitioned by."""
+    if name == "warehouse_metering" and "usage_date" in rows.columns:
+        return conform(rows, DATED_METERING)
+    return conform(rows, SCHEMAS[name]) if name in SCHEMAS else rows

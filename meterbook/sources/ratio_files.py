@@ -1,4 +1,4 @@
-"""JSON ratio files of older installations: one object from ``<Env>_<Region>_<database>`` to ratio."""
+"""JSON files of older installations: one object from ``<Env>_<Region>_<database>`` to ratio."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.functions import names, parsing
+from meterbook.functions.columns import once
 from meterbook.operators.frames import DATABASE
 from meterbook.sinks.files import Location
 from meterbook.sources.schemas import RATIO_FILES, conform
@@ -33,7 +34,7 @@ def parse_ratio_files(ratio_files: DataFrame) -> DataFrame:
     because a file that was cut off may end in the middle of a number.
     """
     parsed = ratio_files.select(
-        *RATIO_FILES, parsing.once(parsing.json_object(F.col("body"))).alias("parsed")
+        *RATIO_FILES, once(parsing.json_object(F.col("body"))).alias("parsed")
     )
     reason = (
         F.when(F.zeroifnull(F.length("body")) == 0, "empty_file")

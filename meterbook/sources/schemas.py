@@ -69,6 +69,9 @@ WAREHOUSE_METERING = {
     "loaded_at": "timestamp_ntz",
 }
 
+# Metering as it is stored when partitioned: `usage_date` is the day of `start_time`.
+DATED_METERING = {**WAREHOUSE_METERING, "usage_date": "date"}
+
 # Text size over compressed size, one row per database.
 RATIO_CACHE = {"account": "string", "database_name": "string", "ratio": "double"}
 

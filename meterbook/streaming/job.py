@@ -14,8 +14,6 @@ from meterbook.sinks.tables import ParquetTable
 from meterbook.sinks.versioned import VersionedTable
 from meterbook.sources.schemas import SCHEMAS, conform, ddl
 
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
-
 
 def read_feed(folder: Location, feed: str, **options: str) -> DataFrame:
     """The Parquet files that appear under ``folder``, as a stream with the feed's schema."""
@@ -70,17 +68,21 @@ def append_to(table: ParquetTable, stream: DataFrame) -> DataStreamWriter:
     return writer.partitionBy(table.partition) if table.partition else writer
 
 
-def merge_once(table: VersionedTable, changes: DataFrame, batch_id: int, combine: Combine) -> None:
-    """Merge a batch unless the table has it already, as it may when a restart repeats the batch."""
-    if batch_id > table.head.progress.get("batch_id", -1):
-        table.merge(changes, combine, {"batch_id": batch_id})
-
+def merge_once(
+    table: VersionedTable,
+    batch: DataFrame,
+    batch_id: int,
+    merge: Callable[[DataFrame, DataFrame], DataFrame],
+) -> None:
+    """Save ``merge(stored, batch)`` for the partitions that the batch touches.
 
-def summed_by(key: Sequence[str]) -> Combine:
-    """Combine stored and new totals by adding up every column outside ``key``."""
+    The batch's number is saved with the rows, so a batch that a restart repeats is left out.
+    """
+    if batch_id > table.head.progress.get("batch_id", -1):
+        table.save(merge(table.read_overlapping(batch), batch), {"batch_id": batch_id})
 
-    def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        sums = [F.sum(name).alias(name) for name in changes.columns if name not in key]
-        return stored.select(*changes.columns).unionByName(changes).groupBy(*key).agg(*sums)
 
-    return combine
+def add_up(key: Sequence[str], stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """Sum every column of ``changes`` outside ``key``, together with the stored totals."""
+    sums = [F.sum(name).alias(name) for name in changes.columns if name not in key]
+    return stored.select(*changes.columns).unionByName(changes).groupBy(*key).agg(*sums)

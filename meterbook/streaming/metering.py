@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -9,16 +11,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from meterbook.functions import names
 from meterbook.functions.amounts import CREDITS, total
 from meterbook.functions.periods import metering_day
-from meterbook.jobs.daily_credits import BY_WEEK, DAILY_CREDITS
+from meterbook.jobs.daily_credits import BY_WEEK, DAILY_CREDITS, as_daily_credits
 from meterbook.operators.frames import WAREHOUSE, stack
-from meterbook.operators.usage import daily_credits
 from meterbook.sinks.files import Location
 from meterbook.sinks.tables import ParquetTable
 from meterbook.sinks.versioned import VersionedTable
-from meterbook.sources.schemas import WAREHOUSE_METERING
-from meterbook.streaming.job import StreamingJob, append_to, merge_once, summed_by
-
-DATED_METERING = {**WAREHOUSE_METERING, "usage_date": "date"}
+from meterbook.sources.schemas import DATED_METERING, WAREHOUSE_METERING
+from meterbook.streaming.job import StreamingJob, add_up, append_to, merge_once
 
 
 class MeteringLanding(StreamingJob):
@@ -62,14 +61,14 @@ class DailyWarehouseCredits(StreamingJob):
     def writers(self, metering: DataFrame) -> dict[str, DataStreamWriter]:
         allowed = F.make_dt_interval(hours=F.lit(self._late_after_hours))
         late = F.col("loaded_at") - F.col("start_time") > allowed
+        counted = as_daily_credits(metering.where(~late))
         return {
-            "totals": metering.where(~late).writeStream.foreachBatch(self.add_batch),
+            "totals": counted.writeStream.foreachBatch(self.add_batch),
             "too_late": append_to(self.too_late, metering.where(late)),
         }
 
     def add_batch(self, batch: DataFrame, batch_id: int) -> None:
-        key = [*WAREHOUSE, "usage_date"]
-        merge_once(self.totals, daily_credits(batch), batch_id, summed_by(key))
+        merge_once(self.totals, batch, batch_id, partial(add_up, [*WAREHOUSE, "usage_date"]))
 
     def result(self) -> DataFrame:
         return self.totals.read()
@@ -93,8 +92,7 @@ class MeteringDedup(StreamingJob):
         return {"intervals": metering.select(*self.KEY).writeStream.foreachBatch(self.add_batch)}
 
     def add_batch(self, batch: DataFrame, batch_id: int) -> None:
-        distinct = batch.withColumn("usage_date", metering_day()).distinct()
-        self.intervals.append_missing(distinct, self.KEY)
+        self.intervals.append_distinct(batch.withColumn("usage_date", metering_day()))
 
     def result(self) -> DataFrame:
         return self.intervals.read().select(*self.KEY)
@@ -123,8 +121,9 @@ class RollingAccountCredits(StreamingJob):
 
     def writers(self, metering: DataFrame) -> dict[str, DataStreamWriter]:
         workload = F.coalesce(names.workload("warehouse_name"), F.lit("")).alias("workload")
+        step = F.window("start_time", f"{self._step_hours} hours")
         totals = (
-            metering.groupBy("account", F.window("start_time", f"{self._step_hours} hours"), workload)
+            metering.groupBy("account", step, workload)
             .agg(F.count("*").alias("intervals"), total("credits_used").alias("credits"))
             .withColumn("step_start", F.col("window.start"))
             .drop("window")
@@ -133,14 +132,10 @@ class RollingAccountCredits(StreamingJob):
 
     def add_batch(self, updated: DataFrame, batch_id: int) -> None:
         """Store the new totals of the steps that changed. Doing so twice changes nothing."""
-
-        def upsert(stored: DataFrame, changes: DataFrame) -> DataFrame:
-            # Totals only ever gain rows, so the one with the most intervals is the newest.
-            newest = F.max(F.struct("intervals", "credits")).alias("newest")
-            both = stored.unionByName(changes)
-            return both.groupBy(*self.STEP).agg(newest).select(*self.STEP, "newest.*")
-
-        self.totals.merge(updated, upsert)
+        # Totals only ever gain rows, so the one with the most intervals is the newest.
+        newest = F.max(F.struct("intervals", "credits")).alias("newest")
+        both = self.totals.read().unionByName(updated)
+        self.totals.save(both.groupBy(*self.STEP).agg(newest).select(*self.STEP, "newest.*"))
 
     def result(self) -> DataFrame:
         starts = (
@@ -148,7 +143,9 @@ class RollingAccountCredits(StreamingJob):
             for back in range(self._steps)
         )
         workload_credits = [
-            total(F.when(F.col("workload") == name, F.col("credits"))).alias(f"{name.lower()}_credits")
+            total(F.when(F.col("workload") == name, F.col("credits"))).alias(
+                f"{name.lower()}_credits"
+            )
             for name in names.WORKLOADS
         ]
         return (

@@ -56,4 +56,5 @@ def _arrival_cuts(feeds: Sequence[DataFrame], deliveries: int) -> list[datetime]
 
 def _split(rows: DataFrame, cuts: Sequence[datetime], folder: Location) -> None:
     passed = ((F.col("loaded_at") > moment(cut)).cast("int") for cut in cuts)
-    rows.withColumn("delivery", sum(passed, F.lit(0))).write.partitionBy("delivery").parquet(folder.path)
+    numbered = rows.withColumn("delivery", sum(passed, F.lit(0)))
+    numbered.write.partitionBy("delivery").parquet(folder.path)

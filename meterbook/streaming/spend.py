@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from meterbook.operators.usage import active, credit_totals
 from meterbook.settings import LIST_PRICES, Prices
 from meterbook.sinks.files import Location
 from meterbook.sinks.versioned import VersionedTable
-from meterbook.streaming.job import StreamingJob, merge_once, summed_by
+from meterbook.streaming.job import StreamingJob, add_up, merge_once
 
 # The levels of monthly compute spend at which a customer is alerted.
 BUDGETS = (250, 1000, 5000)
@@ -42,25 +43,28 @@ class MonthToDateCost(StreamingJob):
         self._prices = prices
 
     def writers(self, storage: DataFrame, metering: DataFrame) -> dict[str, DataStreamWriter]:
-        stored = storage.select(*DATABASE, "usage_date", F.zeroifnull(stored_bytes()).alias("bytes"))
+        size = F.zeroifnull(stored_bytes()).alias("bytes")
+        stored = storage.select(*DATABASE, "usage_date", size)
         metered = metering.select(*WAREHOUSE, metering_day(), "credits_used")
         usage = stack([stored, metered]).withColumn("month_start", F.trunc("usage_date", "month"))
         return {"costs": usage.drop("usage_date").writeStream.foreachBatch(self.add_batch)}
 
     def add_batch(self, usage: DataFrame, batch_id: int) -> None:
-        is_storage = F.col("bytes").isNotNull()
-        stored = usage.where(is_storage).groupBy(*self.KEY).agg(F.sum("bytes").alias("stored_bytes"))
-        warehouses = credit_totals(usage.where(~is_storage), "month_start")
-        metered = attributed(warehouses.withColumnRenamed("credits", "exact"), ["exact"], ["month_start"])
-        merge_once(self.costs, stack([stored, metered]), batch_id, self._reprice)
+        merge_once(self.costs, usage, batch_id, self._reprice)
 
     def result(self) -> DataFrame:
         return self.costs.read().where(F.col("stored_bytes").isNotNull()).select(*MONTHLY_COSTS)
 
-    def _reprice(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+    def _reprice(self, stored: DataFrame, usage: DataFrame) -> DataFrame:
+        is_storage = F.col("bytes").isNotNull()
+        sizes = usage.where(is_storage).select(*self.KEY, F.col("bytes").alias("stored_bytes"))
+        warehouses = credit_totals(usage.where(~is_storage), "month_start")
+        exact = warehouses.withColumnRenamed("credits", "exact")
+        changes = stack([sizes, attributed(exact, ["exact"], ["month_start"])])
         days = days_in_month("month_start")
-        totals = summed_by(self.KEY)(stored, changes)
-        return totals.withColumns(bill("stored_bytes", "spm_exact", "int_exact", days, self._prices))
+        return add_up(self.KEY, stored, changes).withColumns(
+            bill("stored_bytes", "spm_exact", "int_exact", days, self._prices)
+        )
 
 
 class BudgetAlerts(StreamingJob):
@@ -87,15 +91,14 @@ class BudgetAlerts(StreamingJob):
             names.customer("warehouse_name").alias("customer"),
             F.trunc(metering_day(), "month").alias("month_start"),
             metering_day(),
-            "credits_used",
+            F.col("credits_used").alias("credits"),
         )
         return {"alerts": days.writeStream.foreachBatch(self.add_batch)}
 
     def add_batch(self, batch: DataFrame, batch_id: int) -> None:
         key = ["customer", "month_start", "usage_date"]
-        changes = batch.groupBy(*key).agg(F.sum("credits_used").alias("credits"))
-        merge_once(self.daily, changes, batch_id, summed_by(key))
-        self.alerts.save(self._reached(self.daily.read(self.daily.partitions_of(batch))))
+        merge_once(self.daily, batch, batch_id, partial(add_up, key))
+        self.alerts.save(self._reached(self.daily.read_last_saved()))
 
     def result(self) -> DataFrame:
         return self.alerts.read()

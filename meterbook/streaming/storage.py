@@ -16,7 +16,7 @@ from meterbook.settings import SYSTEM_DATABASES
 from meterbook.sinks.files import Location
 from meterbook.sinks.tables import ParquetTable
 from meterbook.sinks.versioned import VersionedTable
-from meterbook.streaming.job import StreamingJob, merge_once, summed_by
+from meterbook.streaming.job import StreamingJob, add_up, merge_once
 
 _DATABASE = dict.fromkeys(DATABASE, "string")
 
@@ -36,13 +36,15 @@ class LatestStorage(StreamingJob):
 
     def writers(self, storage: DataFrame) -> dict[str, DataStreamWriter]:
         rows = measured(storage).select(
-            *DATABASE, "usage_date", F.lit(1).alias("row_total"), stored_bytes().alias("stored_bytes")
+            *DATABASE, "usage_date", F.lit(1).alias("row_total"), stored_bytes().alias(
+                "stored_bytes"
+            )
         )
         return {"snapshots": rows.writeStream.foreachBatch(self.add_batch)}
 
     def add_batch(self, batch: DataFrame, batch_id: int) -> None:
         def keep_newest(stored: DataFrame, changes: DataFrame) -> DataFrame:
-            days = summed_by([*DATABASE, "usage_date"])(stored, changes)
+            days = add_up([*DATABASE, "usage_date"], stored, changes)
             return days.groupBy(*DATABASE).agg(
                 F.max("usage_date").alias("usage_date"),
                 F.max_by("row_total", "usage_date").alias("row_total"),

@@ -212,7 +212,9 @@ def _table_inventory(random: Random, databases: list[tuple]) -> list[tuple]:
         for number, key in enumerate(owners, start=3)
     ]
     large = [(0, 10**8), (1, None), (2, 2**63 - 1)]
-    return tables + [(n, "ACC102", f"BIG_{n}", "PUBLIC", "T", "BASE TABLE", rows) for n, rows in large]
+    return tables + [
+        (n, "ACC102", f"BIG_{n}", "PUBLIC", "T", "BASE TABLE", rows) for n, rows in large
+    ]
 
 
 def _access_errors(random: Random, databases: list[tuple], tables: list[tuple]) -> list[tuple]:
@@ -240,7 +242,9 @@ def _storage(random: Random, databases: list[tuple]) -> list[tuple]:
                 rows.append((account, day, name, None if never_measured else size(), size()))
     hot_days = (FIRST_DAY + timedelta(random.randrange(78)) for _ in range(len(rows) // 2))
     rows += [("ACC102", day, "APP_PROD_ACME", size(), size()) for day in hot_days]
-    rows += [("007", day, "HUGE_X", 2**63 - 1, 2**63 - 1) for day in [date(2024, 1, 9), RUN_DATE] * 2]
+    rows += [
+        ("007", day, "HUGE_X", 2**63 - 1, 2**63 - 1) for day in [date(2024, 1, 9), RUN_DATE] * 2
+    ]
     return [(*row, _arrival(random, datetime.fromisoformat(str(row[1])))) for row in rows]
 
 
@@ -293,7 +297,13 @@ def _export_lines(random: Random) -> list[tuple]:
     lines = [("storage", line) for line in STORAGE_LINES] + [("Storage", STORAGE_LINES[4])]
     lines += [("metering", line) for line in METERING_LINES]
     return [
-        (number, random.choice(ACCOUNTS[:2]), feed, datetime(2024, 2, random.choice([13, 14])), line)
+        (
+            number,
+            random.choice(ACCOUNTS[:2]),
+            feed,
+            datetime(2024, 2, random.choice([13, 14])),
+            line,
+        )
         for number, (feed, line) in enumerate(lines * 3)
     ]
 

@@ -67,7 +67,9 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 
 @pytest.fixture
-def inputs_of(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable[..., Inputs]:
+def inputs_of(
+    spark: SparkSession, tmp_path_factory: pytest.TempPathFactory
+) -> Callable[..., Inputs]:
     """Inputs that hold the given rows, by table name; all other tables are empty."""
     return lambda **rows: Inputs.from_folder(
         spark, write_tables(tmp_path_factory.mktemp("inputs"), **rows)

@@ -85,7 +85,15 @@ def case_dir(tmp_path_factory):
         ],
         database_inventory=[(*key, day("2023-01-01"), None) for key in TABLE_GIB] * 2,
         table_inventory=[
-            (number, account, name, "PUBLIC", f"T{number}", "VIEW", size and size * GIB // ROW_WIDTH)
+            (
+                number,
+                account,
+                name,
+                "PUBLIC",
+                f"T{number}",
+                "VIEW",
+                size and size * GIB // ROW_WIDTH,
+            )
             for number, (account, name, size) in TABLES.items()
         ],
         ticket_rows=[ticket(n, n, ROW_WIDTH) for n, (_, _, size) in TABLES.items() if size],
@@ -137,7 +145,9 @@ def test_report_files_and_ratios_and_a_rerun_that_samples_nothing(inputs, open_s
 
 
 @pytest.mark.parametrize("dates", [("2024-02-30", "2024-03-01"), ("2024-01-02", "2024-01-01"), ()])
-def test_unusable_dates_are_rejected_before_anything_is_written(inputs, open_store, tmp_path, dates):
+def test_unusable_dates_are_rejected_before_anything_is_written(
+    inputs, open_store, tmp_path, dates
+):
     with pytest.raises(ValueError):
         run_cost_report(inputs, RunSettings(RUN.run_date, "N", *dates), open_store(), str(tmp_path))
     assert not list(tmp_path.iterdir())
@@ -214,7 +224,9 @@ def test_tables_can_be_sampled_where_they_are_stored(spark, inputs, open_store,
 
     run = replace(RUN, sample_rows=3)
     RatioRefresh(inputs.sampling_in_place(open_table), run).run(open_store(), str(tmp_path))
-    assert saved(open_store()) == {k: ratio for k, ratio in RATIOS.items() if k[1] != "APP_PROD_NEW"}
+    assert saved(open_store()) == {
+        k: ratio for k, ratio in RATIOS.items() if k[1] != "APP_PROD_NEW"
+    }
     assert "A,APP_PROD_NEW,table_unreadable" in (tmp_path / "skipped.csv").read_text()
 
 
@@ -223,7 +235,9 @@ def test_reports_of_separate_runs_combine_by_column_name(inputs, open_store, fol
     first = F.col("account") == "A"
     shuffled = report.select(*reversed(report.columns))
     consolidation.write_account_reports(report.where(first), config.where(first), folder / "one")
-    consolidation.write_account_reports(shuffled.where(~first), config.where(~first), folder / "two")
+    consolidation.write_account_reports(
+        shuffled.where(~first), config.where(~first), folder / "two"
+    )
     consolidation.consolidate_reports([folder / "two", folder / "one"], folder / "all.csv")
 
     assert not list((tmp_path / "two" / "account=QUIET").iterdir())

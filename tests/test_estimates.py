@@ -50,11 +50,14 @@ def test_empty_tables_give_no_rows(spark, empty_dir, query):
 def test_active_warehouse_counts_are_close(spark, data_dir):
     counts = exact(
         data_dir,
-        """SELECT account, grain, date_trunc(grain, start_time)::DATE, count(DISTINCT warehouse_name)
+        """SELECT account, grain, date_trunc(grain, start_time)::DATE,
+                  count(DISTINCT warehouse_name)
            FROM (SELECT *, unnest(['day', 'week', 'month']) AS grain FROM warehouse_metering)
            WHERE credits_used > 0 GROUP BY ALL""",
     )
-    estimates = {row[:-1]: row[-1] for row in compute.approx_active_warehouses(spark, data_dir).collect()}
+    estimates = {
+        row[:-1]: row[-1] for row in compute.approx_active_warehouses(spark, data_dir).collect()
+    }
     assert estimates == pytest.approx(counts, rel=0.03, abs=1)
 
 
@@ -91,7 +94,9 @@ def test_a_constant_size_has_no_slope_and_a_shrinking_one_stops_at_zero(inputs_o
     days = [f"2024-01-{number:02}" for number in (1, 2, 3, 5, 8, 13, 21)]
     rows = [stored("FLAT", on, 123456.789) for on in days] + [stored("SHORT", days[0], 1)] * 9
     rows += [stored("SHRINKS", on, 50 - 2 * day(on).day) for on in days]
-    trend = forecast_storage(inputs_of(storage_usage=rows).storage_usage, RUN_DATE, day("2024-02-29"))
+    trend = forecast_storage(
+        inputs_of(storage_usage=rows).storage_usage, RUN_DATE, day("2024-02-29")
+    )
     flat, shrinking = rows_of(trend)
     assert flat == ("A", "FLAT", 7, 0.0, pytest.approx(123456.789))
     assert shrinking == ("A", "SHRINKS", 7, -2.0, 0.0)
@@ -151,7 +156,9 @@ def test_every_cluster_is_used_as_far_as_profiles_differ(inputs_of, monkeypatch,
     # A fit that finds too few centres, as k-means may on repeated points.
     monkeypatch.setattr(load_clusters, "KMeans", lambda **options: kmeans(**{**options, "k": 2}))
     result = load_clusters.cluster_warehouses(inputs_of(warehouse_metering=rows).warehouse_metering)
-    assert set(rows_of(result.select("cluster_id", "distance"))) == {(n, 0.0) for n in range(shapes)}
+    assert set(rows_of(result.select("cluster_id", "distance"))) == {
+        (n, 0.0) for n in range(shapes)
+    }
 
 
 def test_workloads_are_recognised_in_an_unseen_month(spark, given_dir):
@@ -171,7 +178,9 @@ def test_a_workload_is_predicted_from_use_and_not_from_the_name(inputs_of, known
     hours = {"SPM": "10:00", "INT": "02:00"}
     rows = [metered(f"OLD_{name}_X", f"2023-12-05 {hours[name]}", 1) for name in known]
     rows += [metered("DAY_INT_X", "2024-01-09 10:00", 5), metered("NIGHT", "2024-01-09 02:00", 5)]
-    result = classify_workloads(inputs_of(warehouse_metering=rows).warehouse_metering, BILLING_MONTH)
+    result = classify_workloads(
+        inputs_of(warehouse_metering=rows).warehouse_metering, BILLING_MONTH
+    )
     assert rows_of(result) == [("A", "DAY_INT_X", "INT", by_day), ("A", "NIGHT", None, "INT")]
 
 

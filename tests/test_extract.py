@@ -31,7 +31,8 @@ INSERT INTO u.table_inventory VALUES (1, 'APP_DEV_X', 'PUBLIC', 'T', 'VIEW', {GI
 INSERT INTO u.storage_usage (usage_date)
     VALUES '2023-12-31', '2024-01-01', '2024-01-16', '2024-01-31', '2024-02-01', '2024-02-02';
 INSERT INTO u.warehouse_metering (start_time)
-    VALUES '2023-12-31 23:59:59', '2024-01-01 00:00:00', '2024-01-31 23:59:59', '2024-02-01 00:00:00'
+    VALUES '2023-12-31 23:59:59', '2024-01-01 00:00:00',
+           '2024-01-31 23:59:59', '2024-02-01 00:00:00'
 """
 
 
@@ -59,7 +60,9 @@ def test_an_extract_skips_refusing_accounts_and_feeds_the_report(spark, inputs_o
     config = [(service.account, "e-r", None) for service in services]
     local = inputs_of(account_config=config, ticket_rows=[ticket(1, 1, 62)])
     inputs = with_account_folders(local, folder / "extract", EXTRACTED_TABLES)
-    report = run_cost_report(inputs, MONTHLY_RUN, RatioStore(spark, (folder / "r").path), folder.path)
+    report = run_cost_report(
+        inputs, MONTHLY_RUN, RatioStore(spark, (folder / "r").path), folder.path
+    )
     assert [row[4:] for row in rows_of(report)] == [("APP_DEV_X", 6.0, 3.0, 2.5, 0.0, 8.87)]
     assert (folder / "skipped.csv").read_text().split()[1:] == ["HALFWAY,,refused", "SHUT,,refused"]
 

@@ -112,7 +112,12 @@ def test_account_keys_are_capitalised_piece_by_piece(spark):
         (RunSettings(day("2024-01-29"), "W"), "2024-01-22", "2024-01-28", 7),
         (RunSettings(day("2024-02-04"), "W"), "2024-01-22", "2024-01-28", 7),
         (RunSettings(day("2024-02-07"), "W"), "2024-01-29", "2024-02-04", 7),
-        (RunSettings(day("2024-02-07"), "w", "2024-1-15", "2024-02-14"), "2024-01-15", "2024-02-14", 31),
+        (
+            RunSettings(day("2024-02-07"), "w", "2024-1-15", "2024-02-14"),
+            "2024-01-15",
+            "2024-02-14",
+            31,
+        ),
     ],
 )
 def test_periods_count_days_across_months(run, start, end, days):
@@ -150,7 +155,10 @@ def test_a_table_of_requests_resolves_like_single_runs(spark, requests):
         ("true, date '2024-01-02', 1.50", 'true,"2024-01-02",1.50'),
         ("timestamp_ntz '2024-01-02 03:04:05.60'", '"2024-01-02 03:04:05.6"'),
         ("2d, 0.1f, array(0.1f, null)", "2.0,0.1,[0.1,null]"),
-        ("named_struct('a', null), map(1, 'b'), parse_json('[1, {}]')", '{"a":null},{"1":"b"},[1,{}]'),
+        (
+            "named_struct('a', null), map(1, 'b'), parse_json('[1, {}]')",
+            '{"a":null},{"1":"b"},[1,{}]',
+        ),
     ],
 )
 def test_row_width_is_the_length_of_the_line(spark, values, line):
@@ -173,7 +181,20 @@ def test_csv_fields_undo_quoting(spark, records):
     assert evaluate(spark, fields, line=[",".join(map(written, r)) for r in records]) == records
 
 
-_JSON_PIECES = ["{", "}", "{}", '{"a":1}', '"a":[1]', '"b":"}"', ",", " ", "[", "]", "null", "'a':1"]
+_JSON_PIECES = [
+    "{",
+    "}",
+    "{}",
+    '{"a":1}',
+    '"a":[1]',
+    '"b":"}"',
+    ",",
+    " ",
+    "[",
+    "]",
+    "null",
+    "'a':1",
+]
 
 
 @few
@@ -186,7 +207,9 @@ def test_json_object_accepts_what_a_strict_parser_does(spark, texts):
         except ValueError:
             return False
 
-    readings = (parsing.json_object(F.col("text"), members).isNotNull() for members in (None, ["a"]))
+    readings = (
+        parsing.json_object(F.col("text"), members).isNotNull() for members in (None, ["a"])
+    )
     assert evaluate(spark, *readings, text=texts) == [(expected(text),) * 2 for text in texts]
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from meterbook import Inputs
 from meterbook.jobs.table_sizing import size_stored_tables
-from meterbook.operators import sample_quality, sampling
+from meterbook.operators import frames, sample_quality, sampling
 from meterbook.operators.ranking import leading_rows, ranked
 from meterbook.plans import sizing
 from meterbook.plans.catalog import sql_definition
@@ -59,14 +59,15 @@ def test_leaders_are_merged_across_lanes(scores):
 
 
 @pytest.mark.parametrize(
-    "query", [sizing.database_text_sizes, sizing.sample_estimate_error, sizing.adaptive_sample_sizing]
+    "query",
+    [sizing.database_text_sizes, sizing.sample_estimate_error, sizing.adaptive_sample_sizing],
 )
 def test_sampling_is_the_same_when_nothing_can_be_broadcast(
     spark, configure, monkeypatch, awkward_dir, query
 ):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.shuffle.partitions", 32)
-    monkeypatch.setattr(sampling, "MAX_BROADCAST_BOUNDS", 0)
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 0)
     assert_matches_sql(query(spark, awkward_dir), awkward_dir, sql_definition(query))
 
 

@@ -30,7 +30,9 @@ def dated(spark):
 
 
 @pytest.mark.parametrize("texts", [[None, *NAMES], [None, "", " a ", '"', "#,\\"]])
-def test_csv_keeps_every_text_and_the_order_of_many_parts(spark, configure, folder, tmp_path, texts):
+def test_csv_keeps_every_text_and_the_order_of_many_parts(
+    spark, configure, folder, tmp_path, texts
+):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     schema = {"number": "int", "text": "string"}
     rows = list(enumerate(texts * 3))
@@ -92,19 +94,22 @@ def test_untouched_partitions_stay_and_only_own_old_versions_go(dated, folder, t
     for row in [(MONDAY, 1), (TUESDAY, 2), (TUESDAY, 3), (TUESDAY, 4)]:
         table.save(dated(row))
     assert rows_of(table.read()) == [(MONDAY, 1), (TUESDAY, 4)]
-    assert rows_of(table.read([MONDAY])) == [(MONDAY, 1)]
+    assert rows_of(table.read_overlapping(dated((MONDAY, 9)))) == [(MONDAY, 1)]
+    assert rows_of(table.read_last_saved()) == [(TUESDAY, 4)]
     assert sorted(path.name[:2] for path in tmp_path.glob("v*")) == ["v1", "v2", "v4", "v5"]
 
 
-def test_appending_missing_rows_matches_nulls(dated, folder):
+def test_appending_distinct_rows_matches_nulls(dated, folder):
     table = ParquetTable(folder / "table", DATED, "usage_date")
-    table.append_missing(dated((MONDAY, None)), list(DATED))
-    table.append_missing(dated((MONDAY, None), (TUESDAY, None)), list(DATED))
+    table.append_distinct(dated((MONDAY, None), (MONDAY, None)))
+    table.append_distinct(dated((MONDAY, None), (TUESDAY, None)))
     assert rows_of(table.read()) == [(MONDAY, None), (TUESDAY, None)]
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):
-    assert all(shared_folder(spark) in path for path in materialize(spark.range(3), "x").inputFiles())
+    assert all(
+        shared_folder(spark) in path for path in materialize(spark.range(3), "x").inputFiles()
+    )
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
@@ -126,7 +131,10 @@ def test_rows_take_the_account_of_their_folder(folder, tmp_path):
 
 @pytest.mark.parametrize("file_format", ["csv", "json", "orc"])
 def test_inputs_are_read_under_their_schema_in_any_format(spark, inputs_of, folder, file_format):
-    rows = [metered('W "1", x', "2024-03-10 02:30", "0.000000001"), metered("W", "2024-01-01", None)]
+    rows = [
+        metered('W "1", x', "2024-03-10 02:30", "0.000000001"),
+        metered("W", "2024-01-01", None),
+    ]
     metering = inputs_of(warehouse_metering=rows).warehouse_metering
     metering.write.format(file_format).save((folder / f"warehouse_metering.{file_format}").path)
     again = Inputs.from_folder(spark, folder.path, file_format).warehouse_metering
@@ -144,7 +152,9 @@ def test_each_account_gets_one_well_formed_ratio_file(inputs_of, configure, fold
     config = [("A", "live-ÉRIN-2", None), ("B", "lab", None), ("NO_RATIOS", "x-y", None)]
     for scale in (1e-9, 1.0):
         ratios = [("A", name, scale * number / 3) for number, name in enumerate(NAMES)]
-        inputs = inputs_of(account_config=config, ratio_cache=[*ratios, ("B", "X", 1e22), ("C", "X", 1)])
+        inputs = inputs_of(
+            account_config=config, ratio_cache=[*ratios, ("B", "X", 1e22), ("C", "X", 1)]
+        )
         ratio_exchange.export_ratio_files(inputs.ratio_cache, inputs.account_config, folder)
 
     files = {str(path.relative_to(tmp_path)): path for path in tmp_path.glob("*/[!.]*")}

@@ -47,7 +47,9 @@ def test_ingesting_again_adds_only_the_lines_that_are_missing(spark, awkward_dir
 
 def test_ingested_tables_serve_as_inputs(spark, given_dir, tmp_path, capsys):
     main(["ingest", "--input", given_dir, "--output", f"{tmp_path}/usage"])
-    main(["query", "usage_feed_quality", "--input", f"{tmp_path}/usage", "--output", f"{tmp_path}/q"])
+    main(
+        ["query", "usage_feed_quality", "--input", f"{tmp_path}/usage", "--output", f"{tmp_path}/q"]
+    )
     totals = spark.read.parquet(f"{tmp_path}/q").groupBy("feed").sum("row_total").collect()
     printed = capsys.readouterr().out
     assert len(totals) == 2
@@ -57,7 +59,9 @@ def test_ingested_tables_serve_as_inputs(spark, given_dir, tmp_path, capsys):
 def test_a_restatement_rewrites_only_the_days_it_changes(inputs_of, folder, tmp_path):
     kept = [stored("DB", "2024-02-05", 1), *[stored("OTHER", "2024-02-06", 2)] * 2]
     lines = export(f"2024-02-06,DB,{4 * GIB},", f"2024-02-06,DB,{5 * GIB},", "2024-02-05,DB,x,0")
-    lines += export(f"2024-02-06,DB,{6 * GIB},0", "2024-02-07,DB,0,0", first_id=9, exported="2024-02-12")
+    lines += export(
+        f"2024-02-06,DB,{6 * GIB},0", "2024-02-07,DB,0,0", first_id=9, exported="2024-02-12"
+    )
     inputs = inputs_of(storage_usage=kept + [stored("DB", "2024-02-06", 3)] * 2, export_lines=lines)
     history = ingest.storage_history(folder)
     history.append(inputs.storage_usage)
@@ -130,7 +134,11 @@ def test_migrating_ratio_files_again_changes_nothing(spark, inputs_of, folder):
 
 
 def test_load_status_survives_missing_and_empty_folders(inputs_of, folder, tmp_path):
-    deliveries = {"A": ["2024-01-05", "2024-02-01"], "LATE": ["2024-01-05"], "STRAY": ["2023-01-01"]}
+    deliveries = {
+        "A": ["2024-01-05", "2024-02-01"],
+        "LATE": ["2024-01-05"],
+        "STRAY": ["2023-01-01"],
+    }
     for account, days in deliveries.items():
         path = tmp_path / "storage_usage" / f"account={account}" / "rows.parquet"
         write_table(path, "storage_usage", [stored("DB", on, None) for on in days])
@@ -139,7 +147,9 @@ def test_load_status_survives_missing_and_empty_folders(inputs_of, folder, tmp_p
         account_config=[(account, "e-r", None) for account in ("A", "LATE", "SHUT")],
         access_errors=[("SHUT", None, None, None), ("A", "DB", None, None), ("GHOST", None, 1, "")],
     )
-    status = record_load_status(with_account_folders(inputs, folder), MONTHLY_RUN, folder / "status")
+    status = record_load_status(
+        with_account_folders(inputs, folder), MONTHLY_RUN, folder / "status"
+    )
     assert rows_of(status) == [
         ("A", "ok", 1, 1, 0),
         ("LATE", "no_snapshot", 0, 1, 0),
