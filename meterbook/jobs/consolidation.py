@@ -11,7 +11,6 @@ from meterbook.operators.frames import stack
 from meterbook.operators.report import INDEXED_REPORT, REPORT
 from meterbook.sinks.csv_file import has_line_breaks, read_csv_file
 from meterbook.sinks.files import Location
-from meterbook.sinks.tables import partitioned_writer
 from meterbook.sources.account_folders import account_folder, read_account_folders
 
 
@@ -20,7 +19,7 @@ def write_account_reports(report: DataFrame, account_config: DataFrame, folder:
 
     An account without rows gets an empty folder, which tells "nothing to bill" from "never ran".
     """
-    partitioned_writer(report, "account").parquet(folder.path)
+    report.write.partitionBy("account").parquet(folder.path)
     written = read_account_folders(folder, REPORT).select("account").distinct()
     for (account,) in account_config.select("account").join(written, "account", "anti").collect():
         account_folder(folder, account).make_folder()

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from meterbook.jobs.ratio_refresh import RatioRefresh
 from meterbook.operators.frames import DATABASE
 from meterbook.operators.report import cost_report, report_usage, with_row_index
-from meterbook.operators.selection import of_ok_accounts
 from meterbook.session import concurrently
 from meterbook.settings import RunSettings
 from meterbook.sinks.csv_file import write_csv_file
@@ -56,8 +55,8 @@ def build_report(
         own = inputs.of_account(settings.account)
         usage = report_usage(own.storage_usage, own.warehouse_metering, settings.run_date, period)
         if settings.selected_only:
-            usage = usage.join(refresh.candidates, DATABASE)
-        return materialize(of_ok_accounts(usage, refresh.accounts), "usage")
+            usage = usage.join(refresh.candidates, DATABASE, "left_semi")
+        return materialize(usage.join(refresh.taking_part, "account", "left_semi"), "usage")
 
     ratios, usage = concurrently(
         inputs.spark, [lambda: refresh.run(store, output_folder), total_usage]

@@ -21,16 +21,15 @@ from meterbook.sinks.scratch import materialize
 from meterbook.sources.inputs import Inputs
 
 SKIPPED_FILE = "skipped.csv"
-SKIPPED = {"account": "string", "database_name": "string", "reason": "string"}
 
 
 class RatioRefresh:
     """One run's view of which databases can be sized, and the steps that size them.
 
     Attributes:
-        snapshot: Each database's storage on the run date.
         accounts: Every account with its ``status`` in this run.
-        candidates: The selected databases of the accounts that are not skipped.
+        taking_part: The configuration of the accounts that are not skipped.
+        candidates: Their selected databases, each with its ``snapshot_gib`` on the run date.
     """
 
     def __init__(self, inputs: Inputs, settings: RunSettings) -> None:
@@ -39,18 +38,19 @@ class RatioRefresh:
         self._errors = inputs.access_errors
         config, storage = inputs.account_config, inputs.storage_usage
         today = storage.where(F.col("usage_date") == settings.run_date)
-        self.snapshot = storage_snapshot(storage, settings.run_date)
         self.accounts = selection.account_status(
             config,
             self._errors,
             today.select("account", F.lit(True).alias("snapshot_rows")),
             settings.all_databases,
         )
+        ok = self.accounts.where(F.col("status") == selection.OK)
+        self.taking_part = config.join(ok, "account", "left_semi")
         self.candidates = selection.selected_databases(
-            selection.of_ok_accounts(config, self.accounts),
+            self.taking_part,
             inputs.database_inventory if settings.all_databases else None,
             settings.excluded_databases,
-        )
+        ).join(storage_snapshot(storage, settings.run_date), DATABASE, "left")
 
     def pending(self, store: RatioStore) -> DataFrame:
         """The candidates that this run has to size."""
@@ -58,16 +58,15 @@ class RatioRefresh:
             return self.candidates
         return selection.uncached(self.candidates, store.read())
 
-    def measure(self, databases: DataFrame) -> DataFrame:
-        """Sample ``databases`` and return their ratios, without saving them."""
+    def measure(self, candidates: DataFrame) -> DataFrame:
+        """Sample some of the candidates and return their ratios, without saving them."""
         inputs, settings = self._inputs, self._settings
-        databases = databases.join(self.snapshot, DATABASE, "left")
         if settings.require_snapshot:
-            databases = databases.where(F.col("snapshot_gib") > 0)
+            candidates = candidates.where(F.col("snapshot_gib") > 0)
         if inputs.open_table is not None:
-            return sizing.expansion_ratios(self._size_in_place(databases))
+            return sizing.expansion_ratios(self._size_in_place(candidates))
         sizes = sizing.database_sizes(
-            databases, inputs.table_inventory, self._errors, inputs.content, settings.sample_rows
+            candidates, inputs.table_inventory, self._errors, inputs.content, settings.sample_rows
         )
         return sizing.expansion_ratios(sizes)
 
@@ -79,7 +78,8 @@ class RatioRefresh:
         """
         accounts = self.accounts.where(F.col("status") != selection.OK)
         databases = pending.join(sizing.failed_databases(self._errors), DATABASE)
-        return stack([accounts.withColumnRenamed("status", "reason"), databases]).select(*SKIPPED)
+        both = stack([accounts.withColumnRenamed("status", "reason"), databases])
+        return both.select(*DATABASE, "reason")
 
     def run(self, store: RatioStore, output_folder: str, instalments: int = 1) -> DataFrame:
         """Size the pending databases, list what was left out, and return all saved ratios.
@@ -90,13 +90,14 @@ class RatioRefresh:
         content again, and in return a run that is stopped loses at most one instalment of work.
         A rebuild is always saved in one piece.
         """
+        if instalments < 1:
+            raise ValueError("instalments must be at least 1")
         spark, rebuild = self._inputs.spark, self._settings.rebuild_ratios
         save = partial(store.replace, account=self._settings.account) if rebuild else store.add
-        before, pending = store.version, self.pending(store)
-        sizable = pending.join(self._errors, DATABASE, "left_anti") if instalments > 1 else pending
-        *earlier, last = _split(sizable, 1 if rebuild else instalments)
-        for databases in earlier:
-            save(self.measure(databases))
+        before, pending = store.version, materialize(self.pending(store), "pending")
+        *earlier, last = self._split(pending, 1 if rebuild else instalments)
+        for candidates in earlier:
+            save(self.measure(candidates))
         ratios = self.measure(last)
 
         def list_skipped() -> None:
@@ -106,29 +107,24 @@ class RatioRefresh:
         concurrently(spark, [partial(save, ratios), list_skipped])
         return store.read().select(*DATABASE, "ratio", (F.col("saved_in") > before).alias("is_new"))
 
-    def _size_in_place(self, databases: DataFrame) -> DataFrame:
+    def _split(self, pending: DataFrame, parts: int) -> list[DataFrame]:
+        """Cut the work into ranges of the key's hash; neither the first nor the last is empty."""
+        if parts == 1:
+            return [pending]
+        work, lot = sizing.without_failures(pending, self._errors), F.xxhash64(*DATABASE)
+        low, high = work.agg(F.min(lot), F.max(lot)).first()
+        if low == high:
+            return [work]
+        cuts = [low + (high + 1 - low) * part // parts for part in range(parts + 1)]
+        return [work.where(lot.between(start, end - 1)) for start, end in pairwise(cuts)]
+
+    def _size_in_place(self, candidates: DataFrame) -> DataFrame:
         """Size tables where they are stored. One that fails counts like an access error."""
         inputs = self._inputs
-        listed = databases.join(self._errors, DATABASE, "left_anti")
+        listed = sizing.without_failures(candidates, self._errors)
         tables = materialize(selection.tenant_tables(inputs.table_inventory, listed), "tables")
         measures = size_inventoried_tables(tables, inputs.open_table, self._settings.sample_rows)
         sizes = tables.join(measures, "table_id")
         failures = sizes.where(F.col("error").isNotNull()).select(*DATABASE, "table_id")
         self._errors = stack([self._errors, failures])
-        complete = listed.join(failures, DATABASE, "left_anti")
-        return sizing.sum_tables(complete.join(sizes, DATABASE, "left"), databases.columns)
-
-
-def _split(databases: DataFrame, parts: int) -> list[DataFrame]:
-    """Cut databases into ranges of their key's hash; neither the first nor the last is empty."""
-    if parts < 1:
-        raise ValueError("instalments must be at least 1")
-    if parts == 1:
-        return [databases]
-    databases = materialize(databases, "pending")
-    lot = F.xxhash64(*DATABASE)
-    low, high = databases.agg(F.min(lot), F.max(lot)).first()
-    if low == high:
-        return [databases]
-    cuts = [low + (high + 1 - low) * part // parts for part in range(parts + 1)]
-    return [databases.where(lot.between(start, end - 1)) for start, end in pairwise(cuts)]
+        return sizing.sum_tables(sizing.without_failures(listed, failures), sizes)

@@ -147,11 +147,9 @@ def unattributed_warehouses(storage: DataFrame, metering: DataFrame, period: Per
     owners = expected.groupBy("account", loose_name.alias("loose_name")).agg(
         F.min("database_name").alias("likely_database")
     )
-    # An anti join would be pushed below the aggregation and shuffle the raw metering rows.
     return (
         credit_totals(metered_in(metering, period))
-        .join(expected, WAREHOUSE, "left")
-        .where(F.col("database_name").isNull())
+        .join(expected, WAREHOUSE, "left_anti")
         .withColumn("loose_name", loose_name)
         .join(owners, ["account", "loose_name"], "left")
         .select(*WAREHOUSE, "credits", "likely_database")

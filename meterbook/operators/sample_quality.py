@@ -14,7 +14,7 @@ from meterbook.operators.frames import stack
 from meterbook.operators.ranking import ranked
 from meterbook.operators.sampling import SOURCE_TABLE, Content, Layout
 from meterbook.settings import SAMPLE_ROWS
-from meterbook.sinks.scratch import materialize, materialize_counted
+from meterbook.sinks.scratch import materialize_counted
 
 # The first scan measures this many doublings of the sample, and every further scan twice as many.
 ROUNDS_IN_FIRST_SCAN = 4
@@ -119,9 +119,9 @@ def _profile(layout: Layout) -> DataFrame:
 
 def _round_ends(content: Content, first_size: int) -> DataFrame:
     """Per table: ``table_rows``, and in ``round_ends`` the last row id of each full round."""
-    tables = materialize(sampling.row_counts(content), "row-counts")
-    several_rounds = tables.where(F.col("table_rows") > first_size)
-    ids = sampling.row_ids(content).join(several_rounds, SOURCE_TABLE, "left_semi")
+    several_rounds = f"table_rows > {first_size}"
+    tables, larger = materialize_counted(sampling.row_counts(content), "row-counts", several_rounds)
+    ids = sampling.narrowed_row_ids(content, tables.where(several_rounds), larger)
     numbered = ranked(ids.drop("source_no"), SOURCE_TABLE, ["row_id"])
     position = F.col("position")
     multiple = F.call_function("div", position, F.lit(first_size))

@@ -27,6 +27,9 @@ Content = Mapping[str, DataFrame]
 # A table within one layout.
 SOURCE_TABLE = ["table_id", "source"]
 
+# Row ids are unique, so at most 2^16 rows of a layout share all but the last 16 bits of theirs.
+BLOCK_BITS = 16
+
 _IDS = ["source", "source_no", "row_id", "table_id"]
 
 
@@ -62,6 +65,17 @@ def row_ids(content: Content) -> DataFrame:
     return stack(layout.rows.select(*_IDS) for layout in layouts(content))
 
 
+def narrowed_row_ids(content: Content, tables: DataFrame, table_count: int) -> DataFrame:
+    """The ``row_ids`` of at least the given ``tables``, of which there are at most ``table_count``.
+
+    Other tables are filtered out only if that takes no shuffle, since a shuffle by table would
+    send all rows of the largest one to a single task.
+    """
+    if not can_broadcast(table_count):
+        return row_ids(content)
+    return row_ids(content).join(F.broadcast(tables), _table_key(tables), "left_semi")
+
+
 def row_counts(content: Content) -> DataFrame:
     """The exact ``table_rows`` of each table in each layout."""
     return row_ids(content).groupBy(*SOURCE_TABLE).agg(F.count("*").alias("table_rows"))
@@ -82,12 +96,15 @@ def widths_within(
 
     ``bound_count`` is a proven upper limit on the size of ``bounds``. Few bounds are broadcast, and
     only wanted rows are rendered. Beyond that, rows are rendered first and joined as bare widths,
-    which is cheaper than moving their payload.
+    which is cheaper than moving their payload. That join is by table and block of row ids, with a
+    bound repeated for each block of its table, so it has no hot key.
     """
-    on = [name for name in SOURCE_TABLE if name in bounds.columns]
+    on = _table_key(bounds)
     kept = [*_IDS, *(name for name in bounds.columns if name not in on)]
     if not can_broadcast(bound_count):
-        joined = row_widths(content).join(bounds, on, how)
+        block = F.shiftright("row_id", BLOCK_BITS).alias("block")
+        blocks = row_ids(content).select(*on, block).distinct().join(bounds, on)
+        joined = row_widths(content).select("*", block).join(blocks, [*on, "block"], how)
         return joined.select(*kept, F.when(wanted, F.col("width")).alias("width"))
     return stack(
         layout.rows.join(F.broadcast(bounds), on, how).select(
@@ -123,7 +140,7 @@ def sample_totals(content: Content, tables: DataFrame, table_count: int, size: i
     """
     tables = tables.select("table_id")
     draw = F.col("row_id")
-    ids = row_ids(content).join(tables, "table_id", "left_semi")
+    ids = narrowed_row_ids(content, tables, table_count)
     bounds = tables.join(_last_sampled(ids, ["table_id"], draw, size), "table_id", "left")
     return (
         widths_within(content, bounds, table_count, _up_to_bound(draw), "inner")
@@ -145,6 +162,10 @@ def row_sample(content: Content, size: int = SAMPLE_ROWS) -> DataFrame:
     )
 
 
+def _table_key(tables: DataFrame) -> list[str]:
+    return [name for name in SOURCE_TABLE if name in tables.columns]
+
+
 def _last_sampled(ids: DataFrame, table: list[str], draw: Column, size: int) -> DataFrame:
     """The last row of each full sample. A table with fewer rows is taken whole and needs none."""
     draws = ids.select(*table, draw.alias("last_draw"), F.col("source_no").alias("last_source_no"))

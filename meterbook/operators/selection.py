@@ -72,11 +72,6 @@ def account_status(
     )
 
 
-def of_ok_accounts(rows: DataFrame, statuses: DataFrame) -> DataFrame:
-    """The ``rows`` of the accounts whose ``account_status`` is ok."""
-    return rows.join(statuses.where(F.col("status") == OK), "account", "left_semi")
-
-
 def usage_rows(
     storage: DataFrame, metering: DataFrame, run_date: date, period: Period
 ) -> DataFrame:

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterbook.functions.amounts import GIB, round_double, scale_up, share, total
+from meterbook.functions.amounts import GIB, round_double, scale_up, share
 from meterbook.operators.frames import DATABASE
 from meterbook.operators.sampling import Content, sample_totals
 from meterbook.operators.selection import tenant_tables
@@ -18,13 +16,14 @@ from meterbook.sinks.scratch import materialize_counted
 def table_sizes(
     tables: DataFrame, access_errors: DataFrame, content: Content, sample_rows: int = SAMPLE_ROWS
 ) -> DataFrame:
-    """Add each table's sample, ``total_rows`` and ``estimated_bytes`` to ``tables``.
+    """The sample, ``total_rows`` and ``estimated_bytes`` of each of the ``tenant_tables``.
 
     The estimate is the sample's mean width times the row count, which is the inventory's
     ``row_count`` where it has one. A table that an access error names is not ``readable``: it is
     not sampled, and its measures are null.
     """
     unreadable = access_errors.select("table_id", F.lit(False).alias("readable")).distinct()
+    tables = tables.select("table_id", *DATABASE, "row_count")
     marked = tables.join(unreadable, "table_id", "left").fillna({"readable": True})
     worklist, table_count = materialize_counted(marked, "tables")
     totals = sample_totals(content, worklist.where("readable"), table_count, sample_rows)
@@ -32,7 +31,9 @@ def table_sizes(
     readable = F.col("readable")
     total_rows = F.when(readable, F.coalesce("row_count", "content_rows", F.lit(0)))
     return worklist.join(totals, "table_id", "left").select(
-        *worklist.drop("row_count").columns,
+        "table_id",
+        *DATABASE,
+        "readable",
         F.when(readable, F.zeroifnull("sample_rows")).alias("sample_rows"),
         "sample_chars",
         total_rows.alias("total_rows"),
@@ -50,6 +51,11 @@ def failed_databases(access_errors: DataFrame) -> DataFrame:
     )
 
 
+def without_failures(databases: DataFrame, access_errors: DataFrame) -> DataFrame:
+    """The ``databases`` that are not among the ``failed_databases``."""
+    return databases.join(failed_databases(access_errors), DATABASE, "left_anti")
+
+
 def database_sizes(
     databases: DataFrame,
     table_inventory: DataFrame,
@@ -62,21 +68,21 @@ def database_sizes(
     A database that cannot be read in full is left out, since a partial size would be saved as a
     wrong ratio for good. One without tables has size 0.
     """
-    complete = databases.join(access_errors, DATABASE, "left_anti")
-    tables = tenant_tables(table_inventory).select(*DATABASE, "table_id", "row_count")
-    worklist = complete.join(tables, DATABASE, "left")
-    return sum_tables(table_sizes(worklist, access_errors, content, sample_rows), databases.columns)
+    complete = without_failures(databases, access_errors)
+    tables = tenant_tables(table_inventory, complete)
+    return sum_tables(complete, table_sizes(tables, access_errors, content, sample_rows))
 
 
-def sum_tables(sizes: DataFrame, database: Sequence[str]) -> DataFrame:
-    """Total table estimates by the ``database`` columns. A null ``table_id`` means no table."""
+def sum_tables(databases: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Add the totals of their tables' ``sizes`` to ``databases``."""
+    totals = sizes.groupBy(*DATABASE).agg(
+        F.count("*").alias("table_count"),
+        F.count("estimated_bytes").alias("sized_tables"),
+        F.sum("estimated_bytes").alias("estimated_bytes"),
+    )
     return (
-        sizes.groupBy(*database)
-        .agg(
-            F.count("table_id").alias("table_count"),
-            F.count("estimated_bytes").alias("sized_tables"),
-            total("estimated_bytes").alias("estimated_bytes"),
-        )
+        databases.join(totals, DATABASE, "left")
+        .fillna(0, ["table_count", "sized_tables", "estimated_bytes"])
         .withColumn("size_gib", round_double(F.col("estimated_bytes").cast("double") / GIB))
     )
 

@@ -15,7 +15,7 @@ from meterbook.plans import MONTHLY_RUN
 from meterbook.settings import RunSettings
 from meterbook.sinks.files import Location
 from meterbook.sinks.ratio_store import RatioStore
-from meterbook.sinks.scratch import scratch_folder
+from meterbook.sinks.scratch import materialize, scratch_folder
 from meterbook.sources.inputs import Inputs
 
 
@@ -53,7 +53,7 @@ def ratio_drift_audit(
     inputs = Inputs.from_folder(spark, data_dir)
     refresh = RatioRefresh(inputs, replace(settings, require_snapshot=True))
     cached = refresh.candidates.join(inputs.ratio_cache, DATABASE, "left_semi")
-    return ratio_drift(inputs.ratio_cache, refresh.measure(cached))
+    return ratio_drift(inputs.ratio_cache, refresh.measure(materialize(cached, "cached")))
 
 
 def ratio_json_import(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,11 +17,6 @@ def partition_values(rows: DataFrame, partition: Column | str) -> list[date]:
     return sorted(row[0] for row in rows.select(partition).distinct().collect())
 
 
-def partitioned_writer(rows: DataFrame, partition: str) -> DataFrameWriter:
-    """Write few, well-sized files per partition. Rebalancing splits a hot one over many tasks."""
-    return rows.hint("rebalance", partition).write.partitionBy(partition)
-
-
 class ParquetTable:
     """A folder of Parquet files under a declared schema, optionally partitioned by a date."""
 
@@ -80,5 +75,8 @@ class ParquetTable:
         return self.read(partition_values(rows, self.partition) if partitioned else None)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        """Write few, well-sized files per partition; rebalancing splits a hot one over tasks."""
         rows = conform(rows, self.schema)
-        return partitioned_writer(rows, self.partition) if self.partition else rows.write
+        if self.partition is None:
+            return rows.write
+        return rows.hint("rebalance", self.partition).write.partitionBy(self.partition)
