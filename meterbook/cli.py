@@ -3,13 +3,20 @@
 from __future__ import annotations
 
 import argparse
+import json
 from collections.abc import Callable, Sequence
+from dataclasses import fields
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from meterbook import settings as defaults
 from meterbook.jobs import ingest, ratio_exchange
+from meterbook.jobs.account_load import with_account_folders
+from meterbook.jobs.cost_history import backfill_costs
 from meterbook.jobs.cost_report import REPORT_FILE, run_cost_report
+from meterbook.jobs.daily_credits import DailyCreditsTable
+from meterbook.jobs.extract import EXTRACTED_TABLES, extract_usage
 from meterbook.jobs.ratio_refresh import SKIPPED_FILE, RatioRefresh
 from meterbook.jobs.table_sizing import size_stored_tables
 from meterbook.plans.catalog import all_queries
@@ -20,9 +27,22 @@ from meterbook.sinks.ratio_store import RatioStore
 from meterbook.sources import catalog
 from meterbook.sources.inputs import Inputs
 from meterbook.sources.ratio_files import read_ratio_files
+from meterbook.sources.remote import AccountService
+from meterbook.streaming import metering, spend, storage
+from meterbook.streaming.job import read_feed
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
+STREAMING_JOBS = {
+    "landing": metering.MeteringLanding,
+    "daily-credits": metering.DailyWarehouseCredits,
+    "dedup": metering.MeteringDedup,
+    "rolling-credits": metering.RollingAccountCredits,
+    "latest-storage": storage.LatestStorage,
+    "month-cost": spend.MonthToDateCost,
+    "budget-alerts": spend.BudgetAlerts,
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. Unusable settings are reported before Spark is started."""
@@ -68,6 +88,14 @@ def _export_ratios(spark: SparkSession, args: argparse.Namespace) -> None:
     ratio_exchange.export_ratio_files(_store(spark, args).read(), config, target)
 
 
+def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Pull inventories and usage from each account's SQL service."""
+    entries = json.loads(Location(spark, args.services).read_text())
+    services = [AccountService(**entry) for entry in entries]
+    outcome = extract_usage(services, args.settings, Location(spark, args.output))
+    outcome.show(len(services), truncate=False)
+
+
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load raw export lines into usage tables, and quarantine the bad ones."""
     lines, output = _inputs(spark, args).export_lines, Location(spark, args.output)
@@ -78,6 +106,38 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
         print(f"{table}: {counts.get(True, 0)} loaded, {counts.get(False, 0)} quarantined")
 
 
+def _restate_storage(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the storage export lines into the day-partitioned history in OUTPUT."""
+    history = ingest.storage_history(Location(spark, args.output))
+    ingest.restate_storage(history, _inputs(spark, args).export_lines)
+
+
+def _merge_credits(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add newly arrived metering to the table of daily warehouse credits."""
+    table = DailyCreditsTable(Location(spark, args.output))
+    table.merge(_inputs(spark, args).warehouse_metering, args.loaded_before)
+    print(f"holds all metering loaded before {table.loaded_before}")
+
+
+def _backfill_costs(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Price finished months into the cost history."""
+    inputs, settings = _inputs(spark, args), args.settings
+    usage, folder = (inputs.storage_usage, inputs.warehouse_metering), Location(spark, args.output)
+    backfill_costs(*usage, folder, settings.run_date, args.first_month, settings.prices)
+
+
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a streaming job over the Parquet files that arrive in INBOX/<usage table>/."""
+    job = STREAMING_JOBS[args.job](Location(spark, args.output))
+    streams = [read_feed(Location(spark, args.inbox) / feed, feed) for feed in job.feeds]
+    if args.every is None:
+        job.catch_up(*streams)
+        job.result().show(truncate=False)
+    else:
+        job.start(*streams, processingTime=args.every)
+        spark.streams.awaitAnyTermination()
+
+
 def _size_tables(spark: SparkSession, args: argparse.Namespace) -> None:
     """Estimate the text size of the tables in Spark's catalog."""
     databases = args.databases or catalog.list_databases(spark)
@@ -98,7 +158,10 @@ def _deliver(rows: DataFrame, output: str | None) -> None:
 
 
 def _inputs(spark: SparkSession, args: argparse.Namespace) -> Inputs:
-    return Inputs.from_folder(spark, args.input, args.format)
+    inputs = Inputs.from_folder(spark, args.input, args.format)
+    if args.extract is None:
+        return inputs
+    return with_account_folders(inputs, Location(spark, args.extract), EXTRACTED_TABLES)
 
 
 def _store(spark: SparkSession, args: argparse.Namespace) -> RatioStore:
@@ -107,21 +170,13 @@ def _store(spark: SparkSession, args: argparse.Namespace) -> RatioStore:
 
 
 def _settings(args: argparse.Namespace) -> RunSettings:
-    explicit_dates = args.date_from is not None or args.date_to is not None
-    return RunSettings(
-        run_date=args.run_date,
-        period_mode=args.period or (None if explicit_dates else defaults.MONTHLY),
-        date_from=args.date_from,
-        date_to=args.date_to,
-        all_databases=not args.listed_databases,
-        account=args.account,
-        prices=Prices(args.credit_price, args.storage_price),
-        sample_rows=args.sample_rows,
-        excluded_databases=tuple(args.exclude),
-        rebuild_ratios=args.rebuild_ratios,
-        require_snapshot=args.require_snapshot,
-        selected_only=args.selected_only,
-    )
+    """The settings that a command has options for; the others keep their defaults."""
+    given = {f.name: getattr(args, f.name) for f in fields(RunSettings) if f.name in args}
+    if not any(given.get(name) for name in ("period_mode", "date_from", "date_to")):
+        given["period_mode"] = defaults.MONTHLY
+    if "credit_price" in args:
+        given["prices"] = Prices(args.credit_price, args.storage_price)
+    return RunSettings(**given)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -136,10 +191,12 @@ def _parser() -> argparse.ArgumentParser:
             add_options(sub)
         return sub
 
-    report = add("report", _report, _folder_options, _store_options, _run_options)
+    sizing = (_folder_options, _store_options, _date_option, _sizing_options)
+    report = add("report", _report, *sizing, _period_options, _price_options)
     report.add_argument("--indexed", action="store_true", help="add the untitled index column")
+    report.add_argument("--selected-only", action="store_true", help="report the selection only")
 
-    refresh = add("refresh-ratios", _refresh_ratios, _folder_options, _store_options, _run_options)
+    refresh = add("refresh-ratios", _refresh_ratios, *sizing)
     refresh.add_argument("--instalments", type=int, default=1, help="how often progress is saved")
 
     migrate = add("import-ratios", _import_ratios)
@@ -148,7 +205,27 @@ def _parser() -> argparse.ArgumentParser:
     migrate.add_argument("--quarantine", required=True, help="table for the unreadable files")
 
     add("export-ratios", _export_ratios, _folder_options, _store_options)
+
+    extract = add("extract", _extract, _date_option, _period_options)
+    extract.add_argument("--services", required=True, help="JSON list of account, url, namespace")
+    extract.add_argument("--output", required=True, help="new folder for the tables")
+
     add("ingest", _ingest, _folder_options)
+    add("restate-storage", _restate_storage, _folder_options)
+
+    merge = add("merge-credits", _merge_credits, _folder_options)
+    merge.add_argument("--loaded-before", type=datetime.fromisoformat, help="leave later arrivals")
+
+    backfill = add("backfill-costs", _backfill_costs, _folder_options, _date_option, _price_options)
+    backfill.add_argument(
+        "--first-month", type=parse_date, help="a day of the first month to price"
+    )
+
+    stream = add("stream", _stream)
+    stream.add_argument("job", choices=STREAMING_JOBS)
+    stream.add_argument("--inbox", required=True, help="folder in which usage files arrive")
+    stream.add_argument("--output", required=True, help="folder for the job's tables and progress")
+    stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
 
     size = add("size-tables", _size_tables)
     size.add_argument("databases", nargs="*", help="by default, all databases")
@@ -164,6 +241,7 @@ def _parser() -> argparse.ArgumentParser:
 def _folder_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--input", required=True, help="folder of the input tables")
     parser.add_argument("--format", default="parquet", help="file format of the input tables")
+    parser.add_argument("--extract", help="take inventories and usage from this extract instead")
     parser.add_argument("--output", required=True, help="folder for the results")
 
 
@@ -174,18 +252,36 @@ def _store_options(parser: argparse.ArgumentParser) -> None:
     )
 
 
-def _run_options(parser: argparse.ArgumentParser) -> None:
-    add, prices = parser.add_argument, defaults.LIST_PRICES
-    add("--run-date", type=parse_date, default=utc_today(), help="by default, today in UTC")
-    add("--period", help="M for last month (the default), W for last week, else explicit dates")
-    add("--date-from", help="first day, as year-month-day")
-    add("--date-to", help="last day, as year-month-day")
+def _date_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument(
+        "--run-date", type=parse_date, default=utc_today(), help="by default, today"
+    )
+
+
+def _period_options(parser: argparse.ArgumentParser) -> None:
+    add = parser.add_argument
+    add("--period", dest="period_mode", help="M for last month (the default) or W for last week")
+    add("--date-from", help="first day of an explicit period, as year-month-day")
+    add("--date-to", help="last day of an explicit period, as year-month-day")
+
+
+def _price_options(parser: argparse.ArgumentParser) -> None:
+    prices = defaults.LIST_PRICES
+    parser.add_argument("--credit-price", type=float, default=prices.credit, help="per credit")
+    parser.add_argument("--storage-price", type=float, default=prices.storage, help="per 1000 GiB")
+
+
+def _sizing_options(parser: argparse.ArgumentParser) -> None:
+    add = parser.add_argument
     add("--account", help="run for this account only")
-    add("--listed-databases", action="store_true", help="size the lists, not the inventory")
-    add("--selected-only", action="store_true", help="report no database outside the selection")
-    add("--exclude", nargs="*", default=defaults.SYSTEM_DATABASES, help="databases never sized")
-    add("--credit-price", type=float, default=prices.credit, help="per credit")
-    add("--storage-price", type=float, default=prices.storage, help="per 1000 GiB")
+    add("--listed-databases", dest="all_databases", action="store_false", help="size lists only")
+    add(
+        "--exclude",
+        dest="excluded_databases",
+        nargs="*",
+        default=defaults.SYSTEM_DATABASES,
+        help="databases of the inventory that are never sized",
+    )
     add("--sample-rows", type=int, default=defaults.SAMPLE_ROWS, help="rows measured per table")
     add("--rebuild-ratios", action="store_true", help="size every database again")
     add("--require-snapshot", action="store_true", help="save no ratio without measured storage")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterbook.functions.periods import calendar_day, metering_day
+from meterbook.functions.periods import metering_day
 from meterbook.operators.frames import DATABASE, stack
 from meterbook.session import concurrently
 from meterbook.sinks.files import Location
@@ -60,7 +60,7 @@ def restate_storage(history: ParquetTable, export_lines: DataFrame) -> None:
     days = partition_values(_differences(stored, restated), "usage_date")
     if days:
         kept = history.read(days).join(restated, _DATABASE_DAY, "left_anti")
-        added = restated.where(F.col("usage_date").isin(*map(calendar_day, days)))
+        added = restated.where(F.col("usage_date").cast("string").isin(*map(str, days)))
         history.replace_partitions(kept.unionByName(added))
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from calendar import monthrange
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import date, datetime, timedelta, timezone
 
@@ -118,7 +119,7 @@ class RunSettings:
     account: str | None = None
     prices: Prices = LIST_PRICES
     sample_rows: int = SAMPLE_ROWS
-    excluded_databases: tuple[str, ...] = SYSTEM_DATABASES
+    excluded_databases: Sequence[str] = SYSTEM_DATABASES
     rebuild_ratios: bool = False
     require_snapshot: bool = False
     selected_only: bool = False

@@ -9,14 +9,15 @@ from meterbook.functions import names, parsing
 from meterbook.functions.columns import once
 from meterbook.operators.frames import DATABASE
 from meterbook.sinks.files import Location
-from meterbook.sources.schemas import RATIO_FILES, conform
+from meterbook.sources.schemas import RATIO_FILES, conform, no_rows
 
 
 def read_ratio_files(folder: Location) -> DataFrame:
     """The files under ``folder/account=<name>/`` as a ``ratio_files`` table."""
-    files = folder.spark.read.schema("value string, account string").text(
-        folder.path, wholetext=True
-    )
+    if not folder.children():
+        return no_rows(folder.spark, RATIO_FILES)
+    reader = folder.spark.read.schema("value string, account string")
+    files = reader.text(folder.path, wholetext=True)
     modified = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
     described = files.select(
         F.xxhash64("_metadata.file_path").alias("file_id"),

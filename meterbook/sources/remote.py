@@ -53,7 +53,8 @@ class AccountService:
             predicates=self._slices(table, period, run_date),
             properties={"fetchsize": "10000", "preferTimestampNTZ": "true", **self.options},
         )
-        return conform(rows, {k: kind for k, kind in SCHEMAS[table].items() if k != "account"})
+        columns = {name: kind for name, kind in SCHEMAS[table].items() if name != "account"}
+        return conform(rows.toDF(*map(str.lower, rows.columns)), columns)
 
     def _slices(self, table: str, period: Period, run_date: date) -> list[str] | None:
         """Disjoint conditions, one per task, with literals in JDBC's portable escape syntax."""

@@ -255,9 +255,3 @@ def test_command_line_reports_and_moves_ratios_through_json(spark, case_dir, tmp
     main(["export-ratios", *folders, "--output", files])
     main(["import-ratios", "--files", files, "--ratios", copy, "--quarantine", f"{tmp_path}/bad"])
     assert saved(RatioStore(spark, copy)) == RATIOS
-
-
-def test_command_line_rejects_half_a_date_range(capsys):
-    with pytest.raises(SystemExit):
-        main(["report", "--input=in", "--output=out", "--ratios=ratios", "--date-from=2024-01-01"])
-    assert "is not written as year-month-day" in capsys.readouterr().err

@@ -1,16 +1,18 @@
 """Extraction over JDBC, from a Derby database inside the test's own JVM."""
 
+import json
 from contextlib import closing
 
 import pytest
 
 from meterbook import RatioStore, run_cost_report
+from meterbook.cli import main
 from meterbook.jobs.account_load import with_account_folders
 from meterbook.jobs.extract import EXTRACTED_TABLES, extract_usage
 from meterbook.plans import MONTHLY_RUN
 from meterbook.sources.remote import AccountService
 from tests.compare import rows_of
-from tests.tables import GIB, ticket
+from tests.tables import GIB, ticket, write_tables
 
 URL = "jdbc:derby:memory:usage_service"
 
@@ -70,6 +72,18 @@ def test_an_extract_skips_refusing_accounts_and_feeds_the_report(spark, inputs_o
         extract_usage(services, MONTHLY_RUN, folder / "extract")
 
 
+def test_the_command_line_reports_from_an_extract(spark, tmp_path):
+    services = tmp_path / "services.json"
+    services.write_text(json.dumps([{"account": "A", "url": URL, "namespace": "u"}]))
+    local = write_tables(tmp_path / "local", account_config=[("A", "e-r", None)])
+    period = ["--run-date=2024-02-02", "--date-from=2023-12-31", "--date-to=2024-1-1"]
+    main(["extract", *period, f"--services={services}", f"--output={tmp_path}/extract"])
+    folders = [f"--input={local}", f"--extract={tmp_path}/extract", f"--ratios={tmp_path}/ratios"]
+    main(["report", *period, *folders, f"--output={tmp_path}", "--credit-price=2"])
+    _, row = (tmp_path / "cost_report.csv").read_text().split()
+    assert row == "2024-02-02,A,X,DEV,APP_DEV_X,0.0,31.0,2.5,0.0,5.71"
+
+
 def test_an_unreachable_service_ends_the_job(folder):
     with pytest.raises(Exception, match="not found"):
         extract_usage([AccountService("A", "jdbc:derby:memory:absent", "u")], MONTHLY_RUN, folder)

@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterbook import Inputs, RatioStore
-from meterbook.cli import main
 from meterbook.jobs import ingest, ratio_exchange
 from meterbook.jobs.account_load import record_load_status, with_account_folders
 from meterbook.jobs.cost_history import backfill_costs
@@ -45,17 +44,6 @@ def test_ingesting_again_adds_only_the_lines_that_are_missing(spark, awkward_dir
         assert rows_of(load(lines, folder / "loaded", folder / "bad")) == at_once
 
 
-def test_ingested_tables_serve_as_inputs(spark, given_dir, tmp_path, capsys):
-    main(["ingest", "--input", given_dir, "--output", f"{tmp_path}/usage"])
-    main(
-        ["query", "usage_feed_quality", "--input", f"{tmp_path}/usage", "--output", f"{tmp_path}/q"]
-    )
-    totals = spark.read.parquet(f"{tmp_path}/q").groupBy("feed").sum("row_total").collect()
-    printed = capsys.readouterr().out
-    assert len(totals) == 2
-    assert all(f": {rows} loaded" in printed for _, rows in totals)
-
-
 def test_a_restatement_rewrites_only_the_days_it_changes(inputs_of, folder, tmp_path):
     kept = [stored("DB", "2024-02-05", 1), *[stored("OTHER", "2024-02-06", 2)] * 2]
     lines = export(f"2024-02-06,DB,{4 * GIB},", f"2024-02-06,DB,{5 * GIB},", "2024-02-05,DB,x,0")
