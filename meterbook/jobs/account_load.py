@@ -10,9 +10,7 @@ from meterbook.sinks.files import Location
 from meterbook.sinks.versioned import VersionedTable
 from meterbook.sources.account_folders import read_account_folders
 from meterbook.sources.inputs import Inputs
-from meterbook.sources.schemas import SCHEMAS
-
-USAGE_TABLES = ("storage_usage", "warehouse_metering")
+from meterbook.sources.schemas import SCHEMAS, USAGE_TABLES
 
 LOAD_STATUS = {
     "account": "string",

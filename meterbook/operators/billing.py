@@ -23,11 +23,12 @@ from meterbook.operators import selection
 from meterbook.operators.costs import (
     BILL_COLUMNS,
     attributed,
+    bill_totals,
     monthly_costs,
     with_bill,
     with_served_database,
 )
-from meterbook.operators.frames import DATABASE, WAREHOUSE, stack
+from meterbook.operators.frames import DATABASE, stack
 from meterbook.operators.ranking import leading_rows, ranked
 from meterbook.operators.usage import (
     average_storage,
@@ -39,8 +40,6 @@ from meterbook.operators.usage import (
 from meterbook.settings import LIST_PRICES, Period, Prices
 from meterbook.sinks.scratch import materialize
 
-_PERIOD = ["period_start", "period_end"]
-
 
 def customer_invoices(costs: DataFrame) -> DataFrame:
     """Each customer's bill over all its accounts, as sums of the rounded database figures."""
@@ -56,7 +55,7 @@ def cost_rollup(costs: DataFrame, account_config: DataFrame) -> DataFrame:
     levels = ["env", "region", "account_type"]
     depth = (len(levels) - F.bit_count(F.grouping_id())).alias("depth")
     located = costs.join(selection.account_locations(account_config), "account")
-    totals = located.rollup(*levels).agg(depth, *_summary())
+    totals = located.rollup(*levels).agg(depth, *bill_totals())
     return totals.select("depth", *(name for name in totals.columns if name != "depth"))
 
 
@@ -102,43 +101,7 @@ def month_over_month(
         F.sum(F.when(current, F.col("cost"))).alias("cost"),
         change(F.col("cost")).alias("cost_change"),
         change(F.col("avg_storage_gib")).alias("storage_change_gib"),
-        change(_credits()).alias("credits_change"),
-    )
-
-
-def request_totals(
-    requests: DataFrame,
-    account_config: DataFrame,
-    storage: DataFrame,
-    metering: DataFrame,
-    prices: Prices = LIST_PRICES,
-) -> DataFrame:
-    """Answer many report requests in one pass over the usage, as totals per request and account.
-
-    Requests that share a period share its pricing. A database counts for a request if it also has
-    a storage row on that request's run date.
-    """
-    valid = selection.with_period(requests).where("valid")
-    valid = materialize(
-        valid.select("request_id", "run_date", "all_databases", *_PERIOD), "requests"
-    )
-    days = storage_totals(storage, "usage_date")
-    stored = _period_totals(days, valid, DATABASE, "stored_bytes")
-    metered = _period_totals(daily_credits(metering), valid, WAREHOUSE, "credits")
-    totals = stored.join(attributed(metered, by=_PERIOD), [*DATABASE, *_PERIOD], "left")
-    bills = with_bill(totals, F.datediff("period_end", "period_start") + 1, prices)
-
-    snapshots = days.select(*DATABASE, F.col("usage_date").alias("run_date")).join(
-        valid.select("run_date").distinct(), "run_date"
-    )
-    accounts = account_config.select("account", selection.has_database_list().alias("has_list"))
-    return (
-        bills.join(valid, _PERIOD)
-        .join(accounts, "account")
-        .where(F.col("all_databases") | F.col("has_list"))
-        .join(snapshots, [*DATABASE, "run_date"], "left_semi")
-        .groupBy("request_id", "account")
-        .agg(*_summary())
+        change(F.col("spm_credits") + F.col("int_credits")).alias("credits_change"),
     )
 
 
@@ -240,34 +203,5 @@ def compression_summary(storage: DataFrame, ratios: DataFrame, period: Period) -
     )
 
 
-def _credits() -> Column:
-    return F.col("spm_credits") + F.col("int_credits")
-
-
 def _cents(money: Column) -> Column:
     return (money * 100).cast(WHOLE)
-
-
-def _summary() -> list[Column]:
-    return [
-        F.count("*").alias("database_count"),
-        F.sum("avg_storage_gib").alias("avg_storage_gib"),
-        F.sum(_credits()).alias("credits"),
-        F.sum("cost").alias("cost"),
-    ]
-
-
-def _period_totals(days: DataFrame, requests: DataFrame, key: list[str], amount: str) -> DataFrame:
-    """Sum a daily ``amount`` per ``key`` for every distinct requested period.
-
-    Periods are listed under each month that they touch, which makes the range join an equi-join.
-    """
-    months = F.sequence(F.trunc("period_start", "month"), "period_end", F.expr("interval 1 month"))
-    periods = requests.select(*_PERIOD).distinct().withColumn("month", F.explode(months))
-    return (
-        days.withColumn("month", F.trunc("usage_date", "month"))
-        .join(periods, "month")
-        .where(F.col("usage_date").between(F.col("period_start"), F.col("period_end")))
-        .groupBy(*key, *_PERIOD)
-        .agg(F.sum(amount).alias(amount))
-    )

@@ -38,15 +38,16 @@ def attributed(
     Each measure becomes ``spm_<measure>`` and ``int_<measure>``, null without such a warehouse.
     Reading the database out of the warehouse's name serves both workloads with one join.
     """
-    return with_served_database(warehouses).groupBy(*DATABASE, *by).agg(
-        *(
-            F.sum(F.when(F.col("workload") == workload, F.col(measure))).alias(
-                f"{workload.lower()}_{measure}"
-            )
-            for measure in measures
-            for workload in names.WORKLOADS
-        )
-    )
+    sums = [column for measure in measures for column in by_workload(measure)]
+    return with_served_database(warehouses).groupBy(*DATABASE, *by).agg(*sums)
+
+
+def by_workload(measure: str) -> list[Column]:
+    """Aggregates: ``measure`` summed for each ``workload``, as ``spm_<measure>`` and so on."""
+    return [
+        F.sum(F.when(F.col("workload") == name, F.col(measure))).alias(f"{name.lower()}_{measure}")
+        for name in names.WORKLOADS
+    ]
 
 
 def period_credits(metering: DataFrame, period: Period) -> DataFrame:
@@ -59,6 +60,16 @@ def with_bill(totals: DataFrame, days: Column | int, prices: Prices) -> DataFram
     return totals.withColumns(bill("stored_bytes", "spm_credits", "int_credits", days, prices))
 
 
+def bill_totals() -> list[Column]:
+    """Aggregates over bills: their number, and exact sums of their rounded figures."""
+    return [
+        F.count("*").alias("database_count"),
+        F.sum("avg_storage_gib").alias("avg_storage_gib"),
+        F.sum(F.col("spm_credits") + F.col("int_credits")).alias("credits"),
+        F.sum("cost").alias("cost"),
+    ]
+
+
 def with_tenant(databases: DataFrame) -> DataFrame:
     """Add the ``customer`` and ``account_type`` that a database's name declares."""
     return databases.withColumns(

@@ -140,11 +140,11 @@ def _measure_rounds(
     """The ``rows`` and ``chars`` that each round up to ``last_round`` adds to a table's sample."""
     row_id = F.col("row_id")
     wanted = row_id <= F.coalesce(F.get("round_ends", last_round - 1), row_id)
-    passed = F.array_size(F.filter("round_ends", lambda end: end < row_id))
+    among_ends = F.array_position(F.sort_array(F.array_append("round_ends", row_id)), row_id)
     return (
         sampling.widths_within(content, tables, table_count, wanted, "inner")
         .where(wanted)
-        .groupBy(*SOURCE_TABLE, "table_rows", (F.zeroifnull(passed) + 1).alias("round"))
+        .groupBy(*SOURCE_TABLE, "table_rows", F.coalesce(among_ends, F.lit(1)).alias("round"))
         .agg(F.count("*").alias("rows"), F.sum("width").alias("chars"))
     )
 
@@ -163,7 +163,7 @@ def _first_settled(rounds: DataFrame, tolerance_percent: int) -> DataFrame:
         samples.where((rows == F.col("table_rows")) | ((F.col("round") > 1) & steady))
         .groupBy(*SOURCE_TABLE)
         .agg(
-            F.min("round").alias("rounds"),
+            F.min("round").cast("int").alias("rounds"),
             F.min("sample_rows").alias("sample_rows"),
             F.min("sample_chars").alias("sample_chars"),
         )

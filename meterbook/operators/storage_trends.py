@@ -20,10 +20,31 @@ from meterbook.settings import Period
 
 
 def history_gaps(storage: DataFrame) -> DataFrame:
-    """The runs of unmeasured days between two measured ones, which averages count as zero."""
-    days = measured(storage).select(*DATABASE, "usage_date").distinct()
-    following = F.lead("usage_date").over(_timeline())
-    return days.select(
+    """The runs of unmeasured days between two measured ones, which averages count as zero.
+
+    Measured days cross the network as bits, 64 to a row. Only the first and last day of each
+    unbroken stretch are unpacked, and a gap runs from one stretch's last day to the next's first.
+    """
+    number = F.unix_date("usage_date")
+    packed = (
+        measured(storage)
+        .groupBy(*DATABASE, (number - F.pmod(number, 64)).alias("day_zero"))
+        .agg(F.expr("bit_or(1L << pmod(unix_date(usage_date), 64))").alias("bits"))
+        .repartition(*DATABASE)
+    )
+    edges = (
+        packed.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(63))))
+        .withColumns(
+            {
+                "usage_date": F.date_from_unix_date(F.col("day_zero") + F.col("bit")),
+                "is_first": F.expr("bit_get(bits & ~(bits << 1), bit) = 1"),
+                "is_last": F.expr("bit_get(bits & ~(bits >>> 1), bit) = 1"),
+            }
+        )
+        .where("is_first or is_last")
+    )
+    following = F.when(F.col("is_last"), F.lead("usage_date").over(_timeline()))
+    return edges.select(
         *DATABASE,
         F.date_add("usage_date", 1).alias("gap_start"),
         F.date_sub(following, 1).alias("gap_end"),

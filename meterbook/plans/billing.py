@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meterbook.jobs.cost_history import backfill_costs
 from meterbook.operators import billing
 from meterbook.operators.costs import database_costs
+from meterbook.operators.requests import request_totals
 from meterbook.plans import BILLING_MONTH, RUN_DATE
 from meterbook.settings import LIST_PRICES, Period, Prices
 from meterbook.sinks.scratch import scratch_folder
@@ -71,7 +72,7 @@ def requested_period_totals(
 ) -> DataFrame:
     """Totals per account for every valid report request, all answered in one run."""
     inputs = Inputs.from_folder(spark, data_dir)
-    return billing.request_totals(
+    return request_totals(
         inputs.report_requests, inputs.account_config, *_usage(spark, data_dir), prices
     )
 

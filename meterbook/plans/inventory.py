@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from meterbook.operators import selection
 from meterbook.operators.frames import DATABASE, stack
+from meterbook.operators.requests import with_period
 from meterbook.sources.inputs import Inputs
 
 
 def report_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each report request's first day, last day and length, or that its dates are unusable."""
-    requests = selection.with_period(Inputs.from_folder(spark, data_dir).report_requests)
+    requests = with_period(Inputs.from_folder(spark, data_dir).report_requests)
     return requests.select("request_id", "valid", "period_start", "period_end", "days")
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meterbook.sinks.files import Location
 from meterbook.sinks.scratch import scratch_folder
 from meterbook.sources.inputs import Inputs
+from meterbook.sources.schemas import USAGE_TABLES
 from meterbook.streaming import metering, spend, storage
 from meterbook.streaming.job import StreamingJob
 from meterbook.streaming.replay import replay
@@ -63,4 +64,5 @@ def _replayed(
     spark: SparkSession, data_dir: str, job_in: Callable[[Location], StreamingJob]
 ) -> DataFrame:
     work = scratch_folder(spark, "stream")
-    return replay(Inputs.from_folder(spark, data_dir), lambda: job_in(work), work / "inbox")
+    tables = {name: Location(spark, data_dir) / f"{name}.parquet" for name in USAGE_TABLES}
+    return replay(tables, partial(job_in, work))

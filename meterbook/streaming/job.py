@@ -14,11 +14,23 @@ from meterbook.sinks.tables import ParquetTable
 from meterbook.sinks.versioned import VersionedTable
 from meterbook.sources.schemas import SCHEMAS, conform, ddl
 
+# A batch takes at most this much input per core, so a backlog is worked off in restartable steps.
+BATCH_BYTES_PER_CORE = 512 * 2**20
+
 
 def read_feed(folder: Location, feed: str, **options: str) -> DataFrame:
-    """The Parquet files that appear under ``folder``, as a stream with the feed's schema."""
-    reader = folder.spark.readStream.schema(ddl(SCHEMAS[feed]))
-    return reader.options(recursiveFileLookup="true", **options).parquet(folder.path)
+    """The Parquet files that appear in ``folder`` or its partitions, under the feed's schema.
+
+    File names must be free of glob characters such as ``{`` or ``*``: Spark reads the other files
+    of a batch twice when it meets one.
+    """
+    spark = folder.spark
+    reader = spark.readStream.schema(ddl(SCHEMAS[feed])).options(
+        maxBytesPerTrigger=BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism,
+        # By default, a file that is a week older than the newest one would be passed over.
+        maxFileAge="36500d",
+    )
+    return reader.options(**options).parquet(folder.path).selectExpr(*SCHEMAS[feed])
 
 
 class StreamingJob(ABC):

@@ -1,60 +1,77 @@
-"""Play stored usage through a streaming job in arrival order, to build its tables from history."""
+"""Play stored usage through a streaming job, to build its tables from history."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from datetime import datetime
+import re
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.functions.periods import moment
-from meterbook.operators.frames import stack
 from meterbook.session import concurrently
-from meterbook.sinks.files import Location, OwnFolder
-from meterbook.sources.inputs import Inputs
+from meterbook.sinks.files import Location
+from meterbook.sinks.scratch import scratch_folder
+from meterbook.sources.schemas import SCHEMAS, ddl
 from meterbook.streaming.job import StreamingJob, read_feed
 
-DELIVERIES = 3
+RUNS = 3
+
+# A run before the last names at most this many further files.
+FILES_PER_EARLY_RUN = 100
+
+# Gives a feed's stream as it stands for the run with a given number.
+Delivery = Callable[[int], DataFrame]
 
 
 def replay(
-    inputs: Inputs,
-    open_job: Callable[[], StreamingJob],
-    inbox: Location,
-    deliveries: int = DELIVERIES,
+    tables: Mapping[str, Location], open_job: Callable[[], StreamingJob], runs: int = RUNS
 ) -> DataFrame:
-    """Deliver the job's feeds to ``inbox/<feed>`` in equal spans of ``loaded_at``.
+    """Feed a job its Parquet ``tables``, by name, over several runs, and return its result.
 
-    After each delivery the job is opened from its saved progress, catches up and stops, as it
-    would under a scheduler. Later files can go to the same inbox. Returns the job's result.
+    Each run sees more of the history. The job is opened from its saved progress, catches up and
+    stops, as it would under a scheduler.
     """
-    feeds = {name: inputs.read(name) for name in open_job().feeds}
-    cuts = _arrival_cuts(list(feeds.values()), deliveries)
-    with OwnFolder(inbox, "_staging") as staging:
-        writes = [partial(_split, rows, cuts, staging / name) for name, rows in feeds.items()]
-        concurrently(inputs.spark, writes)
-        for name in feeds:
-            (inbox / name).make_folder()
-        for number in range(deliveries):
-            for name in feeds:
-                delivery = staging / name / f"delivery={number}"
-                if delivery.exists():
-                    delivery.move_to(inbox / name / f"history-{number}")
-            open_job().catch_up(*(read_feed(inbox / name, name) for name in feeds))
-    return open_job().result()
-
-
-def _arrival_cuts(feeds: Sequence[DataFrame], deliveries: int) -> list[datetime]:
-    arrivals = stack(feed.select("loaded_at") for feed in feeds)
-    first, last = arrivals.agg(F.min("loaded_at"), F.max("loaded_at")).first()
-    if first is None:
-        return []
-    return [first + (last - first) * step / deliveries for step in range(1, deliveries)]
-
-
-def _split(rows: DataFrame, cuts: Sequence[datetime], folder: Location) -> None:
+    job = open_job()
+    plans = [partial(_deliveries, tables[feed], feed, runs) for feed in job.feeds]
+    deliveries = concurrently(job.folder.spark, plans)
+    for run in range(runs):
+        job.catch_up(*(deliver(run) for deliver in deliveries))
+        job = open_job()
+    return job.result()
+
+
+def _deliveries(table: Location, feed: str, runs: int) -> Delivery:
+    """Stream a table where it lies, if it has a file for every run and only plain file names."""
+    rows = table.spark.read.schema(ddl(SCHEMAS[feed])).parquet(table.path)
+    names = sorted({path.rpartition("/")[2] for path in rows.inputFiles()})
+    if len(names) < runs or not all(re.fullmatch(r"[\w.-]+", name) for name in names):
+        return _split_by_arrival(rows, feed, runs)
+    step = min(len(names) // runs, FILES_PER_EARLY_RUN)
+
+    def deliver(run: int) -> DataFrame:
+        if run == runs - 1:
+            return read_feed(table, feed)
+        visible = ",".join(names[: step * (run + 1)])
+        return read_feed(table, feed, pathGlobFilter=f"{{{visible}}}")
+
+    return deliver
+
+
+def _split_by_arrival(rows: DataFrame, feed: str, runs: int) -> Delivery:
+    """Copy the rows into equal spans of ``loaded_at``, and move one to an inbox for each run."""
+    work = scratch_folder(rows.sparkSession, "deliveries")
+    waiting, inbox = work / "waiting", work / "inbox"
+    first, last = rows.agg(F.min("loaded_at"), F.max("loaded_at")).first()
+    cuts = [first + (last - first) * run / runs for run in range(1, runs)] if first else []
     passed = ((F.col("loaded_at") > moment(cut)).cast("int") for cut in cuts)
-    numbered = rows.withColumn("delivery", sum(passed, F.lit(0)))
-    numbered.write.partitionBy("delivery").parquet(folder.path)
+    rows.withColumn("run", sum(passed, F.lit(0))).write.partitionBy("run").parquet(waiting.path)
+    inbox.make_folder()
+
+    def deliver(run: int) -> DataFrame:
+        for file in (waiting / f"run={run}").children():
+            file.move_to(inbox / f"{run}-{file.name}")
+        return read_feed(inbox, feed)
+
+    return deliver

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from meterbook import Period, RunSettings
 from meterbook.functions import amounts, names, parsing
 from meterbook.functions.text_width import row_width
-from meterbook.operators.selection import with_period
+from meterbook.operators.requests import with_period
 from tests.tables import GIB, day
 
 # Every example is a Spark job, so there are few of them, each a list of many values.

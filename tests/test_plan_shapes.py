@@ -44,14 +44,17 @@ def partitioned_dir(spark, awkward_dir, tmp_path_factory):
         "warehouse_metering": inputs.warehouse_metering.withColumn("usage_date", metering_day()),
     }
     for name, rows in tables.items():
-        rows.write.partitionBy("usage_date").parquet(f"{folder}/{name}.parquet")
+        writer = rows.repartition(4, "usage_date").write.partitionBy("usage_date")
+        writer.parquet(f"{folder}/{name}.parquet")
     return str(folder)
 
 
 @pytest.mark.parametrize("name", ANALYTICS)
 def test_usage_is_aggregated_before_it_is_shuffled(spark, as_if_huge, awkward_dir, name):
     plan = plan_of(ANALYTICS[name](spark, awkward_dir))
-    assert not re.search("Python|Cartesian|NestedLoop|SinglePartition|Broadcast", plan)
+    assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan)
+    for broadcast in plan.split("BroadcastExchange")[1:]:
+        assert re.search(r"FileScan|Range \(", broadcast)[0] != "FileScan"
     for scan in re.finditer(r"FileScan .*(storage_usage|warehouse_metering)\.parquet", plan):
         stage = plan[: scan.start()].rpartition("Exchange")[2]
         assert "Aggregate" in stage

@@ -1,11 +1,15 @@
 """Streaming jobs under late rows, restarts and batches that Spark has to repeat."""
 
+import os
+from functools import partial
+
 import pytest
 
 from meterbook import Inputs
 from meterbook.plans import streams_sql
 from meterbook.streaming import metering, spend, storage
 from meterbook.streaming.job import read_feed
+from meterbook.streaming.replay import replay
 from tests.compare import assert_matches_sql, rows_of
 from tests.tables import day, metered, stored, write_table
 
@@ -61,6 +65,22 @@ def test_any_arrival_order_and_a_repeated_batch_give_the_same_result(
     assert_matches_sql(job.result(), awkward_dir, definition)
 
 
+@pytest.mark.parametrize(("second", "read_in_place"), [("b", [2, 2, 3]), ("b {1,2}", [0, 0, 0])])
+def test_plainly_named_files_are_replayed_where_they_lie(folder, tmp_path, second, read_in_place):
+    for number, name in enumerate(["a", second, *"cdefg"]):
+        path = tmp_path / "history" / f"{name}.parquet"
+        row = stored("DB", "2024-01-02", 2**number, loaded=f"2024-01-1{number}")
+        write_table(path, "storage_usage", [row])
+        # Each file is a month older than the one before it.
+        os.utime(path, (0, path.stat().st_mtime - number * 30 * 86400))
+    job = partial(storage.LatestStorage, folder / "job")
+    result = replay({"storage_usage": folder / "history"}, job)
+
+    assert rows_of(result) == [("A", "DB", day("2024-01-02"), 7, 127)]
+    batches = sorted(tmp_path.glob("job/checkpoints/*/sources/0/[0-9]"))
+    assert [log.read_text().count(f"{tmp_path}/history/") for log in batches] == read_in_place
+
+
 def test_rows_over_three_days_late_go_to_the_side_table(deliver):
     in_time = metered("W", "2024-01-01 10:00", 1, loaded="2024-01-04 10:00:00")
     too_late = metered("W", "2024-01-01 10:00", 2, loaded="2024-01-04 10:00:01")
