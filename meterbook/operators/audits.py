@@ -15,7 +15,7 @@ from meterbook.functions import names
 from meterbook.functions.amounts import stored_bytes, total
 from meterbook.functions.periods import dated_in, metering_day, moment
 from meterbook.functions.pricing import bill
-from meterbook.operators.costs import attributed, with_served_database
+from meterbook.operators.costs import attributed, bill_totals, with_served_database
 from meterbook.operators.frames import DATABASE, WAREHOUSE, stack
 from meterbook.operators.selection import OK, account_status
 from meterbook.operators.usage import credit_totals, metered_in
@@ -135,6 +135,11 @@ def exclusion_reasons(
     )
 
 
+def cost_by_outcome(costs: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Total ``database_costs`` per account and outcome of ``exclusion_reasons``."""
+    return costs.join(outcomes, DATABASE).groupBy("account", "outcome").agg(*bill_totals())
+
+
 def unattributed_warehouses(storage: DataFrame, metering: DataFrame, period: Period) -> DataFrame:
     """The warehouses whose credits reach no bill.
 

@@ -203,5 +203,30 @@ def compression_summary(storage: DataFrame, ratios: DataFrame, period: Period) -
     )
 
 
+def table_storage_costs(
+    sizes: DataFrame, storage: DataFrame, period: Period, prices: Prices = LIST_PRICES
+) -> DataFrame:
+    """Split each database's average storage and its cost over its tables, by their text size.
+
+    ``sizes`` are the ``table_sizes`` of whole databases. The split takes all tables of a database
+    to compress alike, so nothing is rounded. It is null where no table has any text.
+    """
+    size = F.zeroifnull("estimated_bytes")
+    databases = (
+        sizes.groupBy(*DATABASE)
+        .agg(F.sum(size).alias("database_bytes"))
+        .join(average_storage(storage, period), DATABASE)
+    )
+    part = share(size, F.col("database_bytes"))
+    storage_gib = part * F.zeroifnull("avg_storage_gib").cast("double")
+    return sizes.join(databases, DATABASE).select(
+        "table_id",
+        *DATABASE,
+        part.alias("database_share"),
+        storage_gib.alias("storage_gib"),
+        (storage_gib / GIB_PER_STORAGE_PRICE * prices.storage).alias("storage_cost"),
+    )
+
+
 def _cents(money: Column) -> Column:
     return (money * 100).cast(WHOLE)

@@ -2,6 +2,7 @@
 
 A plain window sends a whole group to one task. That is fine for the days of one database, but not
 for the databases of one account or the rows of one table, which these two operators are for.
+The columns that make a group must not be null.
 """
 
 from __future__ import annotations
@@ -22,16 +23,20 @@ def leading_rows(
 ) -> DataFrame:
     """The first ``count`` rows of each group under a total order, numbered in ``position``.
 
-    Each input task keeps only its own leaders before the shuffle (Spark does that for counts up to
-    ``spark.sql.optimizer.windowGroupLimitThreshold``). On a large cluster even the leaders of all
-    tasks are too many for one, so they are first merged in lanes and then across the lanes.
+    Each input task keeps only its own leaders before the shuffle. On a large cluster even the
+    leaders of all tasks are too many for one, so they are first merged in lanes and then across
+    the lanes. For counts beyond those that Spark cuts short in this way, all rows are ``ranked``.
     """
+    conf = rows.sparkSession.conf
+    if count > int(conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        first = ranked(rows, by, order).where(F.col("position") <= count)
+        return first.withColumn("position", F.col("position").cast("int"))
 
     def leaders(frame: DataFrame, group: Sequence[str]) -> DataFrame:
         position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
         return frame.withColumn("position", position).where(F.col("position") <= count)
 
-    lanes = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) // PARTITIONS_PER_LANE
+    lanes = int(conf.get("spark.sql.shuffle.partitions")) // PARTITIONS_PER_LANE
     if lanes > 1:
         in_lanes = rows.withColumn("_lane", F.spark_partition_id() % lanes)
         rows = leaders(in_lanes, [*by, "_lane"]).drop("_lane", "position")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterbook.operators import audits
 from meterbook.plans import BILLING_MONTH, MONTHLY_RUN
+from meterbook.plans.billing import database_month_cost
 from meterbook.settings import LIST_PRICES, Period, Prices, RunSettings
 from meterbook.sources.inputs import Inputs
 
@@ -53,6 +54,14 @@ def report_exclusion_reasons(
     )
 
 
+def report_cost_coverage(
+    spark: SparkSession, data_dir: str, settings: RunSettings = MONTHLY_RUN
+) -> DataFrame:
+    """How much of each account's cost the report shows, and how much each exclusion hides."""
+    costs = database_month_cost(spark, data_dir, settings.period(), settings.prices)
+    return audits.cost_by_outcome(costs, report_exclusion_reasons(spark, data_dir, settings))
+
+
 def unattributed_warehouses(
     spark: SparkSession, data_dir: str, period: Period = BILLING_MONTH
 ) -> DataFrame:

@@ -67,6 +67,12 @@ FROM (SELECT account, database_name FROM database_inventory
       UNION SELECT account, database_name FROM ratio_cache) d
 """
 
+REPORT_COST_COVERAGE = f"""
+SELECT account, outcome, {sql.BILL_TOTALS}
+FROM ({sql.JANUARY_COSTS}) JOIN ({REPORT_EXCLUSION_REASONS}) USING (account, database_name)
+GROUP BY account, outcome
+"""
+
 UNATTRIBUTED_WAREHOUSES = f"""
 WITH expected AS ({sql.EXPECTED_WAREHOUSES})
 SELECT *, (SELECT min(database_name) FROM expected e

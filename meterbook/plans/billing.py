@@ -10,9 +10,11 @@ from meterbook.jobs.cost_history import backfill_costs
 from meterbook.operators import billing
 from meterbook.operators.costs import database_costs
 from meterbook.operators.requests import request_totals
+from meterbook.operators.selection import tenant_tables
+from meterbook.operators.sizing import table_sizes, without_failures
 from meterbook.plans import BILLING_MONTH, RUN_DATE
 from meterbook.settings import LIST_PRICES, Period, Prices
-from meterbook.sinks.scratch import scratch_folder
+from meterbook.sinks.scratch import materialize, scratch_folder
 from meterbook.sources.inputs import Inputs
 
 
@@ -99,6 +101,16 @@ def customer_compression_summary(
     return billing.compression_summary(inputs.storage_usage, inputs.ratio_cache, period)
 
 
+def table_storage_costs(
+    spark: SparkSession, data_dir: str, period: Period = BILLING_MONTH, prices: Prices = LIST_PRICES
+) -> DataFrame:
+    """Which tables make up the storage bill of each database that can be read in full."""
+    inputs = Inputs.from_folder(spark, data_dir)
+    tables = without_failures(tenant_tables(inputs.table_inventory), inputs.access_errors)
+    sizes = materialize(table_sizes(tables, inputs.access_errors, inputs.content), "sizes")
+    return billing.table_storage_costs(sizes, inputs.storage_usage, period, prices)
+
+
 def _usage(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     inputs = Inputs.from_folder(spark, data_dir)
     return inputs.storage_usage, inputs.warehouse_metering

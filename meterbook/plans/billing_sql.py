@@ -2,9 +2,7 @@
 
 from meterbook.plans import common_sql as sql
 from meterbook.plans.inventory_sql import REPORT_PERIODS
-
-_SUMMARY = """count(*) AS database_count, sum(avg_storage_gib) AS avg_storage_gib,
-              sum(spm_credits + int_credits) AS credits, sum(cost) AS cost"""
+from meterbook.plans.sizing_sql import TABLE_SIZE_ESTIMATES
 
 DATABASE_MONTH_COST = f"""
 SELECT account, database_name, {sql.CUSTOMER} AS customer, {sql.ACCOUNT_TYPE} AS account_type,
@@ -21,7 +19,7 @@ FROM ({DATABASE_MONTH_COST}) GROUP BY customer
 
 COST_ROLLUP = f"""
 SELECT (3 - grouping(env) - grouping(region) - grouping(account_type))::INTEGER AS depth,
-       env, region, account_type, {_SUMMARY}
+       env, region, account_type, {sql.BILL_TOTALS}
 FROM (SELECT *, {sql.key_piece(1)} AS env, {sql.key_piece(2)} AS region
       FROM ({DATABASE_MONTH_COST}) JOIN account_config USING (account))
 GROUP BY ROLLUP (env, region, account_type) HAVING count(*) > 0
@@ -76,7 +74,7 @@ _REQUEST_BILLS = sql.priced(
 
 REQUESTED_PERIOD_TOTALS = f"""
 WITH requests AS (FROM report_requests JOIN ({REPORT_PERIODS}) USING (request_id) WHERE valid)
-SELECT request_id, account, {_SUMMARY}
+SELECT request_id, account, {sql.BILL_TOTALS}
 FROM ({_REQUEST_BILLS}) JOIN account_config USING (account)
 WHERE all_databases OR len(selected) > 0
 GROUP BY request_id, account
@@ -133,3 +131,15 @@ SELECT customer, count(*) AS database_count,
 FROM ({DATABASE_MONTH_COST}) LEFT JOIN ratio_cache USING (account, database_name)
 GROUP BY customer
 """
+
+TABLE_STORAGE_COSTS = f"""
+SELECT table_id, account, database_name,
+       coalesce(estimated_bytes, 0)
+           / nullif(sum(estimated_bytes) OVER (PARTITION BY account, database_name), 0)
+           AS database_share,
+       database_share * avg_storage_gib::DOUBLE AS storage_gib,
+       storage_gib / 1000 * 23 AS storage_cost
+FROM ({TABLE_SIZE_ESTIMATES})
+JOIN ({sql.JANUARY_COSTS}) USING (account, database_name)
+ANTI JOIN access_errors USING (account, database_name)
+"""

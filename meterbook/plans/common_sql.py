@@ -11,6 +11,9 @@ WORKLOAD = "string_split(warehouse_name, '_')[-2]"
 COST = """(spm_credits::DOUBLE + int_credits::DOUBLE) * 3.52::DOUBLE
           + (avg_storage_gib::DOUBLE / 1000) * 23"""
 
+BILL_TOTALS = """count(*) AS database_count, sum(avg_storage_gib) AS avg_storage_gib,
+                 sum(spm_credits + int_credits) AS credits, sum(cost) AS cost"""
+
 REFUSED = "(SELECT account FROM access_errors WHERE database_name IS NULL)"
 
 

@@ -1,6 +1,6 @@
 """Structured Streaming jobs over the two usage feeds.
 
-Usage can arrive weeks late and must still be billed, so no job has a watermark. Running totals that
-grow with the history therefore live in partitioned tables, of which a batch touches only the recent
-parts. Spark's state store holds only state that is small for good.
+Usage can arrive weeks late and must still be billed, so no job has a watermark. Without one,
+Spark's state store would grow with the whole history. Running totals therefore live in tables, of
+which a batch reads and rewrites only the partitions that it touches.
 """

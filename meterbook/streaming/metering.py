@@ -12,6 +12,7 @@ from meterbook.functions import names
 from meterbook.functions.amounts import CREDITS, total
 from meterbook.functions.periods import metering_day
 from meterbook.jobs.daily_credits import BY_WEEK, DAILY_CREDITS, as_daily_credits
+from meterbook.operators.costs import by_workload
 from meterbook.operators.frames import WAREHOUSE, stack
 from meterbook.sinks.files import Location
 from meterbook.sinks.tables import ParquetTable
@@ -102,7 +103,7 @@ class RollingAccountCredits(StreamingJob):
     """Each account's credits in sliding windows of ``steps`` times ``step_hours``.
 
     The stream totals each step once, rather than each row in every window that holds it, and a
-    window is the sum of its steps. The state is a few rows per account and day.
+    window is the sum of its steps.
     """
 
     STEP = ["account", "step_start", "workload"]
@@ -116,38 +117,27 @@ class RollingAccountCredits(StreamingJob):
             "intervals": "bigint",
             "credits": CREDITS,
         }
-        self.totals = VersionedTable(folder / "steps", schema)
+        self.totals = VersionedTable(folder / "steps", schema, "trunc(date(step_start), 'month')")
         self._step_hours, self._steps = step_hours, steps
 
     def writers(self, metering: DataFrame) -> dict[str, DataStreamWriter]:
-        workload = F.coalesce(names.workload("warehouse_name"), F.lit("")).alias("workload")
-        step = F.window("start_time", f"{self._step_hours} hours")
-        totals = (
-            metering.groupBy("account", step, workload)
-            .agg(F.count("*").alias("intervals"), total("credits_used").alias("credits"))
-            .withColumn("step_start", F.col("window.start"))
-            .drop("window")
+        steps = metering.select(
+            "account",
+            F.window("start_time", f"{self._step_hours} hours")["start"].alias("step_start"),
+            names.workload("warehouse_name").alias("workload"),
+            F.lit(1).alias("intervals"),
+            F.zeroifnull("credits_used").alias("credits"),
         )
-        return {"steps": totals.writeStream.outputMode("update").foreachBatch(self.add_batch)}
+        return {"steps": steps.writeStream.foreachBatch(self.add_batch)}
 
-    def add_batch(self, updated: DataFrame, batch_id: int) -> None:
-        """Store the new totals of the steps that changed. Doing so twice changes nothing."""
-        # Totals only ever gain rows, so the one with the most intervals is the newest.
-        newest = F.max(F.struct("intervals", "credits")).alias("newest")
-        both = self.totals.read().unionByName(updated)
-        self.totals.save(both.groupBy(*self.STEP).agg(newest).select(*self.STEP, "newest.*"))
+    def add_batch(self, batch: DataFrame, batch_id: int) -> None:
+        merge_once(self.totals, batch, batch_id, partial(add_up, self.STEP))
 
     def result(self) -> DataFrame:
         starts = (
             F.col("step_start") - F.make_dt_interval(hours=F.lit(back * self._step_hours))
             for back in range(self._steps)
         )
-        workload_credits = [
-            total(F.when(F.col("workload") == name, F.col("credits"))).alias(
-                f"{name.lower()}_credits"
-            )
-            for name in names.WORKLOADS
-        ]
         return (
             self.totals.read()
             .withColumn("window_start", F.explode(F.array(*starts)))
@@ -155,6 +145,7 @@ class RollingAccountCredits(StreamingJob):
             .agg(
                 F.sum("intervals").alias("intervals"),
                 F.sum("credits").alias("credits"),
-                *workload_credits,
+                *by_workload("credits"),
             )
+            .fillna(0)
         )

@@ -52,7 +52,9 @@ def test_a_whole_table_can_be_ranked_as_one_group(scores):
     assert rows_of(ranked(frame.select("id"), [], ["id"])) == [(n, n + 1) for n in range(901)]
 
 
-def test_leaders_are_merged_across_lanes(scores):
+@pytest.mark.parametrize("largest_cut", [1000, 5])
+def test_leaders_are_found_across_lanes_or_by_ranking(scores, configure, largest_cut):
+    configure("spark.sql.optimizer.windowGroupLimitThreshold", largest_cut)
     frame, ordered = scores
     result = leading_rows(frame, ["team"], [F.desc("score"), "id"], 7)
     assert rows_of(result) == sorted(row[:4] for row in numbered(ordered) if row[3] <= 7)
