@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from meterbook.models.profiles import load_profiles
 from meterbook.operators.frames import WAREHOUSE
-from meterbook.sinks.scratch import materialize_counted
+from meterbook.sinks.scratch import materialize
 
 HOURS = 24
 
@@ -25,11 +25,9 @@ def cluster_warehouses(metering: DataFrame, groups: int = 6, seed: int = 0) -> D
     from its profile to the mean of its cluster. No cluster stays empty while another holds two
     different profiles.
     """
-    profiles, count = materialize_counted(
-        load_profiles(metering, F.hour("start_time"), HOURS), "profiles"
-    )
+    profiles = materialize(load_profiles(metering, F.hour("start_time"), HOURS), "profiles")
     centres: list[Centre] = [[0.0] * HOURS]
-    if count:
+    if not profiles.isEmpty():
         kmeans = KMeans(k=groups, seed=seed, maxIter=100, tol=1e-3)
         model = kmeans.fit(profiles.select(array_to_vector("profile").alias("features")))
         centres = [centre.tolist() for centre in model.clusterCenters()]

@@ -15,7 +15,7 @@ from meterbook.functions.columns import once
 from meterbook.functions.periods import metering_day
 from meterbook.operators.frames import WAREHOUSE, can_broadcast
 from meterbook.operators.usage import active, credit_totals, daily_credits
-from meterbook.sinks.scratch import materialize_counted
+from meterbook.sinks.scratch import materialize
 
 # A day must pass the clipping limit by more than this, so that rounding noise removes none.
 CLIP_SLACK = 1e-6
@@ -67,7 +67,7 @@ def peak_load(metering: DataFrame) -> DataFrame:
         *WAREHOUSE, metering_day(), F.hour("start_time").alias("peak_hour"), "credits_used"
     )
     credits = F.sum("credits_used").alias("credits")
-    peaks, peak_count = materialize_counted(
+    peaks = materialize(
         rows.groupBy(*hour)
         .agg(credits)
         .groupBy(*day)
@@ -78,7 +78,7 @@ def peak_load(metering: DataFrame) -> DataFrame:
         ),
         "peaks",
     )
-    if can_broadcast(peak_count):
+    if can_broadcast(peaks.count()):
         rows = rows.join(F.broadcast(peaks), hour, "left_semi")
     warehouses = (
         rows.groupBy(*hour, "warehouse_name")

@@ -14,7 +14,7 @@ from meterbook.operators.frames import stack
 from meterbook.operators.ranking import ranked
 from meterbook.operators.sampling import SOURCE_TABLE, Content, Layout
 from meterbook.settings import SAMPLE_ROWS
-from meterbook.sinks.scratch import materialize_counted
+from meterbook.sinks.scratch import materialize
 
 # The first scan measures this many doublings of the sample, and every further scan twice as many.
 ROUNDS_IN_FIRST_SCAN = 4
@@ -71,17 +71,18 @@ def adaptive_estimates(
     rounds of the tables that are still open, so there are only a few scans even for the largest
     table, and rows beyond a settled table's last scan are never rendered.
     """
-    tables, open_count = materialize_counted(_round_ends(content, first_size), "round-ends")
-    columns, results = tables.columns, []
+    tables = materialize(_round_ends(content, first_size), "round-ends")
+    open_count, results = tables.count(), []
     for scan in count(1):
         last_round = ROUNDS_IN_FIRST_SCAN * (2**scan - 1)
         rounds = _measure_rounds(content, tables, open_count, last_round)
-        verdicts = tables.join(_first_settled(rounds, tolerance_percent), SOURCE_TABLE, "left")
-        verdicts, open_count = materialize_counted(verdicts, "verdicts", where="rounds is null")
-        results.append(verdicts.where("rounds is not null"))
+        settled = _first_settled(rounds, tolerance_percent)
+        verdicts = materialize(tables.join(settled, SOURCE_TABLE, "left"), "verdicts")
+        results.append(verdicts.where(F.col("rounds").isNotNull()))
+        tables = verdicts.where(F.col("rounds").isNull()).select(*tables.columns)
+        open_count = tables.count()
         if open_count == 0:
             break
-        tables = verdicts.where("rounds is null").select(*columns)
     chars, rows = F.col("sample_chars"), F.col("sample_rows")
     return stack(results).select(
         "source",
@@ -119,9 +120,9 @@ def _profile(layout: Layout) -> DataFrame:
 
 def _round_ends(content: Content, first_size: int) -> DataFrame:
     """Per table: ``table_rows``, and in ``round_ends`` the last row id of each full round."""
-    several_rounds = f"table_rows > {first_size}"
-    tables, larger = materialize_counted(sampling.row_counts(content), "row-counts", several_rounds)
-    ids = sampling.narrowed_row_ids(content, tables.where(several_rounds), larger)
+    tables = materialize(sampling.row_counts(content), "row-counts")
+    larger = tables.where(F.col("table_rows") > first_size)
+    ids = sampling.narrowed_row_ids(content, larger, larger.count())
     numbered = ranked(ids.drop("source_no"), SOURCE_TABLE, ["row_id"])
     position = F.col("position")
     multiple = F.call_function("div", position, F.lit(first_size))

@@ -20,7 +20,7 @@ from meterbook.functions.text_width import row_width
 from meterbook.operators.frames import can_broadcast, stack
 from meterbook.operators.ranking import leading_rows
 from meterbook.settings import SAMPLE_ROWS
-from meterbook.sinks.scratch import materialize_counted
+from meterbook.sinks.scratch import materialize
 
 Content = Mapping[str, DataFrame]
 
@@ -124,11 +124,9 @@ def sample_widths(
     """
     # The hash of one bigint is a permutation of the bigints, so random draws never tie.
     draw = F.col("row_id") if seed is None else F.xxhash64(F.lit(seed), "row_id")
-    bounds, count = materialize_counted(
-        _last_sampled(row_ids(content), SOURCE_TABLE, draw, size), "sample-bounds"
-    )
+    bounds = materialize(_last_sampled(row_ids(content), SOURCE_TABLE, draw, size), "bounds")
     sampled = _up_to_bound(draw)
-    widths = widths_within(content, bounds, count, sampled | F.lit(measure_all), "left")
+    widths = widths_within(content, bounds, bounds.count(), sampled | F.lit(measure_all), "left")
     return widths.select(*SOURCE_TABLE, sampled.alias("sampled"), "width")
 
 

@@ -10,7 +10,7 @@ from meterbook.operators.frames import DATABASE
 from meterbook.operators.sampling import Content, sample_totals
 from meterbook.operators.selection import tenant_tables
 from meterbook.settings import SAMPLE_ROWS
-from meterbook.sinks.scratch import materialize_counted
+from meterbook.sinks.scratch import materialize
 
 
 def table_sizes(
@@ -25,8 +25,8 @@ def table_sizes(
     unreadable = access_errors.select("table_id", F.lit(False).alias("readable")).distinct()
     tables = tables.select("table_id", *DATABASE, "row_count")
     marked = tables.join(unreadable, "table_id", "left").fillna({"readable": True})
-    worklist, table_count = materialize_counted(marked, "tables")
-    totals = sample_totals(content, worklist.where("readable"), table_count, sample_rows)
+    worklist = materialize(marked, "tables")
+    totals = sample_totals(content, worklist.where("readable"), worklist.count(), sample_rows)
 
     readable = F.col("readable")
     total_rows = F.when(readable, F.coalesce("row_count", "content_rows", F.lit(0)))

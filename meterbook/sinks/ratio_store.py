@@ -36,7 +36,7 @@ class RatioStore:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The current ratios, or those of an earlier version."""
-        if version == 0 or self.version == 0:
+        if version == 0 or (version is None and self.version == 0):
             return _stamp(self._inherited, 0)
         return self._table.read(version)
 

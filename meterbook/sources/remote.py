@@ -28,7 +28,7 @@ class AccountService:
         account: The name that the account's rows are tagged with.
         url: Its JDBC address. The matching JDBC library must be on Spark's class path.
         namespace: The schema that holds a table or view for each of ``REMOTE_TABLES``, with the
-            declared columns other than ``account``.
+            declared columns other than ``account``. Table ids must be unique across accounts.
         relations: Other names, or aliased subqueries, for the tables that the service lacks.
         options: Further JDBC options such as credentials. They are left out of the ``repr``.
         connections: How many date ranges of a usage table are fetched side by side.
