@@ -34,8 +34,8 @@ def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> None:
         expected = sorted(answer.fetchall(), key=_sort_key)
     actual = rows_of(frame)
     for got, wanted in zip(actual, expected):
-        assert got == wanted or all(map(_same, got, wanted)), f"{got} != {wanted}"
-    assert len(actual) == len(expected)
+        assert got == wanted or all(map(_same, got, wanted)), f"{data_dir}: {got} != {wanted}"
+    assert len(actual) == len(expected), data_dir
 
 
 def _same(got: object, wanted: object) -> bool:

@@ -1,16 +1,22 @@
 """Every query with one exact result agrees with its SQL definition."""
 
+from functools import partial
+
 import pytest
 
 from meterbook.plans.catalog import all_queries, sql_definition
+from meterbook.session import concurrently
 from tests.compare import assert_matches_sql
 
 DEFINED = {name: query for name, query in all_queries().items() if sql_definition(query)}
 
 
-@pytest.mark.parametrize("tables", ["given_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_definition(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
+def test_query_matches_its_definition(spark, given_dir, awkward_dir, empty_dir, name):
+    """The three runs share the session at the same time, as independent jobs must be able to."""
     query = DEFINED[name]
-    assert_matches_sql(query(spark, data_dir), data_dir, sql_definition(query))
+
+    def check(data_dir):
+        assert_matches_sql(query(spark, data_dir), data_dir, sql_definition(query))
+
+    concurrently(spark, [partial(check, tables) for tables in (given_dir, awkward_dir, empty_dir)])
