@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from meterbook.functions import names
 from meterbook.operators.frames import DATABASE
 from meterbook.session import concurrently
-from meterbook.sinks.csv_file import publish_parts
-from meterbook.sinks.files import Location, OwnFolder
+from meterbook.sinks.files import Location, OwnFolder, publish_parts
 from meterbook.sinks.ratio_store import RatioStore
 from meterbook.sinks.scratch import materialize
 from meterbook.sinks.tables import ParquetTable

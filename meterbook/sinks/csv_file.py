@@ -14,7 +14,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterbook.sinks.files import Location, OwnFolder
+from meterbook.sinks.files import Location, OwnFolder, publish_parts
 from meterbook.sources.schemas import Schema, ddl
 
 # RFC 4180 quoting, nothing trimmed. A null is an empty field and an empty string is "".
@@ -45,14 +45,6 @@ def write_csv_file(
         publish_parts(staging, target, first=staging / "_header")
 
 
-def publish_parts(folder: Location, target: Location, first: Location | None = None) -> None:
-    """Join the part files that Spark wrote to ``folder``, in task order, into ``target``."""
-    parts = sorted(folder.children(), key=lambda part: int(part.name.split("-")[1]))
-    whole = folder / "_whole"
-    whole.write_joined([first, *parts] if first else parts)
-    whole.move_to(target, replace=True)
-
-
 def read_csv_file(source: Location, schema: Schema, line_breaks: bool = True) -> DataFrame:
     """Read a file of ``write_csv_file`` back, with nulls and empty strings kept apart.
 

@@ -62,7 +62,7 @@ class SizingQueue(StreamingJob):
     """Queue a configured account's database for sizing when it first shows up without a ratio.
 
     The queue is its own memory. Each batch is reduced to its distinct databases, and only those
-    are looked up in the ratios and in the queue.
+    are looked up in the ratios and in the queue. Ratios saved later count from the next restart.
     """
 
     feeds = ("storage_usage",)

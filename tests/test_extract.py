@@ -9,6 +9,7 @@ from meterbook import RatioStore, run_cost_report
 from meterbook.cli import main
 from meterbook.jobs.account_load import with_account_folders
 from meterbook.jobs.extract import EXTRACTED_TABLES, extract_usage
+from meterbook.jobs.table_sizing import size_stored_tables
 from meterbook.plans import MONTHLY_RUN
 from meterbook.sources.remote import AccountService
 from tests.compare import rows_of
@@ -84,6 +85,14 @@ def test_the_command_line_reports_from_an_extract(spark, tmp_path):
     assert row == "2024-02-02,A,X,DEV,APP_DEV_X,0.0,31.0,2.5,0.0,5.71"
 
 
+def test_a_remote_table_is_sized_through_a_jdbc_catalog(spark):
+    catalog = "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog"
+    spark.conf.set("spark.sql.catalog.service", catalog)
+    spark.conf.set("spark.sql.catalog.service.url", URL)
+    size = size_stored_tables(spark, ["service.U.DATABASE_INVENTORY"], repeatable=False).first()
+    assert size.estimated_bytes == len('"APP_DEV_X","2023-01-01",\n')
+
+
 def test_an_unreachable_service_ends_the_job(folder):
     with pytest.raises(Exception, match="not found"):
         extract_usage([AccountService("A", "jdbc:derby:memory:absent", "u")], MONTHLY_RUN, folder)
