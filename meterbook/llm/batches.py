@@ -63,7 +63,7 @@ def with_computed(
     schema = StructType.fromDDL(outputs)
     fields = list(to_arrow_type(schema))
 
-    def run(batches):
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for part in slices(batch.field(0)):
                 results = compute(*batch[part].flatten())
@@ -71,7 +71,7 @@ def with_computed(
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
 
     # Without the mark, a filter on an output would make the optimizer run the function twice.
-    function = F.arrow_udf(run, schema, F.ArrowUDFType.SCALAR_ITER).asNondeterministic()
+    function = F.arrow_udf(run, schema).asNondeterministic()
     packed = F.struct(*(column.alias(f"input_{n}") for n, column in enumerate(inputs)))
     result = free_name(rows, "computed")
     return (
