@@ -53,19 +53,23 @@ def slices(values: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
 
 
 def with_computed(
-    rows: DataFrame, inputs: Sequence[Column], compute: Callable[..., Sequence], outputs: str
+    rows: DataFrame,
+    inputs: Sequence[Column],
+    compute: Callable[..., Sequence],
+    outputs: str,
+    max_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Add the columns that the DDL string ``outputs`` declares, replacing any of those names.
 
     ``compute`` gets one Arrow array per input and returns one array or list per output. Only the
-    inputs go to Python, in slices whose size is set by the first of them.
+    inputs go to Python, in slices that hold about ``max_bytes`` of the first of them.
     """
     schema = StructType.fromDDL(outputs)
     fields = list(to_arrow_type(schema))
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for part in slices(batch.field(0)):
+            for part in slices(batch.field(0), max_bytes):
                 results = compute(*batch[part].flatten())
                 arrays = [pa.array(values, field.type) for values, field in zip(results, fields)]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)

@@ -77,5 +77,5 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node with a smaller neighbour has no other neighbour."""
-    around = _both_ways(edges).groupBy("node").agg(F.count("*").alias("n"), F.min("root").alias("m"))
-    return around.where((F.col("n") > 1) & (F.col("m") < F.col("node"))).isEmpty()
+    inner = ((F.count("*") > 1) & (F.min("root") < F.col("node"))).alias("inner")
+    return _both_ways(edges).groupBy("node").agg(inner).where(F.col("inner")).isEmpty()

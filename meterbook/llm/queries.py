@@ -12,12 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterbook.llm import bpe
-from meterbook.llm.columns import covered, text_of
+from meterbook.llm.columns import covered, in_fold, text_of
 from meterbook.llm.decontamination import Benchmark, benchmark_overlaps
 from meterbook.llm.exact_dedup import exact_duplicates
+from meterbook.llm.html_extraction import train_labeller, with_main_text
+from meterbook.llm.language_model import score_texts, train_language_model
 from meterbook.llm.line_dedup import drop_shared_lines
+from meterbook.llm.quality import train_quality, with_quality
 from meterbook.llm.simhash import near_duplicates
 from meterbook.llm.substring_dedup import remove_repeats
+from meterbook.llm.toxicity import train_toxicity, with_toxicity
+from meterbook.llm.training import binary_labels
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
@@ -62,12 +67,59 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's toxicity. The labels of one fifth of the ids are held out for checking.
+
+    Clean labels serve only to estimate the share of toxic documents.
+    """
+    docs, held_out = read_table(spark, sf_dir, "documents"), in_fold(5, 0)
+    labels = binary_labels(read_table(spark, sf_dir, "labels").where(~held_out), "toxic")
+    prior = labels.agg((F.zeroifnull(F.sum("label")) + 0.1) / (F.count("*") + 1)).first()[0]
+    model = train_toxicity(docs, labels.where("label = 1"), prior)
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return with_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article of each page, without menus, notices, adverts, comments and markup."""
+    pages = read_table(spark, sf_dir, "pages")
+    return with_main_text(pages, train_labeller(pages)).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
+    )
+
+
 def simhash_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's fingerprint and the least id among its near copies."""
     found = near_duplicates(read_table(spark, sf_dir, "documents"))
     return found.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's log10 probability. One seventh of the ids is held out of training."""
+    docs, held_out = read_table(spark, sf_dir, "documents"), in_fold(7, 2)
+    model = train_language_model(docs.where(~held_out))
+    return score_texts(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+        "perplexity",
+    )
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each document is worth keeping, with its combined score and that of each view."""
+    docs = read_table(spark, sf_dir, "documents")
+    scored = with_quality(docs, train_quality(docs, read_table(spark, sf_dir, "labels")))
+    kept = (F.col("score") >= 0.5).alias("kept")
+    return scored.select("doc_id", kept, "score", "text_score", "metadata_score")
+
+
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of each document without the 400-byte strings that occur twice anywhere."""
     return remove_repeats(read_table(spark, sf_dir, "documents").select("doc_id", "text")).select(

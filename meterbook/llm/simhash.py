@@ -191,7 +191,7 @@ def _spanning_links(
     nodes, node_of = np.unique(fingerprints, return_inverse=True)
     forest, bits = Forest(len(nodes)), fingerprints.view(np.uint64)
     chains = [
-        (np.array([ring.mask(s, range(n)) for s in range(ring.segments)], np.uint64), ring.budget(n))
+        (np.uint64([ring.mask(start, range(n)) for start in range(ring.segments)]), ring.budget(n))
         for n in range(2, ring.segments)
     ]
     tile_end = np.searchsorted(tiles, tiles, side="right")

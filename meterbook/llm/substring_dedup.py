@@ -244,7 +244,8 @@ def _search_shard(shard: pa.Table, window: int, ranges: int) -> pa.Table:
     findings = [(-1 - shard["shard"][0].as_py(), b"", firsts.tobytes(), ends.tobytes())]
 
     listed = shard["crowded"].to_numpy()[row] & (np.diff(run, prepend=-1) > 0)
-    digests = np.frombuffer(b"".join(_digests(data, order[listed], order[listed] + window)), _DIGEST)
+    starts = order[listed]
+    digests = np.frombuffer(b"".join(_digests(data, starts, starts + window)), _DIGEST)
     by_digest = np.argsort(digests)
     digests, addresses = digests[by_digest], addresses[listed][by_digest]
     parts = digests.view(">u4")[::4].astype(np.int64) * ranges >> 32

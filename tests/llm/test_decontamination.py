@@ -5,8 +5,8 @@ from meterbook.llm.decontamination import Benchmark, benchmark_overlaps, drop_co
 from tests.llm import brute_force
 from tests.llm.corpus import bag, digest, frame, given_rows, odd_rows, prose, with_clashing_columns
 
-ITEMS = [(1, prose(1, 30)), (1, prose(1, 30)), (2, "One?"), (3, None), (4, "?!"), (10, prose(1, 12))]
-ITEMS += [(None, prose(3, 15))]
+ITEMS = [(1, prose(1, 30)), (1, prose(1, 30)), (2, "One?"), (3, None), (4, "?!")]
+ITEMS += [(10, prose(1, 12)), (None, prose(3, 15))]
 
 
 def benchmark_of(spark, items, **options):

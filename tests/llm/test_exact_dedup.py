@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from meterbook.llm import exact_dedup, queries
+from meterbook.llm import queries
 from meterbook.llm.columns import text_of
 from meterbook.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from tests.llm import brute_force
@@ -33,7 +33,7 @@ def test_a_crowded_content_is_sliced_and_still_one_group(spark):
 
 
 def test_equal_hashes_and_openings_do_not_make_texts_equal(spark, monkeypatch):
-    monkeypatch.setattr(exact_dedup.F, "xxhash64", lambda *columns: F.pmod(F.hash(*columns), F.lit(2)))
+    monkeypatch.setattr(F, "xxhash64", lambda *columns: F.pmod(F.hash(*columns), F.lit(2)))
     rows = [(n, "x" * 100 + str(n % 9)) for n in range(60)]
     assert longest_stays(frame(spark, rows), slice_rows=5) == expected(rows)
 

@@ -51,7 +51,7 @@ def test_a_crowd_of_near_copies_loses_no_link(spark, ring):
     rng = random.Random(5)
     centres = [rng.getrandbits(64) - 2**63 for _ in range(3)]
     prints = {c ^ sum(1 << b for b in rng.sample(range(63), 4)) for c in centres * 250}
-    links = fingerprint_links(spark.createDataFrame([[f] for f in prints], "fingerprint long"), ring)
+    links = fingerprint_links(spark.createDataFrame(zip(prints), "fingerprint long"), ring)
     groups = brute_force.close_groups(prints, ring.max_distance)
     wanted = bag((f, min(group)) for f, group in groups.items() if f != min(group))
     assert wanted and bag(connected_components(links)) == wanted

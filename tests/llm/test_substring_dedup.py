@@ -31,15 +31,15 @@ def test_suffix_order_and_common_prefixes(pieces, limit):
 
 
 def test_the_query_matches_brute_force(spark, given_dir):
-    wanted = []
-    for doc_id, spans, kept in brute_force.repeats(given_rows(given_dir, "documents", "doc_id", "text")):
+    rows, wanted = given_rows(given_dir, "documents", "doc_id", "text"), []
+    for doc_id, spans, kept in brute_force.repeats(rows):
         removed = sum(end - start for start, end in spans)
         wanted.append((doc_id, removed + len(kept), removed, len(spans), digest(kept)))
     assert bag(queries.repeated_passages(spark, given_dir)) == bag(wanted)
 
 
 def test_odd_rows_and_clashing_columns(spark):
-    exact, short, split = (prose(seed, 200).encode("ascii", "ignore").decode() for seed in (7, 8, 9))
+    exact, short, split = (prose(n, 200).encode("ascii", "ignore").decode() for n in (7, 8, 9))
     rows = odd_rows() + [
         (20, f"é{exact[:399]}é"),
         (21, f"ü{exact[:399]}ê"),
