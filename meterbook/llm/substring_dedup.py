@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from meterbook.llm.batches import bytes_of, edges_of, slices, union_spans
+from meterbook.llm.batches import bytes_of, slices, union_spans
 from meterbook.llm.columns import SPANS, let, merged_spans, row_key, span, text_of
 from meterbook.llm.frames import attach, free_name, spread_join, with_group_totals
 from meterbook.llm.suffix_array import common_prefixes, suffix_array

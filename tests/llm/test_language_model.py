@@ -4,7 +4,6 @@ from math import log10
 from zlib import crc32
 
 import numpy as np
-import pytest
 
 from meterbook.llm import queries
 from meterbook.llm.language_model import ModelShape, score_texts, train_language_model

@@ -34,10 +34,13 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, given_dir):
 
 @pytest.mark.parametrize("rows", [[], odd_rows()])
 def test_odd_rows_and_empty_tables_pass_every_stage(spark, rows, tmp_path):
-    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
-    frame(spark, [(1, "one")]).toDF("item_id", "text").write.parquet(f"{tmp_path}/benchmark.parquet")
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    items = frame(spark, [(1, "one")])
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    items.toDF("item_id", "text").write.parquet(f"{tmp_path}/benchmark.parquet")
     nothing = F.lit(None).cast("string")
     metadata = {"lang": nothing, "source": nothing, "n_chars": nothing.cast("long")}
     docs = with_clashing_columns(frame(spark, rows).withColumns(metadata))
     encoded = each_stage(spark, docs, str(tmp_path))[-1]
-    assert bag(encoded.select("doc_id")) == bag(zip([1, 5, 6, 7, 7, None, -8, 2**62] if rows else []))
+    survivors = [1, 5, 6, 7, 7, None, -8, 2**62] if rows else []
+    assert bag(encoded.select("doc_id")) == bag(zip(survivors))

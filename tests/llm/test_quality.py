@@ -18,7 +18,8 @@ def without_metadata(docs):
 
 
 def test_held_out_accuracy_and_calibration(spark, data_root):
-    docs, labels = (queries.read_table(spark, data_root / "sf0.1", t) for t in ("documents", "labels"))
+    folder = str(data_root / "sf0.1")
+    docs, labels = (queries.read_table(spark, folder, name) for name in ("documents", "labels"))
     model = train_quality(docs, labels.where("doc_id % 3 > 0"), CoTraining(shard_rows=4000))
     scored = with_quality(docs, model).join(labels.where("doc_id % 3 = 0"), "doc_id").collect()
     outcomes = bag((row.quality, row.score >= 0.5) for row in scored)
