@@ -14,19 +14,24 @@ from meterbook import settings as defaults
 from meterbook.jobs import ingest, ratio_exchange
 from meterbook.jobs.account_load import with_account_folders
 from meterbook.jobs.cost_history import backfill_costs
-from meterbook.jobs.cost_report import REPORT_FILE, run_cost_report
+from meterbook.jobs.cost_report import REPORT_FILE, RUN_FILE, run_cost_report
 from meterbook.jobs.daily_credits import DailyCreditsTable
 from meterbook.jobs.extract import EXTRACTED_TABLES, extract_usage
 from meterbook.jobs.ratio_refresh import SKIPPED_FILE, RatioRefresh
+from meterbook.jobs.rebilling import BilledUsage
+from meterbook.jobs.run_records import ReportHistory
 from meterbook.jobs.table_sizing import size_stored_tables
+from meterbook.operators.report import INDEXED_REPORT
 from meterbook.plans.catalog import all_queries
 from meterbook.session import build_session
 from meterbook.settings import Prices, RunSettings, parse_date, utc_today
 from meterbook.sinks.files import Location
 from meterbook.sinks.ratio_store import RatioStore
+from meterbook.sinks.versioned import VersionedTable
 from meterbook.sources import catalog
 from meterbook.sources.inputs import Inputs
 from meterbook.sources.ratio_files import read_ratio_files
+from meterbook.sources.ratio_folder import FILE_PATTERN, RatioFolder
 from meterbook.sources.remote import AccountService
 from meterbook.streaming import metering, spend, storage
 from meterbook.streaming.job import read_feed
@@ -54,16 +59,22 @@ def main(argv: Sequence[str] | None = None) -> None:
             args.settings.period()
         except ValueError as error:
             parser.error(str(error))
+    if args.command is _report and not (args.csv or args.history):
+        parser.error("--no-csv needs --history, or the report would be saved nowhere")
+    if args.command is _import_ratios and args.pattern and not args.input:
+        parser.error("--pattern needs --input, to find each file's account")
     args.command(build_session(args.master), args)
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Size the databases that have no ratio yet, and write the cost report."""
     inputs, period = _inputs(spark, args), args.settings.period()
-    store = _store(spark, args)
-    report = run_cost_report(inputs, args.settings, store, args.output, args.indexed)
+    history = ReportHistory(Location(spark, args.history)) if args.history else None
+    layout = args.indexed, dict(args.heading), history, args.csv
+    report = run_cost_report(inputs, args.settings, _store(spark, args), args.output, *layout)
+    files = [REPORT_FILE] * args.csv + [SKIPPED_FILE, RUN_FILE]
     print(f"{period.start} to {period.end}: {report.count()} databases")
-    print(f"wrote {REPORT_FILE} and {SKIPPED_FILE} to {args.output}")
+    print(f"wrote {', '.join(files)} to {args.output}")
 
 
 def _refresh_ratios(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -75,9 +86,13 @@ def _refresh_ratios(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _import_ratios(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Fill the gaps of the ratio store from JSON files in FILES/account=<name>/."""
-    store = RatioStore(spark, args.ratios)
-    files = read_ratio_files(Location(spark, args.files))
+    """Fill the gaps of the ratio store from JSON files in FILES/account=<name>/, or flat ones."""
+    store, folder = RatioStore(spark, args.ratios), Location(spark, args.files)
+    if args.pattern is None:
+        files = read_ratio_files(folder)
+    else:
+        config = Inputs.from_folder(spark, args.input).account_config
+        files = RatioFolder(folder, config, args.pattern).read()
     ratio_exchange.migrate_ratio_files(files, store, Location(spark, args.quarantine))
     print(f"version {store.version} holds {store.read().count()} ratios")
 
@@ -85,7 +100,15 @@ def _import_ratios(spark: SparkSession, args: argparse.Namespace) -> None:
 def _export_ratios(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the saved ratios as one JSON file per configured account."""
     config, target = _inputs(spark, args).account_config, Location(spark, args.output)
-    ratio_exchange.export_ratio_files(_store(spark, args).read(), config, target)
+    ratio_exchange.export_ratio_files(_store(spark, args).read(), config, target, args.pattern)
+
+
+def _refresh_ratio_folder(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Extend the JSON ratio files in the flat folder OUTPUT by the databases that they lack."""
+    inputs, quarantine = _inputs(spark, args), Location(spark, args.quarantine)
+    folder = RatioFolder(Location(spark, args.output), inputs.account_config, args.pattern)
+    members = ratio_exchange.refresh_ratio_folder(inputs, args.settings, folder, quarantine)
+    print(f"added {members.where('is_new').count()} ratios")
 
 
 def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -115,15 +138,30 @@ def _restate_storage(spark: SparkSession, args: argparse.Namespace) -> None:
 def _merge_credits(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add newly arrived metering to the table of daily warehouse credits."""
     table = DailyCreditsTable(Location(spark, args.output))
-    table.merge(_inputs(spark, args).warehouse_metering, args.loaded_before)
-    print(f"holds all metering loaded before {table.loaded_before}")
+    files = table.merge(_inputs(spark, args).warehouse_metering, args.loaded_before)
+    print(f"run {table.runs} merged {files} metering files")
+
+
+def _rebill(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the export lines into the usage and the bills in OUTPUT, which start as the input's."""
+    inputs = _inputs(spark, args)
+    usage = BilledUsage(Location(spark, args.output), Prices(args.credit_price, args.storage_price))
+    usage.start_from(inputs.storage_usage, inputs.warehouse_metering)
+    print("corrected months:", *usage.load(inputs.export_lines) or ["none"])
+
+
+def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders of a table of running totals that no reader needs any more."""
+    for folder in VersionedTable(Location(spark, args.table), {}).superseded():
+        print(folder.path)
 
 
 def _backfill_costs(spark: SparkSession, args: argparse.Namespace) -> None:
     """Price finished months into the cost history."""
     inputs, settings = _inputs(spark, args), args.settings
     usage, folder = (inputs.storage_usage, inputs.warehouse_metering), Location(spark, args.output)
-    backfill_costs(*usage, folder, settings.run_date, args.first_month, settings.prices)
+    months = {"first_month": args.first_month, "last_month": args.last_month}
+    backfill_costs(*usage, folder, settings.run_date, prices=settings.prices, **months)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -195,6 +233,11 @@ def _parser() -> argparse.ArgumentParser:
     report = add("report", _report, *sizing, _period_options, _price_options)
     report.add_argument("--indexed", action="store_true", help="add the untitled index column")
     report.add_argument("--selected-only", action="store_true", help="report the selection only")
+    report.add_argument(
+        "--heading", type=_heading, action="append", default=[], help="COLUMN=TITLE in the CSV"
+    )
+    report.add_argument("--history", help="also keep the report and its record as tables here")
+    report.add_argument("--no-csv", dest="csv", action="store_false", help="write the tables only")
 
     refresh = add("refresh-ratios", _refresh_ratios, *sizing)
     refresh.add_argument("--instalments", type=int, default=1, help="how often progress is saved")
@@ -203,8 +246,15 @@ def _parser() -> argparse.ArgumentParser:
     migrate.add_argument("--files", required=True, help="folder of the JSON files")
     migrate.add_argument("--ratios", required=True, help="folder of the ratio store")
     migrate.add_argument("--quarantine", required=True, help="table for the unreadable files")
+    migrate.add_argument("--pattern", help="name of flat files, with {label} for <Env>_<Region>")
+    migrate.add_argument("--input", help="folder with the account_config for flat files")
+
+    export = add("export-ratios", _export_ratios, _folder_options, _store_options)
+    export.add_argument("--pattern", help="name of flat files, with {label} for <Env>_<Region>")
 
-    add("export-ratios", _export_ratios, _folder_options, _store_options)
+    flat = add("refresh-ratio-folder", _refresh_ratio_folder, _folder_options, _date_option)
+    flat.add_argument("--pattern", default=FILE_PATTERN, help="by default, %(default)s")
+    flat.add_argument("--quarantine", required=True, help="table for the unreadable files")
 
     extract = add("extract", _extract, _date_option, _period_options)
     extract.add_argument("--services", required=True, help="JSON list of account, url, namespace")
@@ -220,6 +270,10 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument(
         "--first-month", type=parse_date, help="a day of the first month to price"
     )
+    backfill.add_argument("--last-month", type=parse_date, help="a day of the last month to price")
+
+    add("rebill", _rebill, _folder_options, _price_options)
+    add("superseded", _superseded).add_argument("table", help="folder of the table")
 
     stream = add("stream", _stream)
     stream.add_argument("job", choices=STREAMING_JOBS)
@@ -238,6 +292,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _heading(text: str) -> tuple[str, str]:
+    column, separator, title = text.partition("=")
+    if not separator or column not in INDEXED_REPORT:
+        raise argparse.ArgumentTypeError(f"expected one of {', '.join(INDEXED_REPORT)}, then =")
+    return column, title
+
+
 def _folder_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--input", required=True, help="folder of the input tables")
     parser.add_argument("--format", default="parquet", help="file format of the input tables")

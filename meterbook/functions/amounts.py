@@ -46,6 +46,17 @@ def round_decimal(amount: Column) -> Column:
     return F.round(amount, 2).cast(HUNDREDTHS)
 
 
+def rounded_total(credits: Column) -> Column:
+    """Aggregate: the sum of ``credits``, half-up to two places, even if it outgrows their type.
+
+    The whole part of a vast amount is summed apart, so one absurd row cannot stop a billing run.
+    """
+    vast = F.abs(credits) >= 10**18
+    whole = F.zeroifnull(F.sum(F.when(vast, F.floor(credits))))
+    rest = total(F.when(vast, F.pmod(credits, F.lit(1))).otherwise(credits))
+    return (whole.cast("decimal(35,0)") + F.round(rest, 2)).cast(HUNDREDTHS)
+
+
 def round_double(value: Column, as_type: str = "double") -> Column:
     """Round a double to two places by its exact binary value, ties to even.
 

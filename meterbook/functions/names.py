@@ -54,9 +54,14 @@ def region(account_key: Column | str) -> Column:
     return _key_piece(account_key, 2)
 
 
+def file_label(account_key: Column | str) -> Column:
+    """The ``<Env>_<Region>`` by which older installations know an account's ratio file."""
+    return F.concat_ws("_", environment(account_key), region(account_key))
+
+
 def ratio_key(account_key: Column | str, database: Column | str) -> Column:
     """The ``<Env>_<Region>_<database>`` name of a ratio in a JSON ratio file."""
-    return F.concat_ws("_", environment(account_key), region(account_key), database)
+    return F.concat_ws("_", file_label(account_key), database)
 
 
 def ratio_key_database(key: Column | str) -> Column:

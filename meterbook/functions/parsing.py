@@ -72,6 +72,6 @@ def is_json_number(value: Column) -> Column:
     return F.coalesce(F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)"), F.lit(False))
 
 
-def is_json_absent(value: Column) -> Column:
-    """Whether a member is missing or JSON ``null``."""
-    return value.isNull() | F.is_variant_null(value)
+def is_json_absent(text: Column, member: str) -> Column:
+    """Whether an object lacks a member or has JSON ``null`` for it, whatever else it may hold."""
+    return F.get_json_object(text, f"$.{member}").isNull()

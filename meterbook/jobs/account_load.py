@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from meterbook.operators.selection import account_status, usage_rows
@@ -24,7 +26,12 @@ LOAD_STATUS = {
 def with_account_folders(
     inputs: Inputs, root: Location, tables: tuple[str, ...] = USAGE_TABLES
 ) -> Inputs:
-    """Take ``tables`` from ``root/<table>/account=<name>/`` and the rest from ``inputs``."""
+    """Take ``tables`` from ``root/<table>/account=<name>/`` and the rest from ``inputs``.
+
+    A table inventory that is delivered in this way may list tables whose content is not at hand.
+    """
+    if "table_inventory" in tables:
+        inputs = replace(inputs, content_complete=False)
     return inputs.replacing(
         **{name: read_account_folders(root / name, SCHEMAS[name]) for name in tables}
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from meterbook.jobs.cost_report import write_report
 from meterbook.operators.frames import stack
 from meterbook.operators.report import INDEXED_REPORT, REPORT
-from meterbook.sinks.csv_file import has_line_breaks, read_csv_file
+from meterbook.sinks.csv_file import read_csv_file
 from meterbook.sinks.files import Location
 from meterbook.sources.account_folders import account_folder, read_account_folders
 
@@ -25,11 +25,14 @@ def write_account_reports(report: DataFrame, account_config: DataFrame, folder:
         account_folder(folder, account).make_folder()
 
 
-def consolidate_reports(folders: Sequence[Location], target: Location) -> DataFrame:
+def consolidate_reports(
+    folders: Sequence[Location], target: Location, line_breaks: bool = True
+) -> DataFrame:
     """Combine the account reports in ``folders`` by column name, and return what was written.
 
     The folders may come from separate runs. No row is dropped, and empty reports add none.
+    See ``read_csv_file`` for ``line_breaks``, which only concerns reading the file back.
     """
     report = stack(read_account_folders(folder, REPORT) for folder in folders)
     write_report(report, target, indexed=True)
-    return read_csv_file(target, INDEXED_REPORT, has_line_breaks(report))
+    return read_csv_file(target, INDEXED_REPORT, line_breaks)

@@ -10,7 +10,8 @@ from meterbook.functions.amounts import HUNDREDTHS
 from meterbook.operators.costs import BILL_COLUMNS, monthly_costs
 from meterbook.settings import LIST_PRICES, Period, Prices
 from meterbook.sinks.files import Location
-from meterbook.sinks.tables import ParquetTable
+from meterbook.sinks.scratch import materialize
+from meterbook.sinks.tables import ParquetTable, partition_values
 
 MONTHLY_COSTS = {
     "month_start": "date",
@@ -20,6 +21,11 @@ MONTHLY_COSTS = {
 }
 
 
+def cost_history(folder: Location) -> ParquetTable:
+    """The table of monthly bills, partitioned by month."""
+    return ParquetTable(folder, MONTHLY_COSTS, "month_start")
+
+
 def backfill_costs(
     storage: DataFrame,
     metering: DataFrame,
@@ -27,13 +33,21 @@ def backfill_costs(
     run_date: date,
     first_month: date | None = None,
     prices: Prices = LIST_PRICES,
+    last_month: date | None = None,
 ) -> DataFrame:
     """Price the months that ended before ``run_date`` in one pass, and return the whole history.
 
-    ``first_month`` is any day of the earliest month to price; by default there is no earliest.
-    The priced months replace their partitions, and other months stay as they are.
+    ``first_month`` and ``last_month`` are any days of the earliest and the latest month to price.
+    Exactly the months in that range are replaced: one that now has no bills is withdrawn.
     """
-    months = Period((first_month or date.min).replace(day=1), Period.month_before(run_date).end)
-    history = ParquetTable(folder, MONTHLY_COSTS, "month_start")
-    history.replace_partitions(monthly_costs(storage, metering, months, prices))
+    last = Period.month_before(run_date).end
+    months = Period(
+        (first_month or date.min).replace(day=1), min(last, Period.month_of(last_month or last).end)
+    )
+    history = cost_history(folder)
+    bills = materialize(monthly_costs(storage, metering, months, prices), "bills")
+    stored = {month for month in history.partitions() if months.start <= month <= months.end}
+    history.replace_partitions(bills)
+    for month in stored.difference(partition_values(bills, "month_start")):
+        history.withdraw(month)
     return history.read()

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.jobs.ratio_refresh import RatioRefresh
+from meterbook.jobs.run_records import ReportHistory, account_outcomes, write_run_record
 from meterbook.operators.frames import DATABASE
 from meterbook.operators.report import cost_report, report_usage, with_row_index
 from meterbook.session import concurrently
@@ -19,6 +22,7 @@ from meterbook.sinks.scratch import materialize
 from meterbook.sources.inputs import Inputs
 
 REPORT_FILE = "cost_report.csv"
+RUN_FILE = "run.json"
 
 
 def run_cost_report(
@@ -28,31 +32,50 @@ def run_cost_report(
     output_folder: str,
     indexed: bool = False,
     headings: Mapping[str, str] | None = None,
+    history: ReportHistory | None = None,
+    csv: bool = True,
 ) -> DataFrame:
     """Bring the ratios up to date, write the report and return its rows.
 
-    ``output_folder`` receives ``cost_report.csv`` and ``skipped.csv``, each replacing the file of
-    the run before. Unusable dates raise ``ValueError`` before anything is written. See
-    ``write_report`` for ``indexed`` and ``headings``.
+    ``output_folder`` receives ``cost_report.csv``, ``skipped.csv`` and ``run.json``, which says
+    what the run covered. Each replaces the file of the run before. Unusable dates raise
+    ``ValueError`` before anything is written. ``indexed`` and ``headings`` go to ``write_report``.
+
+    A ``history`` also keeps the report and the record as tables, which executors write in
+    parallel. For a report too large for one file, give one and turn ``csv`` off.
     """
-    report = build_report(inputs, settings, store, output_folder)
-    write_report(report, Location(inputs.spark, output_folder) / REPORT_FILE, indexed, headings)
+    output, now = Location(inputs.spark, output_folder), datetime.now(timezone.utc)
+    report, outcomes = _run(inputs, settings, store, output_folder)
+    executed_at = now.replace(tzinfo=None)
+    actions = [outcomes.collect]
+    if csv:
+        actions.append(partial(write_report, report, output / REPORT_FILE, indexed, headings))
+    if history is not None:
+        actions.append(partial(history.add, report, settings, executed_at, outcomes))
+    accounts, *_ = concurrently(inputs.spark, actions)
+    write_run_record(output / RUN_FILE, settings, executed_at, accounts)
     return report
 
 
 def build_report(
     inputs: Inputs, settings: RunSettings, store: RatioStore, output_folder: str
 ) -> DataFrame:
-    """All of ``run_cost_report`` but the report file.
+    """All of ``run_cost_report`` but the report file and the record.
 
     The result joins stored tables of one row per database, among them the saved ratios. However
     often it is used, neither the usage series nor the content are read again.
     """
+    return _run(inputs, settings, store, output_folder)[0]
+
+
+def _run(
+    inputs: Inputs, settings: RunSettings, store: RatioStore, output_folder: str
+) -> tuple[DataFrame, DataFrame]:
+    """The report and the ``account_outcomes``."""
     period = settings.period()
-    refresh = RatioRefresh(inputs, settings)
+    refresh, own = RatioRefresh(inputs, settings), inputs.of_account(settings.account)
 
     def total_usage() -> DataFrame:
-        own = inputs.of_account(settings.account)
         usage = report_usage(own.storage_usage, own.warehouse_metering, settings.run_date, period)
         if settings.selected_only:
             usage = usage.join(refresh.candidates, DATABASE, "left_semi")
@@ -61,7 +84,9 @@ def build_report(
     ratios, usage = concurrently(
         inputs.spark, [lambda: refresh.run(store, output_folder), total_usage]
     )
-    return cost_report(usage, ratios, settings.run_date, settings.prices)
+    report = cost_report(usage, ratios, settings.run_date, settings.prices)
+    accounts = own.account_config.join(refresh.accounts, "account")
+    return report, account_outcomes(accounts, ratios, report, settings.all_databases)
 
 
 def write_report(

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from collections.abc import Iterable
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.functions.amounts import CREDITS
 from meterbook.functions.periods import metering_day, moment
 from meterbook.operators.frames import WAREHOUSE
+from meterbook.operators.usage import credit_totals
 from meterbook.sinks.files import Location
+from meterbook.sinks.scratch import staged
 from meterbook.sinks.versioned import VersionedTable
 
 DAILY_CREDITS = {
@@ -24,6 +27,12 @@ DAILY_CREDITS = {
 # Late rows reach back days rather than months, so a run rewrites only the last few weeks.
 BY_WEEK = "trunc(usage_date, 'week')"
 
+# A filter on file metadata is applied while listing, so the files that it rejects stay unopened.
+_FILE_STAMP = "xxhash64(_metadata.file_path, _metadata.file_size)"
+
+# Stands for "whenever it arrived", and sorts after every time in ISO form.
+_IN_FULL = "full"
+
 
 def as_daily_credits(metering: DataFrame) -> DataFrame:
     """Each metering row as a total of its own, so that one aggregation adds it to stored totals."""
@@ -32,54 +41,90 @@ def as_daily_credits(metering: DataFrame) -> DataFrame:
 
 
 class DailyCreditsTable:
-    """Daily totals, saved together with the arrival time up to which they are complete."""
+    """Daily totals, saved together with the metering files that went into them.
+
+    Progress is kept by file and not by the exporters' clocks, so deliveries may come in any order.
+    Metering must only grow by new files: rows that are rewritten under a new name count again.
+    """
 
     def __init__(self, folder: Location) -> None:
         schema = {**DAILY_CREDITS, "first_run": "bigint", "last_run": "bigint"}
         self._table = VersionedTable(folder, schema, BY_WEEK)
 
     @property
-    def loaded_before(self) -> datetime | None:
-        """Rows that arrived before this time are in the totals; ``None`` before the first run."""
-        mark = self._table.head.progress.get("loaded_before")
-        return datetime.fromisoformat(mark) if mark else None
+    def runs(self) -> int:
+        """The number of the latest run; 0 before the first."""
+        return self._table.head.version
 
-    def merge(self, metering: DataFrame, loaded_before: datetime | None = None) -> None:
-        """Add the rows that arrived since the last run, however old their ``start_time``.
+    def merge(self, metering: DataFrame, loaded_before: datetime | None = None) -> int:
+        """Add the rows that no run has added yet, and return the number of files that were read.
 
-        While the feed is still being written, pass a ``loaded_before`` up to which it is complete.
-        Without one, everything that is there is taken. A repeated run adds nothing.
+        ``metering`` must be read from files. Those that are merged in full are not opened, and the
+        others are scanned once. With ``loaded_before``, later arrivals are left to a later run.
+        Raises ``ValueError`` if a merged file has changed its size.
         """
-        arrival = F.col("loaded_at")
-        if self.loaded_before is not None:
-            metering = metering.where(arrival >= moment(self.loaded_before))
-        if loaded_before is None:
-            newest = metering.agg(F.max(arrival)).first()[0]
-            if newest is None:
-                return
-            loaded_before = newest + timedelta(microseconds=1)
-        elif self.loaded_before is not None and loaded_before <= self.loaded_before:
-            return
-        run = F.lit(self._table.head.version + 1)
-        arrived = metering.where(arrival < moment(loaded_before))
-        changes = as_daily_credits(arrived).withColumns({"first_run": run, "last_run": run})
-        stored = self._table.read_overlapping(arrived.select(metering_day()))
-        self._table.save(_add_up(stored, changes), {"loaded_before": loaded_before.isoformat()})
-
-    def read(self) -> DataFrame:
-        """The totals, with what the latest run did to each as ``merge_action``."""
-        run = self._table.head.version
+        ledger = {
+            path: entry
+            for commit in self._table.history()
+            for path, entry in commit.progress["files"].items()
+        }
+        limit = loaded_before.isoformat() if loaded_before else _IN_FULL
+        with staged(_totals_by_file(metering, ledger.values(), limit), "arrived") as totals:
+            files = {}
+            for path, stamp in totals.select("path", "stamp").distinct().collect():
+                known_stamp, known_limit = ledger.get(path, (stamp, limit))
+                if stamp != known_stamp:
+                    raise ValueError(f"{path} has changed since it was merged")
+                files[path] = stamp, max(limit, known_limit)
+            run = F.lit(self.runs + 1)
+            changes = totals.where("due").withColumns({"first_run": run, "last_run": run})
+            stored = self._table.read_overlapping(changes)
+            self._table.save(_add_up(stored, changes), {"files": files})
+        return len(files)
+
+    def read(self, since_run: int | None = None) -> DataFrame:
+        """The totals, with what the runs from ``since_run`` on did to each as ``merge_action``.
+
+        By default that is the latest run alone. A run that found nothing new has kept every row.
+        """
+        run = self.runs if since_run is None else since_run
         action = (
-            F.when(F.col("first_run") == run, "inserted")
-            .when(F.col("last_run") == run, "updated")
+            F.when(F.col("first_run") >= run, "inserted")
+            .when(F.col("last_run") >= run, "updated")
             .otherwise("kept")
         )
         return self._table.read().select(*DAILY_CREDITS, action.alias("merge_action"))
 
 
+def _totals_by_file(metering: DataFrame, merged: Iterable[tuple], limit: str) -> DataFrame:
+    """Daily totals of each unfinished file; those that are ``due`` are to be added now.
+
+    ``merged`` has the stamp of every known file, and the arrival time before which it is merged.
+    """
+    stamps: dict[str, list[str]] = {}
+    for stamp, before in merged:
+        stamps.setdefault(before, []).append(f"{stamp}L")
+
+    def arrived(before: str) -> Column:
+        if before == _IN_FULL:
+            return F.lit(True)
+        return (F.col("loaded_at") < moment(datetime.fromisoformat(before))).eqNullSafe(True)
+
+    due = arrived(limit)
+    for before, files in stamps.items():
+        among = F.expr(f"{_FILE_STAMP} IN ({', '.join(files)})")
+        if before == _IN_FULL:
+            metering = metering.where(~among)
+        else:
+            due &= ~(among & arrived(before))
+    file = [F.col("_metadata.file_path").alias("path"), F.expr(_FILE_STAMP).alias("stamp")]
+    marked = metering.select("*", *file, due.alias("due"))
+    return credit_totals(marked, metering_day(), "path", "stamp", "due")
+
+
 def _add_up(stored: DataFrame, changes: DataFrame) -> DataFrame:
     return (
-        changes.unionByName(stored)
+        stored.unionByName(changes.select(*stored.columns))
         .groupBy(*WAREHOUSE, "usage_date")
         .agg(
             F.sum("intervals").alias("intervals"),

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.functions.periods import metering_day
-from meterbook.operators.frames import DATABASE, stack
+from meterbook.operators.frames import DATABASE, differences, stack
 from meterbook.session import concurrently
 from meterbook.sinks.files import Location
 from meterbook.sinks.scratch import materialize
@@ -28,20 +32,65 @@ REJECTED_LINES = {
 _DATABASE_DAY = [*DATABASE, "usage_date"]
 
 
+@dataclass(frozen=True)
+class Feed:
+    """How one kind of export line is read, and the tables for its good and its bad lines."""
+
+    parse: Callable[[DataFrame], DataFrame]
+    table: ParquetTable
+    rejects: ParquetTable
+
+    def load(self, export_lines: DataFrame) -> list[date]:
+        """Add the lines that are in neither table yet; returns the days of all the good ones."""
+        accepted = F.col("accepted")
+        # Lines are parsed once for both tables, and only the rejected ones carry their text along.
+        text = F.when(~accepted, F.col("raw_line"))
+        lines = materialize(self.parse(export_lines).withColumn("raw_line", text), "lines")
+        good = lines.where(accepted).withColumnRenamed("exported_at", "loaded_at")
+        *_, days = concurrently(
+            lines.sparkSession,
+            [
+                lambda: self.table.append_missing(good, ["line_id"]),
+                lambda: self.rejects.append_missing(lines.where(~accepted), ["line_id"]),
+                lambda: partition_values(good, "usage_date"),
+            ],
+        )
+        return days
+
+    def read(self) -> DataFrame:
+        """Both tables, told apart by ``accepted``."""
+        lines = stack([self.table.read(), self.rejects.read()])
+        return lines.withColumn("accepted", F.col("reason").isNull())
+
+
+def storage_feed(target: Location, quarantine: Location) -> Feed:
+    table = ParquetTable(target, LOADED_STORAGE, "usage_date")
+    return Feed(parse_storage_lines, table, ParquetTable(quarantine, REJECTED_LINES))
+
+
+def metering_feed(target: Location, quarantine: Location) -> Feed:
+    def parse(lines: DataFrame) -> DataFrame:
+        return parse_metering_lines(lines).withColumn("usage_date", metering_day())
+
+    table = ParquetTable(target, LOADED_METERING, "usage_date")
+    return Feed(parse, table, ParquetTable(quarantine, REJECTED_LINES))
+
+
 def ingest_storage(export_lines: DataFrame, target: Location, quarantine: Location) -> DataFrame:
     """Load the good storage lines into ``target`` and the others into ``quarantine``.
 
     Lines that are already there are skipped. Returns both tables, told apart by ``accepted``.
     """
-    table = ParquetTable(target, LOADED_STORAGE, "usage_date")
-    return _ingest(parse_storage_lines(export_lines), table, quarantine)
+    feed = storage_feed(target, quarantine)
+    feed.load(export_lines)
+    return feed.read()
 
 
 def ingest_metering(export_lines: DataFrame, target: Location, quarantine: Location) -> DataFrame:
     """The same as ``ingest_storage``, for the metering lines."""
-    table = ParquetTable(target, LOADED_METERING, "usage_date")
-    lines = parse_metering_lines(export_lines).withColumn("usage_date", metering_day())
-    return _ingest(lines, table, quarantine)
+    feed = metering_feed(target, quarantine)
+    feed.load(export_lines)
+    return feed.read()
 
 
 def storage_history(folder: Location) -> ParquetTable:
@@ -55,50 +104,26 @@ def restate_storage(history: ParquetTable, export_lines: DataFrame) -> None:
     Only the days that the lines name are read, and only those that come out different are
     rewritten, so merging the same lines again touches no file.
     """
-    restated = materialize(_newest_lines(export_lines), "restated")
+    good = parse_storage_lines(export_lines).where("accepted")
+    restate_from_loaded(history, good.withColumnRenamed("exported_at", "loaded_at"))
+
+
+def restate_from_loaded(history: ParquetTable, loaded_lines: DataFrame) -> None:
+    """The same as ``restate_storage``, for lines that have been loaded into a table."""
+    restated = materialize(_newest_lines(loaded_lines), "restated")
     stored = history.read(partition_values(restated, "usage_date"))
-    days = partition_values(_differences(stored, restated), "usage_date")
+    replaced = stored.join(restated, _DATABASE_DAY, "left_semi")
+    days = partition_values(differences(replaced, restated), "usage_date")
     if days:
         kept = history.read(days).join(restated, _DATABASE_DAY, "left_anti")
-        added = restated.where(F.col("usage_date").cast("string").isin(*map(str, days)))
-        history.replace_partitions(kept.unionByName(added))
-
-
-def _ingest(lines: DataFrame, table: ParquetTable, quarantine: Location) -> DataFrame:
-    rejects = ParquetTable(quarantine, REJECTED_LINES)
-    accepted = F.col("accepted")
-    # Lines are parsed once for both tables, and only the rejected ones carry their text along.
-    lines = materialize(lines.withColumn("raw_line", F.when(~accepted, F.col("raw_line"))), "lines")
-    good = lines.where(accepted).withColumnRenamed("exported_at", "loaded_at")
-    concurrently(
-        quarantine.spark,
-        [
-            lambda: table.append_missing(good, ["line_id"]),
-            lambda: rejects.append_missing(lines.where(~accepted), ["line_id"]),
-        ],
-    )
-    return stack([table.read(), rejects.read()]).withColumn("accepted", F.col("reason").isNull())
+        history.replace_partitions(kept.unionByName(restated), days)
 
 
-def _newest_lines(export_lines: DataFrame) -> DataFrame:
-    version = F.struct(
-        F.col("exported_at").alias("loaded_at"),
-        "line_id",
-        "average_database_bytes",
-        "average_failsafe_bytes",
-    )
+def _newest_lines(loaded_lines: DataFrame) -> DataFrame:
+    version = F.struct("loaded_at", "line_id", "average_database_bytes", "average_failsafe_bytes")
     return (
-        parse_storage_lines(export_lines)
-        .where("accepted")
-        .groupBy(*_DATABASE_DAY)
+        loaded_lines.groupBy(*_DATABASE_DAY)
         .agg(F.max(version).alias("newest"))
         .select(*_DATABASE_DAY, "newest.*")
         .select(*STORAGE_USAGE)
     )
-
-
-def _differences(stored: DataFrame, restated: DataFrame) -> DataFrame:
-    """The rows of restated database days that the two sides do not hold equally often."""
-    replaced = stored.join(restated, _DATABASE_DAY, "left_semi")
-    signed = stack([replaced.withColumn("side", F.lit(-1)), restated.withColumn("side", F.lit(1))])
-    return signed.groupBy(*STORAGE_USAGE).agg(F.sum("side").alias("net")).where("net != 0")

@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.functions import names
-from meterbook.operators.frames import DATABASE
+from meterbook.jobs.ratio_refresh import RatioRefresh
 from meterbook.session import concurrently
-from meterbook.sinks.files import Location, OwnFolder, publish_parts
+from meterbook.settings import RunSettings
+from meterbook.sinks.files import Location, OwnFolder, publish_parts, replace_text
 from meterbook.sinks.ratio_store import RatioStore
 from meterbook.sinks.scratch import materialize
 from meterbook.sinks.tables import ParquetTable
-from meterbook.sources.account_folders import read_account_folders
+from meterbook.sources.account_folders import account_folder, read_account_folders
+from meterbook.sources.inputs import Inputs
 from meterbook.sources.ratio_files import newest_ratios, parse_ratio_files, ratio_rows
-from meterbook.sources.schemas import RATIO_FILES
+from meterbook.sources.ratio_folder import RatioFolder
+from meterbook.sources.schemas import RATIO_FILES, local_rows
 
 EXPORT_FILE = "ratios.json"
 
@@ -27,6 +33,8 @@ IMPORTED_RATIOS = {
 }
 REJECTED_FILES = {**RATIO_FILES, "reason": "string"}
 
+_MEMBER = ["account", "ratio_key"]
+
 
 def import_ratio_files(ratio_files: DataFrame, target: Location, quarantine: Location) -> DataFrame:
     """Add the members of the good files to the ``target`` table, and return that table."""
@@ -54,40 +62,107 @@ def migrate_ratio_files(ratio_files: DataFrame, store: RatioStore, quarantine: L
     )
 
 
-def export_ratio_files(ratios: DataFrame, account_config: DataFrame, folder: Location) -> None:
-    """Write ``account=<name>/ratios.json`` for every configured account that has ratios.
+def refresh_ratio_folder(
+    inputs: Inputs, settings: RunSettings, folder: RatioFolder, quarantine: Location
+) -> DataFrame:
+    """Size the databases that a flat folder's files lack, and write those files back.
 
-    No task builds an account's object. Each member is one line, the lines are sorted and written
-    in parallel, and an account's first and last member bring the braces.
+    Old members all stay, and a file that gains nothing is not touched. A bad file counts as empty,
+    and its text is quarantined before it is replaced. Returns the members of all files as they are
+    read back, with ``is_new`` for the added ones.
     """
-    name = F.col("database_name")
-    ends = ratios.groupBy("account").agg(F.min(name).alias("first"), F.max(name).alias("last"))
-    members = ratios.join(ends.join(account_config, "account"), "account").withColumn(
-        "pair", F.to_json(F.create_map(names.ratio_key("account_key", name), "ratio"))
-    )
-    line = F.concat(
-        F.when(name == F.col("first"), "{\n").otherwise(""),
-        F.substr("pair", F.lit(2), F.length("pair") - 2),
-        F.when(name == F.col("last"), "\n}").otherwise(","),
+    parsed = materialize(parse_ratio_files(folder.read()), "ratio-files")
+    _quarantine(parsed, quarantine)
+    old = materialize(ratio_rows(parsed).select(*_MEMBER, "ratio"), "old-members")
+
+    def keyed(databases: DataFrame) -> DataFrame:
+        key = F.concat_ws("_", "file_label", "database_name")
+        return databases.join(folder.owners, "account").withColumn("ratio_key", key)
+
+    refresh = RatioRefresh(inputs, settings)
+    missing = materialize(keyed(refresh.candidates).join(old, _MEMBER, "left_anti"), "pending")
+    added = materialize(keyed(refresh.measure(missing)).select(*old.columns), "new-members")
+    extended = old.join(added.select("account").distinct(), "account")
+    _write_objects(extended.unionByName(added), folder.folder, folder.file_of)
+
+    members = (
+        ratio_rows(parse_ratio_files(folder.read()))
+        .join(added.select(*_MEMBER, F.lit(True).alias("is_new")), _MEMBER, "left")
+        .join(folder.owners, "account")
+        .select("account", "file_label", "ratio_key", "ratio", "is_new")
     )
-    lines = members.select(*DATABASE, line.alias("line")).orderBy(*DATABASE).drop("database_name")
-    with OwnFolder(folder, "_staging") as staging:
-        lines.write.partitionBy("account").text(staging.path)
-        for parts in staging.children():
-            (folder / parts.name).make_folder()
-            publish_parts(parts, folder / parts.name / EXPORT_FILE)
+    return members.fillna({"is_new": False})
+
+
+def export_ratio_files(
+    ratios: DataFrame, account_config: DataFrame, folder: Location, pattern: str | None = None
+) -> None:
+    """Write ``account=<name>/ratios.json`` for every configured account that has ratios.
+
+    With a ``pattern``, the files are those of a flat ``RatioFolder`` instead. An earlier export
+    that has no ratios behind it any more is replaced by an empty object.
+    """
+    if pattern is None:
+        accounts = [account for (account,) in account_config.select("account").collect()]
+        file_of = {account: account_folder(folder, account) / EXPORT_FILE for account in accounts}
+        earlier = [f / EXPORT_FILE for f in folder.children() if f.name.startswith("account=")]
+    else:
+        file_of = RatioFolder(folder, account_config, pattern).file_of
+        earlier = list(file_of.values())
+    key = names.ratio_key("account_key", "database_name").alias("ratio_key")
+    members = ratios.join(account_config, "account").select("account", key, "ratio")
+    written = _write_objects(members, folder, file_of)
+    for file in earlier:
+        if file.path not in written and file.exists():
+            replace_text(file, "{\n}\n")
 
 
 def read_exported_ratios(folder: Location) -> DataFrame:
-    """The members of the files of ``export_ratio_files``, read line by line and so in parallel."""
+    """The members of the files of ``export_ratio_files``, read line by line and so in parallel.
+
+    Raises ``ValueError`` unless each file has both braces and a comma between any two members.
+    """
     lines = read_account_folders(folder, {"value": "string", "account": "string"}, "text")
-    pair = F.concat(F.lit("{"), F.rtrim("value", F.lit(",")), F.lit("}"))
+    line = F.col("value")
+    members, commas = F.count_if(line.startswith('"')), F.count_if(line.endswith(","))
+    braces = (F.count_if(line == "{") == 1) & (F.count_if(line == "}") == 1)
+    intact = braces & (F.count("*") == members + 2) & (commas == F.greatest(members - 1, F.lit(0)))
+    if broken := lines.groupBy("account").agg(intact.alias("intact")).where("not intact").first():
+        raise ValueError(f"the ratio file of account {broken.account} is not one JSON object")
+    pair = F.concat(F.lit("{"), F.rtrim(line, F.lit(",")), F.lit("}"))
     member = F.from_json(pair, "map<string, double>", {"mode": "FAILFAST"})
-    return lines.where(F.col("value").startswith('"')).select(
+    return lines.where(line.startswith('"')).select(
         "account", F.explode(member).alias("ratio_key", "ratio")
     )
 
 
+def _write_objects(members: DataFrame, folder: Location, file_of: Mapping[str, Location]) -> set:
+    """Replace the file of each account that has ``members``, and return the paths written.
+
+    No task builds an account's object. Each member is one line, the lines are sorted and written
+    in parallel, and an account's first and last member bring the braces.
+    """
+    spark, key, files = folder.spark, F.col("ratio_key"), list(file_of.values())
+    numbered = [{"account": account, "file": number} for number, account in enumerate(file_of)]
+    ends = members.groupBy("account").agg(F.min(key).alias("first"), F.max(key).alias("last"))
+    ends = ends.join(local_rows(spark, {"account": "string", "file": "int"}, numbered), "account")
+    # JSON has no infinity, but a number beyond the range of a double reads back as one.
+    pair = F.regexp_replace(F.to_json(F.create_map(key, "ratio")), '"(-?)Infinity"}$', "$11e999}")
+    line = F.concat(
+        F.when(key == F.col("first"), "{\n").otherwise(""),
+        F.substr(pair, F.lit(2), F.length(pair) - 2),
+        F.when(key == F.col("last"), "\n}").otherwise(","),
+    )
+    lines = members.join(ends, "account").select("file", key, line.alias("line"))
+    with OwnFolder(folder, "_staging") as staging:
+        lines.orderBy("file", key).drop("ratio_key").write.partitionBy("file").text(staging.path)
+        pairs = [(parts, files[int(parts.name.partition("=")[2])]) for parts in staging.children()]
+        for _, file in pairs:
+            file.parent.make_folder()
+        concurrently(spark, [partial(publish_parts, parts, file) for parts, file in pairs])
+    return {file.path for _, file in pairs}
+
+
 def _quarantine(parsed: DataFrame, folder: Location) -> None:
     rejected = parsed.where(F.col("reason").isNotNull())
     ParquetTable(folder, REJECTED_FILES).append_missing(rejected, ["file_id"])

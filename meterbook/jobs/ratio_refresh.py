@@ -36,14 +36,16 @@ class RatioRefresh:
         self._inputs = inputs = inputs.of_account(settings.account)
         self._settings = settings
         self._errors = inputs.access_errors
+        self._unseen: list[DataFrame] = []
         config, storage = inputs.account_config, inputs.storage_usage
         today = storage.where(F.col("usage_date") == settings.run_date)
-        self.accounts = selection.account_status(
+        status = selection.account_status(
             config,
             self._errors,
             today.select("account", F.lit(True).alias("snapshot_rows")),
             settings.all_databases,
         )
+        self.accounts = materialize(status, "accounts")
         ok = self.accounts.where(F.col("status") == selection.OK)
         self.taking_part = config.join(ok, "account", "left_semi")
         self.candidates = selection.selected_databases(
@@ -65,6 +67,8 @@ class RatioRefresh:
             candidates = candidates.where(F.col("snapshot_gib") > 0)
         if inputs.open_table is not None:
             return sizing.expansion_ratios(self._size_in_place(candidates))
+        if not inputs.content_complete:
+            return sizing.expansion_ratios(self._size_what_is_held(candidates))
         sizes = sizing.database_sizes(
             candidates, inputs.table_inventory, self._errors, inputs.content, settings.sample_rows
         )
@@ -78,7 +82,8 @@ class RatioRefresh:
         """
         accounts = self.accounts.where(F.col("status") != selection.OK)
         databases = pending.join(sizing.failed_databases(self._errors), DATABASE)
-        both = stack([accounts.withColumnRenamed("status", "reason"), databases])
+        unseen = (rows.withColumn("reason", F.lit("content_missing")) for rows in self._unseen)
+        both = stack([accounts.withColumnRenamed("status", "reason"), databases, *unseen])
         return both.select(*DATABASE, "reason")
 
     def run(self, store: RatioStore, output_folder: str, instalments: int = 1) -> DataFrame:
@@ -88,23 +93,25 @@ class RatioRefresh:
 
         With several ``instalments``, ratios are saved after each. Every instalment scans the
         content again, and in return a run that is stopped loses at most one instalment of work.
-        A rebuild is always saved in one piece.
+        A rebuild is always saved in one piece. With nothing to size, the store stays as it is.
         """
         if instalments < 1:
             raise ValueError("instalments must be at least 1")
         spark, rebuild = self._inputs.spark, self._settings.rebuild_ratios
         save = partial(store.replace, account=self._settings.account) if rebuild else store.add
         before, pending = store.version, materialize(self.pending(store), "pending")
-        *earlier, last = self._split(pending, 1 if rebuild else instalments)
-        for candidates in earlier:
-            save(self.measure(candidates))
-        ratios = self.measure(last)
 
         def list_skipped() -> None:
             listing = Location(spark, output_folder) / SKIPPED_FILE
             write_csv_file(self.skipped(pending), listing, DATABASE)
 
-        concurrently(spark, [partial(save, ratios), list_skipped])
+        steps = [list_skipped]
+        if rebuild or not before or not sizing.without_failures(pending, self._errors).isEmpty():
+            *earlier, last = self._split(pending, 1 if rebuild else instalments)
+            for candidates in earlier:
+                save(self.measure(candidates))
+            steps.append(partial(save, self.measure(last)))
+        concurrently(spark, steps)
         return store.read().select(*DATABASE, "ratio", (F.col("saved_in") > before).alias("is_new"))
 
     def _split(self, pending: DataFrame, parts: int) -> list[DataFrame]:
@@ -118,6 +125,16 @@ class RatioRefresh:
         cuts = [low + (high + 1 - low) * part // parts for part in range(parts + 1)]
         return [work.where(lot.between(start, end - 1)) for start, end in pairwise(cuts)]
 
+    def _size_what_is_held(self, candidates: DataFrame) -> DataFrame:
+        """Size the databases whose content is at hand, and leave the others to a later run."""
+        inputs = self._inputs
+        listed = sizing.without_failures(candidates, self._errors)
+        tables = selection.tenant_tables(inputs.table_inventory, listed)
+        sizes = sizing.table_sizes(tables, self._errors, inputs.content, self._settings.sample_rows)
+        sizes = materialize(sizes, "sizes")
+        self._unseen.append(unseen := sizing.unseen_databases(tables, sizes))
+        return sizing.sum_tables(listed.join(unseen, DATABASE, "left_anti"), sizes)
+
     def _size_in_place(self, candidates: DataFrame) -> DataFrame:
         """Size tables where they are stored. One that fails counts like an access error."""
         inputs = self._inputs

@@ -8,7 +8,7 @@ from functools import partial
 from itertools import islice
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,6 +22,7 @@ from meterbook.settings import SAMPLE_ROWS
 from meterbook.sinks.scratch import scratch_folder
 from meterbook.sinks.tables import ParquetTable
 from meterbook.sources.inputs import OpenTable
+from meterbook.sources.remote import refused_statement
 from meterbook.sources.schemas import local_rows
 
 log = logging.getLogger(__name__)
@@ -33,6 +34,9 @@ _MEASURES = {
     "error": "string",
 }
 
+# Spark's error conditions for a file that cannot be read.
+_DAMAGED_FILE = ("FAILED_READ_FILE", "CANNOT_READ_FILE_FOOTER")
+
 # How many tables of an inventory are fetched, sized and written away at a time.
 TABLES_PER_BATCH = 5000
 
@@ -48,7 +52,8 @@ def size_stored_tables(
     """One row per table with its sample, its exact row count and its ``estimated_bytes``.
 
     Every table is a Spark job of its own that returns three numbers. One that cannot be read gets
-    null measures and an ``error``, and stops no other.
+    null measures and an ``error``, and stops no other. A failure that is not the table's own, such
+    as a cancelled job or an unreachable service, is raised.
 
     Args:
         spark: The session.
@@ -60,7 +65,7 @@ def size_stored_tables(
         at_once: How many tables are in work at a time.
     """
     measures = [
-        partial(_try_measure, open_table or spark.table, [name], sample_rows, repeatable)
+        partial(_try_measure, spark, open_table or spark.table, [name], sample_rows, repeatable)
         for name in table_names
     ]
     return _estimates(spark, ("table_name", "string"), table_names, measures, at_once)
@@ -78,7 +83,9 @@ def size_inventoried_tables(
     sizes = ParquetTable(scratch_folder(spark, "table-sizes"), schema)
     entries = tables.select("table_id", *DATABASE, "table_schema", "table_name").toLocalIterator()
     while batch := list(islice(entries, TABLES_PER_BATCH)):
-        measures = [partial(_try_measure, open_table, row[1:], sample_rows, False) for row in batch]
+        measures = [
+            partial(_try_measure, spark, open_table, row[1:], sample_rows, False) for row in batch
+        ]
         sizes.append(_estimates(spark, key, [row.table_id for row in batch], measures, at_once))
     return sizes.read()
 
@@ -99,12 +106,19 @@ def _estimates(
 
 
 def _try_measure(
-    open_table: Callable[..., DataFrame], name: Sequence[str], sample_rows: int, repeatable: bool
+    spark: SparkSession,
+    open_table: Callable[..., DataFrame],
+    name: Sequence[str],
+    sample_rows: int,
+    repeatable: bool,
 ) -> dict[str, object]:
     try:
         return _measure(open_table(*name), sample_rows, repeatable)
     except (Py4JJavaError, PySparkException) as error:
         message = str(getattr(error, "java_exception", error)).strip().partition("\n")[0]
+        damaged = any(condition in str(error) for condition in _DAMAGED_FILE)
+        if not (isinstance(error, AnalysisException) or damaged or refused_statement(spark, error)):
+            raise
         log.warning("cannot size table %s: %s", ".".join(name), message)
         return {"error": message}
 

@@ -204,25 +204,27 @@ def compression_summary(storage: DataFrame, ratios: DataFrame, period: Period) -
 
 
 def table_storage_costs(
-    sizes: DataFrame, storage: DataFrame, period: Period, prices: Prices = LIST_PRICES
+    sizes: DataFrame, averages: DataFrame, prices: Prices = LIST_PRICES
 ) -> DataFrame:
     """Split each database's average storage and its cost over its tables, by their text size.
 
-    ``sizes`` are the ``table_sizes`` of whole databases. The split takes all tables of a database
-    to compress alike, so nothing is rounded. It is null where no table has any text.
+    ``sizes`` are the ``table_sizes`` of whole databases, and ``averages`` their mean storage.
+    The split takes all tables of a database to compress alike, so nothing is rounded. Where no
+    table has any text, all the storage goes to one row with a null ``table_id``.
     """
     size = F.zeroifnull("estimated_bytes")
-    databases = (
-        sizes.groupBy(*DATABASE)
-        .agg(F.sum(size).alias("database_bytes"))
-        .join(average_storage(storage, period), DATABASE)
-    )
-    part = share(size, F.col("database_bytes"))
-    storage_gib = part * F.zeroifnull("avg_storage_gib").cast("double")
-    return sizes.join(databases, DATABASE).select(
+    totals = sizes.groupBy(*DATABASE).agg(F.sum(size).alias("database_bytes"))
+    databases = averages.join(totals, DATABASE, "left")
+    allocated = F.zeroifnull(share(size, F.col("database_bytes")))
+    shares = [
+        sizes.join(databases, DATABASE).withColumn("part", allocated),
+        databases.where(F.zeroifnull("database_bytes") == 0).withColumn("part", F.lit(1.0)),
+    ]
+    storage_gib = F.col("part") * F.zeroifnull("avg_storage_gib").cast("double")
+    return stack(shares).select(
         "table_id",
         *DATABASE,
-        part.alias("database_share"),
+        F.col("part").alias("database_share"),
         storage_gib.alias("storage_gib"),
         (storage_gib / GIB_PER_STORAGE_PRICE * prices.storage).alias("storage_cost"),
     )

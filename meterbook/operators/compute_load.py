@@ -13,7 +13,8 @@ from meterbook.functions import names
 from meterbook.functions.amounts import add_credits, exact_product, total
 from meterbook.functions.columns import once
 from meterbook.functions.periods import metering_day
-from meterbook.operators.frames import WAREHOUSE, can_broadcast
+from meterbook.operators.bloom import possibly_among
+from meterbook.operators.frames import WAREHOUSE
 from meterbook.operators.usage import active, credit_totals, daily_credits
 from meterbook.sinks.scratch import materialize
 
@@ -59,8 +60,8 @@ def activity_sessions(metering: DataFrame, gap_minutes: int = 60) -> DataFrame:
 def peak_load(metering: DataFrame) -> DataFrame:
     """Each account's busiest hour of every day, and the warehouse that used most in it.
 
-    A first scan finds the peak hours from account totals. If they are few enough to broadcast, the
-    second totals warehouses for those hours alone rather than for all twenty-four.
+    A first scan finds the peak hours from account totals. The second filters for those hours
+    before it totals warehouses, rather than totalling them for all twenty-four.
     """
     day, hour = ["account", "usage_date"], ["account", "usage_date", "peak_hour"]
     rows = active(metering).select(
@@ -78,10 +79,9 @@ def peak_load(metering: DataFrame) -> DataFrame:
         ),
         "peaks",
     )
-    if can_broadcast(peaks.count()):
-        rows = rows.join(F.broadcast(peaks), hour, "left_semi")
     warehouses = (
-        rows.groupBy(*hour, "warehouse_name")
+        possibly_among(rows, peaks.select(F.xxhash64(*hour)), F.xxhash64(*hour))
+        .groupBy(*hour, "warehouse_name")
         .agg(credits)
         .groupBy(*hour)
         .agg(

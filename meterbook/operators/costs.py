@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.functions import names
+from meterbook.functions.amounts import rounded_total
 from meterbook.functions.periods import dated_in, days_in_month, metering_day
 from meterbook.functions.pricing import bill
-from meterbook.operators.frames import DATABASE
+from meterbook.operators.frames import DATABASE, WAREHOUSE
 from meterbook.operators.usage import credit_totals, metered_in, storage_totals
 from meterbook.settings import LIST_PRICES, Period, Prices
 
@@ -97,7 +98,10 @@ def monthly_costs(
     """The bill of every database for each of some whole ``months`` in which it has storage rows."""
     storage, metering = storage.where(dated_in(months)), metered_in(metering, months)
     stored = storage_totals(storage, F.trunc("usage_date", "month").alias("month_start"))
-    metered = credit_totals(metering, F.trunc(metering_day(), "month").alias("month_start"))
+    month = F.trunc(metering_day(), "month").alias("month_start")
+    metered = metering.groupBy(*WAREHOUSE, month).agg(
+        rounded_total(F.col("credits_used")).alias("credits")
+    )
     totals = stored.join(
         attributed(metered, by=["month_start"]), [*DATABASE, "month_start"], "left"
     )

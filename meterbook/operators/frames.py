@@ -6,20 +6,19 @@ from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # Names are local to an account, so the account is part of every key.
 DATABASE = ["account", "database_name"]
 WAREHOUSE = ["account", "warehouse_name"]
 
-# The most rows, of a key and a few numbers each, that an operator sends to every executor.
-MAX_BROADCAST_ROWS = 1_000_000
-
-
-def can_broadcast(row_count: int) -> bool:
-    """Whether a narrow table whose rows were counted is small enough to be broadcast."""
-    return row_count <= MAX_BROADCAST_ROWS
-
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """Union frames by column name, keeping repeated rows. A column that a frame lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+def differences(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The distinct rows that two frames with the same columns do not hold equally often."""
+    signed = stack([old.withColumn("side", F.lit(-1)), new.withColumn("side", F.lit(1))])
+    return signed.groupBy(*old.columns).agg(F.sum("side").alias("net")).where("net != 0")

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from itertools import pairwise
+from collections.abc import Sequence
+from functools import reduce
+from itertools import accumulate
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,11 +17,13 @@ from meterbook.operators.frames import DATABASE, stack
 from meterbook.operators.selection import has_database_list
 from meterbook.operators.usage import credit_totals
 from meterbook.settings import LIST_PRICES, Prices
-from meterbook.sources.schemas import local_rows
 
 # The dates that decide a request's bills.
 _DATES = ["run_date", "period_start", "period_end"]
 
+# The scans skip this many of the longest gaps between requested days. Skipping changes no result.
+_SKIPPED_GAPS = 32
+
 
 def with_period(requests: DataFrame) -> DataFrame:
     """Add ``valid`` to report requests and, where it holds, their period and its ``days``."""
@@ -45,21 +50,22 @@ def request_totals(
     metering: DataFrame,
     prices: Prices = LIST_PRICES,
 ) -> DataFrame:
-    """Totals per valid request and account, from one pass over the usage.
+    """Totals per valid request and account, from one pass over the requested days' usage.
 
     A database counts for a request if it has storage rows in its period and on its run date. The
     requests' dates cut the calendar into stretches within which no request tells one day from
     another. Usage is summed per stretch, and only those sums are repeated for each request.
     """
     valid = with_period(requests).where("valid").select("request_id", "all_databases", *_DATES)
-    stretches = _stretches(valid)
+    cuts, open_requests = _calendar(valid)
     stored = (
-        _by_stretch(storage, stretches)
+        _by_stretch(storage, F.col("usage_date"), cuts, open_requests)
         .groupBy(*DATABASE, "stretch")
         .agg(total(stored_bytes()).alias("stored_bytes"))
     )
-    dated_metering = metering.withColumn("usage_date", metering_day())
-    metered = with_served_database(credit_totals(_by_stretch(dated_metering, stretches), "stretch"))
+    day = F.col("usage_date") if "usage_date" in metering.columns else metering_day()
+    warehouses = credit_totals(_by_stretch(metering, day, cuts, open_requests), "stretch")
+    metered = with_served_database(warehouses)
     totals = _per_request(stack([stored, metered]), valid.select(*_DATES).distinct())
 
     accounts = account_config.select("account", has_database_list().alias("has_list"))
@@ -74,26 +80,42 @@ def request_totals(
     )
 
 
-def _stretches(requests: DataFrame) -> DataFrame:
-    """The disjoint ranges from ``stretch`` to ``last_day``, once for each month that they touch."""
+def _calendar(requests: DataFrame) -> tuple[list[int], list[int]]:
+    """The day numbers on which a stretch begins, and how many requested ranges cover each.
+
+    The calendar bounds both lists, however many requests there are.
+    """
     run, start, end = map(F.unix_date, _DATES)
-    edges = requests.select(F.explode(F.array(run, run + 1, start, end + 1))).distinct()
-    cuts = sorted(number for (number,) in edges.collect())
-    ranges = [{"first": first, "last": after - 1} for first, after in pairwise(cuts)]
-    days = local_rows(requests.sparkSession, {"first": "int", "last": "int"}, ranges).select(
-        F.date_from_unix_date("first").alias("stretch"),
-        F.date_from_unix_date("last").alias("last_day"),
+    changes = (
+        F.struct(day.alias("day"), F.lit(change).alias("change"))
+        for day, change in ((run, 1), (run + 1, -1), (start, 1), (end + 1, -1))
     )
-    return days.withColumn("month", F.explode(_months("stretch", "last_day")))
+    edges = requests.select(F.inline(F.array(*changes))).groupBy("day").sum("change")
+    days, net = zip(*sorted(edges.collect()) or [(0, 0)])
+    return list(days), list(accumulate(net))
 
 
-def _by_stretch(usage: DataFrame, stretches: DataFrame) -> DataFrame:
-    """Give each row its ``stretch``. The calendar bounds the lookup at one row per day."""
-    return (
-        usage.withColumn("month", F.trunc("usage_date", "month"))
-        .join(F.broadcast(stretches), "month")
-        .where(F.col("usage_date").between(F.col("stretch"), F.col("last_day")))
+def _by_stretch(
+    usage: DataFrame, day: Column, cuts: Sequence[int], open_requests: Sequence[int]
+) -> DataFrame:
+    """The rows of requested days, each with the first day of its ``stretch``.
+
+    The stretch is found by binary search in a constant array, so there is no join.
+    """
+    gaps = [(a, b) for a, b, wanted in zip(cuts, cuts[1:], open_requests) if not wanted]
+    skipped = sorted(gaps, key=lambda gap: gap[0] - gap[1])[:_SKIPPED_GAPS]
+    edges = sorted([cuts[0], cuts[-1], *(edge for gap in skipped for edge in gap)])
+    ranges = (
+        day.between(F.date_from_unix_date(F.lit(first)), F.date_from_unix_date(F.lit(after - 1)))
+        for first, after in zip(edges[::2], edges[1::2])
     )
+    starts, at = F.from_json(F.lit(str(list(cuts))), "array<int>"), F.col("stretch")
+    rows = usage.where(reduce(or_, ranges)).withColumn("stretch", F.lit(0))
+    for step in (1 << bit for bit in reversed(range(len(cuts).bit_length()))):
+        begun = F.get(starts, at + step) <= F.unix_date(day)
+        rows = rows.withColumn("stretch", F.when(begun, at + step).otherwise(at))
+    # Never null, or the joins would copy the whole search into a filter on the scan.
+    return rows.withColumn("stretch", F.date_from_unix_date(F.zeroifnull(F.get(starts, at))))
 
 
 def _per_request(usage: DataFrame, dates: DataFrame) -> DataFrame:

@@ -22,15 +22,17 @@ ROUNDS_IN_FIRST_SCAN = 4
 
 def estimate_errors(content: Content, size: int = SAMPLE_ROWS) -> DataFrame:
     """Each table's exact text size beside the estimate from its first ``size`` rows."""
+    measured = sampling.row_widths(content).groupBy("source", "table_id")
+    sampled = sampling.sample_widths(content, size).groupBy(*SOURCE_TABLE)
     totals = (
-        sampling.sample_widths(content, size, measure_all=True)
-        .groupBy("source", "table_id")
-        .agg(
-            F.count("*").alias("table_rows"),
-            F.sum("width").alias("exact_chars"),
-            _estimate(
-                F.sum(F.when(F.col("sampled"), F.col("width"))), F.count_if("sampled"), F.count("*")
-            ),
+        measured.agg(F.count("*").alias("table_rows"), F.sum("width").alias("exact_chars"))
+        .join(sampled.agg(F.count("*").alias("rows"), F.sum("width").alias("chars")), SOURCE_TABLE)
+        .select(
+            "source",
+            "table_id",
+            "table_rows",
+            "exact_chars",
+            _estimate(F.col("chars"), F.col("rows"), F.col("table_rows")),
         )
     )
     exact = F.col("exact_chars")
@@ -42,15 +44,23 @@ def random_estimates(content: Content, size: int = SAMPLE_ROWS, seed: int = 0) -
 
     Unlike the first rows, such a sample is unbiased when a table's rows widen over time.
     """
-    population, drawn = F.count("*"), F.count("width")
-    spread = population * F.stddev_samp("width") * F.sqrt((1 - drawn / population) / drawn)
+    population, drawn = F.col("table_rows"), F.col("sample_rows")
+    spread = population * F.col("deviation") * F.sqrt((1 - drawn / population) / drawn)
     return (
         sampling.sample_widths(content, size, seed)
-        .groupBy("source", "table_id")
+        .groupBy(*SOURCE_TABLE)
         .agg(
-            population.alias("table_rows"),
-            drawn.alias("sample_rows"),
-            (F.sum("width") * (population / drawn)).alias("estimated_chars"),
+            F.count("*").alias("sample_rows"),
+            F.sum("width").alias("chars"),
+            F.stddev_samp("width").alias("deviation"),
+        )
+        .join(sampling.row_counts(content), SOURCE_TABLE)
+        .select(
+            "source",
+            "table_id",
+            "table_rows",
+            "sample_rows",
+            (F.col("chars") * (population / drawn)).alias("estimated_chars"),
             F.when(drawn < population, spread).otherwise(0.0).alias("standard_error"),
         )
     )
@@ -66,22 +76,22 @@ def adaptive_estimates(
 ) -> DataFrame:
     """Double each table's sample until its mean width settles or the sample is the whole table.
 
-    The mean has settled once it moves by at most ``tolerance_percent`` in one round. The row ids
-    are ranked once to find where every round ends. Each scan of the payload then covers several
-    rounds of the tables that are still open, so there are only a few scans even for the largest
-    table, and rows beyond a settled table's last scan are never rendered.
+    The mean has settled once it moves by at most ``tolerance_percent`` in one round. Each scan of
+    the payload covers several rounds, so there are only a few scans even for the largest table.
+    The first takes just every table's leading rows; only tables that are still open after it are
+    ranked any further, and no row is rendered twice.
     """
-    tables = materialize(_round_ends(content, first_size), "round-ends")
-    open_count, results = tables.count(), []
+    tables = materialize(sampling.row_counts(content), "row-counts")
+    scanned, results, done = [], [], 0
     for scan in count(1):
-        last_round = ROUNDS_IN_FIRST_SCAN * (2**scan - 1)
-        rounds = _measure_rounds(content, tables, open_count, last_round)
-        settled = _first_settled(rounds, tolerance_percent)
+        size = min(first_size << ROUNDS_IN_FIRST_SCAN * (2**scan - 1) - 1, 2**62)
+        widths = _next_widths(content, tables, done, size)
+        scanned.append(materialize(_round_totals(widths, first_size), "doublings"))
+        settled = _first_settled(stack(scanned).join(tables, SOURCE_TABLE), tolerance_percent)
         verdicts = materialize(tables.join(settled, SOURCE_TABLE, "left"), "verdicts")
         results.append(verdicts.where(F.col("rounds").isNotNull()))
-        tables = verdicts.where(F.col("rounds").isNull()).select(*tables.columns)
-        open_count = tables.count()
-        if open_count == 0:
+        tables, done = verdicts.where(F.col("rounds").isNull()).select(*tables.columns), size
+        if tables.isEmpty():
             break
     chars, rows = F.col("sample_chars"), F.col("sample_rows")
     return stack(results).select(
@@ -118,35 +128,22 @@ def _profile(layout: Layout) -> DataFrame:
     return totals.select("source", "table_id", F.inline("columns"))
 
 
-def _round_ends(content: Content, first_size: int) -> DataFrame:
-    """Per table: ``table_rows``, and in ``round_ends`` the last row id of each full round."""
-    tables = materialize(sampling.row_counts(content), "row-counts")
-    larger = tables.where(F.col("table_rows") > first_size)
-    ids = sampling.narrowed_row_ids(content, larger, larger.count())
-    numbered = ranked(ids.drop("source_no"), SOURCE_TABLE, ["row_id"])
-    position = F.col("position")
-    multiple = F.call_function("div", position, F.lit(first_size))
-    ends_round = (position % first_size == 0) & (F.bit_count(multiple) == 1)
-    ends = (
-        numbered.where(ends_round)
-        .groupBy(*SOURCE_TABLE)
-        .agg(F.sort_array(F.collect_list("row_id")).alias("round_ends"))
-    )
-    return tables.join(ends, SOURCE_TABLE, "left")
+def _next_widths(content: Content, tables: DataFrame, done: int, size: int) -> DataFrame:
+    """The widths of the open ``tables``' rows after the first ``done``, up to ``size``."""
+    if not done:
+        return sampling.sample_widths(content, size)
+    content = sampling.within_id_range(content, tables)
+    numbered = ranked(sampling.row_ids_of(content, tables), SOURCE_TABLE, ["row_id"])
+    further = numbered.where(F.col("position").between(done + 1, size)).drop("source")
+    return sampling.widths_of(content, further.withColumn("whole", F.lit(False)))
 
 
-def _measure_rounds(
-    content: Content, tables: DataFrame, table_count: int, last_round: int
-) -> DataFrame:
-    """The ``rows`` and ``chars`` that each round up to ``last_round`` adds to a table's sample."""
-    row_id = F.col("row_id")
-    wanted = row_id <= F.coalesce(F.get("round_ends", last_round - 1), row_id)
-    among_ends = F.array_position(F.sort_array(F.array_append("round_ends", row_id)), row_id)
-    return (
-        sampling.widths_within(content, tables, table_count, wanted, "inner")
-        .where(wanted)
-        .groupBy(*SOURCE_TABLE, "table_rows", F.coalesce(among_ends, F.lit(1)).alias("round"))
-        .agg(F.count("*").alias("rows"), F.sum("width").alias("chars"))
+def _round_totals(widths: DataFrame, first_size: int) -> DataFrame:
+    """The ``rows`` and ``chars`` that each round adds to a table's sample."""
+    multiple = F.call_function("div", F.col("position") - 1, F.lit(first_size))
+    doublings = F.when(multiple > 0, F.length(F.bin(multiple))).otherwise(0)
+    return widths.groupBy(*SOURCE_TABLE, (doublings + 1).alias("round")).agg(
+        F.count("*").alias("rows"), F.sum("width").alias("chars")
     )
 
 

@@ -1,23 +1,24 @@
-"""Sample and measure the content of all tenant tables at once, without shuffling any payload.
+"""Sample and measure the content of all tenant tables at once, with one plan at every size.
 
 Content comes as one DataFrame per layout, each with ``row_id``, ``table_id`` and the layout's own
-columns. Sampling takes two passes. The first reads only the two ids and finds the last row of each
-table's sample. The second reads the payload where it lies, renders the rows up to that bound and
-passes on nothing but their widths.
+columns. Sampling takes two passes. The first reads only the two ids, counts each table's rows and
+picks its sample. The second joins the payload to the picked ids, and only then renders it. A Bloom
+filter in front of that join keeps nearly all other payload out of any shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterbook.functions.columns import column
 from meterbook.functions.text_width import row_width
-from meterbook.operators.frames import can_broadcast, stack
+from meterbook.operators.bloom import possibly_among
+from meterbook.operators.frames import stack
 from meterbook.operators.ranking import leading_rows
 from meterbook.settings import SAMPLE_ROWS
 from meterbook.sinks.scratch import materialize
@@ -65,15 +66,24 @@ def row_ids(content: Content) -> DataFrame:
     return stack(layout.rows.select(*_IDS) for layout in layouts(content))
 
 
-def narrowed_row_ids(content: Content, tables: DataFrame, table_count: int) -> DataFrame:
-    """The ``row_ids`` of at least the given ``tables``, of which there are at most ``table_count``.
+def within_id_range(content: Content, tables: DataFrame) -> Content:
+    """The content between the least and greatest id of ``tables``; scans skip the other files."""
+    least, greatest = tables.agg(F.min("table_id"), F.max("table_id")).first()
+    in_range = F.col("table_id").between(least, greatest)
+    return {source: rows.where(in_range) for source, rows in content.items()}
+
+
+def likely_row_ids(content: Content, tables: DataFrame) -> DataFrame:
+    """The ``row_ids`` of all the given ``tables`` and of a few others, without a shuffle."""
+    table = F.xxhash64("table_id")
+    return possibly_among(row_ids(content), tables.select(table), table)
 
-    Other tables are filtered out only if that takes no shuffle, since a shuffle by table would
-    send all rows of the largest one to a single task.
-    """
-    if not can_broadcast(table_count):
-        return row_ids(content)
-    return row_ids(content).join(F.broadcast(tables), _table_key(tables), "left_semi")
+
+def row_ids_of(content: Content, tables: DataFrame) -> DataFrame:
+    """The ``row_ids`` of exactly these tables of these layouts, joined block by block of ids."""
+    ids = likely_row_ids(content, tables).withColumn("block", F.shiftright("row_id", BLOCK_BITS))
+    blocks = ids.select(*SOURCE_TABLE, "block").distinct().join(tables, SOURCE_TABLE)
+    return ids.join(blocks, [*SOURCE_TABLE, "block"]).select(*_IDS)
 
 
 def row_counts(content: Content) -> DataFrame:
@@ -89,65 +99,56 @@ def row_widths(content: Content) -> DataFrame:
     )
 
 
-def widths_within(
-    content: Content, bounds: DataFrame, bound_count: int, wanted: Column, how: str
+def pick_sample(
+    ids: DataFrame, size: int, seed: int | None = None, table: Sequence[str] = tuple(SOURCE_TABLE)
 ) -> DataFrame:
-    """Join content rows to their table's ``bounds`` and give those that are ``wanted`` a ``width``.
+    """Of ``row_ids``, each table's first ``size`` or, with a ``seed``, a repeatable uniform draw.
+
+    Rows are numbered in ``position``. ``whole`` marks the tables that have fewer rows than that.
+    """
+    # The hash of one bigint is a permutation of the bigints, so random draws never tie.
+    draw = F.col("row_id") if seed is None else F.xxhash64(F.lit(seed), "row_id")
+    leaders = leading_rows(ids.withColumn("draw", draw), table, ["draw", "source_no"], size)
+    whole = F.count("*").over(Window.partitionBy(*table)) < size
+    return leaders.select("source_no", "row_id", "table_id", "position", whole.alias("whole"))
+
 
-    ``bound_count`` is a proven upper limit on the size of ``bounds``. Few bounds are broadcast, and
-    only wanted rows are rendered. Beyond that, rows are rendered first and joined as bare widths,
-    which is cheaper than moving their payload. That join is by table and block of row ids, with a
-    bound repeated for each block of its table, so it has no hot key.
+def widths_of(content: Content, sample: DataFrame) -> DataFrame:
+    """The table, ``position`` and ``width`` of each row of a sample. No other row is rendered.
+
+    The join is by row id, so it has no hot key. In the filter before it, a table that is taken
+    whole needs one entry, and any other table one for each sampled row.
     """
-    on = _table_key(bounds)
-    kept = [*_IDS, *(name for name in bounds.columns if name not in on)]
-    if not can_broadcast(bound_count):
-        block = F.shiftright("row_id", BLOCK_BITS).alias("block")
-        blocks = row_ids(content).select(*on, block).distinct().join(bounds, on)
-        joined = row_widths(content).select("*", block).join(blocks, [*on, "block"], how)
-        return joined.select(*kept, F.when(wanted, F.col("width")).alias("width"))
+    sample = materialize(sample, "sample")
+    table, row = F.xxhash64("source_no", "table_id"), F.xxhash64("source_no", "table_id", "row_id")
+    entries = sample.select(F.when(F.col("whole"), table).otherwise(row))
     return stack(
-        layout.rows.join(F.broadcast(bounds), on, how).select(
-            *kept, F.when(wanted, row_width(layout.payload)).alias("width")
-        )
+        possibly_among(layout.rows, entries, table, row)
+        .join(sample, ["source_no", "row_id", "table_id"])
+        .select(*SOURCE_TABLE, "position", row_width(layout.payload).alias("width"))
         for layout in layouts(content)
     )
 
 
-def sample_widths(
-    content: Content, size: int = SAMPLE_ROWS, seed: int | None = None, measure_all: bool = False
-) -> DataFrame:
-    """Every content row, whether it is ``sampled`` for its layout and table, and its ``width``.
+def sample_widths(content: Content, size: int = SAMPLE_ROWS, seed: int | None = None) -> DataFrame:
+    """The ``widths_of`` a sample of every table in every layout."""
+    return widths_of(content, pick_sample(row_ids(content), size, seed))
 
-    The sample is a table's first ``size`` rows or, with a ``seed``, a repeatable uniform draw.
-    Rows outside it have a null width unless ``measure_all`` is set.
-    """
-    # The hash of one bigint is a permutation of the bigints, so random draws never tie.
-    draw = F.col("row_id") if seed is None else F.xxhash64(F.lit(seed), "row_id")
-    bounds = materialize(_last_sampled(row_ids(content), SOURCE_TABLE, draw, size), "bounds")
-    sampled = _up_to_bound(draw)
-    widths = widths_within(content, bounds, bounds.count(), sampled | F.lit(measure_all), "left")
-    return widths.select(*SOURCE_TABLE, sampled.alias("sampled"), "width")
 
-
-def sample_totals(content: Content, tables: DataFrame, table_count: int, size: int) -> DataFrame:
+def sample_totals(content: Content, tables: DataFrame, size: int) -> DataFrame:
     """``sample_rows``, ``sample_chars`` and ``content_rows`` of the ``tables`` that have content.
 
-    ``tables`` holds at most ``table_count`` distinct values of ``table_id``. A table's sample is
-    its first ``size`` rows over all layouts together, the earlier layout winning a tie.
+    ``tables`` holds distinct values of ``table_id``. A table's sample is its first ``size`` rows
+    over all layouts together, the earlier layout winning a tie.
     """
     tables = tables.select("table_id")
-    draw = F.col("row_id")
-    ids = narrowed_row_ids(content, tables, table_count)
-    bounds = tables.join(_last_sampled(ids, ["table_id"], draw, size), "table_id", "left")
+    content = within_id_range(content, tables)
+    ids = likely_row_ids(content, tables)
     return (
-        widths_within(content, bounds, table_count, _up_to_bound(draw), "inner")
+        widths_of(content, pick_sample(ids, size, table=["table_id"]).join(tables, "table_id"))
         .groupBy("table_id")
-        .agg(
-            F.count("width").alias("sample_rows"),
-            F.sum("width").alias("sample_chars"),
-            F.count("*").alias("content_rows"),
-        )
+        .agg(F.count("*").alias("sample_rows"), F.sum("width").alias("sample_chars"))
+        .join(ids.groupBy("table_id").agg(F.count("*").alias("content_rows")), "table_id")
     )
 
 
@@ -158,20 +159,3 @@ def row_sample(content: Content, size: int = SAMPLE_ROWS) -> DataFrame:
     return sample.join(row_counts(content), SOURCE_TABLE).select(
         "source", "table_id", F.col("position").alias("sample_no"), "row_id", "table_rows"
     )
-
-
-def _table_key(tables: DataFrame) -> list[str]:
-    return [name for name in SOURCE_TABLE if name in tables.columns]
-
-
-def _last_sampled(ids: DataFrame, table: list[str], draw: Column, size: int) -> DataFrame:
-    """The last row of each full sample. A table with fewer rows is taken whole and needs none."""
-    draws = ids.select(*table, draw.alias("last_draw"), F.col("source_no").alias("last_source_no"))
-    leaders = leading_rows(draws, table, ["last_draw", "last_source_no"], size)
-    return leaders.where(F.col("position") == size).drop("position")
-
-
-def _up_to_bound(draw: Column) -> Column:
-    last = F.col("last_draw")
-    tie_won = (draw == last) & (F.col("source_no") <= F.col("last_source_no"))
-    return last.isNull() | (draw < last) | tie_won

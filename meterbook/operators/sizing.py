@@ -26,7 +26,7 @@ def table_sizes(
     tables = tables.select("table_id", *DATABASE, "row_count")
     marked = tables.join(unreadable, "table_id", "left").fillna({"readable": True})
     worklist = materialize(marked, "tables")
-    totals = sample_totals(content, worklist.where("readable"), worklist.count(), sample_rows)
+    totals = sample_totals(content, worklist.where("readable"), sample_rows)
 
     readable = F.col("readable")
     total_rows = F.when(readable, F.coalesce("row_count", "content_rows", F.lit(0)))
@@ -56,6 +56,29 @@ def without_failures(databases: DataFrame, access_errors: DataFrame) -> DataFram
     return databases.join(failed_databases(access_errors), DATABASE, "left_anti")
 
 
+def fully_readable(databases: DataFrame, access_errors: DataFrame) -> DataFrame:
+    """The ``databases`` without failures of their own, in accounts that are not refused."""
+    refused = access_errors.where(F.col("database_name").isNull())
+    return without_failures(databases, access_errors).join(refused, "account", "left_anti")
+
+
+def unseen_databases(tables: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The databases whose content is evidently elsewhere, from their ``tables`` and ``sizes``.
+
+    Either a table has a positive ``row_count`` and no content, or the database has no content at
+    all although not all of its tables are known to be empty.
+    """
+    seen, rows = F.col("sample_rows") > 0, F.col("row_count")
+    unseen = F.bool_or(~seen & (rows > 0)) | (~F.bool_or(seen) & F.bool_or(rows.isNull()))
+    return (
+        tables.join(sizes.select("table_id", "sample_rows"), "table_id")
+        .groupBy(*DATABASE)
+        .agg(unseen.alias("unseen"))
+        .where("unseen")
+        .select(*DATABASE)
+    )
+
+
 def database_sizes(
     databases: DataFrame,
     table_inventory: DataFrame,

@@ -11,7 +11,8 @@ from meterbook.operators import billing
 from meterbook.operators.costs import database_costs
 from meterbook.operators.requests import request_totals
 from meterbook.operators.selection import tenant_tables
-from meterbook.operators.sizing import table_sizes, without_failures
+from meterbook.operators.sizing import fully_readable, table_sizes
+from meterbook.operators.usage import average_storage
 from meterbook.plans import BILLING_MONTH, RUN_DATE
 from meterbook.settings import LIST_PRICES, Period, Prices
 from meterbook.sinks.scratch import materialize, scratch_folder
@@ -106,9 +107,11 @@ def table_storage_costs(
 ) -> DataFrame:
     """Which tables make up the storage bill of each database that can be read in full."""
     inputs = Inputs.from_folder(spark, data_dir)
-    tables = without_failures(tenant_tables(inputs.table_inventory), inputs.access_errors)
-    sizes = materialize(table_sizes(tables, inputs.access_errors, inputs.content), "sizes")
-    return billing.table_storage_costs(sizes, inputs.storage_usage, period, prices)
+    errors = inputs.access_errors
+    tables = fully_readable(tenant_tables(inputs.table_inventory), errors)
+    sizes = materialize(table_sizes(tables, errors, inputs.content), "sizes")
+    averages = materialize(average_storage(inputs.storage_usage, period), "averages")
+    return billing.table_storage_costs(sizes, fully_readable(averages, errors), prices)
 
 
 def _usage(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

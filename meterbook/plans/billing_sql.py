@@ -133,13 +133,19 @@ GROUP BY customer
 """
 
 TABLE_STORAGE_COSTS = f"""
-SELECT table_id, account, database_name,
-       coalesce(estimated_bytes, 0)
-           / nullif(sum(estimated_bytes) OVER (PARTITION BY account, database_name), 0)
-           AS database_share,
-       database_share * avg_storage_gib::DOUBLE AS storage_gib,
+WITH databases AS (
+    SELECT * FROM ({sql.JANUARY_COSTS}) ANTI JOIN access_errors USING (account, database_name)
+    WHERE account NOT IN {sql.REFUSED}),
+sized AS (
+    SELECT table_id, account, database_name, coalesce(estimated_bytes, 0)
+               / nullif(sum(estimated_bytes) OVER (PARTITION BY account, database_name), 0) AS part
+    FROM ({TABLE_SIZE_ESTIMATES})),
+shares AS (
+    SELECT table_id, account, database_name, coalesce(part, 0) AS database_share FROM sized
+    UNION ALL
+    SELECT NULL, account, database_name, 1
+    FROM databases ANTI JOIN (FROM sized WHERE part IS NOT NULL) USING (account, database_name))
+SELECT shares.*, database_share * avg_storage_gib::DOUBLE AS storage_gib,
        storage_gib / 1000 * 23 AS storage_cost
-FROM ({TABLE_SIZE_ESTIMATES})
-JOIN ({sql.JANUARY_COSTS}) USING (account, database_name)
-ANTI JOIN access_errors USING (account, database_name)
+FROM shares JOIN databases USING (account, database_name)
 """

@@ -69,18 +69,24 @@ def january_costs(storage: str = "storage_usage", metering: str = "warehouse_met
     )
 
 
+def monthly_costs(storage: str = "storage_usage", metering: str = "warehouse_metering") -> str:
+    return priced(
+        f"""SELECT date_trunc('month', usage_date)::DATE AS month_start, account, database_name,
+                   sum({BYTES}) AS bytes
+            FROM {storage} GROUP BY ALL""",
+        f"""SELECT date_trunc('month', start_time)::DATE AS month_start, account, warehouse_name,
+                   sum(vast)::DECIMAL(36,0) + round(sum(credits_used - vast), 2) AS credits
+            FROM (SELECT *, if(abs(credits_used) >= 1e18, floor(credits_used), 0) AS vast
+                  FROM {metering})
+            GROUP BY ALL""",
+        by="month_start",
+        days="day(last_day(s.month_start))",
+    )
+
+
 JANUARY_COSTS = january_costs()
 
-MONTHLY_COSTS = priced(
-    f"""SELECT date_trunc('month', usage_date)::DATE AS month_start, account, database_name,
-               sum({BYTES}) AS bytes
-        FROM storage_usage GROUP BY ALL""",
-    """SELECT date_trunc('month', start_time)::DATE AS month_start, account, warehouse_name,
-              sum(credits_used) AS credits
-       FROM warehouse_metering GROUP BY ALL""",
-    by="month_start",
-    days="day(last_day(s.month_start))",
-)
+MONTHLY_COSTS = monthly_costs()
 
 DAILY_CREDITS = """
 SELECT account, warehouse_name, start_time::DATE AS usage_date,

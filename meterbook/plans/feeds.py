@@ -5,11 +5,15 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from meterbook.functions.periods import moment
 from meterbook.jobs import ingest
 from meterbook.jobs.daily_credits import DailyCreditsTable
+from meterbook.jobs.rebilling import BilledUsage
 from meterbook.operators.audits import feed_quality
-from meterbook.sinks.scratch import scratch_folder
+from meterbook.operators.frames import DATABASE
+from meterbook.sinks.scratch import materialize, scratch_folder
 from meterbook.sources.inputs import Inputs
 
 _VERDICT = ["line_id", "account", "accepted"]
@@ -51,7 +55,22 @@ def daily_credits_incremental_merge(
     DailyCreditsTable(folder).merge(metering, loaded_before=first_run_at)
     table = DailyCreditsTable(folder)
     table.merge(metering)
-    return table.read()
+    return table.read(since_run=2)
+
+
+def export_rebilling(
+    spark: SparkSession, data_dir: str, late_before: datetime = datetime(2024, 2, 13)
+) -> DataFrame:
+    """Monthly bills corrected by the newer exports and then by the older ones, which come late."""
+    inputs = Inputs.from_folder(spark, data_dir)
+    usage, key = BilledUsage(scratch_folder(spark, "rebilling")), ["month_start", *DATABASE]
+    usage.start_from(inputs.storage_usage, inputs.warehouse_metering)
+    late, earlier = F.col("exported_at") < moment(late_before), []
+    for name, delivery in (("original_cost", ~late), ("interim_cost", late)):
+        costs = usage.bills.read().select(*key, F.col("cost").alias(name))
+        earlier.append(materialize(costs, "earlier-bills"))
+        usage.load(inputs.export_lines.where(delivery))
+    return usage.bills.read().join(earlier[0], key, "left").join(earlier[1], key, "left")
 
 
 def usage_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """DuckDB definitions of the queries in ``feeds``."""
 
+from meterbook.plans.common_sql import MONTHLY_COSTS, monthly_costs
+
 _FIELD = '("(?:[^"]|"")*"|[^",]*)'
 _RECORD = ",".join([_FIELD] * 4)
 _FIELDS = ", ".join(f"regexp_extract(raw_line, '^{_RECORD}$', {number})" for number in range(1, 5))
@@ -43,12 +45,14 @@ SELECT line_id, account,
 FROM members
 """
 
-STORAGE_RESTATEMENT_UPSERT = f"""
+
+def _restated(loaded: str = "true") -> str:
+    return f"""
 WITH winners AS (
     SELECT account, usage_date, database_name, average_database_bytes, average_failsafe_bytes,
            exported_at AS loaded_at
     FROM ({STORAGE_CSV_INGEST}) JOIN export_lines USING (line_id, account)
-    WHERE accepted
+    WHERE accepted AND {loaded}
     QUALIFY row_number() OVER (PARTITION BY account, usage_date, database_name
                                ORDER BY exported_at DESC, line_id DESC) = 1)
 SELECT * FROM winners
@@ -56,6 +60,27 @@ UNION ALL BY NAME
 SELECT * FROM storage_usage ANTI JOIN winners USING (account, usage_date, database_name)
 """
 
+
+def _rebilled(loaded: str = "true") -> str:
+    columns = "account, start_time, warehouse_name, credits_used"
+    metering = f"""(
+SELECT {columns} FROM warehouse_metering
+UNION ALL
+SELECT {columns} FROM ({METERING_JSON_INGEST}) JOIN export_lines USING (line_id, account)
+WHERE accepted AND {loaded})"""
+    return monthly_costs(f"({_restated(loaded)})", metering)
+
+
+STORAGE_RESTATEMENT_UPSERT = _restated()
+
+EXPORT_REBILLING = f"""
+SELECT corrected.*, original.cost AS original_cost, interim.cost AS interim_cost
+FROM ({_rebilled()}) corrected
+LEFT JOIN ({MONTHLY_COSTS}) original USING (month_start, account, database_name)
+LEFT JOIN ({_rebilled("exported_at >= TIMESTAMP '2024-02-13'")}) interim
+    USING (month_start, account, database_name)
+"""
+
 DAILY_CREDITS_INCREMENTAL_MERGE = """
 SELECT account, warehouse_name, start_time::DATE AS usage_date, count(*) AS intervals,
        coalesce(sum(credits_used), 0) AS credits,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 
@@ -9,12 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterbook.jobs import consolidation
 from meterbook.jobs.cost_report import REPORT_FILE, build_report, run_cost_report
+from meterbook.jobs.run_records import ReportHistory
 from meterbook.plans import MONTHLY_RUN
 from meterbook.settings import WEEKLY, RunSettings
 from meterbook.sinks.ratio_store import RatioStore
 from meterbook.sinks.scratch import scratch_folder
 from meterbook.sources.inputs import Inputs
 
+# A weekly run over the listed databases, the monthly run, and one for a range of days.
+SCHEDULE = (
+    RunSettings(date(2024, 1, 29), WEEKLY, all_databases=False),
+    MONTHLY_RUN,
+    RunSettings(date(2024, 2, 5), "N", "2023-12-15", "2024-01-20"),
+)
+
 
 def monthly_cost_report(
     spark: SparkSession, data_dir: str, settings: RunSettings = MONTHLY_RUN
@@ -75,6 +84,19 @@ def account_report_csv_consolidation(
     return consolidation.consolidate_reports([reports], combined)
 
 
+def scheduled_report_runs(
+    spark: SparkSession, data_dir: str, schedule: Sequence[RunSettings] = SCHEDULE
+) -> DataFrame:
+    """The kept records of several reports that run in turn on one ratio store."""
+    inputs, work = Inputs.from_folder(spark, data_dir), scratch_folder(spark, "schedule")
+    history = ReportHistory(work / "history")
+    for settings in schedule:
+        store = RatioStore(spark, (work / "ratios").path, inputs.ratio_cache)
+        run_cost_report(inputs, settings, store, work.path, history=history)
+    records, key = history.records.read().drop("executed_at"), ["run_date", "account"]
+    return records.select(*key, *(name for name in records.columns if name not in key))
+
+
 def _report(
     spark: SparkSession, data_dir: str, settings: RunSettings, inherit_ratios: bool = True
 ) -> DataFrame:

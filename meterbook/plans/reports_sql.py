@@ -40,6 +40,26 @@ WHERE account NOT IN {sql.REFUSED} AND ({all_databases} OR len(selected) > 0)
 """
 
 
+def _record(dates: tuple[str, str, str], ratios: str, all_databases: bool = True) -> str:
+    """The record of a run on ``dates`` (its own, then its period's) that left these ``ratios``."""
+    run_date, first_day, last_day = (f"DATE '{day}'" for day in dates)
+    return f"""
+SELECT {run_date} AS run_date, account, {first_day} AS period_start, {last_day} AS period_end,
+       {sql.key_piece(1)} || {sql.key_piece(2)} AS account_label,
+       CASE WHEN account IN {sql.REFUSED} THEN 'refused'
+            WHEN account IN (SELECT account FROM storage_usage WHERE usage_date = {run_date})
+                THEN 'ok'
+            ELSE 'no_snapshot' END AS status,
+       coalesce(added, 0) AS new_ratios, coalesce(reported, 0) AS report_rows,
+       coalesce(billed, 0) AS total_cost
+FROM account_config
+LEFT JOIN (SELECT account, count(*) AS added FROM {ratios} WHERE is_new GROUP BY 1) USING (account)
+LEFT JOIN (SELECT account, count(*) AS reported, sum(cost::DECIMAL(38,2)) AS billed
+           FROM ({_report(*dates, ratios, all_databases)}) GROUP BY ALL) USING (account)
+WHERE {all_databases} OR len(selected) > 0
+"""
+
+
 MONTHLY_COST_REPORT = _report()
 
 WEEKLY_COST_REPORT = _report("2024-02-07", "2024-01-29", "2024-02-04")
@@ -56,3 +76,12 @@ ACCOUNT_REPORT_CSV_CONSOLIDATION = f"""
 SELECT row_number() OVER (PARTITION BY account ORDER BY database_name) - 1 AS row_index, *
 FROM ({MONTHLY_COST_REPORT})
 """
+
+SCHEDULED_REPORT_RUNS = f"""
+WITH weekly AS MATERIALIZED ({refreshed("2024-01-29", all_databases=False)}),
+monthly AS MATERIALIZED ({refreshed("2024-02-01", "weekly")}),
+ranged AS MATERIALIZED ({refreshed("2024-02-05", "monthly")})
+{_record(("2024-01-29", "2024-01-22", "2024-01-28"), "weekly", all_databases=False)}
+UNION ALL {_record(("2024-02-01", "2024-01-01", "2024-01-31"), "monthly")}
+UNION ALL {_record(("2024-02-05", "2023-12-15", "2024-01-20"), "ranged")}
+"""

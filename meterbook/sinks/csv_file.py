@@ -12,7 +12,6 @@ from collections.abc import Mapping, Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from meterbook.sinks.files import Location, OwnFolder, publish_parts
 from meterbook.sources.schemas import Schema, ddl
@@ -56,9 +55,3 @@ def read_csv_file(source: Location, schema: Schema, line_breaks: bool = True) ->
     return reader.csv(
         source.path, header=True, multiLine=line_breaks, nullValue=uuid4().hex, mode="FAILFAST"
     )
-
-
-def has_line_breaks(rows: DataFrame) -> bool:
-    """Whether any text value would make its CSV record span several lines."""
-    texts = [name for name, kind in rows.dtypes if kind == "string"]
-    return not rows.where(F.concat_ws("", *texts).rlike("[\r\n]")).isEmpty()

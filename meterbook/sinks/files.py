@@ -125,3 +125,10 @@ def publish_parts(folder: Location, target: Location, first: Location | None = N
     whole = folder / "_whole"
     whole.write_joined([first, *parts] if first else parts)
     whole.move_to(target, replace=True)
+
+
+def replace_text(target: Location, text: str) -> None:
+    """Create or replace a small file in one step."""
+    with OwnFolder(target.parent, "_staging") as staging:
+        (staging / "text").write_text(text)
+        (staging / "text").move_to(target, replace=True)

@@ -6,6 +6,8 @@ Intermediate results are written there as tables, so they survive the loss of an
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,6 +34,18 @@ def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once. Later plans start from the stored table and know its real size."""
-    path = (scratch_folder(rows.sparkSession, label) / "rows").path
+    return _stored(rows, scratch_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def staged(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like ``materialize``, but only for the block, so that a long-lived job leaves no pile."""
+    spark = rows.sparkSession
+    with OwnFolder(Location(spark, shared_folder(spark)), f"meterbook-{label}") as folder:
+        yield _stored(rows, folder)
+
+
+def _stored(rows: DataFrame, folder: Location) -> DataFrame:
+    path = (folder / "rows").path
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -4,16 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from meterbook.operators.bloom import possibly_among
 from meterbook.sinks.files import Location
+from meterbook.sinks.scratch import staged
 from meterbook.sources.schemas import Schema, conform, ddl, no_rows
 
 
-def partition_values(rows: DataFrame, partition: Column | str) -> list[date]:
-    """The distinct values of a date partition column; the calendar bounds their number."""
+def partition_values(rows: DataFrame, partition: Column | str) -> list:
+    """The distinct values of a partition column, such as days or a fixed number of buckets."""
     return sorted(row[0] for row in rows.select(partition).distinct().collect())
 
 
@@ -54,22 +57,38 @@ class ParquetTable:
     def append_distinct(self, rows: DataFrame) -> None:
         """Append one copy of each row that is not stored yet, null matching null.
 
-        A single aggregation removes the copies among ``rows`` and those of stored rows together.
+        ``rows`` is read once. Of the stored rows in its partitions, hardly any reach the join but
+        those that it repeats, so the shuffle grows with ``rows`` and not with the table.
         """
-        new = conform(rows, self.schema).withColumn("is_new", F.lit(True))
-        both = new.unionByName(self._overlapping(rows).withColumn("is_new", F.lit(False)))
-        self.append(both.groupBy(*self.schema).agg(F.min("is_new").alias("is_new")).where("is_new"))
+        with staged(conform(rows, self.schema).distinct(), "distinct") as new:
+            content = F.xxhash64(*self.schema)
+            stored = possibly_among(self._overlapping(new), new.select(content), content)
+            same = [F.expr(f"new.{name} <=> stored.{name}") for name in self.schema]
+            self.append(new.alias("new").join(stored.alias("stored"), same, "left_anti"))
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` has rows for. The others are not touched.
+    def partitions(self) -> list[date]:
+        """The partitions that are stored."""
+        names = (child.name.partition("=") for child in self.folder.children())
+        return [date.fromisoformat(value) for name, _, value in names if name == self.partition]
+
+    def replace_partitions(self, rows: DataFrame, only: Sequence[date] | None = None) -> None:
+        """Replace the partitions that ``rows`` has rows for, or ``only`` some of them.
 
         Files are swapped only after all tasks have succeeded, so ``rows`` may read this table.
         """
         if self.partition is None:
             raise ValueError("the table is not partitioned")
+        if only is not None:
+            rows = rows.where(F.col(self.partition).cast("string").isin(*map(str, only)))
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.folder.path)
 
+    def withdraw(self, partition: date) -> None:
+        """Take a partition out of the table. Its files stay on record under ``_withdrawn``."""
+        name, archive = f"{self.partition}={partition}", self.folder / f"_withdrawn/{uuid4().hex}"
+        archive.make_folder()
+        (self.folder / name).move_to(archive / name)
+
     def _overlapping(self, rows: DataFrame) -> DataFrame:
         partitioned = self.partition and self.folder.exists()
         return self.read(partition_values(rows, self.partition) if partitioned else None)

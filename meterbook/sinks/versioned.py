@@ -8,8 +8,10 @@ midway leaves the previous version in force.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,9 +20,9 @@ from meterbook.sinks.files import Location, OwnFolder
 from meterbook.sinks.tables import partition_values
 from meterbook.sources.schemas import Schema, conform, ddl, no_rows
 
-Progress = Mapping[str, int | str]
+Progress = Mapping[str, Any]
 
-_PART = "part"
+_PART, _WHOLE = "part", "all"
 
 
 @dataclass(frozen=True)
@@ -30,6 +32,7 @@ class Commit:
     version: int = 0
     folders: Mapping[str, str] = field(default_factory=dict)
     progress: Progress = field(default_factory=dict)
+    partition: str | None = None
 
 
 class VersionedTable:
@@ -41,10 +44,12 @@ class VersionedTable:
     Args:
         folder: Where the table lives. A missing folder is an empty table.
         schema: Its columns.
-        partition: A SQL expression that gives each row's partition as a date. A save then
-            replaces only the partitions that it has rows for.
+        partition: A SQL expression that gives each row's partition as a date or a plain name. A
+            save then replaces only the partitions that it has rows for. An existing table keeps
+            the expression that it was created with.
         keep_history: Keep every version readable. Otherwise the folders that this object wrote
-            are removed once neither the current nor the previous version needs them.
+            are removed once neither the current nor the previous version needs them. Those of
+            earlier runs are never removed here; ``superseded`` lists them.
     """
 
     def __init__(
@@ -56,11 +61,11 @@ class VersionedTable:
     ) -> None:
         self.folder = folder
         self.schema = schema
-        self.partition = partition
         self._keep_history = keep_history
         self._written: list[OwnFolder] = []
         commits = (folder / "commits").children()
         self.head = _load(commits[-1]) if commits else Commit()
+        self.partition = None if _WHOLE in self.head.folders else self.head.partition or partition
 
     def read(self, version: int | None = None) -> DataFrame:
         """The current rows, or those of an earlier version."""
@@ -80,19 +85,34 @@ class VersionedTable:
         folders = self.head.folders.values()
         return self._scan(path for path in folders if path.startswith(f"v{self.head.version}-"))
 
+    def history(self) -> list[Commit]:
+        """All versions, oldest first."""
+        return [_load(file) for file in (self.folder / "commits").children()]
+
+    def superseded(self) -> list[Location]:
+        """The folders of older versions that neither the current nor the previous one needs."""
+        needed = _needed(map(_load, (self.folder / "commits").children()[-2:]))
+        return [
+            child
+            for child in self.folder.children()
+            if (match := re.fullmatch(r"v(\d+)-[0-9a-f]{32}", child.name))
+            and int(match[1]) <= self.head.version
+            and child.name not in needed
+        ]
+
     def save(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Write ``rows`` and make them the next version."""
         staged = OwnFolder(self.folder, f"v{self.head.version + 1}")
         rows = conform(rows, self.schema)
         if self.partition:
-            labelled = rows.withColumn(_PART, F.expr(self.partition))
+            labelled = rows.withColumn(_PART, F.expr(self.partition)).hint("rebalance", _PART)
             labelled.write.partitionBy(_PART).parquet(staged.path)
             folders = {part.name: f"{staged.name}/{part.name}" for part in staged.children()}
         else:
             rows.write.parquet(staged.path)
-            folders = {"all": staged.name}
-        commit = Commit(self.head.version + 1, {**self.head.folders, **folders}, progress or {})
-        self._commit(commit, staged)
+            folders = {_WHOLE: staged.name}
+        folders = {**self.head.folders, **folders}
+        self._commit(Commit(self.head.version + 1, folders, progress or {}, self.partition), staged)
 
     def _commit(self, commit: Commit, staged: OwnFolder) -> None:
         draft = staged / "_commit.json"
@@ -105,7 +125,7 @@ class VersionedTable:
             self._remove_superseded([previous, commit])
 
     def _remove_superseded(self, live: Sequence[Commit]) -> None:
-        needed = {path.partition("/")[0] for commit in live for path in commit.folders.values()}
+        needed = _needed(live)
         for folder in self._written:
             if folder.name not in needed:
                 folder.remove()
@@ -121,5 +141,9 @@ class VersionedTable:
         return spark.read.schema(ddl(self.schema)).parquet(*paths)
 
 
+def _needed(commits: Iterable[Commit]) -> set[str]:
+    return {path.partition("/")[0] for commit in commits for path in commit.folders.values()}
+
+
 def _load(commit_file: Location) -> Commit:
     return Commit(**json.loads(commit_file.read_text()))

@@ -60,11 +60,12 @@ def parse_metering_lines(export_lines: DataFrame) -> DataFrame:
         "warehouse_name": F.nullif(parsing.json_string(name), F.lit("")),
         "credits_used": _number(amount, CREDITS),
     }
+    has_credits = ~parsing.is_json_absent(F.col("raw_line"), "credits_used")
     faults = {
         "not_a_json_object": F.col("parsed").isNull(),
         "bad_start_time": F.col("start_time").isNull(),
         "missing_warehouse_name": F.col("warehouse_name").isNull(),
-        "bad_credits": F.col("credits_used").isNull() & ~parsing.is_json_absent(credits),
+        "bad_credits": F.col("credits_used").isNull() & has_credits,
     }
     return _judge(objects, values, faults)
 

@@ -28,12 +28,15 @@ class Inputs:
             columns; a layout without a declared schema is read with its own.
         open_table: Opens a tenant table by account, database, schema and name. If it is set,
             tables are sampled where they are stored, and no content inputs are needed.
+        content_complete: Whether a table without content rows may be taken to be empty. That does
+            not hold where the inventory comes from elsewhere than the content.
     """
 
     spark: SparkSession
     read: Callable[[str], DataFrame]
     layouts: Sequence[str] = CONTENT_LAYOUTS
     open_table: OpenTable | None = None
+    content_complete: bool = True
 
     account_config = _table("account_config")
     report_requests = _table("report_requests")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from meterbook.sinks.files import Location
+from meterbook.sinks.scratch import staged
 from meterbook.sinks.tables import ParquetTable
 from meterbook.sinks.versioned import VersionedTable
 from meterbook.sources.schemas import SCHEMAS, conform, ddl
@@ -17,6 +18,9 @@ from meterbook.sources.schemas import SCHEMAS, conform, ddl
 # A batch takes at most this much input per core, so a backlog is worked off in restartable steps.
 BATCH_BYTES_PER_CORE = 512 * 2**20
 
+# State that is keyed by database is kept in this many buckets, unless a job asks for others.
+STATE_BUCKETS = 16
+
 
 def read_feed(folder: Location, feed: str, **options: str) -> DataFrame:
     """The Parquet files that appear in ``folder`` or its partitions, under the feed's schema.
@@ -80,21 +84,28 @@ def append_to(table: ParquetTable, stream: DataFrame) -> DataStreamWriter:
     return writer.partitionBy(table.partition) if table.partition else writer
 
 
+def database_bucket(buckets: int) -> str:
+    """A partition expression that spreads databases evenly."""
+    return f"pmod(xxhash64(account, database_name), {buckets})"
+
+
 def merge_once(
     table: VersionedTable,
     batch: DataFrame,
     batch_id: int,
-    merge: Callable[[DataFrame, DataFrame], DataFrame],
+    combine: Callable[[DataFrame], DataFrame],
 ) -> None:
-    """Save ``merge(stored, batch)`` for the partitions that the batch touches.
+    """Reduce a batch with ``combine``, and combine that with the partitions that it touches.
 
-    The batch's number is saved with the rows, so a batch that a restart repeats is left out.
+    The batch is read once. Its number is saved with the rows, so a batch that a restart repeats
+    is left out.
     """
     if batch_id > table.head.progress.get("batch_id", -1):
-        table.save(merge(table.read_overlapping(batch), batch), {"batch_id": batch_id})
+        with staged(combine(batch), "batch") as changes:
+            both = table.read_overlapping(changes).unionByName(changes)
+            table.save(combine(both), {"batch_id": batch_id})
 
 
-def add_up(key: Sequence[str], stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """Sum every column of ``changes`` outside ``key``, together with the stored totals."""
-    sums = [F.sum(name).alias(name) for name in changes.columns if name not in key]
-    return stored.select(*changes.columns).unionByName(changes).groupBy(*key).agg(*sums)
+def add_up(key: Sequence[str], rows: DataFrame) -> DataFrame:
+    """Sum every column outside ``key``."""
+    return rows.groupBy(*key).agg(*(F.sum(c).alias(c) for c in rows.columns if c not in key))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Mapping
 from functools import partial
 
@@ -18,9 +17,6 @@ from meterbook.streaming.job import StreamingJob, read_feed
 
 RUNS = 3
 
-# A run before the last names at most this many further files.
-FILES_PER_EARLY_RUN = 100
-
 # Gives a feed's stream as it stands for the run with a given number.
 Delivery = Callable[[int], DataFrame]
 
@@ -28,10 +24,11 @@ Delivery = Callable[[int], DataFrame]
 def replay(
     tables: Mapping[str, Location], open_job: Callable[[], StreamingJob], runs: int = RUNS
 ) -> DataFrame:
-    """Feed a job its Parquet ``tables``, by name, over several runs, and return its result.
+    """Feed a job its Parquet ``tables``, by name, in the order of arrival, and return its result.
 
-    Each run sees more of the history. The job is opened from its saved progress, catches up and
-    stops, as it would under a scheduler.
+    Each of the ``runs`` sees more of the history. The job is opened from its saved progress,
+    catches up and stops, as it would under a scheduler. That takes a copy of the tables, however
+    their rows are laid out in files. A single run needs none, and streams them where they lie.
     """
     job = open_job()
     plans = [partial(_deliveries, tables[feed], feed, runs) for feed in job.feeds]
@@ -43,24 +40,10 @@ def replay(
 
 
 def _deliveries(table: Location, feed: str, runs: int) -> Delivery:
-    """Stream a table where it lies, if it has a file for every run and only plain file names."""
-    rows = table.spark.read.schema(ddl(SCHEMAS[feed])).parquet(table.path)
-    names = sorted({path.rpartition("/")[2] for path in rows.inputFiles()})
-    if len(names) < runs or not all(re.fullmatch(r"[\w.-]+", name) for name in names):
-        return _split_by_arrival(rows, feed, runs)
-    step = min(len(names) // runs, FILES_PER_EARLY_RUN)
-
-    def deliver(run: int) -> DataFrame:
-        if run == runs - 1:
-            return read_feed(table, feed)
-        visible = ",".join(names[: step * (run + 1)])
-        return read_feed(table, feed, pathGlobFilter=f"{{{visible}}}")
-
-    return deliver
-
-
-def _split_by_arrival(rows: DataFrame, feed: str, runs: int) -> Delivery:
     """Copy the rows into equal spans of ``loaded_at``, and move one to an inbox for each run."""
+    if runs == 1:
+        return lambda run: read_feed(table, feed)
+    rows = table.spark.read.schema(ddl(SCHEMAS[feed])).parquet(table.path).select(*SCHEMAS[feed])
     work = scratch_folder(rows.sparkSession, "deliveries")
     waiting, inbox = work / "waiting", work / "inbox"
     first, last = rows.agg(F.min("loaded_at"), F.max("loaded_at")).first()

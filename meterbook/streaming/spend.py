@@ -14,13 +14,13 @@ from meterbook.functions.amounts import CREDITS, WHOLE, exact_product, stored_by
 from meterbook.functions.periods import days_in_month, metering_day
 from meterbook.functions.pricing import bill
 from meterbook.jobs.cost_history import MONTHLY_COSTS
-from meterbook.operators.costs import attributed
-from meterbook.operators.frames import DATABASE, WAREHOUSE, stack
-from meterbook.operators.usage import active, credit_totals
+from meterbook.operators.costs import with_served_database
+from meterbook.operators.frames import DATABASE, stack
+from meterbook.operators.usage import active
 from meterbook.settings import LIST_PRICES, Prices
 from meterbook.sinks.files import Location
 from meterbook.sinks.versioned import VersionedTable
-from meterbook.streaming.job import StreamingJob, add_up, merge_once
+from meterbook.streaming.job import STATE_BUCKETS, StreamingJob, add_up, database_bucket, merge_once
 
 # The levels of monthly compute spend at which a customer is alerted.
 BUDGETS = (250, 1000, 5000)
@@ -31,39 +31,42 @@ class MonthToDateCost(StreamingJob):
 
     The exact totals are stored beside the rounded bill, so rounding never accumulates. Credits that
     arrive before any storage wait in the table, with null bytes, until the database is known.
+    A batch rewrites only the ``buckets`` of its own databases, in its own months.
     """
 
     feeds = ("storage_usage", "warehouse_metering")
     KEY = [*DATABASE, "month_start"]
+    EXACT = {"stored_bytes": WHOLE, "spm_exact": CREDITS, "int_exact": CREDITS}
 
-    def __init__(self, folder: Location, prices: Prices = LIST_PRICES) -> None:
+    def __init__(
+        self, folder: Location, prices: Prices = LIST_PRICES, buckets: int = STATE_BUCKETS
+    ) -> None:
         super().__init__(folder)
-        exact = {"stored_bytes": WHOLE, "spm_exact": CREDITS, "int_exact": CREDITS}
-        self.costs = VersionedTable(folder / "costs", {**MONTHLY_COSTS, **exact}, "month_start")
+        partition = f"concat(month_start, '_', {database_bucket(buckets)})"
+        self.costs = VersionedTable(folder / "costs", {**MONTHLY_COSTS, **self.EXACT}, partition)
         self._prices = prices
 
     def writers(self, storage: DataFrame, metering: DataFrame) -> dict[str, DataStreamWriter]:
-        size = F.zeroifnull(stored_bytes()).alias("bytes")
+        size = F.zeroifnull(stored_bytes()).alias("stored_bytes")
+        credits = (
+            F.when(F.col("workload") == name, F.col("credits_used")).alias(f"{name.lower()}_exact")
+            for name in names.WORKLOADS
+        )
         stored = storage.select(*DATABASE, "usage_date", size)
-        metered = metering.select(*WAREHOUSE, metering_day(), "credits_used")
+        metered = with_served_database(metering).select(*DATABASE, metering_day(), *credits)
         usage = stack([stored, metered]).withColumn("month_start", F.trunc("usage_date", "month"))
-        return {"costs": usage.drop("usage_date").writeStream.foreachBatch(self.add_batch)}
+        return {"costs": usage.writeStream.foreachBatch(self.add_batch)}
 
     def add_batch(self, usage: DataFrame, batch_id: int) -> None:
-        merge_once(self.costs, usage, batch_id, self._reprice)
+        merge_once(self.costs, usage, batch_id, self._priced)
 
     def result(self) -> DataFrame:
         return self.costs.read().where(F.col("stored_bytes").isNotNull()).select(*MONTHLY_COSTS)
 
-    def _reprice(self, stored: DataFrame, usage: DataFrame) -> DataFrame:
-        is_storage = F.col("bytes").isNotNull()
-        sizes = usage.where(is_storage).select(*self.KEY, F.col("bytes").alias("stored_bytes"))
-        warehouses = credit_totals(usage.where(~is_storage), "month_start")
-        exact = warehouses.withColumnRenamed("credits", "exact")
-        changes = stack([sizes, attributed(exact, ["exact"], ["month_start"])])
+    def _priced(self, usage: DataFrame) -> DataFrame:
         days = days_in_month("month_start")
-        return add_up(self.KEY, stored, changes).withColumns(
-            bill("stored_bytes", "spm_exact", "int_exact", days, self._prices)
+        return add_up(self.KEY, usage.select(*self.KEY, *self.EXACT)).withColumns(
+            bill(*self.EXACT, days, self._prices)
         )
 
 

@@ -16,7 +16,7 @@ from meterbook.settings import SYSTEM_DATABASES
 from meterbook.sinks.files import Location
 from meterbook.sinks.tables import ParquetTable
 from meterbook.sinks.versioned import VersionedTable
-from meterbook.streaming.job import StreamingJob, add_up, merge_once
+from meterbook.streaming.job import STATE_BUCKETS, StreamingJob, add_up, database_bucket, merge_once
 
 _DATABASE = dict.fromkeys(DATABASE, "string")
 
@@ -24,27 +24,25 @@ _DATABASE = dict.fromkeys(DATABASE, "string")
 class LatestStorage(StreamingJob):
     """Keep each database's newest measured day.
 
-    Only that day's exact total is stored: an older day can never become the newest again.
+    Only that day's exact total is stored: an older day can never become the newest again. A batch
+    rewrites only the ``buckets`` of its own databases.
     """
 
     feeds = ("storage_usage",)
 
-    def __init__(self, folder: Location) -> None:
+    def __init__(self, folder: Location, buckets: int = STATE_BUCKETS) -> None:
         super().__init__(folder)
         schema = {**_DATABASE, "usage_date": "date", "row_total": "bigint", "stored_bytes": WHOLE}
-        self.snapshots = VersionedTable(folder / "snapshots", schema)
+        self.snapshots = VersionedTable(folder / "snapshots", schema, database_bucket(buckets))
 
     def writers(self, storage: DataFrame) -> dict[str, DataStreamWriter]:
-        rows = measured(storage).select(
-            *DATABASE, "usage_date", F.lit(1).alias("row_total"), stored_bytes().alias(
-                "stored_bytes"
-            )
-        )
+        size = stored_bytes().alias("stored_bytes")
+        rows = measured(storage).select(*DATABASE, "usage_date", F.lit(1).alias("row_total"), size)
         return {"snapshots": rows.writeStream.foreachBatch(self.add_batch)}
 
     def add_batch(self, batch: DataFrame, batch_id: int) -> None:
-        def keep_newest(stored: DataFrame, changes: DataFrame) -> DataFrame:
-            days = add_up([*DATABASE, "usage_date"], stored, changes)
+        def keep_newest(rows: DataFrame) -> DataFrame:
+            days = add_up([*DATABASE, "usage_date"], rows)
             return days.groupBy(*DATABASE).agg(
                 F.max("usage_date").alias("usage_date"),
                 F.max_by("row_total", "usage_date").alias("row_total"),

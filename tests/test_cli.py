@@ -5,8 +5,9 @@ import json
 import pytest
 
 from meterbook.cli import main
+from meterbook.jobs.daily_credits import DailyCreditsTable
 from tests.compare import rows_of
-from tests.tables import GIB, at, day, metered, write_table, write_tables
+from tests.tables import GIB, at, day, metered, stored, write_table, write_tables
 
 
 @pytest.fixture
@@ -33,7 +34,7 @@ def test_raw_exports_become_tables_credits_and_bills(spark, run, tmp_path):
         "warehouse_metering: 1 loaded, 0 quarantined",
     ]
     merged = run("merge-credits", f"--input={usage}", f"--output={tmp_path}/credits")
-    assert "loaded before 2024-01-06 00:00:00.000001" in merged
+    assert "run 1 merged 1 metering files" in merged
 
     run("backfill-costs", f"--input={usage}", f"--output={tmp_path}/costs", "--credit-price=2")
     costs = spark.read.parquet(f"{tmp_path}/costs").select("month_start", "cost")
@@ -43,6 +44,34 @@ def test_raw_exports_become_tables_credits_and_bills(spark, run, tmp_path):
     assert "|1000.00" in run("query", "average_daily_storage", f"--input={tmp_path}")
 
 
+def interval_line(line_id, account, exported):
+    interval = {"start_time": "2024-01-05 10:00:00", "warehouse_name": "SPM_X", "credits_used": "5"}
+    return line_id, account, "metering", at(exported), json.dumps(interval)
+
+
+def test_exports_out_of_order_or_of_the_same_moment_all_count(run, folder, tmp_path):
+    for number, (account, hour) in enumerate([("A", "08"), ("B", "07"), ("B", "08"), ("B", "06")]):
+        lines = [interval_line(number, account, f"2024-01-06 {hour}:00")]
+        raw = write_tables(tmp_path / f"raw{number}", export_lines=lines)
+        run("ingest", f"--input={raw}", f"--output={tmp_path}/usage")
+        merged = run("merge-credits", f"--input={tmp_path}/usage", f"--output={tmp_path}/credits")
+        assert "merged 1 metering files" in merged
+    totals = DailyCreditsTable(folder / "credits").read().select("account", "credits")
+    assert rows_of(totals) == [("A", 5), ("B", 15)]
+    listed = run("superseded", f"{tmp_path}/credits").split()
+    assert [path.rpartition("/")[2][:2] for path in listed] == ["v1", "v2"]
+
+
+def test_rebilling_corrects_a_month_once(spark, run, tmp_path):
+    usage = [stored("X", "2023-12-05", 0), stored("X", "2024-01-05", 0)]
+    lines = [interval_line(1, "A", "2024-02-13")]
+    raw = write_tables(tmp_path / "raw", storage_usage=usage, export_lines=lines)
+    for months in ("2024-01-01", "none"):
+        said = run("rebill", f"--input={raw}", f"--output={tmp_path}/billed", "--credit-price=2")
+        assert said == f"corrected months: {months}\n"
+    assert rows_of(spark.read.parquet(f"{tmp_path}/billed/bills").select("cost")) == [(0,), (10,)]
+
+
 def test_a_streaming_job_catches_up_with_its_inbox(run, tmp_path):
     arrival = tmp_path / "warehouse_metering" / "first.parquet"
     write_table(arrival, "warehouse_metering", [metered("APP_SPM_ACME", "2024-01-20", 100)])

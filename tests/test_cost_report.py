@@ -1,5 +1,6 @@
 """The report job and the ratio refresh on a case that is worked out by hand."""
 
+import json
 from dataclasses import replace
 
 import pytest
@@ -8,6 +9,9 @@ from pyspark.sql import functions as F
 from meterbook import Inputs, Prices, RatioRefresh, RatioStore, RunSettings, run_cost_report
 from meterbook.cli import main
 from meterbook.jobs import consolidation
+from meterbook.jobs.extract import EXTRACTED_TABLES
+from meterbook.jobs.ratio_exchange import refresh_ratio_folder
+from meterbook.sources.ratio_folder import RatioFolder
 from tests.compare import rows_of
 from tests.tables import GIB, day, metered, stored, ticket, write_tables
 
@@ -122,6 +126,11 @@ def open_store(spark, inputs, tmp_path):
     return lambda: RatioStore(spark, str(tmp_path / "ratios"), inputs.ratio_cache)
 
 
+@pytest.fixture(params=["10m", -1], ids=["broadcasts", "no_broadcasts"])
+def at_any_size(request, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", request.param)
+
+
 def saved(store, version=None):
     return {(row.account, row.database_name): row.ratio for row in store.read(version).collect()}
 
@@ -134,6 +143,7 @@ def unsampleable(inputs, databases):
     return inputs.replacing(ticket_rows=rows)
 
 
+@pytest.mark.usefixtures("at_any_size")
 def test_report_files_and_ratios_and_a_rerun_that_samples_nothing(inputs, open_store, tmp_path):
     output = tmp_path / "out"
     for sized in ([BETA], RATIOS):
@@ -141,7 +151,8 @@ def test_report_files_and_ratios_and_a_rerun_that_samples_nothing(inputs, open_s
         assert (output / "cost_report.csv").read_text() == REPORT_CSV
         assert (output / "skipped.csv").read_text() == SKIPPED_CSV
         assert saved(open_store()) == RATIOS
-    assert {path.name for path in output.glob("[!.]*")} == {"cost_report.csv", "skipped.csv"}
+    files = {path.name for path in output.glob("[!.]*")}
+    assert (files, open_store().version) == ({"cost_report.csv", "skipped.csv", "run.json"}, 1)
 
 
 @pytest.mark.parametrize("dates", [("2024-02-30", "2024-03-01"), ("2024-01-02", "2024-01-01"), ()])
@@ -153,6 +164,7 @@ def test_unusable_dates_are_rejected_before_anything_is_written(
     assert not list(tmp_path.iterdir())
 
 
+@pytest.mark.usefixtures("at_any_size")
 def test_one_accounts_run_leaves_the_others_alone(inputs, open_store, tmp_path):
     others = [key for key in TABLE_GIB if key[0] != "B"]
     run = replace(RUN, account="B", prices=Prices(credit=2, storage=100))
@@ -197,6 +209,7 @@ def test_a_rebuild_keeps_the_former_ratios_readable(inputs, open_store, tmp_path
     assert (saved(store), saved(store, store.version - 1)) == (rebuilt, {BETA: 2.5})
 
 
+@pytest.mark.usefixtures("at_any_size")
 def test_a_run_that_fails_midway_resumes_from_its_last_instalment(inputs, open_store, tmp_path):
     store = open_store()
     add = store.add
@@ -255,3 +268,72 @@ def test_command_line_reports_and_moves_ratios_through_json(spark, case_dir, tmp
     main(["export-ratios", *folders, "--output", files])
     main(["import-ratios", "--files", files, "--ratios", copy, "--quarantine", f"{tmp_path}/bad"])
     assert saved(RatioStore(spark, copy)) == RATIOS
+
+
+def test_command_line_retitles_columns_and_records_each_run(spark, case_dir, tmp_path):
+    folders = [f"--input={case_dir}", f"--ratios={tmp_path}/ratios", f"--output={tmp_path}"]
+    folders.append(f"--history={tmp_path}")
+    report = ["report", *folders, "--inherit-ratios", "--run-date=2024-2-1"]
+    main([*report, "--heading=cost=COST_$$", "--heading=run_date=DATE"])
+    retitled = REPORT_CSV.replace("run_date", "DATE").replace("cost", "COST_$$")
+    record = json.loads((tmp_path / "run.json").read_text())
+    assert (record["period_start"], record["period_end"]) == ("2024-01-01", "2024-01-31")
+    assert [list(account.values()) for account in record["accounts"]] == [
+        ["A", "LiveNorth", "ok", 5, 4, "50.39"],
+        ["B", "LiveSouth", "ok", 1, 1, "14.31"],
+        ["QUIET", "LiveSouth", "no_snapshot", 0, 0, "0.00"],
+        ["SHUT", "LiveSouth", "refused", 0, 0, "0.00"],
+    ]
+
+    main([*report, "--period=W", "--no-csv"])
+    assert (tmp_path / "cost_report.csv").read_text() == retitled
+    kept = spark.read.parquet(f"{tmp_path}/reports/run_date=2024-02-01")
+    assert [row[1] for row in rows_of(kept.groupBy("executed_at").count())] == [5, 1]
+    assert spark.read.parquet(f"{tmp_path}/runs").count() == 8
+
+
+def test_no_ratio_is_saved_for_content_that_was_not_seen(spark, case_dir, inputs, tmp_path):
+    for table in EXTRACTED_TABLES:
+        inputs.read(table).write.partitionBy("account").parquet(f"{tmp_path}/extract/{table}")
+    config = [tuple(row) for row in inputs.account_config.collect()]
+    partly = write_tables(tmp_path / "local", account_config=config, ticket_rows=[ticket(0, 0, 9)])
+    folders = [f"--extract={tmp_path}/extract", f"--ratios={tmp_path}/r", f"--output={tmp_path}"]
+
+    main(["report", f"--input={partly}", *folders, "--run-date=2024-2-1"])
+    assert saved(RatioStore(spark, f"{tmp_path}/r")) == {("A", "APP_DEV_BARE"): 0.0}
+    skipped = (tmp_path / "skipped.csv").read_text()
+    assert skipped.count("content_missing") == 6 and "A,APP_PROD_ACME,content_missing" in skipped
+
+    main(["report", f"--input={case_dir}", *folders, "--run-date=2024-2-1"])
+    assert saved(RatioStore(spark, f"{tmp_path}/r")) == {**RATIOS, BETA: 20.0}
+    assert (tmp_path / "skipped.csv").read_text() == SKIPPED_CSV
+
+
+def test_a_flat_folder_gains_only_what_its_files_lack(spark, inputs, folder, tmp_path):
+    # The cut-off file is made up for the test.
+    old = {"Live_North_DATA_MART_UAT_BETA": 2.5, "stray": float("inf")}
+    files = {"Live_North": json.dumps(old).replace("Infinity", "1e999"), "Live_South": '{"a": 1'}
+    for label, body in files.items():
+        (folder / "flat" / f"{label}.txt").write_text(body)
+    flat = RatioFolder(folder / "flat", inputs.account_config, "{label}.txt")
+    for sized, added in (([BETA], 6), (RATIOS, 0)):
+        members = refresh_ratio_folder(unsampleable(inputs, sized), RUN, flat, folder / "bad")
+        assert (members.count(), members.where("is_new").count()) == (8, added)
+
+    north = {f"Live_North_{name}": ratio for (owner, name), ratio in RATIOS.items() if owner == "A"}
+    assert {path.stem: json.loads(path.read_text()) for path in tmp_path.glob("flat/[!.]*")} == {
+        "Live_North": old | north,
+        "Live_South": {"Live_South_APP_PROD_ACME": 1.5},
+    }
+    rejected = spark.read.parquet(f"{tmp_path}/bad").select("account", "body")
+    assert rows_of(rejected) == [("B", files["Live_South"])]
+
+
+def test_command_line_moves_ratios_through_a_flat_folder(spark, case_dir, tmp_path):
+    common = [f"--input={case_dir}", "--pattern=old_{label}.json"]
+    flat, quarantine = f"{tmp_path}/flat", f"--quarantine={tmp_path}/bad"
+    store = [f"--ratios={tmp_path}/ratios"]
+    main(["export-ratios", *common, *store, "--inherit-ratios", f"--output={flat}"])
+    main(["refresh-ratio-folder", *common, f"--output={flat}", quarantine, "--run-date=2024-2-1"])
+    main(["import-ratios", *common, *store, f"--files={flat}", quarantine])
+    assert saved(RatioStore(spark, f"{tmp_path}/ratios")) == RATIOS

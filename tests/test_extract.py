@@ -76,13 +76,14 @@ def test_an_extract_skips_refusing_accounts_and_feeds_the_report(spark, inputs_o
 def test_the_command_line_reports_from_an_extract(spark, tmp_path):
     services = tmp_path / "services.json"
     services.write_text(json.dumps([{"account": "A", "url": URL, "namespace": "u"}]))
-    local = write_tables(tmp_path / "local", account_config=[("A", "e-r", None)])
+    config, content = [("A", "e-r", None)], [ticket(1, 1, 62)]
+    local = write_tables(tmp_path / "local", account_config=config, ticket_rows=content)
     period = ["--run-date=2024-02-02", "--date-from=2023-12-31", "--date-to=2024-1-1"]
     main(["extract", *period, f"--services={services}", f"--output={tmp_path}/extract"])
     folders = [f"--input={local}", f"--extract={tmp_path}/extract", f"--ratios={tmp_path}/ratios"]
     main(["report", *period, *folders, f"--output={tmp_path}", "--credit-price=2"])
     _, row = (tmp_path / "cost_report.csv").read_text().split()
-    assert row == "2024-02-02,A,X,DEV,APP_DEV_X,0.0,31.0,2.5,0.0,5.71"
+    assert row == "2024-02-02,A,X,DEV,APP_DEV_X,62.0,31.0,2.5,0.0,5.71"
 
 
 def test_a_remote_table_is_sized_through_a_jdbc_catalog(spark):

@@ -6,10 +6,11 @@ import pytest
 
 from meterbook import Inputs
 from meterbook.functions.periods import metering_day
-from meterbook.operators import frames
 from meterbook.plans import audits, billing, compute, feeds, forecasts, sizing, storage, streams
 from meterbook.plans.catalog import all_queries, sql_definition
+from meterbook.sinks import scratch
 from tests.compare import assert_matches_sql
+from tests.tables import day, write_table
 
 ANALYTICS = {
     name: query
@@ -22,20 +23,43 @@ def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
-def shuffled_columns(frame, capsys):
-    frame.explain("formatted")
-    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
-    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
-
-
 @pytest.fixture
-def as_if_huge(configure, monkeypatch):
+def as_if_huge(configure):
     """Plan as for tables that are all too large to broadcast."""
-    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 0)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.maxMetadataStringLength", 1000)
 
 
+@pytest.fixture
+def plans_of(spark, monkeypatch):
+    """Every plan of a query: those of the tables that it stores on the way, and its last."""
+    plans, store = [], scratch._stored
+
+    def recording(rows, folder):
+        plans.append(plan_of(rows))
+        return store(rows, folder)
+
+    def run(query, data_dir):
+        last = plan_of(query(spark, data_dir))
+        return [*plans, last]
+
+    monkeypatch.setattr(scratch, "_stored", recording)
+    return run
+
+
+def stage_above(plan, position):
+    """The operators that the one at ``position`` feeds, up to the next exchange."""
+    lines = plan[: plan.index("\n", position)].splitlines()
+    depth, stage = len(plan), []
+    for line in reversed(lines):
+        if (indent := re.search(r"\w", line).start()) < depth:
+            if "Exchange" in line:
+                break
+            depth = indent
+            stage.append(line)
+    return "\n".join(stage)
+
+
 @pytest.fixture(scope="module")
 def partitioned_dir(spark, awkward_dir, tmp_path_factory):
     folder, inputs = tmp_path_factory.mktemp("by_day"), Inputs.from_folder(spark, awkward_dir)
@@ -46,29 +70,38 @@ def partitioned_dir(spark, awkward_dir, tmp_path_factory):
     for name, rows in tables.items():
         writer = rows.repartition(4, "usage_date").write.partitionBy("usage_date")
         writer.parquet(f"{folder}/{name}.parquet")
+    weekly = (1, day("2024-01-17"), "W", None, None, True)
+    write_table(folder / "report_requests.parquet", "report_requests", [weekly])
+    write_table(folder / "account_config.parquet", "account_config", [("A", "e-r", None)])
     return str(folder)
 
 
 @pytest.mark.parametrize("name", ANALYTICS)
-def test_usage_is_aggregated_before_it_is_shuffled(spark, as_if_huge, awkward_dir, name):
-    plan = plan_of(ANALYTICS[name](spark, awkward_dir))
-    assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan)
-    for broadcast in plan.split("BroadcastExchange")[1:]:
-        assert re.search(r"FileScan|Range \(", broadcast)[0] != "FileScan"
-    for scan in re.finditer(r"FileScan .*(storage_usage|warehouse_metering)\.parquet", plan):
-        stage = plan[: scan.start()].rpartition("Exchange")[2]
-        assert "Aggregate" in stage
+def test_usage_is_aggregated_before_it_is_shuffled(plans_of, as_if_huge, awkward_dir, name):
+    for plan in plans_of(ANALYTICS[name], awkward_dir):
+        assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan)
+        for broadcast in plan.split("BroadcastExchange")[1:]:
+            assert "HashAggregate(keys=[_groupingexpression" in broadcast.splitlines()[1]
+            assert "bloom_bits" in broadcast.splitlines()[1]
+        for scan in re.finditer(r"FileScan .*(storage_usage|warehouse_metering)\.parquet", plan):
+            assert "Aggregate" in stage_above(plan, scan.start())
 
 
-@pytest.mark.parametrize("bounds", [0, frames.MAX_BROADCAST_ROWS])
 @pytest.mark.parametrize("query", [sizing.table_size_estimates, sizing.random_sample_size_estimate])
-def test_payloads_are_never_shuffled(
-    spark, as_if_huge, monkeypatch, capsys, given_dir, query, bounds
-):
-    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", bounds)
-    shuffles = shuffled_columns(query(spark, given_dir), capsys)
-    assert shuffles
-    assert not [name for columns in shuffles for name in columns if name.startswith("field_")]
+def test_payloads_pass_the_sample_filter_before_any_shuffle(plans_of, as_if_huge, given_dir, query):
+    stages = [
+        stage_above(plan, scan.start())
+        for plan in plans_of(query, given_dir)
+        for scan in re.finditer(r"FileScan parquet \[[^]]*(subject|device)#", plan)
+    ]
+    assert len(stages) == 2
+    assert all(re.search("Filter .*bloom_bits", stage) for stage in stages)
+
+
+def test_content_scans_skip_by_the_range_of_pending_tables(plans_of, as_if_huge, given_dir):
+    plans = "".join(plans_of(sizing.database_text_sizes, given_dir))
+    scans = re.findall(r"FileScan .*_rows\.parquet.*", plans)
+    assert scans and all("GreaterThanOrEqual(table_id" in scan for scan in scans)
 
 
 def test_sampling_reads_only_ids_and_cuts_each_task_short(spark, as_if_huge, given_dir):
@@ -80,10 +113,16 @@ def test_sampling_reads_only_ids_and_cuts_each_task_short(spark, as_if_huge, giv
 
 @pytest.mark.parametrize(
     "query",
-    [billing.database_month_cost, storage.idle_databases, forecasts.warehouse_credit_forecast],
+    [
+        billing.database_month_cost,
+        billing.requested_period_totals,
+        storage.idle_databases,
+        forecasts.warehouse_credit_forecast,
+    ],
 )
 def test_periods_prune_partitions_and_unused_columns(spark, as_if_huge, partitioned_dir, query):
-    scans = re.findall("FileScan .*", plan_of(query(spark, partitioned_dir)))
+    plan = plan_of(query(spark, partitioned_dir))
+    scans = re.findall("FileScan .*(?:storage_usage|warehouse_metering).*", plan)
     assert scans
     for scan in scans:
         assert re.search(r"PartitionFilters: \[[^]]*usage_date#\d+ <?= 2024", scan)

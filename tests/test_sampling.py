@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from meterbook import Inputs
 from meterbook.jobs.table_sizing import size_stored_tables
-from meterbook.operators import frames, sample_quality, sampling
+from meterbook.operators import bloom, sample_quality, sampling
 from meterbook.operators.ranking import leading_rows, ranked
 from meterbook.plans import sizing
 from meterbook.plans.catalog import sql_definition
@@ -69,10 +69,58 @@ def test_sampling_is_the_same_when_nothing_can_be_broadcast(
 ):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.shuffle.partitions", 32)
-    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 0)
+    # A filter this small is full at once, and lets every row through.
+    monkeypatch.setattr(bloom, "WORD_BITS", 1)
     assert_matches_sql(query(spark, awkward_dir), awkward_dir, sql_definition(query))
 
 
+def test_a_bloom_filter_keeps_all_members_and_few_strangers(spark, monkeypatch):
+    monkeypatch.setattr(bloom, "WORD_BITS", 10)
+    hashed = F.xxhash64("id")
+    passed = bloom.possibly_among(spark.range(104_000), spark.range(4000).select(hashed), hashed)
+    assert passed.where("id < 4000").count() == 4000
+    assert passed.count() - 4000 < 1500
+
+
+def guarded(inputs, forbidden):
+    """Content whose payload fails the job if it is so much as evaluated for a forbidden row."""
+    subject = F.when(F.expr(forbidden), F.raise_error("read too far")).otherwise(F.col("subject"))
+    return {"ticket_rows": inputs.read("ticket_rows").withColumn("subject", subject)}
+
+
+@pytest.mark.parametrize("broadcast_limit", [-1, "10m"])
+def test_payload_outside_the_sample_is_not_touched(spark, configure, inputs_of, broadcast_limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    rows = [ticket(n, n % 3, 10) for n in range(3300)] + [ticket(-1, 7, 20)]
+    content = guarded(inputs_of(ticket_rows=rows), "table_id = 1 or row_id > 2999")
+    totals = sampling.sample_totals(content, spark.sql("values 0L, 2L, 7L t(table_id)"), 1000)
+    assert rows_of(totals) == [(0, 1000, 10_000, 1100), (2, 1000, 10_000, 1100), (7, 1, 20, 1)]
+
+
+def test_even_behind_a_full_filter_only_the_sample_is_rendered(configure, monkeypatch, inputs_of):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(bloom, "WORD_BITS", 1)
+    width = F.when(F.length("field_1") > 5, F.raise_error("rendered")).otherwise(1)
+    monkeypatch.setattr(sampling, "row_width", lambda payload: width)
+    content = inputs_of(ticket_rows=[ticket(n, 1, 10 if n < 1000 else 99) for n in range(1100)])
+    widths = sampling.sample_widths({"tickets": content.read("ticket_rows")})
+    assert widths.agg(F.sum("width")).first()[0] == 1000
+
+
+def test_a_table_that_settles_early_is_not_ranked_or_read_further(monkeypatch, inputs_of):
+    ranked_tables = set()
+
+    def spy(ids, *order):
+        ranked_tables.update(row.table_id for row in ids.collect())
+        return ranked(ids, *order)
+
+    monkeypatch.setattr(sample_quality, "ranked", spy)
+    rows = [ticket(n, n % 3, 10 if n % 3 == 1 else 10 + n) for n in range(3600)]
+    content = guarded(inputs_of(ticket_rows=rows), "table_id = 1 and row_id > 3000")
+    result = sample_quality.adaptive_estimates(content).select("table_id", "sample_rows")
+    assert (rows_of(result), ranked_tables) == ([(0, 1200), (1, 250), (2, 1200)], {0, 2})
+
+
 def test_payload_columns_may_have_any_name(spark):
     rows = spark.sql("select 1L row_id, 2L table_id, 'ab' width, 3 source, true `a.b`")
     assert rows_of(sample_quality.estimate_errors({"odd": rows})) == [("odd", 2, 1, 12, 12, 0.0)]

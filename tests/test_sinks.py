@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from meterbook import Inputs
 from meterbook.jobs import ratio_exchange
-from meterbook.sinks.csv_file import has_line_breaks, read_csv_file, write_csv_file
+from meterbook.sinks.csv_file import read_csv_file, write_csv_file
 from meterbook.sinks.files import Location
 from meterbook.sinks.scratch import materialize, shared_folder
 from meterbook.sinks.tables import ParquetTable
@@ -29,9 +29,11 @@ def dated(spark):
     return lambda *rows: spark.createDataFrame(list(rows), ddl(DATED))
 
 
-@pytest.mark.parametrize("texts", [[None, *NAMES], [None, "", " a ", '"', "#,\\"]])
+@pytest.mark.parametrize(
+    ("texts", "line_breaks"), [([None, *NAMES], True), ([None, "", " a ", '"', "#,\\"], False)]
+)
 def test_csv_keeps_every_text_and_the_order_of_many_parts(
-    spark, configure, folder, tmp_path, texts
+    spark, configure, folder, tmp_path, texts, line_breaks
 ):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     schema = {"number": "int", "text": "string"}
@@ -39,7 +41,7 @@ def test_csv_keeps_every_text_and_the_order_of_many_parts(
     frame = spark.createDataFrame(rows[::-1], ddl(schema))
     write_csv_file(frame, folder / "out.csv", ["number"], {"text": 'a "title", retitled'})
 
-    assert rows_of(read_csv_file(folder / "out.csv", schema, has_line_breaks(frame))) == rows
+    assert rows_of(read_csv_file(folder / "out.csv", schema, line_breaks)) == rows
     with open(tmp_path / "out.csv", newline="", encoding="utf-8") as file:
         header, *records = csv.reader(file)
     assert header == ["number", 'a "title", retitled']
@@ -97,6 +99,7 @@ def test_untouched_partitions_stay_and_only_own_old_versions_go(dated, folder, t
     assert rows_of(table.read_overlapping(dated((MONDAY, 9)))) == [(MONDAY, 1)]
     assert rows_of(table.read_last_saved()) == [(TUESDAY, 4)]
     assert sorted(path.name[:2] for path in tmp_path.glob("v*")) == ["v1", "v2", "v4", "v5"]
+    assert [old.name[:2] for old in table.superseded()] == ["v1"]
 
 
 def test_appending_distinct_rows_matches_nulls(dated, folder):
@@ -163,3 +166,20 @@ def test_each_account_gets_one_well_formed_ratio_file(inputs_of, configure, fold
         "account=B/ratios.json": {"Lab__X": 1e22},
     }
     assert not files_under(tmp_path)
+
+
+def test_an_account_that_lost_its_ratios_exports_none(inputs_of, folder, tmp_path):
+    config = [("A", "e-r", None), ("B", "e-s", None), ("C", "e-t", None)]
+    for configured, cached in ((config, "ABC"), (config[:2], "A")):
+        ratios = [(account, "DB", 1.0) for account in cached]
+        inputs = inputs_of(account_config=configured, ratio_cache=ratios)
+        ratio_exchange.export_ratio_files(inputs.ratio_cache, inputs.account_config, folder)
+    assert rows_of(ratio_exchange.read_exported_ratios(folder)) == [("A", "E_R_DB", 1.0)]
+    assert json.loads((tmp_path / "account=B" / "ratios.json").read_text()) == {}
+
+
+def test_an_export_without_its_closing_brace_is_not_read_back(folder):
+    # The cut-off file is made up for the test.
+    (folder / "account=A" / "ratios.json").write_text('{\n"E_R_DB":1.0\n')
+    with pytest.raises(ValueError, match="account A"):
+        ratio_exchange.read_exported_ratios(folder)

@@ -11,7 +11,7 @@ from meterbook.streaming import metering, spend, storage
 from meterbook.streaming.job import read_feed
 from meterbook.streaming.replay import replay
 from tests.compare import assert_matches_sql, rows_of
-from tests.tables import day, metered, stored, write_table
+from tests.tables import day, files_under, metered, stored, write_table
 
 
 @pytest.fixture
@@ -65,20 +65,57 @@ def test_any_arrival_order_and_a_repeated_batch_give_the_same_result(
     assert_matches_sql(job.result(), awkward_dir, definition)
 
 
-@pytest.mark.parametrize(("second", "read_in_place"), [("b", [2, 2, 3]), ("b {1,2}", [0, 0, 0])])
-def test_plainly_named_files_are_replayed_where_they_lie(folder, tmp_path, second, read_in_place):
-    for number, name in enumerate(["a", second, *"cdefg"]):
-        path = tmp_path / "history" / f"{name}.parquet"
-        row = stored("DB", "2024-01-02", 2**number, loaded=f"2024-01-1{number}")
-        write_table(path, "storage_usage", [row])
+@pytest.mark.parametrize("runs", [1, 3])
+@pytest.mark.parametrize("files", [1, 7])
+def test_a_replay_takes_the_same_path_for_one_file_and_for_many(folder, tmp_path, files, runs):
+    rows = [stored("DB", "2024-01-02", 2**n, loaded=f"2024-01-1{n}") for n in range(7)]
+    for number in range(files):
+        path = tmp_path / "history" / f"{number}.parquet"
+        write_table(path, "storage_usage", rows[number::files])
         # Each file is a month older than the one before it.
         os.utime(path, (0, path.stat().st_mtime - number * 30 * 86400))
     job = partial(storage.LatestStorage, folder / "job")
-    result = replay({"storage_usage": folder / "history"}, job)
+    result = replay({"storage_usage": folder / "history"}, job, runs)
 
     assert rows_of(result) == [("A", "DB", day("2024-01-02"), 7, 127)]
     batches = sorted(tmp_path.glob("job/checkpoints/*/sources/0/[0-9]"))
-    assert [log.read_text().count(f"{tmp_path}/history/") for log in batches] == read_in_place
+    read_in_place = [log.read_text().count(f"{tmp_path}/history/") for log in batches]
+    assert read_in_place == ([files] if runs == 1 else [0] * runs)
+
+
+@pytest.mark.parametrize(
+    "job_type",
+    [storage.LatestStorage, spend.MonthToDateCost, spend.BudgetAlerts, metering.MeteringDedup],
+)
+def test_a_batch_is_read_once(deliver, folder, tmp_path, job_type):
+    rows = {
+        "storage_usage": [stored("A_X", "2024-01-02", 1)] * 5,
+        "warehouse_metering": [metered("A_SPM_X", "2024-01-02", 1)] * 5,
+    }
+    job = deliver(job_type, **rows)
+    for feed in job.feeds:
+        write_table(tmp_path / "inbox" / feed / "more.parquet", feed, rows[feed])
+    streams = (read_feed(folder / "inbox" / feed, feed) for feed in job.feeds)
+    (query,) = job.start(*streams, availableNow=True)
+    query.awaitTermination()
+    assert query.lastProgress["numInputRows"] == 5 * len(job.feeds)
+
+
+@pytest.mark.parametrize("job_type", [storage.LatestStorage, spend.MonthToDateCost])
+def test_a_one_row_batch_rewrites_one_state_file(deliver, tmp_path, job_type):
+    job = deliver(job_type, storage_usage=[stored(f"DB{n}", "2024-01-02", 1) for n in range(200)])
+    before, on_disk = set(job.result().inputFiles()), files_under(tmp_path / "job")
+    job = deliver(job_type, storage_usage=[stored("DB7", "2024-01-03", 1)])
+    assert len(before) == 16 and len(before - set(job.result().inputFiles())) == 1
+    assert len(files_under(tmp_path / "job") - on_disk) == 1
+    assert job.result().count() == 200
+
+
+def test_a_restart_with_other_buckets_keeps_those_of_the_table(deliver):
+    rows = [stored(f"DB{n}", "2024-01-02", 1) for n in range(20)]
+    deliver(partial(storage.LatestStorage, buckets=3), storage_usage=rows)
+    job = deliver(partial(storage.LatestStorage, buckets=5), storage_usage=rows[:1])
+    assert rows_of(job.result().groupBy("row_total").count()) == [(1, 19), (2, 1)]
 
 
 def test_rows_over_three_days_late_go_to_the_side_table(deliver):

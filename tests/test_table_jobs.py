@@ -1,5 +1,6 @@
 """Jobs that keep tables: reruns add nothing, and unchanged partitions are left alone."""
 
+import json
 from decimal import Decimal
 
 import pytest
@@ -10,9 +11,10 @@ from meterbook.jobs import ingest, ratio_exchange
 from meterbook.jobs.account_load import record_load_status, with_account_folders
 from meterbook.jobs.cost_history import backfill_costs
 from meterbook.jobs.daily_credits import DailyCreditsTable
-from meterbook.plans import MONTHLY_RUN
+from meterbook.jobs.rebilling import BilledUsage
+from meterbook.plans import MONTHLY_RUN, feeds
 from tests.compare import rows_of
-from tests.tables import GIB, at, day, files_under, metered, stored, write_table
+from tests.tables import GIB, at, day, files_under, metered, stored, write_table, write_tables
 
 
 def export(*lines, feed="storage", first_id=0, exported="2024-02-13"):
@@ -85,7 +87,7 @@ def test_daily_credits_count_nothing_twice_across_repeats_and_failures(inputs_of
     for _ in range(2):
         DailyCreditsTable(folder).merge(metering)
 
-    totals = DailyCreditsTable(folder).read()
+    totals = DailyCreditsTable(folder).read(since_run=4)
     assert rows_of(totals.drop("account", "warehouse_name")) == [
         (day("2023-12-04"), 1, 1, "kept"),
         (day("2024-01-10"), 2, 2, "updated"),
@@ -94,6 +96,73 @@ def test_daily_credits_count_nothing_twice_across_repeats_and_failures(inputs_of
     assert ["2023-12-04" in path for path in totals.inputFiles() if "/v1-" in path] == [True]
 
 
+def test_a_second_run_without_arrivals_keeps_every_row(spark, tmp_path):
+    tables = write_tables(tmp_path, warehouse_metering=[metered("W", "2024-01-10", 2)])
+    merged = feeds.daily_credits_incremental_merge(spark, tables)
+    assert rows_of(merged) == [("A", "W", day("2024-01-10"), 1, 2, "kept")]
+
+
+def test_a_merge_scans_new_files_once_and_opens_no_other(spark, folder, tmp_path):
+    def merge(name, credits):
+        rows = [metered("W", "2024-01-10", amount) for amount in credits]
+        write_table(tmp_path / "warehouse_metering.parquet" / name, "warehouse_metering", rows)
+        seen = spark.sparkContext.accumulator(0)
+        counted = F.udf(lambda amount: seen.add(1) or amount, "decimal(38,9)")
+        metering = Inputs.from_folder(spark, folder.path).warehouse_metering
+        table = DailyCreditsTable(folder / "credits")
+        table.merge(metering.withColumn("credits_used", counted("credits_used")))
+        return seen.value, table.read().first().credits
+
+    assert merge("first.parquet", [1, 2]) == (2, 3)
+    # Made-up damage of the same size, which only opening the file would reveal.
+    first = tmp_path / "warehouse_metering.parquet" / "first.parquet"
+    first.write_bytes(b"?" * first.stat().st_size)
+    assert merge("second.parquet", [4]) == (1, 7)
+    with pytest.raises(ValueError, match="has changed"):
+        merge("second.parquet", [4, 8, 16])
+
+
+def test_an_amount_that_cannot_be_parsed_is_not_an_absent_one(inputs_of, folder):
+    # The lines are made up for the test.
+    start = '{"start_time":"2024-02-11 00:00:00","warehouse_name":"W"'
+    ends = ["}", ',"credits_used":null}', ',"credits_used":{"a":1,"a":2}}', ',"credits_used":[]}']
+    lines = inputs_of(export_lines=export(*(start + end for end in ends), feed="metering"))
+    result = ingest.ingest_metering(lines.export_lines, folder / "loaded", folder / "bad")
+    reasons = [None, None, "bad_credits", "bad_credits"]
+    assert rows_of(result.select("line_id", "reason")) == list(enumerate(reasons))
+
+
+def test_rebilling_ignores_delivery_order_and_leaves_other_months(inputs_of, folder, tmp_path):
+    interval = {"start_time": "2024-02-11 00:00:00", "warehouse_name": "INT_X", "credits_used": "5"}
+    newer = export(f"2024-02-06,X,{29_000 * GIB},0", f"2024-01-06,X,{31 * GIB},0", "bad")
+    older = export("2024-02-06,X,0,0", first_id=10, exported="2024-02-12")
+    older += export(*[json.dumps(interval)] * 2, feed="metering", first_id=20)
+    inputs = inputs_of(storage_usage=[stored("X", "2024-01-06", 31), stored("X", "2024-02-06", 1)])
+    for name, deliveries in {"in_order": [older, newer], "late": [newer, older, newer]}.items():
+        usage = BilledUsage(folder / name)
+        usage.start_from(inputs.storage_usage, inputs.warehouse_metering)
+        january = files_under(tmp_path / name / "bills" / "month_start=2024-01-01")
+        for lines in deliveries:
+            usage.load(inputs_of(export_lines=lines).export_lines)
+        bills = rows_of(usage.bills.read().select("avg_storage_gib", "int_credits", "cost"))
+        assert bills == [(1, 0, Decimal("0.02")), (1000, 10, Decimal("58.20"))]
+        assert files_under(tmp_path / name / "bills" / "month_start=2024-01-01") == january
+        assert rows_of(usage.storage_lines.rejects.read().select("raw_line")) == [("bad",)]
+
+
+def test_a_month_that_now_has_no_bills_is_withdrawn(inputs_of, folder, tmp_path):
+    def months(days, **chosen):
+        inputs = inputs_of(storage_usage=[stored("DB", on, 1) for on in days])
+        usage = inputs.storage_usage, inputs.warehouse_metering
+        costs = backfill_costs(*usage, folder, day("2024-02-20"), **chosen)
+        return [str(row[0]) for row in rows_of(costs)]
+
+    assert len(months(["2023-11-15", "2023-12-15", "2024-01-15"])) == 3
+    december = {"first_month": day("2023-12-09"), "last_month": day("2023-12-09")}
+    assert months([], **december) == ["2023-11-01", "2024-01-01"]
+    assert len(files_under(tmp_path / "_withdrawn")) == 1
+
+
 def test_pricing_one_month_again_replaces_only_that_month(inputs_of, folder):
     def history(gib, **months):
         days = ["2023-11-15", "2023-12-15", "2024-01-15", "2024-02-01"]
