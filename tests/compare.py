@@ -25,6 +25,10 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return sorted(map(tuple, frame.collect()), key=_sort_key)
 
 
+def plan_of(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> None:
     """Names, types and rows must agree. Doubles may differ in their last digits only."""
     with connect(data_dir) as database:

@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import SparkSession
 
 from meterbook import Inputs, build_session
+from meterbook.sinks import scratch
 from meterbook.sinks.files import Location
 from tests.awkward import awkward_tables
+from tests.compare import plan_of
 from tests.tables import write_tables
 
 
@@ -81,3 +83,20 @@ def inputs_of(
 @pytest.fixture
 def folder(spark: SparkSession, tmp_path: Path) -> Location:
     return Location(spark, str(tmp_path))
+
+
+@pytest.fixture
+def plans_of(spark, monkeypatch):
+    """Every plan of a query: those of the tables that it stores on the way, and its last."""
+    plans, store = [], scratch._stored
+
+    def recording(rows, folder):
+        plans.append(plan_of(rows))
+        return store(rows, folder)
+
+    def run(query, data_dir):
+        last = plan_of(query(spark, data_dir))
+        return [*plans, last]
+
+    monkeypatch.setattr(scratch, "_stored", recording)
+    return run

@@ -8,8 +8,7 @@ from meterbook import Inputs
 from meterbook.functions.periods import metering_day
 from meterbook.plans import audits, billing, compute, feeds, forecasts, sizing, storage, streams
 from meterbook.plans.catalog import all_queries, sql_definition
-from meterbook.sinks import scratch
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, plan_of
 from tests.tables import day, write_table
 
 ANALYTICS = {
@@ -19,10 +18,6 @@ ANALYTICS = {
 }
 
 
-def plan_of(frame):
-    return frame._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.fixture
 def as_if_huge(configure):
     """Plan as for tables that are all too large to broadcast."""
@@ -30,23 +25,6 @@ def as_if_huge(configure):
     configure("spark.sql.maxMetadataStringLength", 1000)
 
 
-@pytest.fixture
-def plans_of(spark, monkeypatch):
-    """Every plan of a query: those of the tables that it stores on the way, and its last."""
-    plans, store = [], scratch._stored
-
-    def recording(rows, folder):
-        plans.append(plan_of(rows))
-        return store(rows, folder)
-
-    def run(query, data_dir):
-        last = plan_of(query(spark, data_dir))
-        return [*plans, last]
-
-    monkeypatch.setattr(scratch, "_stored", recording)
-    return run
-
-
 def stage_above(plan, position):
     """The operators that the one at ``position`` feeds, up to the next exchange."""
     lines = plan[: plan.index("\n", position)].splitlines()
