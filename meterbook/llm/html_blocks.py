@@ -35,17 +35,25 @@ _FURNITURE_WORDS = set(
 _ARTICLE_WORDS = {"article", "entry", "post", "story"}
 _MAIN_WORDS = {"content", "main"}
 
-# A class such as "has-sidebar" describes the layout, not the element.
-_LAYOUT_CLASS = re.compile(r"(?<!\S)(?:has|no|with|without)[-_]\S*")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 
 @dataclass(eq=False)
 class Element:
-    """An open element. ``path`` holds its own and its ancestors' tags and name words."""
+    """An element that shapes the page.
+
+    Attributes:
+        words: The words of its class, id and role.
+        chars: The characters of text outside links in it, those of inner elements included.
+        titled: Whether there is a top-level heading in it.
+        path: Its own and its ancestors' tags and words.
+    """
 
     tag: str
     parent: Element | None = None
+    words: frozenset[str] = frozenset()
+    chars: int = 0
+    titled: bool = False
     path: frozenset[str] = frozenset()
     zone: int = UNMARKED
     open_block: Block | None = None
@@ -53,7 +61,7 @@ class Element:
 
 @dataclass(eq=False)
 class Block:
-    """A run of text that no block element interrupts."""
+    """A run of text that no block element or line break interrupts."""
 
     element: Element
     pieces: list[str] = field(default_factory=list)
@@ -68,6 +76,14 @@ def blocks_of(html: str) -> list[Block]:
     reader.close()
     for block in reader.blocks:
         block.text = " ".join("".join(block.pieces).split())
+        block.link_chars = min(block.link_chars, len(block.text))
+        block.element.chars += len(block.text) - block.link_chars
+    root, *elements = reader.elements
+    for element in reversed(elements):
+        element.parent.chars += element.chars
+        element.parent.titled |= element.titled
+    for element in elements:
+        _place(element, root.chars)
     return reader.blocks
 
 
@@ -77,7 +93,8 @@ class _Reader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.blocks: list[Block] = []
-        self._top = Element("")
+        self.elements = [Element("")]
+        self._top = self.elements[0]
         self._open: Counter[str] = Counter()
         self._unshown: str | None = None
         self._in_link = False
@@ -90,15 +107,14 @@ class _Reader(HTMLParser):
         if tag in _BLOCKS:
             while self._open["p"] or self._top.tag in _CLOSES.get(tag, ()):
                 self._close_top()
+        if tag in _BLOCKS or tag == "br":
             self._top.open_block = None
-        if tag == "br":
-            self.handle_data(" ")
         if tag in _VOID or tag in ("html", "head", "body"):
             return
-        words = _name_words(attrs)
-        zone = _zone(self._top, tag, words)
-        if tag in _BLOCKS or zone == FURNITURE != self._top.zone or self._open[tag]:
-            self._top = Element(tag, self._top, self._top.path | words | {f"<{tag}"}, zone)
+        element = Element(tag, self._top, _name_words(attrs), titled=tag == "h1")
+        if tag in _BLOCKS or _named_furniture(element) or self._open[tag]:
+            self.elements.append(element)
+            self._top = element
             self._open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -126,25 +142,39 @@ class _Reader(HTMLParser):
         self._top = self._top.parent
 
 
-def _name_words(attrs: list[tuple[str, str | None]]) -> set[str]:
-    words = set()
+def _name_words(attrs: list[tuple[str, str | None]]) -> frozenset[str]:
+    words = []
     for name, value in attrs:
         if name in ("class", "id", "role", "itemprop") and value:
-            words.update(map(str.lower, _NAME_WORD.findall(_LAYOUT_CLASS.sub("", value))))
+            words += _NAME_WORD.findall(value)
         elif name == "hidden" or (name == "style" and re.search(r"display:\s*none", value or "")):
-            words.add("[hidden]")
-    return words
+            words.append("[hidden]")
+    return frozenset(map(str.lower, words))
+
+
+def _named_furniture(element: Element) -> bool:
+    named = "[hidden]" in element.words or not _FURNITURE_WORDS.isdisjoint(element.words)
+    return named or element.tag in _FURNITURE_TAGS
+
 
+def _place(element: Element, page_chars: int) -> None:
+    """Set an element's path and zone from its parent's. Furniture stays so all the way down.
 
-def _zone(parent: Element, tag: str, words: set[str]) -> int:
-    """Furniture stays furniture all the way down, unless the page's main element lies in it."""
-    if tag == "main":
-        return max(MAIN, parent.zone)
+    What holds the heading and most of the text is no furniture, whatever it is called: classes
+    such as "with-sidebar" describe a layout, and some sites wrap every page in a form.
+    """
+    parent, tag, words = element.parent, element.tag, element.words
+    furniture = _named_furniture(element)
+    if furniture and element.titled and 2 * element.chars > page_chars:
+        furniture, words = False, words - _FURNITURE_WORDS
+        tag = "div" if tag in _FURNITURE_TAGS else tag
+    names = words | {f"<{tag}"}
+    element.path = parent.path if names <= parent.path else parent.path | names
     if tag == "h1" and parent.tag == "header" and parent.parent.zone == ARTICLE:
-        return ARTICLE
-    named = tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS or "[hidden]" in words
-    if named or parent.zone == FURNITURE:
-        return FURNITURE
-    if tag == "article" or words & _ARTICLE_WORDS:
-        return ARTICLE
-    return max(MAIN, parent.zone) if words & _MAIN_WORDS else parent.zone
+        element.zone = ARTICLE
+    elif tag != "main" and (furniture or parent.zone == FURNITURE):
+        element.zone = FURNITURE
+    elif tag == "article" or words & _ARTICLE_WORDS:
+        element.zone = ARTICLE
+    else:
+        element.zone = max(MAIN if tag == "main" or words & _MAIN_WORDS else UNMARKED, parent.zone)

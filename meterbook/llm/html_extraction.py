@@ -4,16 +4,15 @@ Each block is a vector of its hashed tag path, its hashed words and a few measur
 LSTM reads a page's blocks in order and labels every one in the light of all the others (after
 Leonhardt et al., 2020). Nothing is shuffled.
 
-No hand labels are needed. Training pages are labelled by their own semantic markup, which is then
-often hidden from the network, so that it also learns to read pages that have none.
+No hand labels are needed. A sample of the input is labelled as far as its own markup is clear, and
+made-up layouts of the same words teach the network to read pages whose markup says nothing.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from html import escape
 from itertools import chain, compress
 from random import Random
 from zlib import crc32
@@ -25,20 +24,15 @@ from pyspark.sql import functions as F
 
 from meterbook.llm.batches import Words, edges_of, utf8_of, with_computed
 from meterbook.llm.columns import text_of
-from meterbook.llm.html_blocks import ARTICLE, FURNITURE, MAIN, UNMARKED, ZONES, Block, blocks_of
+from meterbook.llm.html_blocks import FURNITURE, UNMARKED, ZONES, Block, Element, blocks_of
 from meterbook.llm.lstm import BiLstm
 from meterbook.llm.page_layouts import LayoutMaker
 from meterbook.llm.training import Adam, bounded_sample
 
 Page = Sequence[Block]
 
-_PATH_SLOTS, _WORD_SLOTS, _MEASURES = 192, 64, 7
-
-# The tags that stay in a path whose markup is hidden, since they say nothing of a block's purpose.
-_NEUTRAL = {f"<{tag}" for tag in "blockquote h1 h2 h3 h4 li ol p pre table td tr ul".split()}
-
-# The zones whose markup is hidden in each copy of a training page.
-_DISGUISES = ((), (MAIN, ARTICLE), tuple(ZONES))
+_PATH_SLOTS, _WORD_SLOTS, _MEASURES = 192, 64, 11
+_INPUTS = len(ZONES) + _PATH_SLOTS + _WORD_SLOTS + _MEASURES
 
 
 @dataclass(frozen=True)
@@ -56,28 +50,30 @@ class LabellerTraining:
 
     sample_pages: int = 150
     max_page_chars: int = 200_000
-    made_up_pages: int = 450
+    made_up_pages: int = 1200
     hidden: int = 24
-    steps: int = 300
+    steps: int = 400
     batch_pages: int = 24
     seed: int = 0
 
 
 def train_labeller(pages: DataFrame, training: LabellerTraining = LabellerTraining()) -> BiLstm:
     """Fit a labeller on a sample of the ``html`` column; without pages, on layouts alone."""
-    sample = bounded_sample(pages.select("page_id", "html"), training.sample_pages)
-    sample = sample.where(F.length("html") <= training.max_page_chars)
-    real = [blocks_of(html) for html in sorted({row.html for row in sample.collect()})]
-    words = [escape(word) for block in chain(*real) for word in block.text.split()[:20]]
-    layouts = LayoutMaker(words, Random(training.seed))
-    made_up = [blocks_of(layouts.page()) for _ in range(training.made_up_pages)]
-    marked = [(page, labels) for page in real + made_up if any(labels := markup_labels(page))]
 
-    examples = [page for page, _ in marked]
-    rows = np.vstack([block_vectors(examples, hidden) for hidden in _DISGUISES])
-    labels = np.concatenate([labels for _, labels in marked] * len(_DISGUISES)).astype(np.float32)
-    edges = edges_of([len(page) for page in examples] * len(_DISGUISES))
-    return _fit(rows, edges, labels, training)
+    def fit(sample: pa.Array) -> list[list[np.ndarray]]:
+        return [[array.ravel()] for array in _fit(sample[0].as_py(), training).parameters]
+
+    sample = (
+        bounded_sample(pages.select("page_id", "html"), training.sample_pages)
+        .where(F.length("html") <= training.max_page_chars)
+        .agg(F.sort_array(F.collect_set("html")).alias("sample"))
+    )
+    weights = "from_input array<float>, from_state array<float>, to_output array<float>"
+    fitted = with_computed(sample, [F.col("sample")], fit, weights).drop("sample").first()
+    network = BiLstm(_INPUTS, training.hidden, np.random.default_rng(training.seed))
+    for array, values in zip(network.parameters, fitted):
+        array.flat = values
+    return network
 
 
 def with_main_text(pages: DataFrame, labeller: BiLstm) -> DataFrame:
@@ -96,27 +92,28 @@ def with_main_text(pages: DataFrame, labeller: BiLstm) -> DataFrame:
     return with_computed(pages, [text_of("html")], extract, "text string")
 
 
-def markup_labels(page: Page) -> list[bool]:
-    """Content is the narrowest marked zone with a good part of the text; there may be none."""
-    chars = Counter()
-    for block in page:
-        chars[block.element.zone] += len(block.text)
-    for least in (ARTICLE, MAIN):
-        if 3 * sum(chars[zone] for zone in ZONES[least:]) > chars.total() - chars[FURNITURE]:
-            return [block.element.zone >= least for block in page]
-    return [False] * len(page)
+def markup_labels(page: Page) -> np.ndarray:
+    """1 for content, 0 for the rest, and NaN where the markup leaves room for doubt.
+
+    Furniture is never content. If the fullest container is marked as the article or the main part,
+    what lies in it is content, and what lies in no marked zone at all is not.
+    """
+    zones = np.array([block.element.zone for block in page])
+    labels = np.where(zones == FURNITURE, 0, np.nan)
+    for box, _ in _containers(page)[1].most_common(1):
+        if box.zone > UNMARKED:
+            labels[zones == UNMARKED] = 0
+            labels[(zones != FURNITURE) & _inside(page, [box])] = 1
+    return labels
 
 
-def block_vectors(pages: Sequence[Page], hidden_zones: Sequence[int] = ()) -> np.ndarray:
-    """One row per block. Blocks in ``hidden_zones`` appear to lie in plain, nameless boxes."""
+def block_vectors(pages: Sequence[Page]) -> np.ndarray:
+    """One row per block: its zone, its hashed path, its hashed words and its measures."""
     blocks = list(chain(*pages))
     paths, slots = np.zeros((len(blocks), len(ZONES) + _PATH_SLOTS), np.float32), {}
     for row, element in enumerate(block.element for block in blocks):
         zone, tag, path = place = element.zone, element.tag, element.path
         if place not in slots:
-            if zone in hidden_zones:
-                zone, path = UNMARKED, path & _NEUTRAL | {"<div"}
-                tag = tag if f"<{tag}" in path else "div"
             hashed = (crc32(name.encode()) % _PATH_SLOTS for name in (f"{tag}>", *path))
             slots[place] = np.array([zone, *(len(ZONES) + slot for slot in hashed)])
         paths[row, slots[place]] = 1
@@ -135,33 +132,67 @@ def _word_vectors(blocks: Sequence[Block]) -> np.ndarray:
     return (counts / (counts.sum(axis=1, keepdims=True) + 4)).astype(np.float32)
 
 
+def _containers(page: Page) -> tuple[list[Element], Counter[Element]]:
+    """The element that holds each block with its like, and the running text that each has."""
+    boxes, chars = [], Counter()
+    for block in page:
+        element, running = block.element, len(block.text) - block.link_chars
+        is_leaf = element.parent and (element.tag == "p" or element.chars <= running)
+        boxes.append(element.parent if is_leaf else element)
+        if element.zone != FURNITURE:
+            chars[boxes[-1]] += running
+    return boxes, chars
+
+
+def _inside(page: Page, boxes: Iterable[Element]) -> list[bool]:
+    """Whether each block lies in one of the ``boxes``, at any depth."""
+    known = {None: False, **dict.fromkeys(boxes, True)}
+    for block in page:
+        trail, element = [], block.element
+        while element not in known:
+            trail.append(element)
+            element = element.parent
+        known.update(dict.fromkeys(trail, known[element]))
+    return [known[block.element] for block in page]
+
+
 def _measures(page: Page) -> list[tuple[float, ...]]:
-    """A constant; a block's length, links and ending; and what its container holds."""
-    boxes = [b.element.parent if f"<{b.element.tag}" in _NEUTRAL else b.element for b in page]
+    """A constant; a block's length, links and ending; and how it lies to the bulk of the text."""
+    boxes, chars = _containers(page)
+    fullest, most = max(chars.items(), key=lambda entry: entry[1], default=(Element(""), 0))
     titled = {box for box, block in zip(boxes, page) if block.element.tag == "h1"}
-    chars = Counter()
-    for box, block in zip(boxes, page):
-        chars[box] += len(block.text)
-    fullest = max(chars.values(), default=1)
+    kinds = [(box, block.element.tag) for box, block in zip(boxes, page)]
+    alike = Counter(kinds)
+    places = zip(boxes, [None, *boxes], kinds, _inside(page, [fullest]), _inside(page, titled))
     return [
         (
             1.0,
             min(len(block.text).bit_length(), 12) / 4 - 1.5,
-            min(block.link_chars / len(block.text), 1),
+            2 * block.link_chars / len(block.text),
             block.text[-1] in ".!?。",
-            chars[box] / fullest,
+            "©" in block.text,
+            chars[box] / max(most, 1),
             box in titled,
             box is before,
+            alike[kind] > 1,
+            in_fullest,
+            under_title,
         )
-        for block, box, before in zip(page, boxes, [None, *boxes])
+        for block, (box, before, kind, in_fullest, under_title) in zip(page, places)
     ]
 
 
-def _fit(
-    rows: np.ndarray, edges: np.ndarray, labels: np.ndarray, training: LabellerTraining
-) -> BiLstm:
+def _fit(sample: Sequence[str], training: LabellerTraining) -> BiLstm:
+    real = [blocks_of(html) for html in sample]
+    words = [word for block in chain(*real) for word in block.text.split()[:20]]
+    layouts = LayoutMaker(words, Random(training.seed))
+    made_up = [layouts.page() for _ in range(training.made_up_pages)]
+    examples, labels = zip(*((page, markup_labels(page)) for page in real), *made_up)
+    rows, edges = block_vectors(examples), edges_of([len(page) for page in examples])
+    labels = np.concatenate(labels, dtype=np.float32)
+
     rng = np.random.default_rng(training.seed)
-    network = BiLstm(rows.shape[1], training.hidden, rng)
+    network = BiLstm(_INPUTS, training.hidden, rng)
     optimiser = Adam(network.parameters)
     for step in range(training.steps):
         pages = rng.integers(len(edges) - 1, size=training.batch_pages)

@@ -33,10 +33,10 @@ class BiLstm:
         return np.hstack([*states, rows]) @ self.to_output
 
     def gradients(self, rows: np.ndarray, edges: np.ndarray, labels: np.ndarray) -> list:
-        """The slopes of the mean cross-entropy at the ``parameters``."""
+        """The slopes of the cross-entropy at the ``parameters``. A NaN label adds nothing."""
         passes = [self._read(rows, edges, direction) for direction in (0, 1)]
         seen = np.hstack([*(one.states for one in passes), rows])
-        error = (sigmoid(seen @ self.to_output) - labels) / len(rows)
+        error = np.nan_to_num(sigmoid(seen @ self.to_output) - labels) / len(rows)
         outputs = self.to_output[: -rows.shape[1]].reshape(2, -1)
         at_gates = [
             one.back_through_time(np.outer(error, output), recurrent)

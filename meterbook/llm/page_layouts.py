@@ -3,90 +3,133 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from html import escape
 from random import Random
 from string import ascii_lowercase
 
+from meterbook.llm.html_blocks import Block, blocks_of
+
+# Starts every block of content until the labels are read. No word has this character.
+_CONTENT = "\U0010fffd"
+
 
 class LayoutMaker:
-    """Puts the given words into random articles, menus, notices, sidebars and comments."""
+    """Puts the given words into random articles, menus, notices, sidebars and comments.
+
+    On some pages every part has its customary tag or class, on some none has, and others mix both.
+    """
 
     def __init__(self, words: Sequence[str], rng: Random) -> None:
-        self._words, self._rng = words or ["text"], rng
+        self._words = [escape(word) for word in words if _CONTENT not in word] or ["text"]
+        self._rng = rng
+        self._plainness = 0.0
 
-    def page(self) -> str:
+    def page(self) -> tuple[list[Block], list[bool]]:
+        """The blocks of a new page, and which of them are content."""
         rng = self._rng
-        crowding = rng.choice([0, 0.4, 0.7, 0.7, 1])
+        crowding, self._plainness = rng.choice([0, 0.4, 0.7, 0.7, 1]), rng.choice([0, 0.4, 0.7, 1])
 
         def some(*makers) -> str:
             return "".join(make() for make in makers if rng.random() < crowding)
 
-        middle = some(self._notice) + self._article() + some(self._comments, self._sidebar)
-        if rng.random() < 0.5:
-            middle = self._box(rng.choice(["main", "div"]), "", middle)
+        after = rng.sample([self._comments, self._sidebar, self._teasers], 2)
+        middle = some(rng.choice([self._notice, self._menu, str])) + self._article() + some(*after)
+        if rng.random() < 0.6:
+            tag, name = rng.choice([("main", ""), ("div", "content"), ("div", "")])
+            middle = self._box(tag, name, middle)
         top = some(self._notice, self._header, self._menu, rng.choice([self._sidebar, str]))
-        return top + middle + some(self._notice, self._footer)
+        html = top + middle + some(rng.choice([self._comments, str]), self._footer)
+        content = [block.text.startswith(_CONTENT) for block in blocks_of(html)]
+        return blocks_of(html.replace(_CONTENT, "")), content
 
     def _article(self) -> str:
         rng = self._rng
+        form = rng.choices(["<p>{}</p>", "<div>{}</div>", "{}<br>"], [6, 1, 1])[0]
+
+        def paragraph() -> str:
+            return form.format(_CONTENT + self._sentences(200))
+
+        def items(tag: str, item: str, most_words: int) -> str:
+            cells = (self._leaf(item, most_words, _CONTENT) for _ in range(rng.randint(2, 5)))
+            return f"<{tag}>{''.join(cells)}</{tag}>"
+
         kinds = [
-            (30, lambda: self._paragraphs(1)),
-            (2, lambda: self._leaf(rng.choice(["h2", "h3", "h4"]), 8)),
-            (2, lambda: self._leaf(rng.choice(["blockquote", "pre", "div", "figcaption"]), 80)),
-            (1, lambda: self._list(rng.choice(["ul", "ol"]), "li", 25)),
-            (1, lambda: f"<table>{self._list('tr', 'td', 6)}</table>"),
-            (1, lambda: self._box(rng.choice(["section", "div"]), "", self._paragraphs(3))),
-            (2, lambda: self._box("div", rng.choice(["ad", "share", "promo"]), self._text(60))),
-            (0.5, self._sidebar),
+            (30, paragraph),
+            (2, lambda: self._leaf(rng.choice(["h2", "h3", "h4"]), 8, _CONTENT)),
+            (2, lambda: self._leaf(rng.choice(["blockquote", "pre", "figcaption"]), 80, _CONTENT)),
+            (1, lambda: items(rng.choice(["ul", "ol"]), "li", 25)),
+            (1, lambda: f"<table>{items('tr', 'td', 6)}</table>"),
+            (1, lambda: self._box("section", "", paragraph() + paragraph())),
+            (2, lambda: f"<div class={rng.choice(['ad', 'share'])}>{self._text(60)}</div>"),
+            (0.5, lambda: f"<aside>{self._leaf('p', 60)}</aside>"),
         ]
         weights, makers = zip(*kinds)
-        parts = [make() for make in rng.choices(makers, weights, k=round(30 ** rng.random()))]
-        title = self._leaf("h1", 12) * (rng.random() < 0.8)
-        comments = self._comments() * (rng.random() < 0.15)
-        tag, name = rng.choice([("article", ""), ("div", "post"), ("main", ""), ("td", "content")])
-        return self._box(tag, name, title + "".join(parts) + comments)
+        parts = [make() for make in rng.choices(makers, weights, k=int(30 ** rng.random()) - 1)]
+        title = self._leaf("h1", 12, _CONTENT) * (rng.random() < 0.8)
+        inner = "".join([title, paragraph(), *parts, self._comments() * (rng.random() < 0.1)])
+        if rng.random() < 0.15:
+            return inner
+        boxes = [("article", ""), ("article", ""), ("div", "post"), ("main", ""), ("td", "")]
+        return self._box(*rng.choice(boxes), inner)
 
     def _menu(self) -> str:
-        items = (f"<li><a>{self._text(4)}</a>" for _ in range(self._rng.randint(1, 8)))
-        tag, name = self._rng.choice([("nav", ""), ("div", "menu"), ("div", "related")])
-        return self._box(tag, name, f"<ul>{''.join(items)}</ul>")
+        rng = self._rng
+        form, most = rng.choice(["<li>{}", "<li>{}", "{} | ", "{}<br>"]), rng.choice([2, 8])
+        links = "".join(form.format(f"<a>{self._text(most)}</a>") for _ in range(rng.randint(1, 7)))
+        inner = f"<ul>{links}</ul>" if "<li>" in form else links
+        return self._box(*rng.choice([("nav", ""), ("div", "menu"), ("td", "")]), inner)
 
     def _notice(self) -> str:
-        tag, name = self._rng.choice([("div", "cookie"), ("div", "ad"), ("form", ""), ("div", "")])
-        return self._box(tag, name, self._rng.choice([self._text(30), self._leaf("p", 30)]))
+        rng = self._rng
+        tag, name = rng.choice([("div", "cookie"), ("div", "ad"), ("form", ""), ("div", "")])
+        return self._box(tag, name, rng.choice(["{}", "<p>{}</p>"]).format(self._sentences(20)))
 
     def _header(self) -> str:
         return self._box("header", "", self._leaf(self._rng.choice(["h1", "div", "p"]), 8))
 
     def _footer(self) -> str:
-        return self._box("footer", "", self._rng.choice([self._menu(), ""]) + self._leaf("p", 30))
+        rng = self._rng
+        line = rng.choice(["{}", "<p>{}</p>"]).format(rng.choice(["© ", ""]) + self._sentences(20))
+        inner = rng.choice([self._menu, str])() + line
+        return self._box(*rng.choice([("footer", ""), ("div", "footer"), ("td", "")]), inner)
 
     def _sidebar(self) -> str:
-        inner = self._leaf("h3", 4) + self._rng.choice([self._menu(), self._paragraphs(1)])
+        inner = self._leaf("h3", 4) + self._rng.choice([self._menu(), self._leaf("p", 50)])
         return self._box(*self._rng.choice([("aside", ""), ("div", "sidebar")]), inner)
 
-    def _comments(self) -> str:
-        tag, signed = self._rng.choice(["div", "article", "li"]), self._rng.random() < 0.6
-        posts = (
-            self._box(tag, "", self._leaf("div", 3) * signed + self._paragraphs(1))
-            for _ in range(self._rng.randint(1, 5))
+    def _teasers(self) -> str:
+        teasers = (
+            self._box("article", "", f"<h3><a>{self._text(9)}</a></h3>{self._leaf('p', 30)}")
+            for _ in range(self._rng.randint(1, 4))
         )
-        return self._box("section", "comments", self._leaf("h3", 3) + "".join(posts))
+        inner = self._leaf("h2", 3) + "".join(teasers)
+        return self._box("div", self._rng.choice(["related", ""]), inner)
 
-    def _paragraphs(self, most: int) -> str:
+    def _comments(self) -> str:
         rng = self._rng
-        links = (f" <a>{self._text(4)}</a>" * (rng.random() < 0.2) for _ in range(most))
-        return "".join(f"<p>{self._text(15)}{link} {self._text(200)}.</p>" for link in links)
-
-    def _list(self, tag: str, item: str, most_words: int) -> str:
-        items = (self._leaf(item, most_words) for _ in range(self._rng.randint(2, 5)))
-        return self._box(tag, "", "".join(items))
-
-    def _leaf(self, tag: str, most_words: int) -> str:
-        return f"<{tag}>{self._text(most_words)}</{tag}>"
+        tag = rng.choice(["div", "article", "li"])
+        form = rng.choice(["<div>{}</div>", "{}", ""]) + "<p>{body}</p>"
+        posts = (
+            self._box(tag, "", form.format(self._text(3), body=self._sentences(70)))
+            for _ in range(rng.randint(1, 5))
+        )
+        heading = self._leaf("h3", 3) * (rng.random() < 0.6)
+        return self._box("section", "comments", heading + "".join(posts))
 
     def _box(self, tag: str, name: str, inner: str) -> str:
-        noise = "".join(self._rng.choices(ascii_lowercase, k=self._rng.choice([0, 6])))
-        return f'<{tag} class="{name} {noise}">{inner}</{tag}>'
+        rng = self._rng
+        if rng.random() < self._plainness and tag not in ("td", "li"):
+            tag, name = "div", ""
+        noise = "".join(rng.choices(ascii_lowercase + "---", k=rng.choice([0, 8])))
+        box = f'<{tag} class="{name} {noise}">{inner}</{tag}>'
+        return f"<table><tr>{box}</tr></table>" if tag == "td" else box
+
+    def _leaf(self, tag: str, most_words: int, mark: str = "") -> str:
+        return f"<{tag}>{mark}{self._text(most_words)}</{tag}>"
+
+    def _sentences(self, most_words: int) -> str:
+        link = f" <a>{self._text(4)}</a> {self._text(15)}" * (self._rng.random() < 0.2)
+        return self._text(most_words) + link + "." * (self._rng.random() < 0.85)
 
     def _text(self, most_words: int) -> str:
         count = round(most_words ** (self._rng.random() ** 0.5))

@@ -52,6 +52,8 @@ def test_the_query_returns_each_article(spark, given_dir):
         f"<table><tr><td class=menu>{LINKS}<td id=content>@<tr><td class=footer>Imprint</table>",
         f"<nav>{LINKS}</nav><div class=x1>@</div><footer>{prose(6, 14)}.</footer>",
         f"<div>{LINKS}</div><div>@</div><div>{LINKS}</div><div>© Somebody</div>",
+        f"<form><div class=menu>{LINKS}</div><article class='post comments-open'>@</article>",
+        f"<main><div>@</div><div><h3>Two replies</h3>{f'<div>Ann<p>{prose(5, 20)}.</div>' * 2}",
         "@",
     ],
 )
@@ -65,7 +67,7 @@ def test_blocks_of_broken_markup():
         "</div><ul><li>x<li>y <button>z</button>w</ul>1 < 2<hr>tail &lt;p&gt;"
     )
     texts = [block.text for block in blocks_of(html)]
-    assert texts == ["a & b c", "é", "x", "y w", "z", "1 < 2", "tail <p>"]
+    assert texts == ["a & b", "c", "é", "x", "y w", "z", "1 < 2", "tail <p>"]
 
 
 def test_odd_pages_and_clashing_columns(spark, labeller):
