@@ -3,7 +3,8 @@
 Tokens are the words between ASCII white space, with A to Z lower-cased, and one end per text.
 Every word of the training texts is counted, in a table that stays on the cluster. For clustering,
 each of the commonest words is a unit of its own and every other word shares a unit with those
-that end alike, so any word has a class, even one that was never seen.
+that end alike, so any word has a class, even one that was never seen. Within a class, counts are
+smoothed by adding one, so an unseen word is less likely than any other and gibberish scores low.
 
 Scoring looks up the common words in a lexicon of fixed size, and joins only the rest to the table.
 """
@@ -33,8 +34,8 @@ _ENDING_CHARS = 3
 _SLICE_BYTES = 4 << 20
 
 _PARTIAL_SCORES = (
-    "n_tokens long, n_known long, log_counts double, score double, "
-    "rare array<struct<word: string, times: int, word_class: int>>"
+    "n_tokens long, n_known long, log_counts double, by_class double, "
+    "rare array<struct<word: string, times: int>>"
 )
 
 
@@ -48,7 +49,6 @@ class ModelShape:
         ending_units: The groups into which all other words are tied by their endings.
         lexicon_words: The most words whose counts are sent to every task.
         sweeps: The most passes of the exchange algorithm.
-        discount: What every word's count gives up to the unseen words of its class.
     """
 
     classes: int = 64
@@ -56,7 +56,6 @@ class ModelShape:
     ending_units: int = 511
     lexicon_words: int = 1 << 18
     sweeps: int = 8
-    discount: float = 0.75
 
     @property
     def units(self) -> int:
@@ -105,12 +104,12 @@ class ClassBigrams:
         prior = (sizes + 1) / (sizes.sum() + classes)
         return np.log10((self.pairs + classes * prior) / (sizes[:, None] + classes))
 
-    def unseen_counts(self) -> np.ndarray:
-        """The count that stands for an unseen word of each class."""
-        return self.lexicon.shape.discount * self.types + 1
-
     def partial_scores(self, texts: pa.Array) -> list:
-        """Score texts as if no word outside the lexicon had been seen, and list those words."""
+        """Score texts as if no word outside the lexicon had been seen, and list those words.
+
+        A text's log probability is the sum of its tokens' smoothed ``log_counts``, and of a part
+        that depends only on their classes.
+        """
         size, words = len(texts), Words.split(pc.ascii_lower(texts))
         counts, units = self.lexicon.look_up(words.distinct)
         classes, sizes = self.class_of[units], self.pairs.sum(axis=1)
@@ -119,24 +118,19 @@ class ClassBigrams:
             return np.bincount(words.row, per_word[words.index], size)
 
         first, second, row = _adjacent(classes[words.index], words.row, size)
-        discounted = counts - self.lexicon.shape.discount
-        emitted = np.where(counts > 0, discounted, self.unseen_counts()[classes])
-        score = np.bincount(row, self.log_transitions()[first, second], size)
-        score += per_text(np.log10(emitted / (sizes[classes] + 1)))
+        steps = self.log_transitions() - np.log10(sizes + self.types + 1)
 
         rare = (counts == 0)[words.index]
         cells, times = np.unique(words.row[rare] << 32 | words.index[rare], return_counts=True)
-        word = cells & 0xFFFFFFFF
         listed = pa.StructArray.from_arrays(
-            [words.distinct.take(word), times.astype(np.int32), classes[word].astype(np.int32)],
-            ["word", "times", "word_class"],
+            [words.distinct.take(cells & 0xFFFFFFFF), times.astype(np.int32)], ["word", "times"]
         )
         edges = edges_of(np.bincount(cells >> 32, minlength=size)).astype(np.int32)
         return [
             np.bincount(row, minlength=size),
             per_text(counts > 0).astype(np.int64) + (sizes[0] > 0),
             per_text(np.log10(counts + 1)) + np.log10(sizes[0] + 1),
-            score,
+            np.bincount(row, steps[first, second], size),
             pa.ListArray.from_arrays(edges, listed),
         ]
 
@@ -200,19 +194,16 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     begun = materialize(begun.drop("text"), "partial-scores")
 
     count, times = F.col("count"), F.col("times")
-    assumed = F.lit(bigrams.unseen_counts().tolist())[F.col("word_class")]
-    gain = F.log10((count - bigrams.lexicon.shape.discount) / assumed)
     corrections = (
         spread_join(begun.select("row", F.inline("rare")), model.rare_words, "word", "row")
         .groupBy("row")
         .agg(
             F.sum(times).alias("more_known"),
             F.sum(times * F.log10(count + 1)).alias("more_log_counts"),
-            F.sum(times * gain).alias("more_score"),
         )
     )
-    score = F.col("score") + F.zeroifnull("more_score")
     log_counts = F.col("log_counts") + F.zeroifnull("more_log_counts")
+    score = log_counts + F.col("by_class")
     log_total = F.log10(F.lit(model.tokens + model.distinct_tokens + 1))
     return begun.join(corrections, "row", "left").select(
         "doc_id",

@@ -8,7 +8,7 @@ import numpy as np
 from meterbook.llm import queries
 from meterbook.llm.language_model import ModelShape, score_texts, train_language_model
 from meterbook.llm.word_classes import class_pairs, exchange
-from tests.llm.corpus import frame, given_rows, odd_rows, with_clashing_columns
+from tests.llm.corpus import frame, given_rows, odd_rows, prose, with_clashing_columns
 
 
 def tokens(text):
@@ -42,6 +42,13 @@ def test_the_query_counts_exactly_and_beats_unigrams_on_held_out_texts(spark, gi
     assert sum(row.score > row.base_score for row in held_out) > 0.95 * len(held_out)
 
 
+def test_unseen_words_are_more_perplexing_than_any_real_text(spark, given_dir):
+    docs = queries.read_table(spark, given_dir, "documents").select("doc_id", "text")
+    gibberish = frame(spark, [(-1, prose(0, 200).replace(" ", "q q"))])
+    scored = score_texts(docs.union(gibberish), train_language_model(docs)).where("n_tokens > 50")
+    assert max(scored.collect(), key=lambda row: row.perplexity).doc_id == -1
+
+
 def test_exchange_ends_where_no_single_move_helps():
     walk = np.random.default_rng(0).choice(14, 3000, p=np.arange(1, 15) / 105)
     pairs = np.zeros((14, 14))
