@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from html import unescape
+
+import regex
 
 # What the markup around a block claims that it is, from the least to the most article-like.
 FURNITURE, UNMARKED, MAIN, ARTICLE = ZONES = range(4)
 
 # HTML elements: those without content, those whose content is not shown, and those that end a line.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_UNSHOWN = set("iframe noscript object script style svg template title".split())
+_UNSHOWN = "iframe noscript object script style svg template title".split()
 _BLOCKS = set(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset "
     "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol "
@@ -35,7 +36,20 @@ _FURNITURE_WORDS = set(
 _ARTICLE_WORDS = {"article", "entry", "post", "story"}
 _MAIN_WORDS = {"content", "main"}
 
-_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# A path holds this many of the nearest names, however deep the page is nested.
+_PATH_NAMES = 48
+
+# Markup that is never closed runs to the end of the page, so that no stretch is scanned twice.
+_MARKUP = regex.compile(
+    rf"""<!--.*?(?:-->|\Z)
+      | <[!?][^>]*+>?
+      | <(?P<unshown>{"|".join(_UNSHOWN)})(?:\s[^>]*+)?(?<!/)>.*?(?:</(?P=unshown)\s*>|\Z)
+      | <(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<rest>(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?""",
+    regex.IGNORECASE | regex.DOTALL | regex.VERBOSE,
+)
+_ATTRIBUTE = regex.compile(r"""([^\s=/]+)\s*+(?:=\s*("[^"]*"|'[^']*'|\S*))?""")
+_NAME_WORD = regex.compile("[A-Z]?[a-z]+|[A-Z]+")
+_ENDLESS_REFERENCE = regex.compile("&#[0-9]{100,};?")
 
 
 @dataclass(eq=False)
@@ -46,7 +60,7 @@ class Element:
         words: The words of its class, id and role.
         chars: The characters of text outside links in it, those of inner elements included.
         titled: Whether there is a top-level heading in it.
-        path: Its own and its ancestors' tags and words.
+        path: Its own and its ancestors' tags and words, nearest first.
     """
 
     tag: str
@@ -54,7 +68,7 @@ class Element:
     words: frozenset[str] = frozenset()
     chars: int = 0
     titled: bool = False
-    path: frozenset[str] = frozenset()
+    path: tuple[str, ...] = ()
     zone: int = UNMARKED
     open_block: Block | None = None
 
@@ -71,9 +85,15 @@ class Block:
 
 def blocks_of(html: str) -> list[Block]:
     """The non-empty blocks in page order, references decoded and white space collapsed."""
-    reader = _Reader()
-    reader.feed(html)
-    reader.close()
+    reader, done = _Reader(), 0
+    for markup in _MARKUP.finditer(html):
+        reader.text(html[done : markup.start()])
+        (end, tag, rest), done = markup.group("end", "tag", "rest"), markup.end()
+        if end:
+            reader.end_tag(tag.lower())
+        elif tag:
+            reader.start_tag(tag.lower(), rest)
+    reader.text(html[done:])
     for block in reader.blocks:
         block.text = " ".join("".join(block.pieces).split())
         block.link_chars = min(block.link_chars, len(block.text))
@@ -87,22 +107,17 @@ def blocks_of(html: str) -> list[Block]:
     return reader.blocks
 
 
-class _Reader(HTMLParser):
+class _Reader:
     """Tolerates missing and stray end tags. Inline elements count only if they are furniture."""
 
     def __init__(self) -> None:
-        super().__init__()
         self.blocks: list[Block] = []
         self.elements = [Element("")]
         self._top = self.elements[0]
         self._open: Counter[str] = Counter()
-        self._unshown: str | None = None
         self._in_link = False
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self._unshown or tag in _UNSHOWN:
-            self._unshown = self._unshown or tag
-            return
+    def start_tag(self, tag: str, attributes: str) -> None:
         self._in_link |= tag == "a"
         if tag in _BLOCKS:
             while self._open["p"] or self._top.tag in _CLOSES.get(tag, ()):
@@ -111,24 +126,23 @@ class _Reader(HTMLParser):
             self._top.open_block = None
         if tag in _VOID or tag in ("html", "head", "body"):
             return
-        element = Element(tag, self._top, _name_words(attrs), titled=tag == "h1")
+        element = Element(tag, self._top, _name_words(attributes), titled=tag == "h1")
         if tag in _BLOCKS or _named_furniture(element) or self._open[tag]:
             self.elements.append(element)
             self._top = element
             self._open[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
-        if self._unshown:
-            self._unshown = None if tag == self._unshown else self._unshown
-            return
+    def end_tag(self, tag: str) -> None:
         self._in_link &= tag != "a"
         still_open = self._open[tag] - 1
         while 0 <= still_open < self._open[tag]:
             self._close_top()
 
-    def handle_data(self, data: str) -> None:
+    def text(self, data: str) -> None:
         top = self._top
-        if self._unshown or (top.open_block is None and not data.strip()):
+        if "&" in data:
+            data = unescape(_ENDLESS_REFERENCE.sub("\ufffd", data))
+        if top.open_block is None and not data.strip():
             return
         if top.open_block is None:
             top.open_block = Block(top)
@@ -142,12 +156,13 @@ class _Reader(HTMLParser):
         self._top = self._top.parent
 
 
-def _name_words(attrs: list[tuple[str, str | None]]) -> frozenset[str]:
+def _name_words(attributes: str) -> frozenset[str]:
     words = []
-    for name, value in attrs:
-        if name in ("class", "id", "role", "itemprop") and value:
+    for name, value in _ATTRIBUTE.findall(attributes):
+        name = name.lower()
+        if name in ("class", "id", "role", "itemprop"):
             words += _NAME_WORD.findall(value)
-        elif name == "hidden" or (name == "style" and re.search(r"display:\s*none", value or "")):
+        elif name == "hidden" or (name == "style" and "display:none" in value.replace(" ", "")):
             words.append("[hidden]")
     return frozenset(map(str.lower, words))
 
@@ -168,8 +183,7 @@ def _place(element: Element, page_chars: int) -> None:
     if furniture and element.titled and 2 * element.chars > page_chars:
         furniture, words = False, words - _FURNITURE_WORDS
         tag = "div" if tag in _FURNITURE_TAGS else tag
-    names = words | {f"<{tag}"}
-    element.path = parent.path if names <= parent.path else parent.path | names
+    element.path = (f"<{tag}", *sorted(words), *parent.path)[:_PATH_NAMES]
     if tag == "h1" and parent.tag == "header" and parent.parent.zone == ARTICLE:
         element.zone = ARTICLE
     elif tag != "main" and (furniture or parent.zone == FURNITURE):

@@ -5,10 +5,17 @@ from html import unescape
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from meterbook.llm import queries
 from meterbook.llm.html_blocks import blocks_of
-from meterbook.llm.html_extraction import LabellerTraining, train_labeller, with_main_text
+from meterbook.llm.html_extraction import (
+    LabellerTraining,
+    block_vectors,
+    train_labeller,
+    with_main_text,
+)
 from meterbook.llm.lstm import BiLstm
 from tests.llm.corpus import bag, given_rows, prose, with_clashing_columns
 
@@ -70,6 +77,26 @@ def test_blocks_of_broken_markup():
     assert texts == ["a & b", "c", "é", "x", "y w", "z", "1 < 2", "tail <p>"]
 
 
+@pytest.mark.parametrize(
+    ("html", "texts"),
+    [
+        ("<![x]>a<?x y> <P TITLE='1 > 0'>b<svg/>c<STYLE>x</Style >", ["a", "bc"]),
+        ("&#xD800;&#" + "9" * 5000 + ";", ["\ufffd\ufffd"]),
+        *(("a" + opening * 200_000, ["a"]) for opening in ("<a ", "<!--", '<a b="', "<script ")),
+    ],
+    ids=range(6),
+)
+def test_hostile_markup_neither_fails_nor_stalls(html, texts):
+    assert [block.text for block in blocks_of(html)] == texts
+
+
+@settings(deadline=None)
+@given(st.lists(st.sampled_from([*"<>/!-='\" x&#;", *"p li td h1 a nav header br svg".split()])))
+def test_any_markup_gives_finite_vectors(pieces):
+    for html in ("".join(pieces), "".join(f"<{piece}>x</{piece[::-1]}>" for piece in pieces)):
+        assert np.isfinite(block_vectors([blocks_of(html)])).all()
+
+
 def test_odd_pages_and_clashing_columns(spark, labeller):
     long = [f"{prose(n, 12)}." for n in range(3000)]
     story = "\n".join([TITLE, *BODY])
