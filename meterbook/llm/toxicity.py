@@ -30,6 +30,9 @@ _STEM_LENGTHS = (4, 5, 6)
 # In longer texts a term counts per this many words, so chance occurrences do not pile up.
 _PASSAGE_WORDS = 200
 
+# The most that one text adds to a term's evidence, however often it repeats the term.
+_MOST_MENTIONS = 3
+
 # Turns every ASCII byte that is neither a letter nor a digit into a space.
 _WORD_BYTES = np.array([b if b > 127 or chr(b).isalnum() else 32 for b in range(256)], np.uint8)
 
@@ -49,7 +52,7 @@ class PuTraining:
 
     max_positives: int = 20_000
     max_terms: int = 100_000
-    min_evidence: float = 5.0
+    min_evidence: float = 3.5
     sparsity: float = 0.02
     shard_rows: int = 100_000
     steps: int = 200
@@ -165,45 +168,50 @@ def _forms(words: pa.Array) -> pa.Array:
     return pa.concat_arrays([lower, *stems])
 
 
-def _holders(batches: Iterable[pa.RecordBatch], terms: pa.Array | None) -> Iterator[pa.RecordBatch]:
-    """How many texts hold each of the given terms, or each term that they have."""
-    total = np.zeros(0 if terms is None else len(terms), np.int64)
-    for batch in batches:
-        for texts in (batch["text"][part] for part in slices(batch["text"])):
-            own = _forms(_words(texts).distinct).drop_null().unique() if terms is None else terms
-            holders = np.bincount(_Counts.of_texts(texts, own).term, minlength=len(own))
-            if terms is None:
-                yield pa.record_batch({"term": own, "holders": holders})
-            else:
-                total += holders
-    if terms is not None:
-        yield pa.record_batch({"term": terms, "holders": total}).filter(total > 0)
-
-
-def _document_frequencies(texts: DataFrame, terms: pa.Array | None = None) -> DataFrame:
-    partial_counts = texts.select("text").mapInArrow(
-        partial(_holders, terms=terms), "term string, holders long"
+def _tallies(batches: Iterable[pa.RecordBatch], terms: pa.Array | None) -> Iterator[pa.RecordBatch]:
+    """One tally per task of the given terms, or one per slice of all the terms in it."""
+    parts = (batch["text"][part] for batch in batches for part in slices(batch["text"]))
+    if terms is None:
+        for texts in parts:
+            yield _tally([texts], _forms(_words(texts).distinct).drop_null().unique())
+    else:
+        yield _tally(parts, terms)
+
+
+def _tally(parts: Iterable[pa.Array], terms: pa.Array) -> pa.RecordBatch:
+    holders, mentions = np.zeros(len(terms), np.int64), np.zeros(len(terms))
+    for counts in (_Counts.of_texts(texts, terms) for texts in parts):
+        np.add.at(holders, counts.term, 1)
+        np.add.at(mentions, counts.term, np.minimum(np.expm1(counts.value), _MOST_MENTIONS))
+    tally = pa.record_batch({"term": terms, "holders": holders, "mentions": mentions})
+    return tally.filter(holders > 0)
+
+
+def _frequencies(texts: DataFrame, terms: pa.Array | None = None) -> DataFrame:
+    """The texts that hold each of the given terms, or any term, and how often they mention it."""
+    return (
+        texts.select("text")
+        .mapInArrow(partial(_tallies, terms=terms), "term string, holders long, mentions double")
+        .groupBy("term")
+        .agg(F.sum("holders").alias("holders"), F.sum("mentions").alias("mentions"))
     )
-    return partial_counts.groupBy("term").agg(F.sum("holders").alias("holders"))
 
 
 def _telling_terms(
     positives: DataFrame, corpus: DataFrame, prior: float, training: PuTraining
 ) -> pa.Array:
-    """The terms that stand out in the examples, and whose holders are mostly toxic by Bayes."""
-    commonest = _document_frequencies(positives).where("holders > 1")
+    """The terms that stand out in the examples, and whose mentions are mostly toxic by Bayes."""
+    commonest = _frequencies(positives).where("holders > 1")
     commonest = commonest.orderBy(F.desc("holders"), "term").limit(training.max_terms)
     candidates = commonest.toArrow().sort_by("term")
     terms = candidates["term"].combine_chunks()
     if not len(terms):
         return terms
-    examples = positives.count()
-    in_corpus = _document_frequencies(corpus, terms).toArrow().sort_by("term")
-    here = candidates["holders"].to_numpy() / (examples + 0.5)
-    anywhere = in_corpus["holders"].to_numpy() / (corpus.count() + 0.5)
-    divergence = here * np.log(here / anywhere) + (1 - here) * np.log((1 - here) / (1 - anywhere))
-    telling = (examples * divergence >= training.min_evidence) & (prior * here / anywhere > 0.5)
-    return terms.filter(telling)
+    in_corpus = _frequencies(corpus, terms).toArrow().sort_by("term")
+    seen = candidates["mentions"].to_numpy()
+    expected = in_corpus["mentions"].to_numpy() * positives.count() / corpus.count()
+    evidence = seen * np.log(seen / expected) - seen + expected
+    return terms.filter((evidence >= training.min_evidence) & (prior * seen / expected > 0.5))
 
 
 def _fit(positive: _Counts, unlabelled: _Counts, prior: float, training: PuTraining) -> np.ndarray:
