@@ -14,7 +14,7 @@ from meterbook.llm.line_dedup import drop_shared_lines
 from meterbook.llm.quality import drop_low_quality, train_quality
 from meterbook.llm.queries import read_table, tokenized
 from meterbook.llm.simhash import drop_near_duplicates
-from meterbook.sinks.scratch import materialize
+from meterbook.sinks.scratch import scratch_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,8 +56,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, storing each result as Parquet for the next to read."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply the stages to ``documents``, storing each result as Parquet for the next to read.
+
+    A stage's table is removed once the next is complete, so two copies of the corpus are the most.
+    """
+    docs, previous = read_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        folder = scratch_folder(spark, name)
+        stage(spark, docs, sf_dir).write.parquet(f"{folder.path}/documents.parquet")
+        if previous is not None:
+            previous.remove()
+        docs, previous = read_table(spark, folder.path, "documents"), folder
     return docs
