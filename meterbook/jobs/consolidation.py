@@ -25,14 +25,11 @@ def write_account_reports(report: DataFrame, account_config: DataFrame, folder:
         account_folder(folder, account).make_folder()
 
 
-def consolidate_reports(
-    folders: Sequence[Location], target: Location, line_breaks: bool = True
-) -> DataFrame:
+def consolidate_reports(folders: Sequence[Location], target: Location) -> DataFrame:
     """Combine the account reports in ``folders`` by column name, and return what was written.
 
     The folders may come from separate runs. No row is dropped, and empty reports add none.
-    See ``read_csv_file`` for ``line_breaks``, which only concerns reading the file back.
     """
     report = stack(read_account_folders(folder, REPORT) for folder in folders)
     write_report(report, target, indexed=True)
-    return read_csv_file(target, INDEXED_REPORT, line_breaks)
+    return read_csv_file(target, INDEXED_REPORT)

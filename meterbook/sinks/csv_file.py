@@ -12,17 +12,16 @@ from collections.abc import Mapping, Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from meterbook.functions.columns import once
+from meterbook.operators.frames import stack
+from meterbook.operators.ranking import ranked
 from meterbook.sinks.files import Location, OwnFolder, publish_parts
 from meterbook.sources.schemas import Schema, ddl
 
 # RFC 4180 quoting, nothing trimmed. A null is an empty field and an empty string is "".
-_DIALECT = {
-    "escape": '"',
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
+_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def write_csv_file(
@@ -39,19 +38,34 @@ def write_csv_file(
     titles = [(headings or {}).get(name, name) for name in rows.columns]
     csv.writer(header, lineterminator="\n").writerow(titles)
     with OwnFolder(target.parent, "_staging") as staging:
-        rows.orderBy(*order).write.options(**_DIALECT).csv(staging.path)
+        rows.orderBy(*order).write.options(**_DIALECT).csv(staging.path, lineSep="\n")
         (staging / "_header").write_text(header.getvalue())
         publish_parts(staging, target, first=staging / "_header")
 
 
-def read_csv_file(source: Location, schema: Schema, line_breaks: bool = True) -> DataFrame:
-    """Read a file of ``write_csv_file`` back, with nulls and empty strings kept apart.
+def read_csv_file(source: Location, schema: Schema) -> DataFrame:
+    """Read a file of ``write_csv_file`` back in parallel, with nulls and empty strings kept apart.
 
-    Pass ``line_breaks=False`` if no value holds one; the file is then split over many tasks.
+    A record that spans several lines starts and ends on lines with an odd number of quotes. So a
+    running count of such lines tells which lines belong together, wherever the file was split.
     """
-    # The reader turns its null marker into null whether quoted or not. An absent field always
-    # becomes null, so a marker that never occurs leaves "" an empty string.
-    reader = source.spark.read.schema(ddl(schema)).options(**_DIALECT)
-    return reader.csv(
-        source.path, header=True, multiLine=line_breaks, nullValue=uuid4().hex, mode="FAILFAST"
+    line, turns, is_odd = F.col("value"), F.col("running_total"), F.col("odd") == 1
+    lines = source.spark.read.text(source.path, lineSep="\n").select(
+        line,
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("number"),
+        (F.regexp_count(line, F.lit('"')) % 2).alias("odd"),
+    )
+    counted = ranked(lines, [], ["split", "number"], amount="odd")
+    partial = is_odd | (turns % 2 == 1)
+    pieces = F.sort_array(F.collect_list(F.struct("position", line)))["value"]
+    joined = (
+        counted.where(partial)
+        .groupBy(F.shiftright(turns + 1, 1))
+        .agg(F.min("position").alias("position"), F.array_join(pieces, "\n").alias("value"))
     )
+    records = stack([counted.where(~partial), joined]).where(F.col("position") > 1)
+    # The parser turns its null marker into null whether quoted or not. An absent field always
+    # becomes null, so a marker that never occurs leaves "" an empty string.
+    options = {**_DIALECT, "nullValue": uuid4().hex, "mode": "FAILFAST"}
+    return records.select(once(F.from_csv(line, ddl(schema), options)).alias("row")).select("row.*")

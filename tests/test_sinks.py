@@ -30,18 +30,19 @@ def dated(spark):
 
 
 @pytest.mark.parametrize(
-    ("texts", "line_breaks"), [([None, *NAMES], True), ([None, "", " a ", '"', "#,\\"], False)]
+    "texts", [[None, *NAMES], [None, "", " a ", '"', "#,\\"], ["\n", '"\n\n1,"x"\r\n', "a\rb"]]
 )
 def test_csv_keeps_every_text_and_the_order_of_many_parts(
-    spark, configure, folder, tmp_path, texts, line_breaks
+    spark, configure, folder, tmp_path, texts
 ):
+    configure("spark.sql.files.maxPartitionBytes", 40)
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     schema = {"number": "int", "text": "string"}
     rows = list(enumerate(texts * 3))
     frame = spark.createDataFrame(rows[::-1], ddl(schema))
     write_csv_file(frame, folder / "out.csv", ["number"], {"text": 'a "title", retitled'})
 
-    assert rows_of(read_csv_file(folder / "out.csv", schema, line_breaks)) == rows
+    assert rows_of(read_csv_file(folder / "out.csv", schema)) == rows
     with open(tmp_path / "out.csv", newline="", encoding="utf-8") as file:
         header, *records = csv.reader(file)
     assert header == ["number", 'a "title", retitled']
