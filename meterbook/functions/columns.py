@@ -22,3 +22,13 @@ def once(value: Column) -> Column:
     does not look through a generator, not even one that yields exactly one row.
     """
     return F.explode(F.array(value))
+
+
+def single_bit(position: Column) -> Column:
+    """A 64-bit word in which only this bit is set; positions count modulo 64."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), position.cast("int"))
+
+
+def set_bits(word: Column) -> Column:
+    """The positions of the set bits of a 64-bit word, lowest first."""
+    return F.filter(F.sequence(F.lit(0), F.lit(63)), lambda bit: F.getbit(word, bit) == 1)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from meterbook.functions import names
 from meterbook.functions.amounts import total
 from meterbook.operators.frames import DATABASE
+from meterbook.operators.skew import spread_join
 from meterbook.operators.usage import measured
 from meterbook.sinks.scratch import materialize
 
@@ -46,19 +47,16 @@ def predict_ratios(
     products = materialize(_effects(training, ["product"], level, PRODUCT_PRIOR_LABELS), "products")
 
     def by_trait(rows: DataFrame) -> DataFrame:
-        return (
-            rows.join(products, ["fold", "product"], "left")
-            .withColumns({"base": level + F.zeroifnull("effect"), "trait": F.explode("traits")})
-            .drop("effect")
-        )
+        based = spread_join(rows, products, ["fold", "product"], "database_name", "left")
+        based = materialize(based.withColumn("base", level + F.zeroifnull("effect")), "ratio-bases")
+        return based.withColumn("trait", F.explode("traits")).drop("effect", "traits")
 
     traits = _effects(by_trait(training), ["trait"], F.col("base"), TRAIT_PRIOR_LABELS)
     # Summed as decimals, so that a prediction does not depend on the order of the rows.
     logarithm = F.max("base") + total(F.col("effect").cast("decimal(18,12)"))
     bounded = F.greatest(F.least(logarithm, F.lit(LOG_LIMIT)), F.lit(-LOG_LIMIT))
     return (
-        by_trait(databases)
-        .join(traits, ["fold", "trait"], "left")
+        spread_join(by_trait(databases), traits, ["fold", "trait"], "database_name", "left")
         .groupBy(*DATABASE)
         .agg(F.max("ratio").alias("cached_ratio"), F.exp(bounded).alias("predicted_ratio"))
     )

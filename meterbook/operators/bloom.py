@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterbook.functions.columns import single_bit
+
 # The filter has at most 2^20 words of 64 bits, however many keys it holds.
 WORD_BITS = 20
 
@@ -38,9 +40,5 @@ def _word(hashed: Column) -> Column:
 
 
 def _bits(hashed: Column) -> Column:
-    """A shift looks only at the last six bits of its distance."""
-    first, second, third = (
-        F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftright(hashed, n) % 64)
-        for n in (0, 6, 12)
-    )
+    first, second, third = (single_bit(F.shiftright(hashed, n) % 64) for n in (0, 6, 12))
     return first.bitwiseOR(second).bitwiseOR(third)

@@ -15,6 +15,7 @@ from meterbook import Inputs
 from meterbook.jobs.table_sizing import size_stored_tables
 from meterbook.operators import bloom, sample_quality, sampling
 from meterbook.operators.ranking import leading_rows, ranked
+from meterbook.operators.skew import spread_join, with_group_totals
 from meterbook.plans import sizing
 from meterbook.plans.catalog import sql_definition
 from meterbook.sources.catalog import list_databases, list_tables
@@ -74,6 +75,16 @@ def test_sampling_is_the_same_when_nothing_can_be_broadcast(
     assert_matches_sql(query(spark, awkward_dir), awkward_dir, sql_definition(query))
 
 
+def test_a_hot_key_is_spread_over_tasks_and_still_joined_in_full(spark, configure, scores):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    frame, _ = scores
+    teams = frame.groupBy("team").agg(F.sum("score").alias("total"))
+    totalled = with_group_totals(frame, "team", "id", F.sum("score").alias("total"))
+    for joined in (totalled, spread_join(frame, teams, "team", "id")):
+        assert rows_of(joined) == rows_of(frame.join(teams, "team"))
+        assert max(row[1] for row in joined.groupBy(F.spark_partition_id()).count().collect()) < 90
+
+
 def test_a_bloom_filter_keeps_all_members_and_few_strangers(spark, monkeypatch):
     monkeypatch.setattr(bloom, "WORD_BITS", 10)
     hashed = F.xxhash64("id")
@@ -202,3 +213,9 @@ def test_an_unreadable_catalog_table_stops_no_other(spark, tmp_path):
         ("tenant.`tagged`", 5, 2, 20, False, 50),
         ("tenant.`unused`", 0, 0, None, False, None),
     ]
+
+
+def test_a_failure_that_is_not_the_tables_own_is_raised(spark):
+    stopped = spark.range(1).select(F.raise_error("job cancelled").cast("int").alias("id"))
+    with pytest.raises(Exception, match="job cancelled"):
+        size_stored_tables(spark, ["any"], lambda name: stopped)
