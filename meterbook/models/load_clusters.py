@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import dist
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -15,6 +16,9 @@ from meterbook.sinks.scratch import materialize
 
 HOURS = 24
 
+# K-means stops once no centre moves further than the tolerance.
+MAX_STEPS, TOLERANCE = 100, 1e-3
+
 Centre = Sequence[float]
 
 
@@ -23,14 +27,18 @@ def cluster_warehouses(metering: DataFrame, groups: int = 6, seed: int = 0) -> D
 
     Returns each active warehouse's ``peak_hour``, its ``cluster_id`` and the squared ``distance``
     from its profile to the mean of its cluster. No cluster stays empty while another holds two
-    different profiles.
+    different profiles, and the clusters are never looser than grouping by peak hour.
     """
     profiles = materialize(load_profiles(metering, F.hour("start_time"), HOURS), "profiles")
     centres: list[Centre] = [[0.0] * HOURS]
     if not profiles.isEmpty():
-        kmeans = KMeans(k=groups, seed=seed, maxIter=100, tol=1e-3)
+        kmeans = KMeans(k=groups, seed=seed, maxIter=MAX_STEPS, tol=TOLERANCE)
         model = kmeans.fit(profiles.select(array_to_vector("profile").alias("features")))
         centres = [centre.tolist() for centre in model.clusterCenters()]
+        band = F.floor(F.col("peak_slot") * groups / HOURS)
+        by_peak = list(_means(profiles.withColumn("cluster_id", band)).values())
+        if _cost(profiles, by_peak) < _cost(profiles, centres):
+            centres = _refined(profiles, by_peak)
     centres, means = _occupy_all(profiles, centres, groups)
     return _assign(profiles, centres).select(
         *WAREHOUSE,
@@ -40,6 +48,24 @@ def cluster_warehouses(metering: DataFrame, groups: int = 6, seed: int = 0) -> D
     )
 
 
+def _means(assigned: DataFrame) -> dict[int, Centre]:
+    mean = F.expr(f"array({', '.join(f'avg(profile[{hour}])' for hour in range(HOURS))})")
+    return dict(sorted(assigned.groupBy("cluster_id").agg(mean).collect()))
+
+
+def _cost(profiles: DataFrame, centres: Sequence[Centre]) -> float:
+    return _assign(profiles, centres).agg(F.sum("miss")).first()[0]
+
+
+def _refined(profiles: DataFrame, centres: list[Centre]) -> list[Centre]:
+    """K-means from given centres, which Spark's own cannot start from."""
+    for _ in range(MAX_STEPS):
+        before, centres = centres, list(_means(_assign(profiles, centres)).values())
+        if max(map(dist, before, centres)) <= TOLERANCE:
+            break
+    return centres
+
+
 def _occupy_all(
     profiles: DataFrame, centres: list[Centre], groups: int
 ) -> tuple[list[Centre], list[Centre]]:
@@ -48,10 +74,9 @@ def _occupy_all(
     Returns the centres and the means of their members. Every replacement lowers the summed
     distance, so this ends; normally the first pass finds nothing to do.
     """
-    mean = F.expr(f"array({', '.join(f'avg(profile[{hour}])' for hour in range(HOURS))})")
     while True:
         assigned = _assign(profiles, centres)
-        means = dict(assigned.groupBy("cluster_id").agg(mean).collect())
+        means = _means(assigned)
         if not means:
             return centres, centres
         centres = [centres[cluster] for cluster in sorted(means)]

@@ -2,6 +2,7 @@
 
 from bisect import bisect_left, bisect_right
 from datetime import timedelta
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -128,6 +129,16 @@ def test_credit_forecast_beats_naive_guesses_without_seeing_the_week(spark, give
     assert blind == pytest.approx(predicted.ravel().tolist(), rel=1e-12)
 
 
+def test_a_poor_k_means_result_gives_way_to_one_from_the_peak_hours(inputs_of, monkeypatch):
+    poor = SimpleNamespace(clusterCenters=lambda: [np.eye(24)[0], np.eye(24)[1]])
+    monkeypatch.setattr(load_clusters.KMeans, "fit", lambda self, profiles: poor)
+    hours = {"A": [0, 0, 1], "B": [0, 1, 1], "C": [20], "D": [20]}
+    rows = [metered(name, f"2024-01-01 {h:02}:00", 1) for name in hours for h in hours[name]]
+    metering = inputs_of(warehouse_metering=rows).warehouse_metering
+    clusters = load_clusters.cluster_warehouses(metering, groups=2)
+    assert [row[3] for row in rows_of(clusters)] == [0, 0, 1, 1]
+
+
 def test_clusters_are_tight_and_distances_true(spark, given_dir):
     hourly = exact(
         given_dir,
