@@ -6,6 +6,8 @@ other input tables. All but the last return the columns of ``documents``.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from meterbook.llm.line_dedup import drop_shared_lines
 from meterbook.llm.quality import drop_low_quality, train_quality
 from meterbook.llm.queries import read_table, tokenized
 from meterbook.llm.simhash import drop_near_duplicates
+from meterbook.session import build_session
 from meterbook.sinks.scratch import scratch_folder
 
 
@@ -68,3 +71,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.remove()
         docs, previous = read_table(spark, folder.path, "documents"), folder
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("--input", required=True, help="folder of documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="new Parquet folder for the token ids")
+    args = parser.parse_args()
+    run(build_session(), args.input).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
