@@ -49,7 +49,11 @@ def slices(values: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
     ends = np.cumsum(measure(values).fill_null(0).to_numpy(), dtype=np.int64)
     edges = [0, *(np.flatnonzero(np.diff(ends // max_bytes)) + 1).tolist(), len(values)]
-    return (slice(start, end) for start, end in zip(edges, edges[1:]) if end > start)
+    for start, end in zip(edges, edges[1:]):
+        if end > start:
+            yield slice(start, end)
+    # Arrow's allocator would otherwise hold on to the working arrays for the worker's lifetime.
+    pa.default_memory_pool().release_unused()
 
 
 def with_computed(

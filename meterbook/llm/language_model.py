@@ -233,12 +233,9 @@ def _least_lexicon_count(vocabulary: DataFrame, lexicon_words: int) -> int:
 
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        counted = []
         for part in slices(batch["text"], _SLICE_BYTES):
             words = Words.split(pc.ascii_lower(batch["text"][part]))
-            counted.append(pa.table({"word": words.distinct, "n": np.bincount(words.index)}))
-        summed = pa.concat_tables(counted).group_by("word", use_threads=False)
-        yield from summed.aggregate([("n", "sum")]).rename_columns({"n_sum": "count"}).to_batches()
+            yield pa.record_batch({"word": words.distinct, "count": np.bincount(words.index)})
 
 
 def _count_pairs(batches: Iterable[pa.RecordBatch], lexicon: Lexicon) -> Iterator[pa.RecordBatch]:
