@@ -35,13 +35,14 @@ class LineRule:
         min_chars: Shorter lines always stay.
         min_documents: A line must be in this many documents to be dropped anywhere.
         keep_in_largest: Whether a shared line stays in the largest id or in the smallest.
-        slices: The occurrences of one line are first sorted in up to this many places.
+        slices: The occurrences of one line are first sorted in up to this many places. By default
+            that is the number of shuffle partitions, as more would spread nothing further.
     """
 
     min_chars: int = 20
     min_documents: int = 3
     keep_in_largest: bool = True
-    slices: int = 4096
+    slices: int | None = None
 
 
 def keep_bitmaps(docs: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
@@ -109,7 +110,8 @@ def _dropped_lines(hashes: DataFrame, rule: LineRule) -> DataFrame:
     A document with enough others ahead of it in its own slice has lost the line whatever the
     other slices hold. So the second sort gathers only a few documents per slice of a hot line.
     """
-    sliced = hashes.withColumn("slice", F.pmod(F.hash("doc_id"), F.lit(rule.slices)))
+    slices = rule.slices or int(hashes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sliced = hashes.withColumn("slice", F.pmod(F.hash("doc_id"), F.lit(slices)))
     finalists = (
         _ranked(sliced, rule)
         .withColumn("lost", F.col("place") > rule.min_documents)
