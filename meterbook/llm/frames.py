@@ -50,7 +50,9 @@ def attach(docs: DataFrame, findings: DataFrame, value: str, name: str) -> DataF
     """Add ``findings[value]``, which has one row per row ``key``, to ``docs`` as ``name``."""
     key = free_name(docs, "key")
     found = findings.select(F.col("key").alias(key), F.col(value).alias(name))
-    return docs.withColumn(key, row_key()).join(found, key, "left").drop(key)
+    joined = docs.withColumn(key, row_key()).join(found, key, "left")
+    # With the id taken from the key, several joins of the same texts share one shuffle.
+    return joined.withColumn("doc_id", F.col(key)["doc_id"]).drop(key)
 
 
 def keep_one_each(docs: DataFrame, keys: DataFrame) -> DataFrame:
