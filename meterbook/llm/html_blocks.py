@@ -115,10 +115,11 @@ class _Reader:
         self.elements = [Element("")]
         self._top = self.elements[0]
         self._open: Counter[str] = Counter()
-        self._in_link = False
+        self._link_in: Element | None = None
 
     def start_tag(self, tag: str, attributes: str) -> None:
-        self._in_link |= tag == "a"
+        if tag == "a":
+            self._link_in = self._top
         if tag in _BLOCKS:
             while self._open["p"] or self._top.tag in _CLOSES.get(tag, ()):
                 self._close_top()
@@ -127,13 +128,16 @@ class _Reader:
         if tag in _VOID or tag in ("html", "head", "body"):
             return
         element = Element(tag, self._top, _name_words(attributes), titled=tag == "h1")
-        if tag in _BLOCKS or _named_furniture(element) or self._open[tag]:
+        # In a code listing, a class such as "comment" only colours the text.
+        furniture = _named_furniture(element) and not self._open["pre"]
+        if tag in _BLOCKS or furniture or self._open[tag]:
             self.elements.append(element)
             self._top = element
             self._open[tag] += 1
 
     def end_tag(self, tag: str) -> None:
-        self._in_link &= tag != "a"
+        if tag == "a":
+            self._link_in = None
         still_open = self._open[tag] - 1
         while 0 <= still_open < self._open[tag]:
             self._close_top()
@@ -148,9 +152,11 @@ class _Reader:
             top.open_block = Block(top)
             self.blocks.append(top.open_block)
         top.open_block.pieces.append(data)
-        top.open_block.link_chars += len(data.strip()) * self._in_link
+        top.open_block.link_chars += len(data.strip()) * (self._link_in is not None)
 
     def _close_top(self) -> None:
+        if self._link_in is self._top:
+            self._link_in = None
         self._open[self._top.tag] -= 1
         self._top.open_block = None
         self._top = self._top.parent

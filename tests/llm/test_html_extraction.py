@@ -77,6 +77,11 @@ def test_blocks_of_broken_markup():
     assert texts == ["a & b", "c", "é", "x", "y w", "z", "1 < 2", "tail <p>"]
 
 
+def test_an_unclosed_link_ends_with_its_element_and_code_keeps_its_comments():
+    blocks = blocks_of("<li><a href=/>Home</li><pre>x <span class=comment># why</span></pre>")
+    assert [(block.text, block.link_chars) for block in blocks] == [("Home", 4), ("x # why", 0)]
+
+
 @pytest.mark.parametrize(
     ("html", "texts"),
     [
