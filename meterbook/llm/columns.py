@@ -44,16 +44,6 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def single_bit(position: Column) -> Column:
-    """A 64-bit word in which only this bit is set."""
-    return F.call_function("shiftleft", F.lit(1).cast("long"), position.cast("int"))
-
-
-def set_bits(word: Column) -> Column:
-    """The positions of the set bits of a 64-bit word, lowest first."""
-    return F.filter(F.sequence(F.lit(0), F.lit(63)), lambda bit: F.getbit(word, bit) == 1)
-
-
 def span(start: Column, end: Column) -> Column:
     return F.struct(start.cast("long").alias("start"), end.cast("long").alias("end"))
 

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterbook.llm.frames import with_group_totals
+from meterbook.operators.skew import with_group_totals
 from meterbook.sinks.scratch import materialize
 
 

@@ -1,14 +1,11 @@
-"""Joins that stay balanced under a hot key, and ways to act on a caller's own columns."""
+"""Ways to bring findings back to a caller's rows, whatever columns those have."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterbook.llm.columns import row_key, set_bits, single_bit
-
-# A key's rows are dealt over this many join keys; one 64-bit word records those in use.
-_SALTS = 64
+from meterbook.llm.columns import row_key
 
 
 def free_name(rows: DataFrame, name: str) -> str:
@@ -19,33 +16,6 @@ def free_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def with_group_totals(
-    rows: DataFrame, key: str, spread_by: str, *totals: Column, having: Column | None = None
-) -> DataFrame:
-    """Add aggregates over each ``key`` to its rows, without bringing a key's rows together.
-
-    The totals are aggregated on the map side and joined back under a salt made from
-    ``spread_by``. Rows with a null key, and groups that fail ``having``, are left out.
-    """
-    salted = _salted(rows, spread_by)
-    groups = salted.groupBy(key).agg(_salts_in_use(), *totals)
-    if having is not None:
-        groups = groups.where(having)
-    return salted.join(_per_salt(groups), [key, "salt"]).drop("salt")
-
-
-def spread_join(
-    rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner"
-) -> DataFrame:
-    """Join ``rows`` to a table with one row per ``key``, under a salt made from ``spread_by``.
-
-    A table row is copied only for the salts that its key really has, so rare keys cost nothing.
-    """
-    salted = _salted(rows, spread_by)
-    wanted = salted.groupBy(key).agg(_salts_in_use()).join(table, key)
-    return salted.join(_per_salt(wanted), [key, "salt"], how).drop("salt")
-
-
 def attach(docs: DataFrame, findings: DataFrame, value: str, name: str) -> DataFrame:
     """Add ``findings[value]``, which has one row per row ``key``, to ``docs`` as ``name``."""
     key = free_name(docs, "key")
@@ -65,15 +35,3 @@ def keep_one_each(docs: DataFrame, keys: DataFrame) -> DataFrame:
         .join(keys.select(F.col("key").alias(key)), key, "left_semi")
         .drop(key, copy)
     )
-
-
-def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
-    return rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(_SALTS)).cast("int"))
-
-
-def _salts_in_use() -> Column:
-    return F.bit_or(single_bit(F.col("salt"))).alias("salts")
-
-
-def _per_salt(groups: DataFrame) -> DataFrame:
-    return groups.withColumn("salt", F.explode(set_bits(F.col("salts")))).drop("salts")

@@ -1,7 +1,7 @@
 """Lines that many documents share, kept in one of them. Only built-in functions are used.
 
 Each line is reduced to a 128-bit hash. The hashes are range-partitioned and sorted by document
-and position, so that a hash's first occurrence can be told from the rest in one pass. The verdict
+and position, so that a hash's first occurrence can be told from the rest in one pass. The outcome
 comes back as a compressed bitmap per document; no line's text is shuffled to reach it.
 """
 
@@ -12,15 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterbook.llm.columns import (
-    WHITE_SPACE,
-    ascii_lower,
-    let,
-    row_key,
-    set_bits,
-    single_bit,
-    text_of,
-)
+from meterbook.functions.columns import set_bits, single_bit
+from meterbook.llm.columns import WHITE_SPACE, ascii_lower, let, row_key, text_of
 from meterbook.llm.frames import attach, free_name
 from meterbook.sinks.scratch import materialize
 

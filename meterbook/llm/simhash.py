@@ -10,7 +10,7 @@ the survivors get the full check. The search is exact.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import combinations, islice, repeat
 
@@ -23,7 +23,8 @@ from xxhash import xxh64_intdigest
 from meterbook.llm.batches import utf8_of, with_computed
 from meterbook.llm.columns import row_key, seniority, text_of
 from meterbook.llm.components import Forest, connected_components
-from meterbook.llm.frames import keep_one_each, spread_join, with_group_totals
+from meterbook.llm.frames import keep_one_each
+from meterbook.operators.skew import spread_join, with_group_totals
 from meterbook.sinks.scratch import materialize
 
 _SEED = 42
@@ -37,8 +38,8 @@ class Pigeonring:
 
     Attributes:
         max_distance: The most differing bits.
-        equal_segments: The segments that make a bucket's key. The ring has this many more than
-            ``max_distance``. More give smaller buckets, but put a fingerprint in more of them.
+        equal_segments: The least segments that make a bucket's key. The ring has this many more
+            than ``max_distance``. More give smaller buckets, but put a fingerprint in more of them.
         block_rows: A larger bucket is cut into blocks of this size, and each pair of blocks is
             searched by itself.
     """
@@ -55,6 +56,13 @@ class Pigeonring:
     def segments(self) -> int:
         return self.max_distance + self.equal_segments
 
+    def sized_for(self, fingerprints: int) -> Pigeonring:
+        """A ring with at least as long keys, under which chance alone crowds no bucket."""
+        key_bits = 64 * self.equal_segments // self.segments
+        if fingerprints >> key_bits <= self.block_rows // 4 or self.segments == 64:
+            return self
+        return replace(self, equal_segments=self.equal_segments + 1).sized_for(fingerprints)
+
     def budget(self, length: int) -> int:
         """The differing bits that a chain of this many segments may hold."""
         return length * self.max_distance // self.segments
@@ -116,6 +124,7 @@ def fingerprint_links(fingerprints: DataFrame, ring: Pigeonring = Pigeonring())
     finds, so a crowd of near copies yields about one link per member and bucket.
     """
     distinct = materialize(fingerprints.select("fingerprint").distinct(), "distinct-fingerprints")
+    ring = ring.sized_for(distinct.count())
     return (
         _tiles(_buckets(distinct, ring), ring.block_rows)
         .repartition("tile")

@@ -28,8 +28,9 @@ from xxhash import xxh3_128_digest
 
 from meterbook.llm.batches import bytes_of, slices, union_spans
 from meterbook.llm.columns import SPANS, let, merged_spans, row_key, span, text_of
-from meterbook.llm.frames import attach, free_name, spread_join, with_group_totals
+from meterbook.llm.frames import attach, free_name
 from meterbook.llm.suffix_array import common_prefixes, suffix_array
+from meterbook.operators.skew import spread_join, with_group_totals
 from meterbook.sinks.scratch import materialize
 
 # A window's address is its segment's number times this, plus its offset. Segments are cut so that
@@ -133,7 +134,14 @@ def _distinct_segments(places: DataFrame, search: RepeatSearch) -> DataFrame:
     sized = with_group_totals(
         materialize(distinct, "distinct-segments"), "anchor", "digest", crowded.alias("crowded")
     )
-    return sized.withColumn("segment", F.monotonically_increasing_id())
+    return sized.withColumn("segment", _segment_number())
+
+
+def _segment_number() -> Column:
+    """A unique number of 52 bits, 24 of them for the task, which leaves room for the offset."""
+    row = F.monotonically_increasing_id() % (1 << 33)
+    checked = F.when(row < 1 << 28, row).otherwise(F.raise_error("use more shuffle partitions"))
+    return F.shiftleft(F.spark_partition_id().cast("long"), 28) + checked
 
 
 def _segment_bytes(texts: DataFrame, segments: DataFrame, shards: int, window: int) -> DataFrame:

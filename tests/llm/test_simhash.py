@@ -46,7 +46,7 @@ def test_every_close_pair_has_a_bucket_and_a_chain_within_budget(bits, slack, eq
     assert any(map(passes, range(ring.segments)))
 
 
-@pytest.mark.parametrize("ring", [Pigeonring(block_rows=16), Pigeonring(3, equal_segments=1)])
+@pytest.mark.parametrize("ring", [Pigeonring(block_rows=16), Pigeonring(3, 1), Pigeonring(4, 4)])
 def test_a_crowd_of_near_copies_loses_no_link(spark, ring):
     rng = random.Random(5)
     centres = [rng.getrandbits(64) - 2**63 for _ in range(3)]
@@ -57,6 +57,10 @@ def test_a_crowd_of_near_copies_loses_no_link(spark, ring):
     assert wanted and bag(connected_components(links)) == wanted
 
 
+def test_bucket_keys_grow_with_the_corpus():
+    assert [Pigeonring().sized_for(10**n).equal_segments for n in (3, 9, 10, 12)] == [2, 2, 3, 4]
+
+
 def test_components_of_a_long_path(spark):
     nodes = random.Random(1).sample(range(300), 300)
     links = spark.createDataFrame(list(zip(nodes, nodes[1:])), "node long, root long")
