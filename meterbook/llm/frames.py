@@ -28,10 +28,11 @@ def attach(docs: DataFrame, findings: DataFrame, value: str, name: str) -> DataF
 def keep_one_each(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """One row of ``docs`` for each row ``key`` in ``keys``, with all its columns."""
     key, copy = free_name(docs, "key"), free_name(docs, "copy")
+    # With one type on both sides the join adds no cast, so the window can reuse its shuffle.
     return (
-        docs.withColumn(key, row_key())
+        docs.withColumn(key, row_key().cast(keys.schema["key"].dataType))
+        .join(keys.select(F.col("key").alias(key)), key)
         .withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key)))
         .where(F.col(copy) == 1)
-        .join(keys.select(F.col("key").alias(key)), key, "left_semi")
         .drop(key, copy)
     )
