@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,21 +21,15 @@ def possibly_among(rows: DataFrame, hashes: DataFrame, *probes: Column) -> DataF
     and the words in use are broadcast. With four million hashes, about one stranger in a hundred
     gets through each probe; more hashes let more through, but no wanted row is ever lost.
     """
-    words = (
-        hashes.toDF("key")
-        .groupBy(_word(F.col("key")).alias("bloom_word"))
-        .agg(F.bit_or(_bits(F.col("key"))).alias("bloom_bits"))
-    )
-    marked = rows.withColumn("bloom_hit", F.lit(False))
-    for probe in probes:
-        bits = _bits(probe)
-        hit = F.col("bloom_bits").bitwiseAND(bits).eqNullSafe(bits)
-        marked = (
-            marked.join(F.broadcast(words), _word(probe) == F.col("bloom_word"), "left")
-            .withColumn("bloom_hit", F.col("bloom_hit") | hit)
-            .drop("bloom_word", "bloom_bits")
-        )
-    return marked.where("bloom_hit").drop("bloom_hit")
+    key = F.col("key")
+    words = hashes.toDF("key").groupBy(_word(key)).agg(F.bit_or(_bits(key)))
+    hits, added = [], []
+    for number, probe in enumerate(probes):
+        word, bits, wanted = f"bloom_word_{number}", f"bloom_bits_{number}", _bits(probe)
+        rows = rows.join(F.broadcast(words.toDF(word, bits)), _word(probe) == F.col(word), "left")
+        hits.append(F.col(bits).bitwiseAND(wanted).eqNullSafe(wanted))
+        added += [word, bits]
+    return rows.where(reduce(or_, hits)).drop(*added)
 
 
 def _word(hashed: Column) -> Column:

@@ -81,8 +81,7 @@ def adaptive_estimates(
     The first takes just every table's leading rows; only tables that are still open after it are
     ranked any further, and no row is rendered twice.
     """
-    tables = materialize(sampling.row_counts(content), "row-counts")
-    scanned, results, done = [], [], 0
+    tables, scanned, results, done = sampling.row_counts(content), [], [], 0
     for scan in count(1):
         size = min(first_size << ROUNDS_IN_FIRST_SCAN * (2**scan - 1) - 1, 2**62)
         widths = _next_widths(content, tables, done, size)

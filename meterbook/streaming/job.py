@@ -19,7 +19,7 @@ from meterbook.sources.schemas import SCHEMAS, conform, ddl
 BATCH_BYTES_PER_CORE = 512 * 2**20
 
 # State that is keyed by database is kept in this many buckets, unless a job asks for others.
-STATE_BUCKETS = 16
+STATE_BUCKETS = 8
 
 
 def read_feed(folder: Location, feed: str, **options: str) -> DataFrame:
@@ -100,10 +100,14 @@ def merge_once(
     The batch is read once. Its number is saved with the rows, so a batch that a restart repeats
     is left out.
     """
-    if batch_id > table.head.progress.get("batch_id", -1):
-        with staged(combine(batch), "batch") as changes:
-            both = table.read_overlapping(changes).unionByName(changes)
-            table.save(combine(both), {"batch_id": batch_id})
+    progress = {"batch_id": batch_id}
+    if batch_id <= table.head.progress.get("batch_id", -1):
+        return
+    if not table.head.folders:
+        table.save(combine(batch), progress)
+        return
+    with staged(combine(batch), "batch") as changes:
+        table.save(combine(table.read_overlapping(changes).unionByName(changes)), progress)
 
 
 def add_up(key: Sequence[str], rows: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from meterbook import Inputs
 from meterbook.plans import streams_sql
 from meterbook.streaming import metering, spend, storage
-from meterbook.streaming.job import read_feed
+from meterbook.streaming.job import STATE_BUCKETS, read_feed
 from meterbook.streaming.replay import replay
 from tests.compare import assert_matches_sql, rows_of
 from tests.tables import day, files_under, metered, stored, write_table
@@ -106,7 +106,7 @@ def test_a_one_row_batch_rewrites_one_state_file(deliver, tmp_path, job_type):
     job = deliver(job_type, storage_usage=[stored(f"DB{n}", "2024-01-02", 1) for n in range(200)])
     before, on_disk = set(job.result().inputFiles()), files_under(tmp_path / "job")
     job = deliver(job_type, storage_usage=[stored("DB7", "2024-01-03", 1)])
-    assert len(before) == 16 and len(before - set(job.result().inputFiles())) == 1
+    assert len(before) == STATE_BUCKETS and len(before - set(job.result().inputFiles())) == 1
     assert len(files_under(tmp_path / "job") - on_disk) == 1
     assert job.result().count() == 200
 
