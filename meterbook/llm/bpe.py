@@ -27,6 +27,22 @@ from meterbook.llm.columns import text_of
 # The split pattern of the public 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The code points of the letters, then of the digits, that Unicode assigned after version 16.
+# The tiktoken library splits by version 16, to which they are neither.
+_NEWER_CODE_POINTS = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
+    107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DF1 16EA0-16EB8
+    16EBB-16ED3 16FF2-16FF3 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191
+    191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF
+    1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E
+    2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+
+    11DE0-11DE9 1246F 12475-1247F 12550-12686 16FF4-16FF6
+"""
+_NEWER_CHARACTER = "[{}]".format(
+    regex.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), _NEWER_CODE_POINTS)
+)
+
 # A vocabulary goes to every executor, so its size is checked.
 MAX_VOCABULARY = 1 << 21
 
@@ -98,7 +114,8 @@ class Vocabulary:
         return cls({b64decode(token): int(rank) for token, rank in entries}, pattern)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        matches = [self._pattern.findall(text) for text in texts.to_pylist()]
+        newer = pc.match_substring_regex(texts, _NEWER_CHARACTER).to_pylist()
+        matches = list(map(self._split, texts.to_pylist(), newer))
         pieces = pa.array(list(chain.from_iterable(matches)), pa.string()).dictionary_encode()
         per_piece = self._encode_pieces(pieces.dictionary.cast(pa.binary())).take(pieces.indices)
         text_edges = per_piece.offsets.take(edges_of([len(found) for found in matches]))
@@ -112,6 +129,13 @@ class Vocabulary:
         data, token_edges = bytes_of(tokens)
         return from_bytes(data, token_edges[edges], pa.binary())
 
+    def _split(self, text: str, has_newer: bool) -> list[str]:
+        """The pattern's matches, with newer letters and digits read as if they were symbols."""
+        if not has_newer:
+            return self._pattern.findall(text)
+        masked = regex.sub(_NEWER_CHARACTER, "\ufffd", text)
+        return [text[match.start() : match.end()] for match in self._pattern.finditer(masked)]
+
     def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
         """A piece's ids overwrite its own bytes in one flat array, padded at the end."""
         data, edges = bytes_of(pieces)

@@ -52,6 +52,15 @@ def test_any_texts_match_the_library(vocabulary, wanted_ids, texts):
     assert vocabulary.encode(pa.array(texts)).to_pylist() == list(map(wanted_ids, texts))
 
 
+@pytest.mark.parametrize("plane", [0, 1, 2, 3, 14])
+def test_every_code_point_splits_as_in_the_library(vocabulary, wanted_ids, plane):
+    # The ending is one token after a letter or a digit, and falls apart after a symbol.
+    codes = [code for code in range(plane << 16, plane + 1 << 16) if not 0xD800 <= code < 0xE000]
+    texts = [f"a{chr(code)}'s" for code in codes]
+    found = vocabulary.encode(pa.array(texts)).to_pylist()
+    assert [text for text, ids in zip(texts, found) if ids != wanted_ids(text)] == []
+
+
 @pytest.mark.parametrize("length", [4, 5, 16, 17, 1024, 1025, 30_000])
 def test_pieces_of_every_length(vocabulary, wanted_ids, length):
     texts = ["a" * length, " " * length, prose(length, length).replace(" ", "")[:length]]
