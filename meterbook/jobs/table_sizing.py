@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Callable, Sequence
 from functools import partial
-from itertools import islice
+from itertools import chain, islice
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
@@ -16,7 +17,7 @@ from pyspark.sql import types as T
 from meterbook.functions.amounts import WHOLE, scale_up
 from meterbook.functions.columns import column
 from meterbook.functions.text_width import row_width
-from meterbook.operators.frames import DATABASE
+from meterbook.operators.frames import DATABASE, stack
 from meterbook.session import concurrently
 from meterbook.settings import SAMPLE_ROWS
 from meterbook.sinks.scratch import scratch_folder
@@ -27,6 +28,10 @@ from meterbook.sources.schemas import local_rows
 
 log = logging.getLogger(__name__)
 
+# The parts of a table's name, and its values for the columns below.
+Name = Sequence[str]
+Measures = dict[str, object]
+
 _MEASURES = {
     "total_rows": "bigint",
     "sample_rows": "bigint",
@@ -40,6 +45,9 @@ _DAMAGED_FILE = ("FAILED_READ_FILE", "CANNOT_READ_FILE_FOOTER")
 # How many tables of an inventory are fetched, sized and written away at a time.
 TABLES_PER_BATCH = 5000
 
+# The most tables that one query scans side by side. Larger unions take long to plan.
+TABLES_PER_QUERY = 16
+
 
 def size_stored_tables(
     spark: SparkSession,
@@ -51,9 +59,9 @@ def size_stored_tables(
 ) -> DataFrame:
     """One row per table with its sample, its exact row count and its ``estimated_bytes``.
 
-    Every table is a Spark job of its own that returns three numbers. One that cannot be read gets
-    null measures and an ``error``, and stops no other. A failure that is not the table's own, such
-    as a cancelled job or an unreachable service, is raised.
+    One query scans several tables and returns three numbers for each. A table that cannot be read
+    gets null measures and an ``error``, and stops no other. A failure that is not the table's own,
+    such as a cancelled job or an unreachable service, is raised.
 
     Args:
         spark: The session.
@@ -62,13 +70,11 @@ def size_stored_tables(
         sample_rows: The most rows measured per table.
         repeatable: Sample the rows that sort first, which takes one scan of the table. Otherwise
             any rows are taken, and the scan stops as soon as it has enough.
-        at_once: How many tables are in work at a time.
+        at_once: How many queries are in work at a time.
     """
-    measures = [
-        partial(_try_measure, spark, open_table or spark.table, [name], sample_rows, repeatable)
-        for name in table_names
-    ]
-    return _estimates(spark, ("table_name", "string"), table_names, measures, at_once)
+    measure = partial(_measure_named, spark, open_table or spark.table, sample_rows, repeatable)
+    entries = [(name, name) for name in table_names]
+    return _estimates(spark, ("table_name", "string"), entries, measure, at_once)
 
 
 def size_inventoried_tables(
@@ -82,54 +88,68 @@ def size_inventoried_tables(
     schema = {"table_id": "bigint", **_MEASURES, "estimated_bytes": WHOLE}
     sizes = ParquetTable(scratch_folder(spark, "table-sizes"), schema)
     entries = tables.select("table_id", *DATABASE, "table_schema", "table_name").toLocalIterator()
+    measure = partial(_measure_named, spark, open_table, sample_rows, False)
     while batch := list(islice(entries, TABLES_PER_BATCH)):
-        measures = [
-            partial(_try_measure, spark, open_table, row[1:], sample_rows, False) for row in batch
-        ]
-        sizes.append(_estimates(spark, key, [row.table_id for row in batch], measures, at_once))
+        sizes.append(_estimates(spark, key, batch, measure, at_once))
     return sizes.read()
 
 
 def _estimates(
     spark: SparkSession,
     key: tuple[str, str],
-    tables: Sequence[object],
-    measures: Sequence[Callable[[], dict[str, object]]],
+    entries: Sequence[tuple],
+    measure: Callable[[Sequence[Name]], list[Measures]],
     at_once: int,
 ) -> DataFrame:
+    """Size ``entries`` of a key and the parts of a name, in queries of about equal length."""
     name, kind = key
-    results = concurrently(spark, measures, at_once)
-    rows = [{name: table, **result} for table, result in zip(tables, results)]
+    names = [entry[1:] for entry in entries]
+    step = min(TABLES_PER_QUERY, math.ceil(len(names) / at_once)) or 1
+    queries = [partial(measure, names[n : n + step]) for n in range(0, len(names), step)]
+    results = chain.from_iterable(concurrently(spark, queries, at_once))
+    rows = [{name: entry[0], **result} for entry, result in zip(entries, results)]
     estimate = scale_up(F.col("sample_chars"), F.col("sample_rows"), F.col("total_rows"))
     sizes = local_rows(spark, {name: kind, **_MEASURES}, rows)
     return sizes.withColumn("estimated_bytes", estimate)
 
 
-def _try_measure(
+def _measure_named(
     spark: SparkSession,
     open_table: Callable[..., DataFrame],
-    name: Sequence[str],
     sample_rows: int,
     repeatable: bool,
-) -> dict[str, object]:
+    names: Sequence[Name],
+) -> list[Measures]:
+    """Measure tables in one query. If a table spoils it, each half is tried by itself."""
     try:
-        return _measure(open_table(*name), sample_rows, repeatable)
+        return _measure([open_table(*name) for name in names], sample_rows, repeatable)
     except (Py4JJavaError, PySparkException) as error:
         message = str(getattr(error, "java_exception", error)).strip().partition("\n")[0]
         damaged = any(condition in str(error) for condition in _DAMAGED_FILE)
         if not (isinstance(error, AnalysisException) or damaged or refused_statement(spark, error)):
             raise
-        log.warning("cannot size table %s: %s", ".".join(name), message)
-        return {"error": message}
-
-
-def _measure(table: DataFrame, sample_rows: int, repeatable: bool) -> dict[str, object]:
-    fields = table.schema.fields
-    ordered = table.orderBy(*map(_sort_key, fields)) if repeatable else table
-    sample = ordered.limit(sample_rows).agg(
-        F.count("*").alias("sample_rows"), F.sum(row_width(fields)).alias("sample_chars")
-    )
-    return {"total_rows": table.count(), **sample.first().asDict()}
+    if len(names) == 1:
+        log.warning("cannot size table %s: %s", ".".join(names[0]), message)
+        return [{"error": message}]
+    again = partial(_measure_named, spark, open_table, sample_rows, repeatable)
+    return again(names[: len(names) // 2]) + again(names[len(names) // 2 :])
+
+
+def _measure(tables: Sequence[DataFrame], sample_rows: int, repeatable: bool) -> list[Measures]:
+    parts = []
+    for number, table in enumerate(tables):
+        fields, place = table.schema.fields, F.lit(number).alias("place")
+        ordered = table.orderBy(*map(_sort_key, fields)) if repeatable else table
+        chars = F.sum(row_width(fields)).alias("sample_chars")
+        parts += [
+            ordered.limit(sample_rows).agg(place, F.count("*").alias("sample_rows"), chars),
+            table.agg(place, F.count("*").alias("total_rows")),
+        ]
+    measures: list[Measures] = [{} for _ in tables]
+    for row in stack(parts).collect():
+        found = {name: value for name, value in row.asDict().items() if value is not None}
+        measures[found.pop("place")].update(found)
+    return measures
 
 
 def _sort_key(field: T.StructField) -> Column:

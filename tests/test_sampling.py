@@ -215,6 +215,28 @@ def test_an_unreadable_catalog_table_stops_no_other(spark, tmp_path):
     ]
 
 
+def test_tables_share_a_query_and_unreadable_ones_spoil_no_other(spark, tmp_path):
+    # A made-up file that is not Parquet.
+    (tmp_path / "part-0.parquet").write_text("this is not a table")
+    tables = {f"rows_{n}": spark.range(n, numPartitions=1) for n in (0, 1, 7)}
+    tables["damaged"] = spark.read.schema("id int").parquet(str(tmp_path))
+
+    def open_table(name):
+        return tables[name] if name in tables else spark.table(name)
+
+    names = ["rows_7", "rows_0", "rows_1", "damaged", "rows_7", "missing"]
+    sizes = size_stored_tables(spark, names, open_table, sample_rows=2, at_once=1)
+    assert rows_of(sizes.withColumn("error", F.col("error").isNotNull())) == [
+        ("damaged", None, None, None, True, None),
+        ("missing", None, None, None, True, None),
+        ("rows_0", 0, 0, None, False, None),
+        ("rows_1", 1, 1, 2, False, 2),
+        ("rows_7", 7, 2, 4, False, 14),
+        ("rows_7", 7, 2, 4, False, 14),
+    ]
+    assert size_stored_tables(spark, []).isEmpty()
+
+
 def test_a_failure_that_is_not_the_tables_own_is_raised(spark):
     stopped = spark.range(1).select(F.raise_error("job cancelled").cast("int").alias("id"))
     with pytest.raises(Exception, match="job cancelled"):
