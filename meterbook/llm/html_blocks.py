@@ -19,6 +19,7 @@ _BLOCKS = set(
     "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol "
     "p pre section summary table tbody td tfoot th thead tr ul".split()
 )
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
 # The open elements that a start tag closes, besides a paragraph.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"td", "th", "tr"}}
@@ -36,14 +37,18 @@ _FURNITURE_WORDS = set(
 _ARTICLE_WORDS = {"article", "entry", "post", "story"}
 _MAIN_WORDS = {"content", "main"}
 
+# Classes like "has-sidebar" and "tag-social" say what an element has or is about, not what it is.
+_QUALIFIER = regex.compile(r"(?<![\w-])(?:category|has|no|tag|topic|with|without)[-_][\w-]*")
+
 # A path holds this many of the nearest names, however deep the page is nested.
 _PATH_NAMES = 48
 
 # Markup that is never closed runs to the end of the page, so that no stretch is scanned twice.
 _MARKUP = regex.compile(
-    rf"""<!--.*?(?:-->|\Z)
+    rf"""<!--(?:-?>|.*?(?:--!?>|\Z))
       | <[!?][^>]*+>?
-      | <(?P<unshown>{"|".join(_UNSHOWN)})(?:\s[^>]*+)?(?<!/)>.*?(?:</(?P=unshown)\s*>|\Z)
+      | <(?P<unshown>{"|".join(_UNSHOWN)})(?:\s[^>]*+)?(?<!/)>
+            .*?(?:</(?P=unshown)(?=[\s/>])[^>]*+>?|\Z)
       | <(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<rest>(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?""",
     regex.IGNORECASE | regex.DOTALL | regex.VERBOSE,
 )
@@ -61,6 +66,7 @@ class Element:
         chars: The characters of text outside links in it, those of inner elements included.
         titled: Whether there is a top-level heading in it.
         path: Its own and its ancestors' tags and words, nearest first.
+        heading_zone: The zone of the headings in it, which differs in the header of an article.
     """
 
     tag: str
@@ -70,6 +76,7 @@ class Element:
     titled: bool = False
     path: tuple[str, ...] = ()
     zone: int = UNMARKED
+    heading_zone: int = UNMARKED
     open_block: Block | None = None
 
 
@@ -127,7 +134,9 @@ class _Reader:
             self._top.open_block = None
         if tag in _VOID or tag in ("html", "head", "body"):
             return
-        element = Element(tag, self._top, _name_words(attributes), titled=tag == "h1")
+        if tag not in _BLOCKS and attributes[-2:] in ("/", " /", '"/', "'/"):
+            return
+        element = Element(tag, self._top, _name_words(tag, attributes), titled=tag == "h1")
         # In a code listing, a class such as "comment" only colours the text.
         furniture = _named_furniture(element) and not self._open["pre"]
         if tag in _BLOCKS or furniture or self._open[tag]:
@@ -162,12 +171,15 @@ class _Reader:
         self._top = self._top.parent
 
 
-def _name_words(attributes: str) -> frozenset[str]:
+def _name_words(tag: str, attributes: str) -> frozenset[str]:
     words = []
     for name, value in _ATTRIBUTE.findall(attributes):
         name = name.lower()
-        if name in ("class", "id", "role", "itemprop"):
-            words += _NAME_WORD.findall(value)
+        if name == "id" and tag in _HEADINGS:
+            # Beyond its first word, the id of a heading tends to spell out the heading itself.
+            words += _NAME_WORD.findall(value)[:1]
+        elif name in ("class", "id", "role", "itemprop"):
+            words += _NAME_WORD.findall(_QUALIFIER.sub("", value))
         elif name == "hidden" or (name == "style" and "display:none" in value.replace(" ", "")):
             words.append("[hidden]")
     return frozenset(map(str.lower, words))
@@ -182,7 +194,8 @@ def _place(element: Element, page_chars: int) -> None:
     """Set an element's path and zone from its parent's. Furniture stays so all the way down.
 
     What holds the heading and most of the text is no furniture, whatever it is called: classes
-    such as "with-sidebar" describe a layout, and some sites wrap every page in a form.
+    such as "sidebar-left" describe a layout, and some sites wrap every page in a form. A header
+    inside the article or the main element is furniture except for its headings.
     """
     parent, tag, words = element.parent, element.tag, element.words
     furniture = _named_furniture(element)
@@ -190,11 +203,21 @@ def _place(element: Element, page_chars: int) -> None:
         furniture, words = False, words - _FURNITURE_WORDS
         tag = "div" if tag in _FURNITURE_TAGS else tag
     element.path = (f"<{tag}", *sorted(words), *parent.path)[:_PATH_NAMES]
-    if tag == "h1" and parent.tag == "header" and parent.parent.zone == ARTICLE:
-        element.zone = ARTICLE
-    elif tag != "main" and (furniture or parent.zone == FURNITURE):
+    if tag != "main" and (furniture or parent.zone == FURNITURE):
         element.zone = FURNITURE
     elif tag == "article" or words & _ARTICLE_WORDS:
         element.zone = ARTICLE
     else:
         element.zone = max(MAIN if tag == "main" or words & _MAIN_WORDS else UNMARKED, parent.zone)
+    element.heading_zone = element.zone
+    in_article = parent.heading_zone == ARTICLE or "<main" in parent.path
+    if element.zone == FURNITURE and in_article and (not furniture or _is_mere_header(element)):
+        element.heading_zone = parent.heading_zone
+    if tag in _HEADINGS:
+        element.zone = element.heading_zone
+
+
+def _is_mere_header(element: Element) -> bool:
+    """Whether nothing but the name "header" makes an element furniture."""
+    tag = "div" if element.tag == "header" else element.tag
+    return not _named_furniture(Element(tag, words=element.words - {"header"}))

@@ -170,7 +170,7 @@ def _measures(page: Page) -> list[tuple[float, ...]]:
             min(len(block.text).bit_length(), 12) / 4 - 1.5,
             2 * block.link_chars / len(block.text),
             block.text[-1] in ".!?。",
-            "©" in block.text,
+            4 * ("©" in block.text),
             chars[box] / max(most, 1),
             box in titled,
             box is before,

@@ -38,16 +38,20 @@ class LayoutMaker:
             tag, name = rng.choice([("main", ""), ("div", "content"), ("div", "")])
             middle = self._box(tag, name, middle)
         top = some(self._notice, self._header, self._menu, rng.choice([self._sidebar, str]))
-        html = top + middle + some(rng.choice([self._comments, str]), self._footer)
+        footer = rng.choices([self._footer, self._copyright], [3, 1])[0]
+        html = top + middle + some(rng.choice([self._comments, str]), footer)
         content = [block.text.startswith(_CONTENT) for block in blocks_of(html)]
         return blocks_of(html.replace(_CONTENT, "")), content
 
     def _article(self) -> str:
         rng = self._rng
-        form = rng.choices(["<p>{}</p>", "<div>{}</div>", "{}<br>"], [6, 1, 1])[0]
+        wrapper = rng.choice(["section", "div"])
+        forms = ["<p>{}</p>", "<div>{}</div>", "{}<br>", f"<{wrapper}><p>{{}}</p></{wrapper}>"]
+        form = rng.choices(forms, [6, 1, 1, 1])[0]
 
         def paragraph() -> str:
-            return form.format(_CONTENT + self._sentences(200))
+            credit = f" © {self._text(4)}" * (rng.random() < 0.02)
+            return form.format(_CONTENT + self._sentences(200) + credit)
 
         def items(tag: str, item: str, most_words: int) -> str:
             cells = (self._leaf(item, most_words, _CONTENT) for _ in range(rng.randint(2, 5)))
@@ -65,8 +69,13 @@ class LayoutMaker:
         ]
         weights, makers = zip(*kinds)
         parts = [make() for make in rng.choices(makers, weights, k=int(30 ** rng.random()) - 1)]
-        title = self._leaf("h1", 12, _CONTENT) * (rng.random() < 0.8)
-        inner = "".join([title, paragraph(), *parts, self._comments() * (rng.random() < 0.1)])
+        title = self._leaf(rng.choices(["h1", "h2"], [6, 1])[0], 12, _CONTENT)
+        body = "".join([paragraph(), *parts, self._comments() * (rng.random() < 0.1)])
+        if rng.random() < 0.1:
+            tag = rng.choice(["article", "main"])
+            header = self._box(*rng.choice([("header", ""), ("div", "header")]), title)
+            return f"<{tag}>{header}{rng.choice([body, self._box('div', '', body)])}</{tag}>"
+        inner = title * (rng.random() < 0.8) + body
         if rng.random() < 0.15:
             return inner
         boxes = [("article", ""), ("article", ""), ("div", "post"), ("main", ""), ("td", "")]
@@ -93,6 +102,9 @@ class LayoutMaker:
         inner = rng.choice([self._menu, str])() + line
         return self._box(*rng.choice([("footer", ""), ("div", "footer"), ("td", "")]), inner)
 
+    def _copyright(self) -> str:
+        return self._leaf(self._rng.choice(["div", "p"]), 12, "© ")
+
     def _sidebar(self) -> str:
         inner = self._leaf("h3", 4) + self._rng.choice([self._menu(), self._leaf("p", 50)])
         return self._box(*self._rng.choice([("aside", ""), ("div", "sidebar")]), inner)

@@ -21,7 +21,8 @@ from tests.llm.corpus import bag, given_rows, prose, with_clashing_columns
 
 TITLE = "A title of five words"
 BODY = [f"{prose(n, 30 + 9 * n)}." for n in range(4)]
-STORY = f"<h1>{TITLE}</h1>" + "".join(f"<p>{paragraph}</p>" for paragraph in BODY)
+PARAGRAPHS = "".join(f"<p>{paragraph}</p>" for paragraph in BODY)
+STORY = f"<h1>{TITLE}</h1>{PARAGRAPHS}"
 LINKS = "<ul><li><a href=/>Home</a><li><a href=/n>News</a><li><a href=/c>Contact us</a></ul>"
 
 
@@ -61,6 +62,8 @@ def test_the_query_returns_each_article(spark, given_dir):
         f"<div>{LINKS}</div><div>@</div><div>{LINKS}</div><div>© Somebody</div>",
         f"<form><div class=menu>{LINKS}</div><article class='post comments-open'>@</article>",
         f"<main><div>@</div><div><h3>Two replies</h3>{f'<div>Ann<p>{prose(5, 20)}.</div>' * 2}",
+        f"<article class='post tag-social'>@</article><div id=comments><p>{prose(4, 900)}.</div>",
+        f"<!--><nav>{LINKS}</nav><script></script defer><article><i class='share'/>@<!-- x --!>",
         "@",
     ],
 )
@@ -68,6 +71,21 @@ def test_layouts_that_the_sample_does_not_have(extract, layout):
     assert extract(layout.replace("@", STORY)) == "\n".join([TITLE, *BODY])
 
 
+@pytest.mark.parametrize(
+    "html",
+    [
+        f"<div class=article><div class=article-header><h1>{TITLE}</h1></div>{PARAGRAPHS}</div>",
+        f"<article><header><div><h1>{TITLE}</h1></div><nav><h2>Go</h2></nav></header>{PARAGRAPHS}",
+        f"<header><h1>Site</h1></header><main><header><h1>{TITLE}</h1></header>{PARAGRAPHS}",
+        f"<div class=has-sidebar><article><h2 id=binary-search>{TITLE}</h2>{PARAGRAPHS}</article>",
+        f"<main><h1>{TITLE}</h1>" + "".join(f"<section><p>{text}</section>" for text in BODY),
+    ],
+    ids=range(5),
+)
+def test_wrapped_headlines_and_paragraphs_stay(extract, html):
+    assert extract(html) == "\n".join([TITLE, *BODY])
+
+
 def test_blocks_of_broken_markup():
     html = (
         "<title>no</title><script>'</p>no'</script><p>a &amp;\n <b>b<br>c<!-- no --><p>&#233;</i>"
