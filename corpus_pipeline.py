@@ -2,6 +2,9 @@
 
 Every stage takes the session, the documents that the stage before kept, and the folder of the
 other input tables. All but the last return the columns of ``documents``.
+
+In every stage an empty table gives an empty table, texts are read whole however long they are, and
+ids may be null or repeated. Extra columns pass unchanged under any name, until the last drops them.
 """
 
 from __future__ import annotations
@@ -21,7 +24,11 @@ from meterbook.sinks.scratch import scratch_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier co-trained on ``labels`` rejects."""
+    """Drop the documents that a classifier co-trained on ``labels`` rejects.
+
+    A null text is judged as an empty one, and null metadata is a value like any other. A score of
+    exactly one half stays, so without labels nothing goes. Repeats of a row share its fate.
+    """
     return drop_low_quality(docs, train_quality(docs, read_table(spark, sf_dir, "labels")))
 
 
@@ -29,23 +36,34 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep a line of three or more documents only in the last, and count ``n_chars`` anew.
 
     No document goes, even if it is left empty. A null text stays null, and has a null length.
+    Rows that share an id count as one document.
     """
     length = F.length("text").cast(docs.schema["n_chars"].dataType)
     return drop_shared_lines(docs).withColumn("n_chars", length)
 
 
 def dedup_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group whose four-word SimHashes link within four bits."""
+    """Keep the least id of each group whose four-word SimHashes link within four bits.
+
+    Null, empty and blank texts form one group. One copy of a repeated row stays, and a null id
+    stays only if its group has no other.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of a ``benchmark`` item."""
+    """Drop the documents that hold ten consecutive words of a ``benchmark`` item.
+
+    A shorter item must occur whole. Texts without words stay, and repeats of a row share its fate.
+    """
     return drop_contaminated(docs, Benchmark(read_table(spark, sf_dir, "benchmark")))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every text, and decode it again so that the round trip can be checked."""
+    """Encode every text, and decode it again so that the round trip can be checked.
+
+    Every row gives one row, repeats included. A null or empty text has no tokens.
+    """
     return tokenized(docs)
 
 
