@@ -1,10 +1,13 @@
 """A class-based bigram language model: P(word | previous) = P(class | class) * P(word | class).
 
 Tokens are the words between ASCII white space, with A to Z lower-cased, and one end per text.
-Every word of the training texts is counted, in a table that stays on the cluster. For clustering,
-each of the commonest words is a unit of its own and every other word shares a unit with those
-that end alike, so any word has a class, even one that was never seen. Within a class, counts are
-smoothed by adding one, so an unseen word is less likely than any other and gibberish scores low.
+Every word and every pair of words of the training texts is counted, in tables that stay on the
+cluster, and exchange clustering places each word by its own neighbours. A word that was never seen
+gets a class by its ending. Within a class, counts are smoothed by adding one, so an unseen word is
+less likely than any other and gibberish scores low.
+
+The clustering starts from the classes of a small model, in which each of the commonest words is a
+unit of its own and every other word shares a unit with those that end alike.
 
 Scoring looks up the common words in a lexicon of fixed size, and joins only the rest to the table.
 """
@@ -19,14 +22,23 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterbook.llm.batches import Words, edges_of, slices, utf8_of, with_computed
+from meterbook.llm.batches import (
+    Words,
+    bytes_of,
+    edges_of,
+    from_bytes,
+    slices,
+    utf8_of,
+    with_computed,
+)
 from meterbook.llm.columns import text_of
 from meterbook.llm.word_classes import class_pairs, exchange
+from meterbook.llm.word_contexts import exchange_words, pack
 from meterbook.operators.skew import spread_join
-from meterbook.sinks.scratch import materialize
+from meterbook.sinks.scratch import materialize, staged
 
 _ENDING_CHARS = 3
 
@@ -34,7 +46,7 @@ _ENDING_CHARS = 3
 _SLICE_BYTES = 4 << 20
 
 _PARTIAL_SCORES = (
-    "n_tokens long, n_known long, log_counts double, by_class double, "
+    "n_tokens long, n_known long, log_counts double, symbols binary, "
     "rare array<struct<word: string, times: int>>"
 )
 
@@ -45,8 +57,8 @@ class ModelShape:
 
     Attributes:
         classes: The number of word classes, that of the end included.
-        word_units: The commonest words, which are clustered one by one.
-        ending_units: The groups into which all other words are tied by their endings.
+        word_units: The commonest words, which find the class that they start in one by one.
+        ending_units: The groups of endings, by which other words start and unseen ones are classed.
         lexicon_words: The most words whose counts are sent to every task.
         sweeps: The most passes of the exchange algorithm.
     """
@@ -71,11 +83,13 @@ class Lexicon:
     counts: np.ndarray
 
     def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's count, which is zero if it is not in the lexicon, and its unit."""
-        place = pc.index_in(words, self.words).fill_null(-1).to_numpy()
-        own = (place >= 0) & (place < self.shape.word_units)
-        unit = np.where(own, 1 + self.shape.ending_units + place, self.ending_units(words))
-        return np.append(self.counts, 0)[place], unit
+        """Each word's count and its number, from 1. Both are zero if it is not in the lexicon."""
+        ids = 1 + pc.index_in(words, self.words).fill_null(-1).to_numpy()
+        return np.append(0, self.counts)[ids], ids
+
+    def units(self, words: pa.Array) -> np.ndarray:
+        place = pc.index_in(words, self.words[: self.shape.word_units]).fill_null(-1).to_numpy()
+        return np.where(place >= 0, 1 + self.shape.ending_units + place, self.ending_units(words))
 
     def ending_units(self, words: pa.Array) -> np.ndarray:
         endings = pc.utf8_slice_codeunits(words, -_ENDING_CHARS).dictionary_encode()
@@ -85,59 +99,89 @@ class Lexicon:
 
 @dataclass(frozen=True)
 class ClassBigrams:
-    """All of the model but the counts of rare words.
+    """All of the model but the counts and classes of rare words.
 
     Attributes:
-        class_of: The class of each unit.
+        class_of: The class of each word of the lexicon, by its number.
+        unseen_class: The class of a word that was never seen, by its ending unit.
         pairs: How often each class followed each class. Class 0 is the text boundary.
         types: The different words of each class.
+        novelty: The share of unseen words to expect in new text: that of the words seen once.
     """
 
     lexicon: Lexicon
     class_of: np.ndarray
+    unseen_class: np.ndarray
     pairs: np.ndarray
     types: np.ndarray
+    novelty: float
 
     def log_transitions(self) -> np.ndarray:
-        """Log10 of P(class | class), smoothed towards how common each class is."""
+        """Log10 of P(class | class), smoothed towards how common each class is.
+
+        A word that was seen once has the class that suits its only neighbours, so the counted pairs
+        are more regular than those of new text. That share of each step ignores the class before.
+        """
         sizes, classes = self.pairs.sum(axis=1), len(self.pairs)
         prior = (sizes + 1) / (sizes.sum() + classes)
-        return np.log10((self.pairs + classes * prior) / (sizes[:, None] + classes))
+        counted = (self.pairs + classes * prior) / (sizes[:, None] + classes)
+        return np.log10((1 - self.novelty) * counted + self.novelty * prior)
 
     def partial_scores(self, texts: pa.Array) -> list:
-        """Score texts as if no word outside the lexicon had been seen, and list those words.
+        """Sum the smoothed ``log_counts`` of each text's lexicon words, and list the others.
 
-        A text's log probability is the sum of its tokens' smoothed ``log_counts``, and of a part
-        that depends only on their classes.
+        ``symbols`` has the class of every token, as if no listed word had been seen. For such a
+        word it also holds its place in the text's list, from 1, times the number of classes.
         """
         size, words = len(texts), Words.split(pc.ascii_lower(texts))
-        counts, units = self.lexicon.look_up(words.distinct)
-        classes, sizes = self.class_of[units], self.pairs.sum(axis=1)
+        counts, ids = self.lexicon.look_up(words.distinct)
+        unseen = self.unseen_class[self.lexicon.ending_units(words.distinct)]
+        symbols = np.where(ids > 0, self.class_of[ids], unseen).astype(np.uint32)[words.index]
+        sizes, lengths = self.pairs.sum(axis=1), np.bincount(words.row, minlength=size)
 
         def per_text(per_word: np.ndarray) -> np.ndarray:
             return np.bincount(words.row, per_word[words.index], size)
 
-        first, second, row = _adjacent(classes[words.index], words.row, size)
-        steps = self.log_transitions() - np.log10(sizes + self.types + 1)
-
         rare = (counts == 0)[words.index]
-        cells, times = np.unique(words.row[rare] << 32 | words.index[rare], return_counts=True)
+        cells, cell, times = np.unique(
+            words.row[rare] << 32 | words.index[rare], return_inverse=True, return_counts=True
+        )
         listed = pa.StructArray.from_arrays(
             [words.distinct.take(cells & 0xFFFFFFFF), times.astype(np.int32)], ["word", "times"]
         )
         edges = edges_of(np.bincount(cells >> 32, minlength=size)).astype(np.int32)
+        symbols[rare] = symbols[rare] + (1 + cell - edges[words.row[rare]]) * len(sizes)
         return [
-            np.bincount(row, minlength=size),
+            lengths + 1,
             per_text(counts > 0).astype(np.int64) + (sizes[0] > 0),
             per_text(np.log10(counts + 1)) + np.log10(sizes[0] + 1),
-            np.bincount(row, steps[first, second], size),
+            from_bytes(symbols.view(np.uint8), symbols.itemsize * edges_of(lengths), pa.binary()),
             pa.ListArray.from_arrays(edges, listed),
         ]
 
+    def class_scores(self, symbols: pa.Array, seen: pa.Array) -> list:
+        """The part of each text's log probability that depends only on its tokens' classes.
+
+        ``seen`` has the true symbol of each listed word that occurred in training.
+        """
+        size, (data, edges) = len(symbols), bytes_of(symbols)
+        edges = edges // np.dtype(np.uint32).itemsize
+        rows = np.repeat(np.arange(size), np.diff(edges))
+        place, classes = np.divmod(data.view(np.uint32).astype(np.int64), len(self.pairs))
+        seen_place, seen_class = np.divmod(seen.flatten().to_numpy(), len(self.pairs))
+        starts = np.repeat(edges[:-1], pc.list_value_length(seen).fill_null(0).to_numpy())
+        listed = np.zeros(len(classes) + 1, np.int64)
+        listed[starts + seen_place] = seen_class
+        own = listed[np.where(place > 0, edges[rows] + place, 0)]
+
+        first, second, row = _adjacent(np.where(own > 0, own, classes), rows, size)
+        steps = self.log_transitions() - np.log10(self.pairs.sum(axis=1) + self.types + 1)
+        return [np.bincount(row, steps[first, second], size)]
+
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained model, with the stored ``word`` and ``count`` of the words outside its lexicon."""
+    """A trained model, with ``word``, ``count`` and ``word_class`` of those outside its lexicon."""
 
     bigrams: ClassBigrams
     rare_words: DataFrame
@@ -159,25 +203,35 @@ def train_language_model(docs: DataFrame, shape: ModelShape = ModelShape()) -> L
     """
     texts = docs.select(text_of().alias("text"))
     counted = texts.mapInArrow(_count_words, "word string, count long")
-    vocabulary = materialize(_summed(counted, "word"), "vocabulary")
+    with staged(_summed(counted, "word"), "word-counts") as counts:
+        vocabulary = _numbered(counts)
     least = _least_lexicon_count(vocabulary, shape.lexicon_words)
-    common = vocabulary.where(F.col("count") >= least).toArrow()
-    common = common.sort_by([("count", "descending"), ("word", "ascending")])
+    common = vocabulary.where(F.col("count") >= least).toArrow().sort_by("id")
     lexicon = Lexicon(shape, common["word"].combine_chunks(), common["count"].to_numpy())
-
-    counted = texts.mapInArrow(partial(_count_pairs, lexicon=lexicon), "pair int, count long")
-    found = _summed(counted, "pair").toArrow()
-    pairs = np.zeros((shape.units, shape.units))
-    pairs.ravel()[found["pair"].to_numpy()] = found["count"].to_numpy()
-    class_of = exchange(pairs, shape.classes, shape.sweeps)
-
     rare_words = vocabulary.where(F.col("count") < least)
-    ending = 1 + F.crc32(F.right("word", F.lit(_ENDING_CHARS))) % shape.ending_units
-    types = np.bincount(class_of[lexicon.look_up(lexicon.words)[1]], minlength=shape.classes)
-    for unit, words in rare_words.groupBy(ending).count().collect():
-        types[class_of[unit]] += words
-    between = class_pairs(pairs, class_of, shape.classes)
-    return LanguageModel(ClassBigrams(lexicon, class_of, between, types), rare_words)
+
+    unit_class, between = _unit_classes(texts, lexicon)
+    class_of = _starting_classes(vocabulary, lexicon, unit_class)
+    encoded = texts.mapInArrow(
+        partial(_encode, lexicon=lexicon), "tokens binary, rare array<string>"
+    ).withColumn("passage", F.monotonically_increasing_id())
+    with staged(encoded, "passages") as passages:
+        numbered = _with_rare_ids(passages, rare_words)
+        class_of, between = exchange_words(numbered, class_of, between, shape.sweeps)
+
+    shared = docs.sparkSession.sparkContext.broadcast(class_of)
+    class_by_id = F.arrow_udf(lambda ids: pa.array(shared.value[ids.to_numpy()], pa.int32()), "int")
+    classed = materialize(vocabulary.withColumn("word_class", class_by_id("id")), "word-classes")
+    shared.destroy()
+
+    types, novelty = np.zeros(shape.classes, np.int64), 0.0
+    found = classed.groupBy("word_class").agg(F.count("*"), F.count_if(F.col("count") == 1))
+    for word_class, words, seen_once in sorted(found.collect()):
+        types[word_class] = words
+        novelty += seen_once / between.sum()
+    own, unseen = class_of[: 1 + len(common)], unit_class[: 1 + shape.ending_units]
+    bigrams = ClassBigrams(lexicon, own, unseen, between, types, novelty)
+    return LanguageModel(bigrams, classed.where(F.col("count") < least).drop("id"))
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -194,18 +248,24 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     begun = materialize(begun.drop("text"), "partial-scores")
 
     count, times = F.col("count"), F.col("times")
+    listed = begun.select("row", F.posexplode("rare")).select("row", "pos", "col.*")
+    symbol = (F.col("pos").cast("long") + 1) * len(bigrams.pairs) + F.col("word_class")
     corrections = (
-        spread_join(begun.select("row", F.inline("rare")), model.rare_words, "word", "row")
+        spread_join(listed, model.rare_words, "word", "row")
         .groupBy("row")
         .agg(
             F.sum(times).alias("more_known"),
             F.sum(times * F.log10(count + 1)).alias("more_log_counts"),
+            F.collect_list(symbol).alias("seen"),
         )
     )
+    joined = begun.drop("rare").join(corrections, "row", "left")
+    inputs = [F.col("symbols"), F.col("seen")]
+    scored = with_computed(joined, inputs, bigrams.class_scores, "by_class double")
     log_counts = F.col("log_counts") + F.zeroifnull("more_log_counts")
     score = log_counts + F.col("by_class")
     log_total = F.log10(F.lit(model.tokens + model.distinct_tokens + 1))
-    return begun.join(corrections, "row", "left").select(
+    return scored.select(
         "doc_id",
         "n_tokens",
         (F.col("n_known") + F.zeroifnull("more_known")).alias("n_known"),
@@ -219,6 +279,78 @@ def _summed(counts: DataFrame, key: str) -> DataFrame:
     return counts.groupBy(key).agg(F.sum("count").alias("count"))
 
 
+def _numbered(counts: DataFrame) -> DataFrame:
+    """Store the words with an ``id`` from 1, commonest first and equally common ones in order."""
+    ordered = counts.orderBy(F.desc("count"), "word").withColumns(
+        {"part": F.spark_partition_id(), "id": F.monotonically_increasing_id()}
+    )
+    stored = materialize(ordered, "vocabulary")
+    parts = sorted(stored.groupBy("part").agg(F.min("id"), F.count("*")).collect())
+    shifts, start = np.zeros(parts[-1].part + 1 if parts else 1, np.int64), 1
+    for part, first, words in parts:
+        shifts[part] = start - first
+        start += words
+    number = F.col("id") + F.lit(shifts)[F.col("part")]
+    return stored.select("word", "count", number.cast("int").alias("id"))
+
+
+def _ending_unit(shape: ModelShape) -> Column:
+    return 1 + F.crc32(F.right("word", F.lit(_ENDING_CHARS))) % shape.ending_units
+
+
+def _unit_classes(texts: DataFrame, lexicon: Lexicon) -> tuple[np.ndarray, np.ndarray]:
+    """The class of each unit, and how often each of these classes follows each."""
+    shape = lexicon.shape
+    counted = texts.mapInArrow(partial(_count_pairs, lexicon=lexicon), "pair int, count long")
+    found = _summed(counted, "pair").toArrow()
+    pairs = np.zeros((shape.units, shape.units))
+    pairs.ravel()[found["pair"].to_numpy()] = found["count"].to_numpy()
+    class_of = exchange(pairs, shape.classes, shape.sweeps)
+    return class_of, class_pairs(pairs, class_of, shape.classes)
+
+
+def _starting_classes(words: DataFrame, lexicon: Lexicon, unit_class: np.ndarray) -> np.ndarray:
+    """The class of each word's unit, by the word's number."""
+    shape, number = lexicon.shape, F.col("id")
+    unit_class = unit_class.astype(np.min_scalar_type(shape.classes - 1))
+    own = number <= min(shape.word_units, len(lexicon.words))
+    unit = F.when(own, shape.ending_units + number).otherwise(_ending_unit(shape))
+
+    def in_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            ids, classes = batch["id"].to_numpy(), unit_class[batch["unit"].to_numpy()]
+            starts = np.flatnonzero(np.diff(ids, prepend=-1) != 1)
+            runs = [run.tobytes() for run in np.split(classes, starts[1:])]
+            yield pa.record_batch({"id": ids[starts], "classes": runs})
+
+    runs = words.select("id", unit.alias("unit")).mapInArrow(in_runs, "id int, classes binary")
+    joined = b"".join(runs.toArrow().sort_by("id")["classes"].to_pylist())
+    return np.append(unit_class[:1], np.frombuffer(joined, unit_class.dtype))
+
+
+def _encode(batches: Iterable[pa.RecordBatch], lexicon: Lexicon) -> Iterator[pa.RecordBatch]:
+    """Each slice as word numbers. Its ``rare`` words are marked -1, -2 and so on instead."""
+    for batch in batches:
+        for texts in (batch["text"][part] for part in slices(batch["text"], _SLICE_BYTES)):
+            words = Words.split(pc.ascii_lower(texts))
+            _, ids = lexicon.look_up(words.distinct)
+            rare = np.flatnonzero(ids == 0)
+            ids[rare] = -1 - np.arange(len(rare))
+            tokens = _adjacent(ids[words.index], words.row, len(texts))[1].astype(np.int32)
+            listed = pa.ListArray.from_arrays([0, len(rare)], words.distinct.take(rare))
+            yield pa.record_batch({"tokens": [pack(token=tokens)], "rare": listed})
+
+
+def _with_rare_ids(passages: DataFrame, rare_words: DataFrame) -> DataFrame:
+    numbered = (
+        passages.select("passage", F.posexplode("rare").alias("place", "word"))
+        .join(rare_words, "word")
+        .groupBy("passage")
+        .agg(F.collect_list(F.struct((-1 - F.col("place")).alias("mark"), "id")).alias("numbered"))
+    )
+    return passages.join(numbered, "passage", "left").select("tokens", "numbered")
+
+
 def _least_lexicon_count(vocabulary: DataFrame, lexicon_words: int) -> int:
     """A count that at most ``lexicon_words`` words reach, from a histogram of 1024 bins at most."""
     bins = vocabulary.groupBy(F.floor(16 * F.log2("count"))).agg(
@@ -244,7 +376,7 @@ def _count_pairs(batches: Iterable[pa.RecordBatch], lexicon: Lexicon) -> Iterato
     for batch in batches:
         for texts in (batch["text"][part] for part in slices(batch["text"], _SLICE_BYTES)):
             words = Words.split(pc.ascii_lower(texts))
-            _, unit_of = lexicon.look_up(words.distinct)
+            unit_of = lexicon.units(words.distinct)
             first, second, _ = _adjacent(unit_of[words.index], words.row, len(texts))
             np.add.at(counts, first * units + second, 1)
     seen = np.flatnonzero(counts)

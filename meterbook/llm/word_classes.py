@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 
+# A gain in log-likelihood below this is a tie.
+_ROUNDING = 1e-6
+
 
 def class_pairs(pairs: np.ndarray, class_of: np.ndarray, classes: int) -> np.ndarray:
     """From how often each unit follows each unit, how often each class follows each class."""
@@ -39,6 +44,55 @@ def exchange(pairs: np.ndarray, classes: int, sweeps: int) -> np.ndarray:
     return class_of
 
 
+def log_likelihood(between: np.ndarray) -> float:
+    """The part of the counted pairs' log-likelihood that depends on the classes."""
+    return _x_log_x(between).sum() - 2 * _x_log_x(between.sum(axis=1)).sum()
+
+
+def best_classes(
+    between: np.ndarray, old: np.ndarray, out: np.ndarray, into: np.ndarray, loops: np.ndarray
+) -> np.ndarray:
+    """For each of many words, the class with the highest likelihood if that word alone moves.
+
+    ``out`` and ``into`` count a word's neighbours by class, and ``loops`` how often it follows
+    itself instead. A word stays in its ``old`` class on a tie, and the boundary always does.
+    """
+    classes, words = len(between), np.arange(len(old))
+    sizes, totals = between.sum(axis=1), out.sum(axis=1) + loops
+    distinct, index = np.unique(totals, return_inverse=True)
+    gains = (-2 * _rise(sizes, distinct[:, None]))[index]
+    staying = -2 * _rise(sizes[old] - totals, totals)
+
+    for matrix, near, opposite in ((between, out, into), (between.T, into, out)):
+        # Most words have the same few small counts, so each rise is worked out only once.
+        other, word = np.divmod(np.flatnonzero((near > 0).T), len(old))
+        count, home = near[word, other], old[word]
+        distinct, index = np.unique(count.astype(np.int64) * classes + other, return_inverse=True)
+        rises = _rise(matrix.T[distinct % classes], (distinct // classes)[:, None])
+        rises[np.arange(len(distinct)), distinct % classes] = 0
+        for start, end in pairwise(np.searchsorted(other, np.arange(classes + 1))):
+            gains[word[start:end]] += rises[index[start:end]]
+        back = _rise(matrix[home, other] - count, count) * (other != home)
+        staying += np.bincount(word, back, len(old))
+
+        # The cells between the old class and the new one lose pairs as well as gain them.
+        both = np.flatnonzero(opposite[word, home])
+        cell, added = matrix[home[both], other[both]], opposite[word[both], home[both]]
+        gains[word[both], other[both]] += _rise(cell - count[both], added) - _rise(cell, added)
+
+    inner, within = between.diagonal(), out + into + loops[:, None]
+    word, other = np.divmod(np.flatnonzero(within > 0), classes)
+    gains[word, other] += _rise(inner[other], within[word, other])
+    staying += _rise(inner[old] - within[words, old], within[words, old])
+    gains[words, old] = staying + _ROUNDING
+    gains[:, 0] = -np.inf
+    return np.where(old == 0, 0, gains.argmax(axis=1))
+
+
+def _rise(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
+    return _x_log_x(counts + added) - _x_log_x(counts)
+
+
 def _add(between: np.ndarray, at: int, out: np.ndarray, into: np.ndarray, loops: float) -> None:
     between[at] += out
     between[:, at] += into

@@ -5,9 +5,9 @@ from zlib import crc32
 
 import numpy as np
 
-from meterbook.llm import queries
+from meterbook.llm import queries, word_contexts
 from meterbook.llm.language_model import ModelShape, score_texts, train_language_model
-from meterbook.llm.word_classes import class_pairs, exchange
+from meterbook.llm.word_classes import best_classes, class_pairs, exchange
 from tests.llm.corpus import frame, given_rows, odd_rows, prose, with_clashing_columns
 
 
@@ -60,6 +60,59 @@ def test_exchange_ends_where_no_single_move_helps():
             assert likelihood(pairs, moved, 4) <= likelihood(pairs, class_of, 4) + 1e-6
 
 
+def test_each_word_chooses_its_best_single_move():
+    rng = np.random.default_rng(0)
+    walk = np.append(np.arange(60), rng.zipf(1.3, 900) % 60)
+    pairs = np.zeros((60, 60))
+    np.add.at(pairs, (walk, np.roll(walk, -1)), 1)
+    old, loops = np.append(0, rng.integers(1, 6, 59)), pairs.diagonal()
+    out, into = ((side - np.diag(loops)) @ np.eye(6)[old] for side in (pairs, pairs.T))
+    best = best_classes(class_pairs(pairs, old, 6), old, out, into, loops)
+    assert best[0] == 0
+    for word in range(1, 60):
+        tried = [likelihood(pairs, np.where(np.arange(60) == word, c, old), 6) for c in range(6)]
+        assert tried[best[word]] >= max(tried[1:]) - 1e-5
+
+
+def test_uncommon_words_that_end_alike_are_classed_by_their_own_neighbours(spark):
+    texts = [f"the noun{n}ing is verb{n}ing" for n in range(1000)] * 3
+    model = train_language_model(frame(spark, enumerate(texts)), ModelShape(classes=5))
+    right = [f"the noun{n}ing is verb{n}ing" for n in range(1000)]
+    swapped = [f"the verb{n}ing is noun{n}ing" for n in range(1000)]
+    scored = score_texts(frame(spark, enumerate(right + swapped)), model).orderBy("doc_id")
+    scores = np.array([row.score for row in scored.collect()])
+    assert np.ptp(scores[:1000]) < 1e-9
+    assert scores[:1000].min() > scores[1000:].max() + 3
+
+
+def test_scores_follow_from_the_classes_of_all_words(spark, monkeypatch):
+    monkeypatch.setattr(word_contexts, "_BLOCK_TOKENS", 1000)
+    texts = [None, *(prose(n, 60) for n in range(90)), ""]
+    shape = ModelShape(classes=6, lexicon_words=40)
+    model = train_language_model(frame(spark, enumerate(texts[:70])), shape)
+    bigrams = model.bigrams
+    class_of = dict(zip(bigrams.lexicon.words.to_pylist(), bigrams.class_of[1:]))
+    class_of.update(model.rare_words["word", "word_class"].collect())
+
+    def steps(text):
+        words = (text or "").split()
+        endings = (1 + crc32(word[-3:].encode()) % shape.ending_units for word in words)
+        classes = [class_of.get(w, bigrams.unseen_class[e]) for w, e in zip(words, endings)]
+        return [0, *classes], [*classes, 0]
+
+    pairs = np.zeros((6, 6))
+    for text in texts[:70]:
+        np.add.at(pairs, steps(text), 1)
+    assert np.array_equal(pairs, bigrams.pairs)
+    counts = Counter(token for text in texts[:70] for token in tokens(text))
+    types = np.bincount(list(class_of.values()), minlength=6)
+    by_class = bigrams.log_transitions() - np.log10(pairs.sum(axis=1) + types + 1)
+    log_counts = [sum(log10(counts[token] + 1) for token in tokens(text)) for text in texts]
+    wanted = np.add(log_counts, [by_class[steps(text)].sum() for text in texts])
+    scored = score_texts(frame(spark, enumerate(texts)), model).orderBy("doc_id")
+    assert np.allclose([row.score for row in scored.collect()], wanted, 1e-12)
+
+
 def test_classes_capture_word_order_and_probabilities_add_up(spark):
     kinds = [["the", "a"], ["cat", "dog", "hen"], ["runs", "naps"]]
     rng = random.Random(0)
