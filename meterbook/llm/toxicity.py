@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +22,7 @@ from pyspark.sql import functions as F
 from meterbook.llm.batches import Words, bytes_of, from_bytes, slices, with_computed
 from meterbook.llm.columns import row_key, text_of
 from meterbook.llm.training import Adam, bounded_sample, fit_in_shards, log_odds, sigmoid
+from meterbook.operators.bloom import possibly_among
 from meterbook.sinks.scratch import materialize
 
 _STEM_LENGTHS = (4, 5, 6)
@@ -43,7 +43,6 @@ class PuTraining:
 
     Attributes:
         max_positives: The most confirmed examples that are used.
-        max_terms: The most terms of those examples that are considered, commonest first.
         min_evidence: The log-likelihood ratio by which a term must stand out in the examples.
         sparsity: What a unit of weight costs, in misclassified examples.
         shard_rows: The unlabelled documents per classifier.
@@ -51,7 +50,6 @@ class PuTraining:
     """
 
     max_positives: int = 20_000
-    max_terms: int = 100_000
     min_evidence: float = 3.5
     sparsity: float = 0.02
     shard_rows: int = 100_000
@@ -168,50 +166,47 @@ def _forms(words: pa.Array) -> pa.Array:
     return pa.concat_arrays([lower, *stems])
 
 
-def _tallies(batches: Iterable[pa.RecordBatch], terms: pa.Array | None) -> Iterator[pa.RecordBatch]:
-    """One tally per task of the given terms, or one per slice of all the terms in it."""
-    parts = (batch["text"][part] for batch in batches for part in slices(batch["text"]))
-    if terms is None:
-        for texts in parts:
-            yield _tally([texts], _forms(_words(texts).distinct).drop_null().unique())
-    else:
-        yield _tally(parts, terms)
-
-
-def _tally(parts: Iterable[pa.Array], terms: pa.Array) -> pa.RecordBatch:
-    holders, mentions = np.zeros(len(terms), np.int64), np.zeros(len(terms))
-    for counts in (_Counts.of_texts(texts, terms) for texts in parts):
+def _tallies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each slice, the texts that hold each of its terms and how often they mention it."""
+    for texts in (batch["text"][part] for batch in batches for part in slices(batch["text"])):
+        terms = _forms(_words(texts).distinct).drop_null().unique()
+        counts = _Counts.of_texts(texts, terms)
+        holders, mentions = np.zeros(len(terms), np.int64), np.zeros(len(terms))
         np.add.at(holders, counts.term, 1)
         np.add.at(mentions, counts.term, np.minimum(np.expm1(counts.value), _MOST_MENTIONS))
-    tally = pa.record_batch({"term": terms, "holders": holders, "mentions": mentions})
-    return tally.filter(holders > 0)
+        yield pa.record_batch({"term": terms, "holders": holders, "mentions": mentions})
 
 
-def _frequencies(texts: DataFrame, terms: pa.Array | None = None) -> DataFrame:
-    """The texts that hold each of the given terms, or any term, and how often they mention it."""
-    return (
-        texts.select("text")
-        .mapInArrow(partial(_tallies, terms=terms), "term string, holders long, mentions double")
-        .groupBy("term")
-        .agg(F.sum("holders").alias("holders"), F.sum("mentions").alias("mentions"))
-    )
+def _tallied(texts: DataFrame) -> DataFrame:
+    return texts.select("text").mapInArrow(_tallies, "term string, holders long, mentions double")
 
 
 def _telling_terms(
     positives: DataFrame, corpus: DataFrame, prior: float, training: PuTraining
 ) -> pa.Array:
-    """The terms that stand out in the examples, and whose mentions are mostly toxic by Bayes."""
-    commonest = _frequencies(positives).where("holders > 1")
-    commonest = commonest.orderBy(F.desc("holders"), "term").limit(training.max_terms)
-    candidates = commonest.toArrow().sort_by("term")
-    terms = candidates["term"].combine_chunks()
-    if not len(terms):
-        return terms
-    in_corpus = _frequencies(corpus, terms).toArrow().sort_by("term")
-    seen = candidates["mentions"].to_numpy()
-    expected = in_corpus["mentions"].to_numpy() * positives.count() / corpus.count()
-    evidence = seen * np.log(seen / expected) - seen + expected
-    return terms.filter((evidence >= training.min_evidence) & (prior * seen / expected > 0.5))
+    """The terms that stand out in the examples, and whose mentions are mostly toxic by Bayes.
+
+    Every term that two examples share is tested on the cluster, and all that pass are returned.
+    """
+    shared = (
+        _tallied(positives)
+        .groupBy("term")
+        .agg(F.sum("holders").alias("holders"), F.sum("mentions").alias("seen"))
+        .where("holders > 1")
+    )
+    candidates, hashed = materialize(shared, "candidate-terms"), F.xxhash64("term")
+    if candidates.isEmpty():
+        return pa.array([], pa.string())
+    in_corpus = (
+        possibly_among(_tallied(corpus), candidates.select(hashed), hashed)
+        .groupBy("term")
+        .agg((F.sum("mentions") * positives.count() / corpus.count()).alias("expected"))
+    )
+    seen, expected = F.col("seen"), F.col("expected")
+    evidence = seen * F.log(seen / expected) - seen + expected
+    telling = (evidence >= training.min_evidence) & (prior * seen / expected > 0.5)
+    passed = candidates.join(in_corpus, "term").where(telling).select("term")
+    return passed.toArrow().sort_by("term")["term"].combine_chunks()
 
 
 def _fit(positive: _Counts, unlabelled: _Counts, prior: float, training: PuTraining) -> np.ndarray:

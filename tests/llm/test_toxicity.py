@@ -1,3 +1,4 @@
+from itertools import product
 from zlib import crc32
 
 import pyarrow as pa
@@ -49,6 +50,18 @@ def test_unconfirmed_toxic_documents_are_found_among_odd_rows(spark):
     assert bag(found) == bag((doc_id, doc_id in insults) for doc_id, _ in rows)
 
 
+def test_a_rare_insult_counts_however_many_ordinary_terms_are_commoner(spark):
+    # All words are made up for the test, and "zorg" stands in for an insult.
+    ordinary = " ".join(map("".join, product("abcdefghijklmnopqr", repeat=4)))
+    rows = [(n, ordinary) for n in range(7)]
+    rows += [(n, "zorg zorg zorg" if n < 16 else "good day") for n in range(7, 200)]
+    docs = frame(spark, rows)
+    model = train_toxicity(docs, ids(spark, range(13)), 0.08)
+    assert model.terms.to_pylist() == ["zorg"]
+    found = with_toxicity(docs, model).where("score >= 0.5").select("doc_id")
+    assert bag(found) == bag(zip(range(7, 16)))
+
+
 @pytest.mark.parametrize("rows", [[], odd_rows()])
 def test_without_examples_every_score_is_the_prior(spark, rows):
     docs = frame(spark, rows)
