@@ -14,6 +14,16 @@ from meterbook.sinks.files import Location
 from meterbook.sinks.scratch import staged
 from meterbook.sources.schemas import Schema, conform, ddl, no_rows
 
+ROWS_PER_FILE = 250_000
+
+
+def in_short_files(rows: DataFrame) -> DataFrameWriter:
+    """A writer for files that are sorted or totalled later, and so must spread evenly over tasks.
+
+    One task reads a whole Parquet row group, which would otherwise hold millions of narrow rows.
+    """
+    return rows.write.option("maxRecordsPerFile", ROWS_PER_FILE)
+
 
 def partition_values(rows: DataFrame, partition: Column | str) -> list:
     """The distinct values of a partition column, such as days or a fixed number of buckets."""

@@ -12,6 +12,7 @@ from meterbook.functions.periods import moment
 from meterbook.session import concurrently
 from meterbook.sinks.files import Location
 from meterbook.sinks.scratch import scratch_folder
+from meterbook.sinks.tables import in_short_files
 from meterbook.sources.schemas import SCHEMAS, ddl
 from meterbook.streaming.job import StreamingJob, read_feed
 
@@ -40,7 +41,10 @@ def replay(
 
 
 def _deliveries(table: Location, feed: str, runs: int) -> Delivery:
-    """Copy the rows into equal spans of ``loaded_at``, and move one to an inbox for each run."""
+    """Copy the rows into equal spans of ``loaded_at``, and move one to an inbox for each run.
+
+    Each span has a write of its own, because a partitioned write sorts all rows of a task first.
+    """
     if runs == 1:
         return lambda run: read_feed(table, feed)
     rows = table.spark.read.schema(ddl(SCHEMAS[feed])).parquet(table.path).select(*SCHEMAS[feed])
@@ -49,12 +53,15 @@ def _deliveries(table: Location, feed: str, runs: int) -> Delivery:
     first, last = rows.agg(F.min("loaded_at"), F.max("loaded_at")).first()
     cuts = [first + (last - first) * run / runs for run in range(1, runs)] if first else []
     passed = ((F.col("loaded_at") > moment(cut)).cast("int") for cut in cuts)
-    rows.withColumn("run", sum(passed, F.lit(0))).write.partitionBy("run").parquet(waiting.path)
-    inbox.make_folder()
+    span = sum(passed, F.lit(0))
+
+    def copy(run: int) -> None:
+        in_short_files(rows.where(span == run)).parquet((waiting / f"run={run}").path)
 
     def deliver(run: int) -> DataFrame:
-        for file in (waiting / f"run={run}").children():
-            file.move_to(inbox / f"{run}-{file.name}")
+        (waiting / f"run={run}").move_to(inbox / f"run={run}")
         return read_feed(inbox, feed)
 
+    concurrently(table.spark, [partial(copy, run) for run in range(runs)])
+    inbox.make_folder()
     return deliver

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
@@ -29,6 +31,24 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def plans_run(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that, after the block, holds the plan of every action in it, writes included."""
+
+    def newest_first() -> Iterator:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        actions = spark._jsparkSession.sharedState().statusStore().executionsList()
+        return (actions.apply(index) for index in reversed(range(actions.size())))
+
+    plans: list[str] = []
+    before = next((action.executionId() for action in newest_first()), -1)
+    yield plans
+    for action in newest_first():
+        if action.executionId() <= before:
+            break
+        plans.insert(0, action.physicalPlanDescription())
+
+
 def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> None:
     """Names, types and rows must agree. Doubles may differ in their last digits only."""
     with connect(data_dir) as database:

@@ -1,16 +1,20 @@
 """Streaming jobs under late rows, restarts and batches that Spark has to repeat."""
 
+import json
 import os
 from functools import partial
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from meterbook import Inputs
 from meterbook.plans import streams_sql
+from meterbook.sinks import tables
 from meterbook.streaming import metering, spend, storage
 from meterbook.streaming.job import STATE_BUCKETS, read_feed
 from meterbook.streaming.replay import replay
-from tests.compare import assert_matches_sql, rows_of
+from tests.compare import assert_matches_sql, plans_run, rows_of
 from tests.tables import day, files_under, metered, stored, write_table
 
 
@@ -83,6 +87,24 @@ def test_a_replay_takes_the_same_path_for_one_file_and_for_many(folder, tmp_path
     assert read_in_place == ([files] if runs == 1 else [0] * runs)
 
 
+def test_a_replay_copies_the_history_into_short_files_without_sorting(
+    spark, folder, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(tables, "ROWS_PER_FILE", 2, raising=False)
+    rows = [metered("W", "2024-01-02", 1, loaded=f"2024-01-1{n % 3}") for n in range(12)]
+    write_table(tmp_path / "history" / "0.parquet", "warehouse_metering", rows)
+    job = partial(metering.MeteringLanding, folder / "job")
+    with plans_run(spark) as plans:
+        result = replay({"warehouse_metering": folder / "history"}, job)
+
+    assert rows_of(result) == [("A", day("2024-01-02"), 12, 0, 12)]
+    copies = [plan for plan in plans if "/waiting" in plan]
+    assert copies and not any("Sort" in plan for plan in copies)
+    logs = tmp_path.glob("job/checkpoints/landed/sources/0/[0-9]")
+    files = [json.loads(line)["path"] for log in logs for line in log.read_text().splitlines()[1:]]
+    assert [pq.read_metadata(urlparse(file).path).num_rows for file in files] == [2] * 6
+
+
 @pytest.mark.parametrize(
     "job_type",
     [storage.LatestStorage, spend.MonthToDateCost, spend.BudgetAlerts, metering.MeteringDedup],
