@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.sinks.files import Location, OwnFolder
-from meterbook.sinks.tables import partition_values
+from meterbook.sinks.tables import in_short_files, partition_values
 from meterbook.sources.schemas import Schema, conform, ddl, no_rows
 
 Progress = Mapping[str, Any]
@@ -106,7 +106,7 @@ class VersionedTable:
         rows = conform(rows, self.schema)
         if self.partition:
             labelled = rows.withColumn(_PART, F.expr(self.partition)).hint("rebalance", _PART)
-            labelled.write.partitionBy(_PART).parquet(staged.path)
+            in_short_files(labelled).partitionBy(_PART).parquet(staged.path)
             folders = {part.name: f"{staged.name}/{part.name}" for part in staged.children()}
         else:
             rows.write.parquet(staged.path)

@@ -157,6 +157,16 @@ def test_a_late_row_moves_an_alert_but_adds_none(deliver):
     assert alerts("2024-01-05") == [(250, day("2024-01-05"))]
 
 
+def test_a_month_of_daily_totals_is_kept_in_short_files(deliver, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_PER_FILE", 2, raising=False)
+    rows = [metered("A_SPM_X", f"2024-01-0{n}", 10) for n in range(1, 7)]
+    deliver(spend.BudgetAlerts, warehouse_metering=rows)
+    job = deliver(spend.BudgetAlerts, warehouse_metering=rows)
+    files = job.daily.read().inputFiles()
+    assert [pq.read_metadata(urlparse(file).path).num_rows for file in files] == [2] * 3
+    assert rows_of(job.result()) == [("X", day("2024-01-01"), 250, day("2024-01-04"))]
+
+
 def test_credits_wait_for_their_databases_first_storage_row(deliver):
     job = deliver(spend.MonthToDateCost, warehouse_metering=[metered("A_INT_X", "2024-02-03", 25)])
     assert job.result().count() == 0
