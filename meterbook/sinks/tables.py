@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from datetime import date
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Window
 from pyspark.sql import functions as F
 
 from meterbook.operators.bloom import possibly_among
@@ -67,14 +67,25 @@ class ParquetTable:
     def append_distinct(self, rows: DataFrame) -> None:
         """Append one copy of each row that is not stored yet, null matching null.
 
-        ``rows`` is read once. Of the stored rows in its partitions, hardly any reach the join but
-        those that it repeats, so the shuffle grows with ``rows`` and not with the table.
+        ``rows`` is read once. Of the stored rows in its partitions, hardly any are compared but
+        those that it repeats, so the shuffle grows with ``rows`` and not with the table. That one
+        shuffle, into sorted ranges of about a file each, both brings copies together and lays the
+        rows out by partition for the write.
         """
-        with staged(conform(rows, self.schema).distinct(), "distinct") as new:
+        order = sorted(self.schema, key=lambda name: name != self.partition)
+        stored_first = Window.partitionBy(*order).orderBy("_is_new")
+        with staged(conform(rows, self.schema), "distinct") as new:
             content = F.xxhash64(*self.schema)
             stored = possibly_among(self._overlapping(new), new.select(content), content)
-            same = [F.expr(f"new.{name} <=> stored.{name}") for name in self.schema]
-            self.append(new.alias("new").join(stored.alias("stored"), same, "left_anti"))
+            missing = (
+                new.withColumn("_is_new", F.lit(True))
+                .unionByName(stored.withColumn("_is_new", F.lit(False)))
+                .repartitionByRange(new.count() // ROWS_PER_FILE + 1, *order)
+                .withColumn("_copy", F.row_number().over(stored_first))
+                .where("_copy = 1 and _is_new")
+                .select(*self.schema)
+            )
+            missing.write.parquet(self.folder.path, "append", self.partition)
 
     def partitions(self) -> list[date]:
         """The partitions that are stored."""

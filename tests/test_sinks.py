@@ -2,6 +2,7 @@
 
 import csv
 import json
+import re
 from types import SimpleNamespace
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from meterbook import Inputs
 from meterbook.jobs import ratio_exchange
+from meterbook.sinks import tables
 from meterbook.sinks.csv_file import read_csv_file, write_csv_file
 from meterbook.sinks.files import Location
 from meterbook.sinks.scratch import materialize, shared_folder
@@ -17,7 +19,7 @@ from meterbook.sinks.versioned import VersionedTable
 from meterbook.sources.account_folders import account_folder, read_account_folders
 from meterbook.sources.schemas import RATIO_CACHE, ddl
 from tests.awkward import ACCOUNTS, NAMES
-from tests.compare import rows_of
+from tests.compare import plans_run, rows_of
 from tests.tables import day, files_under, metered, write_table
 
 DATED = {"usage_date": "date", "amount": "bigint"}
@@ -110,6 +112,32 @@ def test_appending_distinct_rows_matches_nulls(dated, folder):
     assert rows_of(table.read()) == [(MONDAY, None), (TUESDAY, None)]
 
 
+def test_appending_distinct_rows_shuffles_them_once(spark, configure, dated, folder):
+    configure("spark.sql.adaptive.enabled", False)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    table = ParquetTable(folder / "table", DATED, "usage_date")
+    table.append_distinct(dated((MONDAY, 1)))
+    with plans_run(spark) as plans:
+        table.append_distinct(dated((MONDAY, 1), (MONDAY, 2), (MONDAY, 2)))
+    shuffled = re.findall(r"\) Exchange\nInput .*", "".join(plans))
+    assert sum("amount" in columns for columns in shuffled) == 1
+    assert rows_of(table.read()) == [(MONDAY, 1), (MONDAY, 2)]
+
+
+@pytest.mark.parametrize("partition", ["usage_date", None])
+def test_distinct_rows_of_one_busy_day_are_spread_over_tasks(
+    dated, folder, tmp_path, monkeypatch, partition
+):
+    monkeypatch.setattr(tables, "ROWS_PER_FILE", 10, raising=False)
+    table = ParquetTable(folder / "table", DATED, partition)
+    rows = [(MONDAY, amount) for amount in [None, *range(30)]]
+    table.append_distinct(dated(*rows[:20] * 2))
+    assert len(files_under(tmp_path)) == 5
+    for batch in (rows[10:] * 3, rows, []):
+        table.append_distinct(dated(*batch))
+        assert rows_of(table.read()) == rows
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(
         shared_folder(spark) in path for path in materialize(spark.range(3), "x").inputFiles()
