@@ -20,7 +20,7 @@ from meterbook.llm.language_model import score_texts, train_language_model
 from meterbook.llm.line_dedup import drop_shared_lines
 from meterbook.llm.quality import train_quality, with_quality
 from meterbook.llm.simhash import near_duplicates
-from meterbook.llm.substring_dedup import remove_repeats
+from meterbook.llm.substring_dedup import WordRepeatSearch, remove_repeats
 from meterbook.llm.toxicity import train_toxicity, with_toxicity
 from meterbook.llm.training import binary_labels
 
@@ -121,13 +121,19 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """What is left of each document without the 400-byte strings that occur twice anywhere."""
-    return remove_repeats(read_table(spark, sf_dir, "documents").select("doc_id", "text")).select(
+    """What is left of each document without the 400-byte strings that occur twice anywhere.
+
+    ``n_repeated_words`` counts the words in passages of over 50 words that occur twice anywhere,
+    including those that are too few bytes to be removed.
+    """
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    return remove_repeats(docs, mark=WordRepeatSearch()).select(
         "doc_id",
         F.octet_length(text_of()).cast("long").alias("n_bytes"),
         covered(F.col("removed_spans")).alias("n_removed"),
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        covered(F.col("repeated_word_spans")).alias("n_repeated_words"),
     )
 
 

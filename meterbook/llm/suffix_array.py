@@ -1,4 +1,4 @@
-"""The suffix array and the common-prefix lengths of one shard of bytes."""
+"""The suffix array and common-prefix lengths of a shard of bytes, and ranks for wider symbols."""
 
 from __future__ import annotations
 
@@ -73,6 +73,20 @@ def common_prefixes(data: np.ndarray, order: np.ndarray, limit: int) -> np.ndarr
     return shared[order]
 
 
+def window_ranks(symbols: np.ndarray, window: int) -> np.ndarray:
+    """The rank of each suffix of ``window`` symbols or more, judged by that many of them.
+
+    Karp, Miller and Rosenberg (1972): a string is ranked by the ranks of two shorter ones that
+    cover it, so the width doubles in each step. Equal windows have equal ranks.
+    """
+    ranks, width = np.unique_inverse(symbols).inverse_indices, 1
+    while width < window:
+        step = min(width, window - width)
+        ranks = np.unique_inverse(ranks[:-step] << 32 | ranks[step:]).inverse_indices
+        width += step
+    return ranks
+
+
 def _padded(data: np.ndarray, extra: int) -> np.ndarray:
     return np.concatenate([data, np.zeros(extra, np.uint8)])
 

@@ -105,3 +105,15 @@ def repeats(rows, size=400):
                 gone[n : n + size] = b"\x01" * size
         spans = tuple(run.span() for run in re.finditer(b"\x01+", gone))
         yield doc_id, spans, bytes(byte for byte, cut in zip(data, gone) if not cut)
+
+
+def repeated_words(rows, size=51):
+    """(doc_id, spans of words in repeated windows)."""
+    texts = [(doc_id, tuple((text or "").encode().split())) for doc_id, text in rows]
+    seen = Counter(hash(w[n : n + size]) for _, w in texts for n in range(len(w) - size + 1))
+    for doc_id, words in texts:
+        hit = bytearray(len(words))
+        for n in range(len(words) - size + 1):
+            if seen[hash(words[n : n + size])] > 1:
+                hit[n : n + size] = b"\x01" * size
+        yield doc_id, tuple(run.span() for run in re.finditer(b"\x01+", hit))

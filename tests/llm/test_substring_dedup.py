@@ -7,8 +7,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from meterbook.llm import queries
-from meterbook.llm.substring_dedup import RepeatSearch, remove_repeats
-from meterbook.llm.suffix_array import common_prefixes, suffix_array
+from meterbook.llm.substring_dedup import RepeatSearch, WordRepeatSearch, remove_repeats
+from meterbook.llm.suffix_array import common_prefixes, suffix_array, window_ranks
 from tests.llm import brute_force
 from tests.llm.corpus import bag, digest, frame, given_rows, odd_rows, prose, with_clashing_columns
 
@@ -30,14 +30,48 @@ def test_suffix_order_and_common_prefixes(pieces, limit):
     assert common_prefixes(data, order, limit).tolist() == [min(n, limit) for n in shared]
 
 
+@settings(deadline=None)
+@given(st.lists(st.sampled_from([0, 1, 2**64 - 1])), st.integers(1, 9))
+def test_windows_of_wide_symbols_are_ranked_in_order(symbols, window):
+    windows = [tuple(symbols[n : n + window]) for n in range(len(symbols) - window + 1)]
+    wanted = list(map(sorted(set(windows)).index, windows))
+    assert window_ranks(np.array(symbols, np.uint64), window).tolist() == wanted
+
+
 def test_the_query_matches_brute_force(spark, given_dir):
     rows, wanted = given_rows(given_dir, "documents", "doc_id", "text"), []
+    marked = dict(brute_force.repeated_words(rows))
     for doc_id, spans, kept in brute_force.repeats(rows):
         removed = sum(end - start for start, end in spans)
-        wanted.append((doc_id, removed + len(kept), removed, len(spans), digest(kept)))
+        words = sum(end - start for start, end in marked[doc_id])
+        wanted.append((doc_id, removed + len(kept), removed, len(spans), digest(kept), words))
     assert bag(queries.repeated_passages(spark, given_dir)) == bag(wanted)
 
 
+def test_over_fifty_repeated_words_are_reported_even_if_too_short_to_remove(spark, tmp_path):
+    over, under = prose(1, 51), prose(2, 50)
+    texts = [f"a {over} b", f"c {over} d", over.replace(" ", "\r\n"), f"e {under} f", under]
+    frame(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    wanted = [
+        (n, len(text.encode()), 0, 0, digest(text), words)
+        for n, (text, words) in enumerate(zip(texts, [51, 51, 51, 0, 0]))
+    ]
+    assert bag(queries.repeated_passages(spark, str(tmp_path))) == bag(wanted)
+
+
+@pytest.mark.parametrize("window, shard_words", [(7, 200), (51, 2000)])
+def test_marked_words_in_odd_rows_and_around_a_common_passage(spark, window, shard_words):
+    rng, passage = random.Random(window), prose(5, 40)
+    rows = odd_rows() + [(20, "x " * window), (21, "y " * (window + 1)), (22, "a b " * 3000)]
+    rows += [(100 + n, f"{prose(n // 2, 9)} {passage} {prose(n // 3, 9)} {n}") for n in range(90)]
+    pieces = ["p ", "p\t", "p\x0b\x0c", "P ", "p\xa0", "p\x1c"]
+    rows += [(200 + n, "".join(rng.choices(pieces, [20, 9, 9, 1, 1, 1], k=n))) for n in range(120)]
+    mark = WordRepeatSearch(window, shard_words)
+    found = remove_repeats(with_clashing_columns(frame(spark, rows)), mark=mark).collect()
+    marked = bag((r.doc_id, tuple(map(tuple, r.repeated_word_spans))) for r in found)
+    assert marked == bag(brute_force.repeated_words(rows, window))
+
+
 def test_odd_rows_and_clashing_columns(spark):
     exact, short, split = (prose(n, 200).encode("ascii", "ignore").decode() for n in (7, 8, 9))
     rows = odd_rows() + [
