requested_period_totals: keep the calendar search out of scan filters

Symptom: Answering 24 requests over 6.7 million usage rows took 2,319 CPU seconds a GB, nearly all of it in the two usage scans.
Evidence: The join on month pushed a null test into both scans with the whole binary search expanded inside it. The generated methods were 44 and 52 KB, too large for the JVM to compile, and the scans took 121 of 130 JVM CPU seconds.
Fix: Make the month key non-nullable, so the join needs no null test and each row is searched once.
Effect: at 1 GB of input CPU 1848 -> 459 s, shuffle 1.16 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 107 -> 12 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 9966 -> 1784 s, shuffle 7.13 -> 7.13 GB, spill 0.00 -> 0.00 GB, read 3.53 -> 3.53 GB, longest task 152 -> 18 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1911 -> 451 s, shuffle 1.08 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 113 -> 13 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -126,9 +126,12 @@ def _per_request(usage: DataFrame, dates: DataFrame) -> DataFrame:
     stretch, is_storage = F.col("stretch"), F.col("stored_bytes").isNotNull()
     in_period = stretch.between(F.col("period_start"), F.col("period_end"))
     on_run_date = stretch == F.col("run_date")
+    # Spark takes any ``trunc`` to be nullable, and would test this join key for null in the scans
+    # with a copy of the stretch search that triples in size at each of its steps.
+    month = F.coalesce(F.trunc(stretch, "month"), stretch)
     return (
         usage.repartition(*DATABASE)
-        .withColumn("month", F.trunc(stretch, "month"))
+        .withColumn("month", month)
         .join(dates.withColumn("month", F.explode(months)), "month")
         .where(in_period | (on_run_date & is_storage))
         .groupBy(*DATABASE, *_DATES)
