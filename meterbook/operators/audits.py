usage_feed_quality: shuffle only the rows that may be copies

Symptom: Checking 59 MB of usage wrote and read 367 MB of shuffle.
Evidence: Grouping by the whole row combined almost nothing in the scans (4,954,311 of 4,994,866 metering rows crossed the shuffle, 229 MB for both feeds), and counting distinct names shuffled most rows again (137 MB).
Fix: Count per name and day in the scanning tasks. Copies need a day with more rows than hours in use, so a second scan sends only those days' rows, through the fixed-size Bloom filter, to the exact comparison.
Effect: at 1 GB of input CPU 664 -> 435 s, shuffle 4.10 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 1.18 GB, longest task 21 -> 10 s, peak JVM execution memory of a task 738 -> 302 MB; at 6 GB of input CPU 3812 -> 2172 s, shuffle 23.87 -> 7.08 GB, spill 9.86 -> 1.25 GB, read 3.52 -> 7.07 GB, longest task 34 -> 31 s, peak JVM execution memory of a task 805 -> 705 MB; with hot keys, at 1 GB of input CPU 594 -> 550 s, shuffle 3.72 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 1.17 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 738 -> 269 MB.

@@ -13,13 +13,16 @@ from pyspark.sql import functions as F
 
 from meterbook.functions import names
 from meterbook.functions.amounts import stored_bytes, total
+from meterbook.functions.columns import single_bit
 from meterbook.functions.periods import dated_in, metering_day, moment
 from meterbook.functions.pricing import bill
+from meterbook.operators.bloom import possibly_among
 from meterbook.operators.costs import attributed, bill_totals, with_served_database
 from meterbook.operators.frames import DATABASE, WAREHOUSE, stack
 from meterbook.operators.selection import OK, account_status
 from meterbook.operators.usage import credit_totals, metered_in
 from meterbook.settings import LIST_PRICES, SYSTEM_DATABASES, Period, Prices
+from meterbook.sinks.scratch import materialize
 
 # A row is late if it arrives at least this many calendar days after the day it describes.
 LATE_AFTER_DAYS = 2
@@ -205,29 +208,54 @@ def feed_quality(storage: DataFrame, metering: DataFrame) -> DataFrame:
     """Per feed, account and day: how many rows are null, negative, repeated or late."""
     byte_counts = ["average_database_bytes", "average_failsafe_bytes"]
     dated_metering = metering.withColumn("usage_date", metering_day())
+    midnight, start_hour = F.lit(0), F.hour("start_time")
     return stack(
         [
-            _quality(storage, "storage", "database_name", byte_counts),
-            _quality(dated_metering, "metering", "warehouse_name", ["credits_used"]),
+            _quality(storage, "storage", "database_name", midnight, byte_counts),
+            _quality(dated_metering, "metering", "warehouse_name", start_hour, ["credits_used"]),
         ]
     )
 
 
-def _quality(rows: DataFrame, feed: str, name: str, amounts: Sequence[str]) -> DataFrame:
-    late = F.datediff(F.col("loaded_at").cast("date"), "usage_date") >= LATE_AFTER_DAYS
-    distinct = _copies(rows).agg(F.count("*").alias("copies"), F.count_if(late).alias("late"))
-
-    def rows_where(tests: list[Column]) -> Column:
-        return total(F.when(reduce(or_, tests), F.col("copies")))
+def _quality(
+    rows: DataFrame, feed: str, name: str, hour: Column, amounts: Sequence[str]
+) -> DataFrame:
+    """Count per name and day, then read the rows again to compare only those that may be copies.
 
-    return distinct.groupBy(F.lit(feed).alias("feed"), "account", "usage_date").agg(
-        F.sum("copies").alias("row_total"),
-        F.count_distinct(name).alias("name_count"),
-        rows_where([F.col(amount).isNull() for amount in amounts]).alias("null_rows"),
-        rows_where([F.col(amount) < 0 for amount in amounts]).alias("negative_rows"),
-        F.sum(F.col("copies") - 1).alias("repeated_rows"),
-        F.sum("late").alias("late_rows"),
+    Copies share their ``hour``, so a name can have some only on a crowded day: one with more rows
+    than hours in use. Hardly any other rows are shuffled, and the comparison itself is exact.
+    """
+    day = ["account", "usage_date"]
+    name_day = F.xxhash64(*day, name)
+    flaws = {
+        "null_rows": reduce(or_, (F.col(amount).isNull() for amount in amounts)),
+        "negative_rows": reduce(or_, (F.col(amount) < 0 for amount in amounts)),
+        "late_rows": F.datediff(F.col("loaded_at").cast("date"), "usage_date") >= LATE_AFTER_DAYS,
+    }
+    per_name = rows.groupBy(*day, name).agg(
+        F.count("*").alias("row_total"),
+        F.zeroifnull(F.bit_count(F.bit_or(single_bit(hour)))).alias("hours_in_use"),
+        *(F.count_if(test).alias(flaw) for flaw, test in flaws.items()),
+    )
+    # Names are added up before they are stored; only the crowded ones keep a row of their own.
+    crowded = F.when(F.col("row_total") > F.col("hours_in_use"), name_day).alias("crowded")
+    counts = materialize(
+        per_name.groupBy(*day, crowded).agg(
+            F.count(name).alias("name_count"), *_totals("row_total", *flaws)
+        ),
+        "feed-counts",
     )
+    possible_copies = possibly_among(rows, counts.select("crowded").dropna(), name_day)
+    repeats = _copies(possible_copies).agg((F.count("*") - 1).alias("repeated_rows"))
+    totals = _totals(
+        "row_total", "name_count", "null_rows", "negative_rows", "repeated_rows", "late_rows"
+    )
+    return stack([counts, repeats]).groupBy(F.lit(feed).alias("feed"), *day).agg(*totals)
+
+
+def _totals(*counts: str) -> list[Column]:
+    """Aggregates: each of ``counts`` added up under its own name."""
+    return [total(count).alias(count) for count in counts]
 
 
 def _copies(rows: DataFrame) -> GroupedData:

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
@@ -49,6 +51,22 @@ def plans_run(spark: SparkSession) -> Iterator[list[str]]:
         plans.insert(0, action.physicalPlanDescription())
 
 
+@contextmanager
+def rows_moved(spark: SparkSession) -> Iterator[Counter]:
+    """Counts that, after the block, hold the rows that its actions ``read`` and ``shuffled``."""
+    context, group, rows = spark.sparkContext, uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield rows
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    for stage in map(store.lastStageAttempt, {stage for job in jobs for stage in job.stageIds}):
+        rows.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+
+
 def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> None:
     """Names, types and rows must agree. Doubles may differ in their last digits only."""
     with connect(data_dir) as database:
