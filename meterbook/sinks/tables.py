@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager, nullcontext
 from datetime import date
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, Window
 from pyspark.sql import functions as F
 
 from meterbook.operators.bloom import possibly_among
@@ -16,6 +17,9 @@ from meterbook.sources.schemas import Schema, conform, ddl, no_rows
 
 ROWS_PER_FILE = 250_000
 
+# How Spark spells a null in the name of a partition's folder.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def in_short_files(rows: DataFrame) -> DataFrameWriter:
     """A writer for files that are sorted or totalled later, and so must spread evenly over tasks.
@@ -74,13 +78,13 @@ class ParquetTable:
         """
         order = sorted(self.schema, key=lambda name: name != self.partition)
         stored_first = Window.partitionBy(*order).orderBy("_is_new")
-        with staged(conform(rows, self.schema), "distinct") as new:
-            content = F.xxhash64(*self.schema)
-            stored = possibly_among(self._overlapping(new), new.select(content), content)
+        size = Observation()
+        counted = conform(rows, self.schema).observe(size, F.count("*").alias("rows"))
+        with staged(counted, "distinct") as new, self._possible_copies(new) as stored:
             missing = (
                 new.withColumn("_is_new", F.lit(True))
                 .unionByName(stored.withColumn("_is_new", F.lit(False)))
-                .repartitionByRange(new.count() // ROWS_PER_FILE + 1, *order)
+                .repartitionByRange(size.get["rows"] // ROWS_PER_FILE + 1, *order)
                 .withColumn("_copy", F.row_number().over(stored_first))
                 .where("_copy = 1 and _is_new")
                 .select(*self.schema)
@@ -110,6 +114,26 @@ class ParquetTable:
         archive.make_folder()
         (self.folder / name).move_to(archive / name)
 
+    def _possible_copies(self, rows: DataFrame) -> AbstractContextManager[DataFrame]:
+        """For one block, all stored rows that ``rows`` repeats, and a few others.
+
+        They are staged, because a range shuffle runs its input twice: to sample it and to move it.
+        """
+        if not self.folder.exists():
+            return nullcontext(self.read())
+        content = F.xxhash64(*self.schema)
+        returning = self._without_new_days(rows)
+        found = possibly_among(self._overlapping(returning), returning.select(content), content)
+        return staged(found, "copies")
+
+    def _without_new_days(self, rows: DataFrame) -> DataFrame:
+        """Let scans of ``rows`` skip days that are not stored, if all stored rows have a day."""
+        names = (child.name.partition("=") for child in self.folder.children())
+        days = [value for name, _, value in names if name == self.partition]
+        if self.partition is None or _NULL_PARTITION in days:
+            return rows
+        return rows.where(F.col(self.partition).isin(days))
+
     def _overlapping(self, rows: DataFrame) -> DataFrame:
         partitioned = self.partition and self.folder.exists()
         return self.read(partition_values(rows, self.partition) if partitioned else None)

@@ -17,9 +17,9 @@ from meterbook.sinks.scratch import materialize, shared_folder
 from meterbook.sinks.tables import ParquetTable
 from meterbook.sinks.versioned import VersionedTable
 from meterbook.sources.account_folders import account_folder, read_account_folders
-from meterbook.sources.schemas import RATIO_CACHE, ddl
+from meterbook.sources.schemas import RATIO_CACHE, ddl, no_rows
 from tests.awkward import ACCOUNTS, NAMES
-from tests.compare import plans_run, rows_of
+from tests.compare import plans_run, rows_moved, rows_of
 from tests.tables import day, files_under, metered, write_table
 
 DATED = {"usage_date": "date", "amount": "bigint"}
@@ -138,6 +138,42 @@ def test_distinct_rows_of_one_busy_day_are_spread_over_tasks(
         assert rows_of(table.read()) == rows
 
 
+@pytest.mark.parametrize(
+    ("batch_day", "batch_rows", "most_read"),
+    [(TUESDAY, 500, 3 * 500), (MONDAY, 20, 1000 + 7 * 20)],
+    ids=["a new day is only staged, sampled and sorted", "a stored day is read once"],
+)
+def test_rows_read_to_append_distinct_rows(
+    spark, dated, folder, monkeypatch, batch_day, batch_rows, most_read
+):
+    table = ParquetTable(folder / "table", DATED, "usage_date")
+    history = [(MONDAY, amount) for amount in range(1000)]
+    table.append_distinct(dated(*history))
+    rows = [(batch_day, amount) for amount in range(990, 990 + batch_rows)]
+    batch = materialize(dated(*rows), "batch")
+    monkeypatch.setattr(tables, "ROWS_PER_FILE", batch_rows)
+    with rows_moved(spark) as moved:
+        table.append_distinct(batch)
+    assert rows_of(table.read()) == sorted({*history, *rows})
+    assert 0 < moved["read"] <= most_read
+
+
+@pytest.mark.parametrize(("undated", "ansi"), [([], True), ([], False), ([None], True)])
+def test_appending_distinct_rows_takes_empty_batches_and_odd_days(
+    spark, configure, folder, undated, ansi
+):
+    def on(*days):
+        return spark.createDataFrame([(text, 1) for text in days], "usage_date string, amount long")
+
+    configure("spark.sql.ansi.enabled", ansi)
+    table = ParquetTable(folder / "table", DATED, "usage_date")
+    days = ["0001-01-01", "1582-10-10", *(f"2024-01-{n:02}" for n in range(1, 13)), "9999-12-31"]
+    for batch in (on(*undated * 2, *days[:4]), no_rows(spark, DATED), on(*days), on(), on(*days)):
+        table.append_distinct(batch)
+    stored = table.read().select(F.col("usage_date").cast("string"))
+    assert rows_of(stored) == [(text,) for text in (*undated, *days)]
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(
         shared_folder(spark) in path for path in materialize(spark.range(3), "x").inputFiles()
